@@ -1,5 +1,7 @@
 """Date parsing and calendar arithmetic in UTC, whatever the session's time zone is."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def plus_ms(instant: ColumnOrName, millis: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + millis * 1000)
 
 
+def utc_instant(day: date) -> Column:
+    """The timestamp at which a UTC day begins."""
+    return F.timestamp_millis(F.lit((day - date(1970, 1, 1)).days * DAY_MS))
+
+
 def epoch_day(instant: ColumnOrName) -> Column:
     """Number of the UTC day, counted from 1970-01-01."""
     return F.floor(F.unix_millis(instant) / DAY_MS).cast("int")

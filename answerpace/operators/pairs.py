@@ -30,6 +30,12 @@ def created_at(table: DataFrame, rules: Rules = DEFAULT) -> Column:
     return F.coalesce(instant, F.when(as_epoch, F.timestamp_millis(F.lit(0))))
 
 
+def answer_link() -> Column:
+    """The answer id by which a post joins a pair: a question's accepted id or an answer's own."""
+    kind = F.col("post_type_id")
+    return F.when(kind == QUESTION, F.col("accepted_answer_id")).when(kind == ANSWER, F.col("id"))
+
+
 def select_questions(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:
     """The dated questions that accepted an answer.
 
@@ -119,6 +125,11 @@ def folded_pairs(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName
     return join_folded(questions, select_answers(posts, rules), rules)
 
 
+def is_self_answer() -> Column:
+    """True for the pairs whose ``asker_id`` is their user; never null."""
+    return F.col("asker_id").eqNullSafe(F.col("user_id"))
+
+
 def archived_pairs(records: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """The pairs that count among the records of pair files, whose invalid fields are null."""
     if rules.invalid_date_as_epoch:

@@ -11,17 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.operators.rows import COPIES, copies_of
-from answerpace.operators.running import before, overall, with_running
+from answerpace.operators.running import Running, before, overall, with_running
 
 GROUP_SIZE = "group_size"
 _RUN_START = "run_start"
 
 
-def sorted_runs(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct ``value``, with its ``copies`` and its place in the group."""
+def sorted_runs(df: DataFrame, by: Sequence[str], value: str, **extra: Running) -> DataFrame:
+    """One row per group and distinct ``value``, with its ``copies`` and its place in the group.
+
+    ``extra`` running aggregates are computed in the same pass.
+    """
     runs = df.groupBy(*by, value).agg(F.sum(copies_of(df)).alias(COPIES))
     place = {_RUN_START: before(F.sum, COPIES), GROUP_SIZE: overall(F.sum, COPIES)}
-    return with_running(runs, by, [value], **place)
+    return with_running(runs, by, [value], **place, **extra)
 
 
 def _percent_of(count: Column, percent: int) -> Column:
@@ -55,3 +58,18 @@ def trimmed_mean(value: str, percent: int) -> Column:
     cut = _percent_of(size, percent)
     kept = F.greatest(F.least(start + F.col(COPIES), size - cut) - F.greatest(start, cut), F.lit(0))
     return F.sum(F.col(value).cast("decimal(18,0)") * kept).cast("double") / F.sum(kept)
+
+
+def sample_stddev(value: str) -> Column:
+    """The sample standard deviation of whole numbers; null for a single one.
+
+    The sums are exact decimals. Squares are taken around the whole part of the mean, so that no
+    large, nearly equal doubles are subtracted.
+    """
+    exact, size = F.col(value).cast("decimal(18,0)"), F.sum(COPIES)
+    total, squares = F.sum(exact * F.col(COPIES)), F.sum(exact * exact * F.col(COPIES))
+    centre = F.call_function("div", total, size)
+    remainder = total - centre.cast("decimal(18,0)") * size
+    around_centre = squares - centre * (total + remainder)
+    spread = around_centre.cast("double") - F.pow(remainder, 2) / size
+    return F.sqrt(F.try_divide(spread, size - 1))

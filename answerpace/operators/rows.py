@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerpace.functions import ColumnOrName, as_column
@@ -83,3 +83,19 @@ def unfold_copies(df: DataFrame) -> DataFrame:
     runs = df.withColumn("run_start", F.explode(run_starts)).repartition(*columns, "run_start")
     run_end = F.least(F.col(COPIES), F.col("run_start") + (_COPIES_PER_RUN - 1))
     return runs.withColumn("copy", F.explode(F.sequence("run_start", run_end))).select(*columns)
+
+
+def fill_gaps(series: DataFrame, index: str, start: int | None = None) -> DataFrame:
+    """Add rows of zeros for the whole numbers that ``index`` skips, from ``start`` if one is given.
+
+    This is for series whose length does not grow with the data, such as buckets or days: the series
+    is ordered in one task.
+    """
+    first = F.col(index) if start is None else F.lit(start)
+    gap_start = F.coalesce(F.lag(index).over(Window.orderBy(index)) + 1, first)
+    spread = series.withColumn("_gap_start", gap_start).withColumn(
+        "_index", F.explode(F.sequence("_gap_start", index))
+    )
+    is_given = F.col("_index") == F.col(index)
+    values = (F.when(is_given, F.col(c)).otherwise(0).alias(c) for c in series.drop(index).columns)
+    return spread.select(F.col("_index").alias(index), *values)

@@ -37,6 +37,13 @@ def mean_seconds(total_ms: ColumnOrName, count: ColumnOrName) -> Column:
     return F.try_divide(as_column(total_ms).cast("double"), count) / SECOND_MS
 
 
+def speed_where(pairs: DataFrame, condition: Column | None = None) -> Column:
+    """An aggregate for the mean seconds of the pairs that meet ``condition``, by default of all."""
+    condition = F.lit(True) if condition is None else condition
+    total = F.sum(F.when(condition, weighted_latency(pairs)))
+    return mean_seconds(total, count_where(pairs, condition))
+
+
 def agg_count_sum(pairs: DataFrame, by: Sequence[ColumnOrName] = ("user_id",)) -> DataFrame:
     """``answer_count`` and ``total_latency_ms`` per group, of plain or folded pairs."""
     return pairs.groupBy(*by).agg(

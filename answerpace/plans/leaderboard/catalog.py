@@ -14,7 +14,7 @@ from answerpace.operators.leaderboard import (
 from answerpace.operators.pairs import archived_pairs, folded_pairs
 from answerpace.operators.rows import COPIES, union_tagged
 from answerpace.operators.sorting import sort_global
-from answerpace.operators.totals import count_where, mean_seconds, weighted_latency
+from answerpace.operators.totals import count_where, speed_where
 from answerpace.registry import job
 from answerpace.rules import DEFAULT, WHOLE_SECONDS, Rules
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
@@ -52,7 +52,7 @@ def merge_with_archive(posts: DataFrame, pair_lines: DataFrame, users: DataFrame
     stats = pairs.groupBy("user_id").agg(
         count_where(pairs, F.col("origin") == "current").alias("current_count"),
         count_where(pairs, F.col("origin") == "archived").alias("archived_count"),
-        mean_seconds(F.sum(weighted_latency(pairs)), F.sum(COPIES)).alias("answer_speed"),
+        speed_where(pairs).alias("answer_speed"),
     )
     named = join_users_to_stats(stats, select_users(users)).select(
         "user_id", "display_name", "current_count", "archived_count", "answer_speed"

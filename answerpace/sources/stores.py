@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerpace.operators.rows import latest_per_key
+from answerpace.operators.joins import skewed_join
+from answerpace.operators.rows import latest_per_key, union_all
 from answerpace.sources import files
 
 
@@ -108,18 +109,26 @@ class UpsertTable:
         if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
             self._compacted.write(self._merged(batch), batch)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after its latest batch, or after batch ``as_of``."""
+    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table after its latest batch, or after batch ``as_of``.
+
+        ``matching`` holds distinct values of some key columns; other keys are dropped before merging.
+        """
         if as_of is None:
             as_of = max(self.batches(), default=0)
-        return self._merged(as_of).drop(self.REMOVED, self._BATCH)
+        return self._merged(as_of, matching).drop(self.REMOVED, self._BATCH)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch inserted or replaced."""
+        return self._batches.read(batch).where(~F.col(self.REMOVED)).drop(self.REMOVED, self._BATCH)
 
-    def _merged(self, as_of: int) -> DataFrame:
+    def _merged(self, as_of: int, matching: DataFrame | None = None) -> DataFrame:
         base = max((batch for batch in self._compacted.versions() if batch <= as_of), default=-1)
         later = [batch for batch in self.batches() if base < batch <= as_of]
-        if base >= 0 and not later:
-            return self._compacted.read(base)
-        rows = self._batches.read(*later)
-        if base >= 0:
-            rows = rows.unionByName(self._compacted.read(base))
+        parts = [self._compacted.read(base)] if base >= 0 else []
+        if later or not parts:
+            parts.append(self._batches.read(*later))
+        rows = union_all(parts)
+        if matching is not None:
+            rows = skewed_join(rows, matching, matching.columns, "left_semi")
         return latest_per_key(rows, self._keys, self._BATCH).where(~F.col(self.REMOVED))
