@@ -57,3 +57,8 @@ def question_tags(tags: ColumnOrName) -> Column:
     """Turn ``<a><B><a>`` into the distinct lower-case tags, in order; empty if there are none."""
     found = F.regexp_extract_all(F.lower(F.coalesce(tags, F.lit(""))), F.lit(_TAG))
     return F.array_distinct(found)
+
+
+def question_topic(tags: ColumnOrName) -> Column:
+    """The first tag in lower case; empty for an untagged question."""
+    return F.lower(F.regexp_extract(F.coalesce(tags, F.lit("")), _TAG, 1))

@@ -36,6 +36,12 @@ def answer_link() -> Column:
     return F.when(kind == QUESTION, F.col("accepted_answer_id")).when(kind == ANSWER, F.col("id"))
 
 
+def accepted_ids(posts: DataFrame) -> DataFrame:
+    """Each ``answer_id`` that any question accepts, with a true ``accepted`` for outer joins."""
+    ids = project_fields(filter_post_type(posts, QUESTION), answer_id="accepted_answer_id")
+    return filter_not_null(ids, ["answer_id"]).distinct().withColumn("accepted", F.lit(True))
+
+
 def select_questions(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:
     """The dated questions that accepted an answer.
 

@@ -60,16 +60,7 @@ def trimmed_mean(value: str, percent: int) -> Column:
     return F.sum(F.col(value).cast("decimal(18,0)") * kept).cast("double") / F.sum(kept)
 
 
-def sample_stddev(value: str) -> Column:
-    """The sample standard deviation of whole numbers; null for a single one.
-
-    The sums are exact decimals. Squares are taken around the whole part of the mean, so that no
-    large, nearly equal doubles are subtracted.
-    """
-    exact, size = F.col(value).cast("decimal(18,0)"), F.sum(COPIES)
-    total, squares = F.sum(exact * F.col(COPIES)), F.sum(exact * exact * F.col(COPIES))
-    centre = F.call_function("div", total, size)
-    remainder = total - centre.cast("decimal(18,0)") * size
-    around_centre = squares - centre * (total + remainder)
-    spread = around_centre.cast("double") - F.pow(remainder, 2) / size
-    return F.sqrt(F.try_divide(spread, size - 1))
+def sample_stddev(value: str, group_total: str) -> Column:
+    """The sample standard deviation, given the column with the group's sum; null for one value."""
+    deviation = F.col(value) - F.col(group_total).cast("double") / F.col(GROUP_SIZE)
+    return F.sqrt(F.try_divide(F.sum(deviation * deviation * F.col(COPIES)), F.sum(COPIES) - 1))

@@ -99,3 +99,13 @@ def fill_gaps(series: DataFrame, index: str, start: int | None = None) -> DataFr
     is_given = F.col("_index") == F.col(index)
     values = (F.when(is_given, F.col(c)).otherwise(0).alias(c) for c in series.drop(index).columns)
     return spread.select(F.col("_index").alias(index), *values)
+
+
+def heavy_keys(df: DataFrame, key: str, one_in: int) -> DataFrame:
+    """The values of ``key`` in at least one in ``one_in`` of the rows that have one, and their count.
+
+    There are at most ``one_in`` of them. Tasks count before the shuffle, so the counts are exact
+    and a heavy key sends one row per task.
+    """
+    counts = filter_not_null(df, [key]).groupBy(key).count()
+    return counts.where(F.col("count") * one_in >= counts.agg(F.sum("count")).scalar())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answerpace.functions.dates import enclosing_periods, utc_month
 from answerpace.functions.text import question_tags
 from answerpace.operators.pairs import counted_pairs, created_at
-from answerpace.operators.rows import filter_not_null, filter_post_type, project_fields
+from answerpace.operators.rows import filter_not_null, filter_post_type, heavy_keys, project_fields
 from answerpace.registry import job
 from answerpace.rules import ANSWER
 from answerpace.sources.scratch import scratch_path, write_parquet
@@ -57,17 +57,8 @@ def approx_distinct_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_answerers(write_parquet(summaries, scratch_path(spark, "answerer_summaries")))
 
 
-def find_heavy_owners(posts: DataFrame, one_in: int = 500) -> DataFrame:
-    """The owners of at least one in ``one_in`` owned posts.
-
-    The counts are exact. Tasks count before the shuffle, so an owner sends one row per task.
-    """
-    owners = filter_not_null(project_fields(posts, user_id="owner_user_id"), ["user_id"])
-    counts = owners.groupBy("user_id").agg(F.count("*").alias("post_count"))
-    return counts.where(F.col("post_count") * one_in >= counts.agg(F.sum("post_count")).scalar())
-
-
 @job
-def heavy_post_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_post_owners(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """Find the accounts, such as bots, that own an outsized share of posts and skew per-user jobs."""
-    return find_heavy_owners(read_table(spark, data_dir, "posts"))
+    posts = read_table(spark, data_dir, "posts")
+    return heavy_keys(posts, "owner_user_id", one_in).toDF("user_id", "post_count")

@@ -19,6 +19,7 @@ from answerpace.operators.quantiles import (
     trimmed_mean,
 )
 from answerpace.operators.rows import COPIES, unfold_copies
+from answerpace.operators.running import overall
 from answerpace.operators.totals import (
     agg_count_sum,
     count_where,
@@ -39,9 +40,11 @@ def describe_users(posts: DataFrame) -> DataFrame:
         "p90_seconds": interpolated_percentile("latency_ms", 90),
         "max_seconds": F.max("latency_ms"),
         "trimmed_mean": trimmed_mean("latency_ms", 10),
-        "stddev_seconds": sample_stddev("latency_ms"),
+        "stddev_seconds": sample_stddev("latency_ms", "total_ms"),
     }
-    runs = sorted_runs(folded_pairs(posts), ["user_id"], "latency_ms")
+    pairs = folded_pairs(posts)
+    total = overall(F.sum, weighted_latency(pairs))
+    runs = sorted_runs(pairs, ["user_id"], "latency_ms", total_ms=total)
     return runs.groupBy("user_id").agg(
         F.sum(COPIES).alias("answer_count"),
         *((figure / SECOND_MS).alias(name) for name, figure in figures_ms.items()),

@@ -13,8 +13,11 @@ from answerpace.operators.totals import agg_count_sum, agg_finalize_mean, merge_
 from answerpace.registry import job
 from answerpace.sources.scratch import materialize, scratch_path
 from answerpace.sources.stores import UpsertTable, VersionedTable
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 
+_LINKED_POSTS = f"{TYPED_POST_KEYS}, link bigint"
+_LINKED_CHANGES = f"{_LINKED_POSTS}, change_id bigint, op string"
+_USER_TOTALS = "user_id bigint, answer_count bigint, total_latency_ms decimal(38,0)"
 _TOTALS = ("answer_count", "total_latency_ms")
 
 
@@ -36,17 +39,14 @@ class RefreshedTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._starting_posts = VersionedTable(spark, f"{folder}/posts")
-        self._changes = UpsertTable(spark, f"{folder}/changes", ["id"])
-        self._totals = UpsertTable(spark, f"{folder}/totals", ["user_id"])
+        self._starting_posts = VersionedTable(spark, f"{folder}/posts", _LINKED_POSTS)
+        self._changes = UpsertTable(spark, f"{folder}/changes", _LINKED_CHANGES, ["id"])
+        self._totals = UpsertTable(spark, f"{folder}/totals", _USER_TOTALS, ["user_id"])
 
     def create(self, posts: DataFrame) -> None:
         """Store the totals of ``posts`` as batch 0, unless that is done already."""
         self._starting_posts.write(filter_not_null(_linked(posts), ["link"]), version=0)
-        stored = self._starting_posts.read(0)
-        log_columns = {"change_id": F.lit(None).cast("bigint"), "op": F.lit(None).cast("string")}
-        self._changes.upsert(stored.limit(0).withColumns(log_columns), 0)
-        self._totals.upsert(agg_count_sum(folded_pairs(stored)), 0)
+        self._totals.upsert(agg_count_sum(folded_pairs(self._starting_posts.read(0))), 0)
 
     def applied_batches(self) -> list[int]:
         """The batches that the totals include."""
@@ -54,7 +54,7 @@ class RefreshedTotals:
 
     def refresh(self, changes: DataFrame) -> None:
         """Apply what is new in ``changes``, one batch per UTC month of ``changed_at``."""
-        batch = self._changes.batches()[-1]
+        batch = max(self._changes.batches(), default=0)
         self._update_totals(batch)
         changed_at = F.unix_micros("changed_at")
         months = self._unapplied(changes).groupBy(utc_month("changed_at"))

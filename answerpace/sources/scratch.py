@@ -2,12 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from answerpace.sources import files
 
-_RUN_FOLDER = f"answerpace-{uuid.uuid4().hex}"
+
+def unique_name(purpose: str) -> str:
+    """A folder or table name that no other call uses."""
+    return f"{purpose}_{uuid.uuid4().hex[:16]}"
+
+
+# The folders that this process writes under the shared one. New results go into the last.
+_own_folders = [unique_name("answerpace")]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,14 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_name(purpose: str) -> str:
-    """A folder or table name that no other call uses."""
-    return f"{purpose}_{uuid.uuid4().hex[:16]}"
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{unique_name(purpose)}"
+    return f"{shared_folder(spark)}/{_own_folders[-1]}/{unique_name(purpose)}"
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -48,14 +52,45 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also computing whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(df.observe(observation, *named))
-    return stored, observation.get
-
-
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results not yet saved go with it."""
-    file_system, run_folder = files.resolve(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    file_system.delete(run_folder, True)
+    """Like :func:`materialize`, also returning named aggregates over the whole stored table."""
+    return RollingTable(df.sparkSession).replace_measured(df, **measures)
+
+
+class RollingTable:
+    """Scratch storage for the state of a loop, which keeps only the latest state."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_path: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read the previous state, and only then remove that state."""
+        path = scratch_path(self._spark, "state")
+        df.write.parquet(path)
+        if self._own_path:
+            _remove(self._spark, self._own_path)
+        self._own_path = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def replace_measured(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`replace`, also returning named aggregates over the whole stored table."""
+        stored = self.replace(df)
+        named = (measure.alias(name) for name, measure in measures.items())
+        return stored, stored.agg(*named).first().asDict()
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards. Save results before it ends."""
+    root, name = shared_folder(spark), unique_name("answerpace")
+    _own_folders.append(name)
+    try:
+        yield
+    finally:
+        _own_folders.remove(name)
+        _remove(spark, f"{root}/{name}")
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, hadoop_path = files.resolve(spark, own_folder)
+    file_system.delete(hadoop_path, True)

@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.rows import latest_per_key, union_all
+from answerpace.operators.rows import latest_per_key
 from answerpace.sources import files
 
 
 class OutputStore:
-    """Named Parquet outputs under one folder, with a record of which are complete."""
+    """Named Parquet outputs under one folder, with a record of which are complete.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a DDL ``schema``, outputs are read with it, and reading none gives an empty table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark = spark
         self._path = path
+        self._schema = schema
 
     def _folders(self) -> dict[str, str]:
         attempts = files.list_names(self._spark, f"{self._path}/_complete")
@@ -40,18 +44,19 @@ class OutputStore:
         files.touch(self._spark, f"{self._path}/_complete/{attempt}")
 
     def read(self, *names: str) -> DataFrame:
-        """Read one or more complete outputs of the same schema."""
+        """Read complete outputs of the same schema together."""
         folders = self._folders()
-        if not names or not folders.keys() >= set(names):
+        if not (names or self._schema) or not folders.keys() >= set(names):
             raise FileNotFoundError(f"no complete output {list(names)} in {self._path}")
-        return self._spark.read.parquet(*(folders[name] for name in names))
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*(folders[name] for name in names))
 
 
 class VersionedTable:
     """Numbered outputs: either whole snapshots of a table or batches appended to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = OutputStore(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self._store = OutputStore(spark, path, schema)
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -71,6 +76,10 @@ class VersionedTable:
         """The current snapshot."""
         return self.read(*self.versions()[-1:])
 
+    def read_before(self, version: int) -> DataFrame:
+        """The snapshot that ``version`` follows."""
+        return self.read(*[earlier for earlier in self.versions() if earlier < version][-1:])
+
     def read_all(self) -> DataFrame:
         """Everything that was appended."""
         return self.read(*self.versions())
@@ -87,12 +96,18 @@ class UpsertTable:
     _BATCH = "_batch"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
     ):
+        stored_schema = f"{schema}, {self.REMOVED} boolean, {self._BATCH} bigint"
         self._keys = list(keys)
         self._compact_every = compact_every
-        self._batches = VersionedTable(spark, f"{path}/batches")
-        self._compacted = VersionedTable(spark, f"{path}/compacted")
+        self._batches = VersionedTable(spark, f"{path}/batches", stored_schema)
+        self._compacted = VersionedTable(spark, f"{path}/compacted", stored_schema)
 
     def batches(self) -> list[int]:
         """The batches applied so far, oldest first."""
@@ -125,10 +140,9 @@ class UpsertTable:
     def _merged(self, as_of: int, matching: DataFrame | None = None) -> DataFrame:
         base = max((batch for batch in self._compacted.versions() if batch <= as_of), default=-1)
         later = [batch for batch in self.batches() if base < batch <= as_of]
-        parts = [self._compacted.read(base)] if base >= 0 else []
-        if later or not parts:
-            parts.append(self._batches.read(*later))
-        rows = union_all(parts)
+        rows = self._batches.read(*later)
+        if base >= 0:
+            rows = rows.unionByName(self._compacted.read(base))
         if matching is not None:
             rows = skewed_join(rows, matching, matching.columns, "left_semi")
         return latest_per_key(rows, self._keys, self._BATCH).where(~F.col(self.REMOVED))

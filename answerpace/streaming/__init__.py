@@ -1 +1,9 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs.
+
+Each job is a class that owns one folder, with its checkpoints and tables. ``start`` takes any
+streaming DataFrame with the right columns and ``read`` returns the result so far. Starting a job
+again on the same folder resumes it, losing and repeating nothing.
+
+The functions marked ``@job`` feed a stored table through a job in several deliveries, stopping the
+job after each.
+"""
