@@ -15,6 +15,7 @@ all_pairs AS (
            a.ms - q.ms AS latency_ms,
            (floor(a.ms / 1000) - floor(q.ms / 1000))::BIGINT AS whole_seconds,
            list_distinct(regexp_extract_all(lower(q.tags), '<([^<>]+)>', 1)) AS tags,
+           regexp_extract_all(lower(q.tags), '<([^<>]+)>', 1)[1] AS topic,
            epoch_us(q.loaded_at) AS question_loaded_us, epoch_us(a.loaded_at) AS answer_loaded_us
     FROM timed_posts q JOIN timed_posts a ON a.id = q.accepted_answer_id
     WHERE q.post_type_id = 1 AND a.post_type_id = 2

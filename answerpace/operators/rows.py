@@ -76,13 +76,21 @@ def fold_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.drop(COPIES).columns).agg(F.sum(copies_of(df)).alias(COPIES))
 
 
-def unfold_copies(df: DataFrame) -> DataFrame:
-    """Undo :func:`fold_copies`. A much-repeated row is cut into runs that spread over the tasks."""
+def number_copies(df: DataFrame) -> DataFrame:
+    """Repeat each folded row, numbering the repeats from 1 in ``copy``.
+
+    A much-repeated row is first cut into runs that spread over the tasks.
+    """
     columns = df.drop(COPIES).columns
     run_starts = F.sequence(F.lit(1), F.col(COPIES), F.lit(_COPIES_PER_RUN))
     runs = df.withColumn("run_start", F.explode(run_starts)).repartition(*columns, "run_start")
     run_end = F.least(F.col(COPIES), F.col("run_start") + (_COPIES_PER_RUN - 1))
-    return runs.withColumn("copy", F.explode(F.sequence("run_start", run_end))).select(*columns)
+    return runs.select(*columns, F.explode(F.sequence("run_start", run_end)).alias("copy"))
+
+
+def unfold_copies(df: DataFrame) -> DataFrame:
+    """Undo :func:`fold_copies`."""
+    return number_copies(df).drop("copy")
 
 
 def fill_gaps(series: DataFrame, index: str, start: int | None = None) -> DataFrame:

@@ -27,15 +27,6 @@ def _add(left: Column, right: Column) -> Column:
 _COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 
 
-@dataclass(frozen=True)
-class Running:
-    """An aggregate (``F.sum``, ``F.min`` or ``F.max``) of a value over a part of the row's group."""
-
-    aggregate: Aggregate
-    value: ColumnOrName
-    frame: Callable[[WindowSpec, Sequence[str]], WindowSpec]
-
-
 def _preceding(group: WindowSpec, order: Sequence[ColumnOrName]) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -45,6 +36,25 @@ def _following(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
     return _preceding(group, [F.desc(column) for column in order])
 
 
+def _whole(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
+    return group
+
+
+@dataclass(frozen=True)
+class Running:
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over a part of each row's group."""
+
+    aggregate: Aggregate
+    value: ColumnOrName
+    frame: Callable[[WindowSpec, Sequence[str]], WindowSpec]
+
+    def complete(self, within_slice: Column, across_slices: Column) -> Column:
+        """The result, from the same frame over the slice's rows and over the slices' totals."""
+        if self.frame is _whole:
+            return F.coalesce(across_slices, within_slice)
+        return _COMBINE[self.aggregate](within_slice, across_slices)
+
+
 def before(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """Aggregate over the earlier rows of the group."""
     return Running(aggregate, value, _preceding)
@@ -57,7 +67,7 @@ def after(aggregate: Aggregate, value: ColumnOrName) -> Running:
 
 def overall(aggregate: Aggregate, value: ColumnOrName) -> Running:
     """Aggregate over the whole group."""
-    return Running(aggregate, value, lambda group, order: group)
+    return Running(aggregate, value, _whole)
 
 
 def with_running(
@@ -73,7 +83,7 @@ def with_running(
     piece = [_SLICE, *by]
 
     whole_group = Window.partitionBy(*by)
-    other_slices = (
+    slice_totals = (
         sliced.groupBy(*piece)
         .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
         .select(
@@ -84,11 +94,11 @@ def with_running(
                     spec.aggregate(name).over(spec.frame(whole_group, [_SLICE])).alias(name)
                     for name, spec in columns.items()
                 )
-            ).alias("_elsewhere"),
+            ).alias("_across"),
         )
     )
     # Only a slice's first and last group can span slices: at most two rows per slice.
-    spanning = F.broadcast(other_slices.where(F.col("_pieces") > 1))
+    spanning = F.broadcast(slice_totals.where(F.col("_pieces") > 1))
 
     own_slice = Window.partitionBy(*piece)
     local = sliced.withColumns(
@@ -100,7 +110,7 @@ def with_running(
     return local.join(spanning, F.struct(*piece) == F.col("_piece"), "left").select(
         *df.columns,
         *(
-            _COMBINE[spec.aggregate](F.col(name), F.col("_elsewhere")[name]).alias(name)
+            spec.complete(F.col(name), F.col("_across")[name]).alias(name)
             for name, spec in columns.items()
         ),
     )

@@ -22,7 +22,11 @@ def has_plain_sql(job: Job) -> bool:
     return _sql_file(job).exists()
 
 
+def with_common_relations(query: str) -> str:
+    """Make a query self-contained that uses the relations of ``common_relations.sql``."""
+    return f"{_COMMON_RELATIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def plain_sql(job: Job) -> str:
-    """Return one self-contained statement over the site's tables that equals ``job``."""
-    common = _COMMON_RELATIONS.read_text(encoding="utf-8")
-    return f"{common}SELECT * FROM (\n{_sql_file(job).read_text(encoding='utf-8')})"
+    """Return one statement over the site's tables that equals ``job``."""
+    return with_common_relations(_sql_file(job).read_text(encoding="utf-8"))

@@ -7,13 +7,14 @@ from answerpace.functions.fields import join_fields
 from answerpace.operators.leaderboard import join_users_to_pairs, select_users
 from answerpace.operators.pairs import (
     counted_pairs,
+    folded_pairs,
     join_accepted_answers,
     reaches_min_latency,
     select_answers,
     select_questions,
     with_latency,
 )
-from answerpace.operators.rows import union_tagged
+from answerpace.operators.rows import COPIES, number_copies, union_tagged
 from answerpace.operators.sorting import sort_into_ranges
 from answerpace.registry import job
 from answerpace.rules import Rules
@@ -89,7 +90,9 @@ def join_users_to_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sorted_latencies(posts: DataFrame, path: str, parts: int = REPORT_PARTS) -> None:
     """Write ``latency ^A user ^A answer`` lines in at most ``parts`` files that are in order."""
-    ranges = sort_into_ranges(counted_pairs(posts), _SORTED_FIELDS, parts)
+    # Sorting by copy number as well lets a file end in the middle of a much-repeated line.
+    pairs = number_copies(folded_pairs(posts).select(*_SORTED_FIELDS, COPIES))
+    ranges = sort_into_ranges(pairs, [*_SORTED_FIELDS, "copy"], parts)
     write_lines(ranges, join_fields(_SORTED_FIELDS), path)
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answerpace.operators.leaderboard import compare_leaderboards, named_speeds
+from answerpace.operators.leaderboard import compare_leaderboards, join_users_to_stats, select_users
 from answerpace.operators.pairs import folded_pairs
+from answerpace.operators.totals import speeds
 from answerpace.plans.leaderboard.single_file import run_single_file
 from answerpace.plans.leaderboard.staged import run_staged
 from answerpace.registry import job
@@ -19,8 +20,11 @@ def reconcile_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the millisecond leaderboard (left) with the whole-second one (right), user by user."""
     posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
     # The sides differ only from the join on, so Spark scans and shuffles the posts once for both.
-    left, right = (named_speeds(folded_pairs(posts, rules), users) for rules in (DEFAULT, WHOLE_SECONDS))
-    return compare_leaderboards(left, right)
+    left, right = (speeds(folded_pairs(posts, rules)) for rules in (DEFAULT, WHOLE_SECONDS))
+    compared = compare_leaderboards(left, right, keys=["user_id"])
+    return join_users_to_stats(compared, select_users(users)).select(
+        "user_id", "display_name", "left_speed", "right_speed", "status"
+    )
 
 
 def compare_reports(spark: SparkSession, staged_report: str, single_report: str) -> DataFrame:

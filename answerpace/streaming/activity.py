@@ -12,7 +12,7 @@ from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.scratch import scratch_path
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
-from answerpace.streaming.base import StreamingJob, first_sightings
+from answerpace.streaming.base import StreamingJob, event_time, first_sightings
 from answerpace.streaming.replay import replay_rows
 
 LATE_AFTER_HOURS = 24
@@ -28,9 +28,10 @@ def _with_creation_watermark(posts: DataFrame) -> DataFrame:
     filter, so that it keeps moving when there are none.
     """
     delay = f"{LATE_AFTER_HOURS + 1} hours"
-    is_postdated = F.col("created_at") > F.col("loaded_at")
-    plausible = posts.where(~is_postdated).withWatermark("created_at", delay)
-    return plausible.unionByName(posts.withWatermark("created_at", delay).where(is_postdated))
+    is_postdated = F.col("event_time") > F.col("loaded_at")
+    timed = posts.withColumn("event_time", event_time("created_at"))
+    plausible = timed.where(~is_postdated).withWatermark("event_time", delay)
+    return plausible.unionByName(timed.withWatermark("event_time", delay).where(is_postdated))
 
 
 class DailyActivity(StreamingJob):

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -96,3 +96,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def event_time(instant: str) -> Column:
+    """A time to put a watermark on. Watermarks start at 1970 and would drop anything earlier."""
+    return F.greatest(instant, F.timestamp_seconds(F.lit(1)))

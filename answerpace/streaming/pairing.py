@@ -13,7 +13,7 @@ from answerpace.operators.rows import filter_not_null, heavy_keys
 from answerpace.registry import job
 from answerpace.sources.scratch import scratch_path
 from answerpace.sources.tables import read_table
-from answerpace.streaming.base import StreamingJob
+from answerpace.streaming.base import StreamingJob, event_time
 from answerpace.streaming.replay import replay_rows
 
 _PAIRS = "question_id bigint, answer_id bigint, user_id bigint, latency_ms bigint, matched_at timestamp"
@@ -60,16 +60,16 @@ class AcceptedPairs(StreamingJob):
         self._hot_in_answers = hot_in_answers
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        posts = filter_not_null(stream, ["loaded_at"]).withWatermark("loaded_at", "1 hour")
-        questions = select_questions(posts, question_loaded="loaded_at")
-        answers = select_answers(posts, answer_loaded="loaded_at")
-        asked, answered = F.col("question_loaded"), F.col("answer_loaded")
+        timed = filter_not_null(stream, ["loaded_at"]).withColumn("clock", event_time("loaded_at"))
+        posts = timed.withWatermark("clock", "1 hour")
+        questions = select_questions(posts, question_loaded="loaded_at", question_clock="clock")
+        answers = select_answers(posts, answer_loaded="loaded_at", answer_clock="clock")
         # Spark expires state by this range. The spare day covers the session's clock changes.
         reach = F.expr(f"INTERVAL {self._wait_days + 1} DAYS")
         matches = [
             F.col("accepted_answer_id") == F.col("answer_id"),
-            answered >= asked - reach,
-            answered <= asked + reach,
+            F.col("answer_clock") >= F.col("question_clock") - reach,
+            F.col("answer_clock") <= F.col("question_clock") + reach,
         ]
         if self._hot_in_questions:
             questions = _shard(questions, "accepted_answer_id", "row", self._hot_in_questions)
@@ -80,8 +80,9 @@ class AcceptedPairs(StreamingJob):
             questions = _to_all_shards(questions, "accepted_answer_id", "any_column", self._hot_in_answers)
             matches.append(F.col("column") == F.col("any_column"))
 
-        matched_at = F.greatest(asked, answered)
-        in_time = matched_at <= plus_ms(F.least(asked, answered), self._wait_days * DAY_MS)
+        arrivals = ("question_loaded", "answer_loaded")
+        matched_at = F.greatest(*arrivals)
+        in_time = matched_at <= plus_ms(F.least(*arrivals), self._wait_days * DAY_MS)
         pairs = filter_min_latency(with_latency(questions.join(answers, matches).where(in_time)))
         kept = ("question_id", "answer_id", "user_id", "latency_ms", matched_at.alias("matched_at"))
         return [self._append(pairs.select(*kept), "pairs")]

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from answerpace.plain_sql import with_common_relations
 from answerpace.sources.tables import SCHEMAS
 
 
@@ -18,6 +19,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the common relations, such as ``pairs``."""
+    result = run_sql(data_dir, with_common_relations(query))
+    return list(zip(*(column.to_pylist() for column in result.columns)))
+
+
 def _without_zone(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))

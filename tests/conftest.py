@@ -3,6 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from answerpace.session import session_settings
+from answerpace.sources.scratch import own_scratch
+from tests.awkward_site import awkward_tables
+from tests.sites import write_site
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +26,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    with own_scratch(session):
+        yield session
     session.stop()
 
 
@@ -29,3 +35,26 @@ def spark(tmp_path_factory):
 def sample_dir():
     """A generated site of about 8,000 posts."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A small hand-made site full of nulls, repeats, ties and damaged lines."""
+    return write_site(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A site whose tables have no rows."""
+    return write_site(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: nothing is broadcast by size and partitions are not merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
