@@ -66,7 +66,7 @@ def _resumable(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load an XML dump into a new catalog table."""
     load = load_posts if args.dump == "posts" else load_users
-    load(spark, args.path, args.table, args.quarantine, args.location)
+    load(spark, args.path, args.table, args.folder)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,9 +112,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load)
     load.add_argument("dump", choices=("posts", "users"))
-    for positional in ("path", "table", "quarantine"):
-        load.add_argument(positional)
-    load.add_argument("--location", help="the table's folder; by default it is in the warehouse")
+    load.add_argument("path")
+    load.add_argument("table")
+    load.add_argument("folder", help="receives the table's files and the quarantined lines")
 
     add("archive", _archive, "path", "output")
     ingest = add("ingest", _ingest, "landing", "folder")

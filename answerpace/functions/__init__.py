@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """Mark a costly column of a ``select`` or ``withColumn`` that is filtered on afterwards.
+
+    Spark pushes a filter below a projection by copying the projected expression into it. It cannot
+    do so with a generator, so the value is produced by exploding an array of one.
+    """
+    return F.explode(F.array(value))

@@ -10,46 +10,44 @@ from answerpace.functions import ColumnOrName, as_column
 _ATTRIBUTE_PREFIX = "@"
 _XML_OPTIONS = {"attributePrefix": _ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
 
-_ROW_OPENINGS = [f"<row{following}" for following in " \t\r\n/>"]
-_ROW_WITH_END_TAG = r"""(?s)\A(<row(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<!/)>)(.*)</row\s*>\z"""
-_WRAPPER = (
-    r"\A[﻿\p{javaWhitespace}]*+"
-    r"(?:<\?xml\s[^<>]*\?>|</?posts>|</?users>)?"
-    r"[﻿\p{javaWhitespace}]*+\z"
-)
-
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
-# Markup, then the white space that a reader would normalise or take for a line end.
-_ESCAPES = {
+_ROW_START = r"\A[ \t]*(<row(?=[\s/>])"
+_EMPTY_ROW = _ROW_START + r"[^<]*)/>[ \t]*\z"
+_ROW_WITH_END_TAG = _ROW_START + r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<!/)>)(?s)(.*)</row\s*>[ \t]*\z"""
+
+_PADDING = r"[\x{FEFF}\p{javaWhitespace}]*+"
+_WRAPPER = rf"\A{_PADDING}(?:<\?xml\s[^<>]*\?>|</?posts>|</?users>)?{_PADDING}\z"
+
+# The characters that XML 1.0 forbids. Java matches a listed class much faster than mixed ranges.
+_FORBIDDEN_CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
+_NON_CHARACTERS = (0xFFFE, 0xFFFF)
+# The white space that a reader would normalise or take for a line end.
+_FRAGILE_SPACES = (0x9, 0xA, 0xD, 0x85, 0x2028, 0x2029)
+_REPLACEMENTS = {
     "&": "&amp;",
     "<": "&lt;",
     ">": "&gt;",
     '"': "&quot;",
-    **{space: f"&#x{ord(space):X};" for space in "\t\n\r\x85  "},
+    **{chr(code): f"&#x{code:X};" for code in _FRAGILE_SPACES},
+    **{chr(code): " " for code in _NON_CHARACTERS},
 }
 
 
 def xml_attributes(line: ColumnOrName) -> Column:
     """Parse a dump line; null unless it is exactly one well-formed element named ``row``.
 
-    Read the result with :func:`attribute` or :func:`attribute_entries`.
+    The result is a map. Read it with :func:`attribute` or :func:`attribute_of_key`.
 
     The attributes are parsed into a map because ``from_xml`` matches struct fields without regard
     to case. It fills a map only for a nested element that has a child, so the record is given a
     parent and a child first. The parent also exposes anything that trails the record.
     """
-    element = F.btrim(line, F.lit(" \t"))
-    is_empty_element = element.endswith("/>") & (F.locate("<", element, 2) == 0)
-    with_child = F.when(
-        is_empty_element, F.concat(F.left(element, F.length(element) - 2), F.lit("><end/></row>"))
-    ).when(
-        element.rlike(_ROW_WITH_END_TAG),
-        F.regexp_replace(element, _ROW_WITH_END_TAG, "<row-content>$2</row-content>$1<end/></row>"),
-    )
-    document = F.when(
-        element.substr(1, 5).isin(_ROW_OPENINGS),
-        F.concat(F.lit("<dump-line>"), with_child, F.lit("</dump-line>")),
+    unclosed_tag = F.nullif(F.regexp_extract(line, _EMPTY_ROW, 1), F.lit(""))
+    content_apart = F.when(
+        as_column(line).rlike(_ROW_WITH_END_TAG),
+        F.regexp_replace(line, _ROW_WITH_END_TAG, "<row-content>$2</row-content>$1"),
     )
+    opened = F.coalesce(F.concat(unclosed_tag, F.lit(">")), content_apart)
+    document = F.concat(F.lit("<dump-line>"), opened, F.lit("<end/></row></dump-line>"))
     return F.from_xml(document, "row map<string, string>", _XML_OPTIONS)["row"]
 
 
@@ -58,16 +56,10 @@ def attribute(attributes: ColumnOrName, name: str) -> Column:
     return as_column(attributes)[_ATTRIBUTE_PREFIX + name]
 
 
-def attribute_entries(attributes: ColumnOrName) -> Column:
-    """All attributes of a record as an array of ``(attribute, value)``."""
-    entries = F.filter(F.map_entries(attributes), lambda e: e["key"].startswith(_ATTRIBUTE_PREFIX))
-    return F.transform(
-        entries,
-        lambda e: F.struct(
-            F.ltrim(e["key"], F.lit(_ATTRIBUTE_PREFIX)).alias("attribute"),
-            e["value"].alias("value"),
-        ),
-    )
+def attribute_of_key(key: ColumnOrName) -> Column:
+    """The attribute's name for a key of a parsed record. Each record has one key that gives null."""
+    key = as_column(key)
+    return F.when(key.startswith(_ATTRIBUTE_PREFIX), F.ltrim(key, F.lit(_ATTRIBUTE_PREFIX)))
 
 
 def is_wrapper(line: ColumnOrName) -> Column:
@@ -77,15 +69,13 @@ def is_wrapper(line: ColumnOrName) -> Column:
 
 def format_record(attributes: Mapping[str, ColumnOrName]) -> Column:
     """Print values as a one-line record. Nulls are left out; what XML forbids becomes a space."""
-    printed = [
-        F.concat(F.lit(f'{name}="'), _escape(as_column(value).cast("string")), F.lit('"'))
-        for name, value in attributes.items()
-    ]
-    return F.concat_ws(" ", F.lit("  <row"), *printed, F.lit("/>"))
-
-
-def _escape(text: Column) -> Column:
-    escaped = F.regexp_replace(text, _FORBIDDEN_IN_XML, " ")
-    for character, entity in _ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return escaped
+    # No cleaned value holds this character, so it can mark the quotes while all are escaped at once.
+    quote = "\x01"
+    assignments = []
+    for name, value in attributes.items():
+        cleaned = F.regexp_replace(as_column(value).cast("string"), f"[{_FORBIDDEN_CONTROLS}]", " ")
+        assignments.append(F.concat(F.lit(f" {name}={quote}"), cleaned, F.lit(quote)))
+    printed = F.concat_ws("", *assignments)
+    for character, replacement in [*_REPLACEMENTS.items(), (quote, '"')]:
+        printed = F.replace(printed, F.lit(character), F.lit(replacement))
+    return F.concat(F.lit("  <row"), printed, F.lit(" />"))

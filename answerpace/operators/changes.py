@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerpace.operators.joins import skewed_join
 from answerpace.operators.rows import latest_per_key
 
 
@@ -15,9 +14,3 @@ def is_delete() -> Column:
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each id, however often and in whatever order changes arrived."""
     return latest_per_key(changes, ["id"], "change_id")
-
-
-def overlay_changes(table: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace all rows of each id in ``latest`` by that change's row, or by none after a delete."""
-    untouched = skewed_join(table, latest.select("id"), "id", "left_anti")
-    return untouched.unionByName(latest.where(~is_delete()).select(*table.columns))

@@ -28,7 +28,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hops_per_sweep: int = 2
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hops_per_sweep: int = 4
 ) -> DataFrame:
     """``(node, score)`` of plain or folded edges; every score is within ``tolerance`` of its value.
 

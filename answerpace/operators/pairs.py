@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from answerpace.functions import ColumnOrName
+from answerpace.functions import ColumnOrName, computed_once
 from answerpace.functions.dates import SECOND_MS, elapsed_ms, parse_instant
 from answerpace.functions.text import is_blank
 from answerpace.operators.rows import (
@@ -30,6 +30,12 @@ def created_at(table: DataFrame, rules: Rules = DEFAULT) -> Column:
     return F.coalesce(instant, F.when(as_epoch, F.timestamp_millis(F.lit(0))))
 
 
+def dated(table: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """The rows that have a creation time, with that time in ``created_at``."""
+    timed = table.withColumn("created_at", computed_once(created_at(table, rules)))
+    return filter_not_null(timed, ["created_at"])
+
+
 def answer_link() -> Column:
     """The answer id by which a post joins a pair: a question's accepted id or an answer's own."""
     kind = F.col("post_type_id")
@@ -48,14 +54,13 @@ def select_questions(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOr
     Returns ``question_id``, ``accepted_answer_id``, ``asked_at`` and the ``extra`` columns.
     """
     askers = filter_post_type(posts, QUESTION) if rules.require_question_type else posts
-    questions = project_fields(
-        askers,
+    return project_fields(
+        dated(filter_not_null(askers, ["accepted_answer_id"]), rules),
         question_id="id",
         accepted_answer_id="accepted_answer_id",
-        asked_at=created_at(posts, rules),
+        asked_at="created_at",
         **extra,
     )
-    return filter_not_null(questions, ["accepted_answer_id", "asked_at"])
 
 
 def select_answers(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:
@@ -63,14 +68,14 @@ def select_answers(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrNa
 
     Returns ``answer_id``, ``user_id``, ``answered_at`` and the ``extra`` columns.
     """
-    answers = project_fields(
-        filter_post_type(posts, ANSWER),
+    owned = filter_not_null(filter_post_type(posts, ANSWER), ["id", "owner_user_id"])
+    return project_fields(
+        dated(owned, rules),
         answer_id="id",
         user_id="owner_user_id",
-        answered_at=created_at(posts, rules),
+        answered_at="created_at",
         **extra,
     )
-    return filter_not_null(answers, ["answer_id", "user_id", "answered_at"])
 
 
 def join_accepted_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -117,12 +122,9 @@ def join_folded(questions: DataFrame, answers: DataFrame, rules: Rules = DEFAULT
     Each side is folded before the join, so a question loaded m times and an answer loaded n times
     meet once, with weight m * n, instead of in m * n rows.
     """
-    pairs = join_with_min_latency(
-        fold_copies(questions).withColumnRenamed(COPIES, "question_copies"),
-        fold_copies(answers),
-        rules,
-    )
-    return pairs.withColumn(COPIES, F.col(COPIES) * F.col("question_copies")).drop("question_copies")
+    folded_questions = fold_copies(questions).withColumnRenamed(COPIES, "asked_copies")
+    pairs = join_with_min_latency(folded_questions, fold_copies(answers), rules)
+    return pairs.withColumn(COPIES, F.col(COPIES) * F.col("asked_copies")).drop("asked_copies")
 
 
 def folded_pairs(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:

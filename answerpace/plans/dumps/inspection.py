@@ -6,16 +6,16 @@ The functions take ``(line_id, file_name, line)`` tables, such as ``scan_numbere
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from answerpace.functions import computed_once
 from answerpace.functions.dates import epoch_millis
-from answerpace.functions.records import attribute_entries
+from answerpace.functions.records import attribute_of_key
 from answerpace.functions.text import is_blank, is_garbled_id, is_valid_long, parse_integer
 from answerpace.operators.rows import union_tagged
 from answerpace.plans.leaderboard.screening import POST_ATTRIBUTES
 from answerpace.registry import job
 from answerpace.sources.dumps import parse_lines
-from answerpace.sources.lines import write_lines
-from answerpace.sources.quarantine import MALFORMED
-from answerpace.sources.scratch import materialize, scratch_path, write_parquet
+from answerpace.sources.quarantine import MALFORMED, write_apart
+from answerpace.sources.scratch import scratch_path, write_parquet
 from answerpace.sources.tables import read_table
 
 DUMPS = ("posts", "users")
@@ -44,15 +44,18 @@ def separate_faulty_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Sort the lines of :func:`both_dumps` into faulty ones and sound records; return the former.
 
     ``<folder>/quarantine`` becomes a table of the faulty lines with their place and reason, and
-    ``<folder>/clean/<dump>`` a dump of the sound records, unchanged.
+    ``<folder>/<dump>/sound`` a clean dump of the sound records, unchanged.
     """
-    report = ["dump", "line_id", "file_name", "reason", "line"]
-    parsed = parse_lines(lines, POST_ATTRIBUTES).where(F.col("is_record") | F.col("is_malformed"))
-    judged = materialize(parsed.withColumn("reason", _first_fault()).select(*report))
-    sound = F.col("reason").isNull()
+    parsed = parse_lines(lines, POST_ATTRIBUTES).where("is_record OR is_malformed")
+    judged = parsed.withColumn("reason", computed_once(_first_fault()))
+    finding = judged.select("dump", "line_id", "file_name", "reason", "line")
+    # A text file has one column, so a finding travels as JSON until it reaches its table.
+    is_faulty = F.isnotnull("reason")
+    text = F.when(is_faulty, F.to_json(F.struct(*finding.columns))).otherwise(F.col("line"))
     for dump in DUMPS:
-        write_lines(judged.where(sound & (F.col("dump") == dump)), "line", f"{folder}/clean/{dump}")
-    return write_parquet(judged.where(~sound), f"{folder}/quarantine")
+        write_apart(finding.where(F.col("dump") == dump), is_faulty, [text], f"{folder}/{dump}", "text")
+    faulty = lines.sparkSession.read.json([f"{folder}/{dump}/faulty" for dump in DUMPS], finding.schema)
+    return write_parquet(faulty, f"{folder}/quarantine")
 
 
 @job
@@ -94,20 +97,20 @@ def dump_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_attributes(lines: DataFrame) -> DataFrame:
     """Count how each attribute that occurs in :func:`both_dumps` is filled."""
-    entry = F.posexplode_outer(attribute_entries("attributes")).alias("place", "entry")
-    values = parse_lines(lines).where("is_record").select("dump", entry)
-    value = F.col("entry.value")
-    profile = values.groupBy("dump", "entry.attribute").agg(
-        # Each record is counted under its first attribute, which saves parsing the dump again.
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("records_led"),
+    entries = parse_lines(lines).select("dump", F.explode("attributes"))
+    value = F.col("value")
+    profile = entries.groupBy("dump", "key").agg(
         F.count("*").alias("present_count"),
         F.count_if(is_blank(value)).alias("blank_count"),
         F.count_if(is_valid_long(value)).alias("integer_count"),
         F.count(epoch_millis(value)).alias("date_count"),
         F.max(F.length(value)).alias("max_length"),
     )
-    records = F.sum("records_led").over(Window.partitionBy("dump"))
-    return profile.select(
+    # Counting the records by their one entry that is no attribute saves parsing the dump again.
+    of_records = F.when(F.isnull("attribute"), F.col("present_count"))
+    records = F.max(of_records).over(Window.partitionBy("dump"))
+    named = profile.withColumn("attribute", attribute_of_key("key"))
+    return named.select(
         *("dump", "attribute", "present_count"),
         (records - F.col("present_count")).alias("absent_count"),
         *("blank_count", "integer_count", "date_count", "max_length"),

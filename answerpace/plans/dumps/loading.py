@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerpace.functions.fields import count_fields
 from answerpace.functions.text import is_valid_long
 from answerpace.operators.rows import filter_valid_long
 from answerpace.registry import job
+from answerpace.sources import files
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
 from answerpace.sources.dumps import (
     attribute_names,
@@ -16,8 +18,9 @@ from answerpace.sources.dumps import (
     write_dump,
 )
 from answerpace.sources.lines import restore_files, scan_lines
+from answerpace.sources.quarantine import MALFORMED, quarantine, write_apart
 from answerpace.sources.scratch import scratch_path, unique_name
-from answerpace.sources.tables import read_table, write_named_table
+from answerpace.sources.tables import read_table
 
 LOADED_POSTS = (
     "id bigint, post_type_id int, accepted_answer_id bigint, parent_id bigint, "
@@ -34,37 +37,55 @@ _EXPORT_RECEIPT = (
 )
 
 
-def load_posts(
-    spark: SparkSession, path: str, table: str, quarantine_path: str, location: str | None = None
-) -> DataFrame:
-    """Create the catalog table ``table`` from a posts dump, with one row per record."""
-    records = screen_dump(scan_lines(spark, path), attribute_names(LOADED_POSTS), quarantine_path)
-    return write_named_table(records.select(*typed_columns(LOADED_POSTS)), table, location)
+def load_posts(spark: SparkSession, path: str, table: str, folder: str) -> DataFrame:
+    """Create the catalog table ``table`` from a posts dump, with one row per record.
 
+    The table's files go under ``<folder>/table`` and malformed lines to ``<folder>/quarantine``.
+    The dump is read once and its text is written once.
+    """
+    _require_new_table(spark, table)
+    parsed = parse_lines(scan_lines(spark, path), attribute_names(LOADED_POSTS))
+    rows, is_malformed = parsed.where("is_record OR is_malformed"), F.col("is_malformed")
+    columns = [*typed_columns(LOADED_POSTS), F.when(is_malformed, F.col("line")).alias("line")]
+    write_apart(rows, is_malformed, columns, f"{folder}/table", "parquet")
+    malformed = spark.read.schema("line string").parquet(f"{folder}/table/faulty")
+    quarantine(malformed.select(F.lit(MALFORMED).alias("reason"), "line"), f"{folder}/quarantine")
+    location = files.absolute(spark, f"{folder}/table/sound")
+    return spark.catalog.createTable(table, location, "parquet", StructType.fromDDL(LOADED_POSTS))
 
-def load_users(
-    spark: SparkSession, path: str, table: str, quarantine_path: str, location: str | None = None
-) -> DataFrame:
-    """Create the catalog table ``table`` from a users dump: its distinct records that have an id."""
+
+def load_users(spark: SparkSession, path: str, table: str, folder: str) -> DataFrame:
+    """Create the catalog table ``table`` from the distinct records of a users dump.
+
+    The table's files go under ``<folder>/table``. Malformed lines and records without a valid id go
+    to ``<folder>/quarantine``.
+    """
+    _require_new_table(spark, table)
     fault = F.when(~is_valid_long("Id"), "bad_id")
     lines = scan_lines(spark, path)
-    records = screen_dump(lines, attribute_names(LOADED_USERS), quarantine_path, fault)
+    records = screen_dump(lines, attribute_names(LOADED_USERS), f"{folder}/quarantine", fault)
     users = filter_valid_long(records, "Id").select(*typed_columns(LOADED_USERS)).distinct()
-    return write_named_table(users, table, location)
+    users.write.saveAsTable(table, format="parquet", path=files.absolute(spark, f"{folder}/table"))
+    return spark.table(table)
+
+
+def _require_new_table(spark: SparkSession, table: str) -> None:
+    if spark.catalog.tableExists(table):
+        raise FileExistsError(f"table already exists: {table}")
 
 
 @job
 def load_posts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the posts dump into a typed table, so that later jobs need not parse it again."""
-    dump, folder = restore_files(spark, data_dir, "post_lines"), scratch_path(spark, "posts")
-    return load_posts(spark, dump, unique_name("posts"), f"{folder}/quarantine", f"{folder}/table")
+    dump = restore_files(spark, data_dir, "post_lines")
+    return load_posts(spark, dump, unique_name("posts"), scratch_path(spark, "posts"))
 
 
 @job
 def load_users_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the users dump into a typed table, without repeats and without users that lack an id."""
-    dump, folder = restore_files(spark, data_dir, "user_lines"), scratch_path(spark, "users")
-    return load_users(spark, dump, unique_name("users"), f"{folder}/quarantine", f"{folder}/table")
+    dump = restore_files(spark, data_dir, "user_lines")
+    return load_users(spark, dump, unique_name("users"), scratch_path(spark, "users"))
 
 
 def grade_pair_lines(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.dates import enclosing_periods, utc_month
 from answerpace.functions.text import question_tags
-from answerpace.operators.pairs import counted_pairs, created_at
-from answerpace.operators.rows import filter_not_null, filter_post_type, heavy_keys, project_fields
+from answerpace.operators.pairs import counted_pairs, dated
+from answerpace.operators.rows import filter_not_null, filter_post_type, heavy_keys
 from answerpace.registry import job
 from answerpace.rules import ANSWER
 from answerpace.sources.scratch import scratch_path, write_parquet
@@ -36,11 +36,9 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_answerers(posts: DataFrame) -> DataFrame:
     """One mergeable ``summary`` of the users who answered per UTC month."""
-    answers = project_fields(
-        filter_post_type(posts, ANSWER), month=utc_month(created_at(posts)), user_id="owner_user_id"
-    )
-    summary = F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("summary")
-    return filter_not_null(answers, answers.columns).groupBy("month").agg(summary)
+    answers = dated(filter_not_null(filter_post_type(posts, ANSWER), ["owner_user_id"]))
+    summary = F.hll_sketch_agg("owner_user_id", _REGISTER_BITS).alias("summary")
+    return answers.groupBy(utc_month("created_at").alias("month")).agg(summary)
 
 
 def count_answerers(summaries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.dates import SECOND_MS, elapsed_ms, utc_instant
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import accepted_ids, created_at
+from answerpace.operators.pairs import accepted_ids, created_at, dated
 from answerpace.operators.rows import filter_not_null, filter_post_type, project_fields, union_all
 from answerpace.plans.models.features import (
     TRAINING_END,
@@ -27,16 +27,16 @@ from answerpace.sources.tables import read_table
 def _labelled_answers(posts: DataFrame, training_end: date) -> DataFrame:
     """Each answer as its earliest row shows it, with ``accepted`` and, for training, ``label``."""
     rows = project_fields(
-        filter_post_type(posts, ANSWER),
+        dated(filter_post_type(posts, ANSWER)),
         answer_id="id",
-        answered_at=created_at(posts),
+        answered_at="created_at",
         thread_id="parent_id",
         user_id="owner_user_id",
         body_size=log_length("body"),
         has_code=has_code("body"),
     )
     answers = (
-        filter_not_null(rows, ["answer_id", "answered_at"])
+        filter_not_null(rows, ["answer_id"])
         .groupBy("answer_id")
         .agg(F.min(F.struct(*rows.columns[1:])).alias("earliest"))
         .select("answer_id", "earliest.*")

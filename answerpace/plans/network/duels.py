@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.fixed_point import solve
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import created_at
+from answerpace.operators.pairs import dated
 from answerpace.operators.ranking import with_standing
 from answerpace.operators.rows import filter_not_null, filter_post_type, project_fields
 from answerpace.registry import job
@@ -33,26 +33,15 @@ def _win_chance(rating_gap: Column) -> Column:
     return 1 / (1 + F.exp(-rating_gap))
 
 
-def _win_variance(rating_gap: Column) -> Column:
-    """``p * (1 - p)`` of :func:`_win_chance`, which is also its slope."""
-    return 0.5 / (1 + F.cosh(rating_gap))
-
-
 def thread_results(posts: DataFrame) -> DataFrame:
     """Each user's ``wins`` and ``losses`` in each thread, and their rank as ``tie`` if shared."""
-    answers = project_fields(
-        filter_post_type(posts, ANSWER),
-        thread_id="parent_id",
-        user_id="owner_user_id",
-        answered_at=created_at(posts),
-    )
-    firsts = filter_not_null(answers, answers.columns).groupBy("thread_id", "user_id")
-    ranked = with_standing(firsts.agg(F.min("answered_at").alias("at")), "at", by=["thread_id"])
+    answers = filter_not_null(filter_post_type(posts, ANSWER), ["parent_id", "owner_user_id"])
+    firsts = dated(answers).groupBy("parent_id", "owner_user_id").agg(F.min("created_at").alias("at"))
     is_tied = F.col("rank") + F.col("higher_count") < F.col("group_size")
     results = project_fields(
-        ranked,
-        thread_id="thread_id",
-        user_id="user_id",
+        with_standing(firsts, "at", by=["parent_id"]),
+        thread_id="parent_id",
+        user_id="owner_user_id",
         wins="higher_count",
         losses=F.col("rank") - 1,
         tie=F.when(is_tied, F.col("rank")),
@@ -61,17 +50,17 @@ def thread_results(posts: DataFrame) -> DataFrame:
 
 
 def _expected_wins(members: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per user, the ``expected`` wins against all their fields and the ``variance`` of that sum.
+    """Per user, the ``expected`` wins against all their fields and its ``slope`` in their rating.
 
     A field includes the user. A field of tied users counts negatively, which takes back the duels
     that they did not have.
     """
-    place = F.col("estimate") / _GRID
-    # A user is shared between the two grid points around their rating.
+    # A user is shared between the grid point below their rating and the one above it.
+    placed = ratings.selectExpr("user_id", f"estimate / {_GRID}D AS place")
     spread = (
-        skewed_join(members, ratings.select("user_id", "estimate"), "user_id")
-        .withColumn("point", F.explode(F.array(F.floor(place), F.floor(place) + 1)))
-        .select(*_FIELD, "user_id", "point", (1 - F.abs(place - F.col("point"))).alias("mass"))
+        skewed_join(members, placed, "user_id")
+        .selectExpr("*", "explode(array(floor(place), floor(place) + 1)) AS point")
+        .selectExpr("*", "1 - abs(place - point) AS mass")
     )
     histograms = (
         spread.groupBy(*_FIELD, "point")
@@ -79,25 +68,22 @@ def _expected_wins(members: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy(*_FIELD)
         .agg(F.collect_list(F.struct("point", "mass")).alias("bars"))
     )
-
-    def against_field(outcome) -> Column:
-        return F.aggregate(
-            "bars",
-            F.lit(0.0),
-            lambda total, bar: total + bar["mass"] * outcome((F.col("point") - bar["point"]) * _GRID),
-        )
-
+    wins_at_point = F.aggregate(
+        "bars",
+        F.lit(0.0),
+        lambda wins, bar: wins + bar.mass * _win_chance((F.col("point") - bar.point) * _GRID),
+    )
+    sign = F.when(F.col("tie") == 0, 1).otherwise(-1)
     prospects = histograms.withColumn("point", F.explode("bars.point")).select(
-        *_FIELD,
-        "point",
-        against_field(_win_chance).alias("expected"),
-        against_field(_win_variance).alias("variance"),
+        *_FIELD, "point", (sign * wins_at_point).alias("wins")
     )
-    signed_mass = F.when(F.col("tie") == 0, F.col("mass")).otherwise(-F.col("mass"))
     return (
         skewed_join(spread, prospects, [*_FIELD, "point"])
         .groupBy("user_id")
-        .agg(*(F.sum(signed_mass * F.col(name)).alias(name) for name in ("expected", "variance")))
+        .agg(
+            F.expr("sum(mass * wins) AS expected"),
+            F.expr(f"sum(if(point > place, wins, -wins)) / {_GRID}D AS slope"),
+        )
     )
 
 
@@ -108,16 +94,16 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
     the scale and keeps unbeaten users finite.
     """
     results = materialize(thread_results(posts))
-    fields = F.explode(F.array_compact(F.array(F.lit(0), "tie")))
-    members = results.select("thread_id", fields.alias("tie"), "user_id")
+    columns = [*_FIELD, "user_id"]
+    whole_threads = results.withColumn("tie", F.lit(0)).select(*columns)
+    members = whole_threads.union(filter_not_null(results, ["tie"]).select(*columns))
 
-    rating, wins, self_duels = F.col("estimate"), F.col("wins"), F.col("self_duels")
     # Where no tie takes it back, a user has met themselves as an even match.
-    above = rating / _GRID - F.floor(rating / _GRID)
-    self_variance = 0.25 - 2 * above * (1 - above) * (0.25 - 0.5 / (1 + math.cosh(_GRID)))
+    rating, wins, self_duels = F.col("estimate"), F.col("wins"), F.col("self_duels")
+    self_slope = math.tanh(_GRID / 2) / (2 * _GRID)
     expected = F.col("expected") - self_duels / 2 + 2 * prior_duels * _win_chance(rating)
-    variance = F.col("variance") - self_duels * self_variance + 2 * prior_duels * _win_variance(rating)
-    surplus, curvature = wins + prior_duels - expected, F.greatest(variance, F.lit(1e-9))
+    slope = F.col("slope") - self_duels * self_slope + prior_duels / (1 + F.cosh(rating))
+    surplus, curvature = wins + prior_duels - expected, F.greatest(slope, F.lit(1e-9))
     # Newton's step, shortened to logarithmic length where the likelihood is nearly flat.
     step = F.asinh(surplus / curvature)
     settled = (F.abs(step) < 2e-4) & (F.abs(surplus) < 5e-3 + 1e-6 * curvature)

@@ -45,15 +45,13 @@ def find_fast_partners(posts: DataFrame, max_seconds: int = 60, min_exchanges: i
     by_low = F.col("user_id") < F.col("asker_id")
     return (
         pairs.where(is_quick & (F.col("asker_id") != F.col("user_id")))
-        .groupBy("asker_id", "user_id", "answer_id")
-        .agg(F.min("latency_ms").alias("latency_ms"))
         .groupBy(
             F.least("asker_id", "user_id").alias("low_user_id"),
             F.greatest("asker_id", "user_id").alias("high_user_id"),
         )
         .agg(
-            F.count_if(by_low).alias("answers_by_low"),
-            F.count_if(~by_low).alias("answers_by_high"),
+            F.count_distinct(F.when(by_low, F.col("answer_id"))).alias("answers_by_low"),
+            F.count_distinct(F.when(~by_low, F.col("answer_id"))).alias("answers_by_high"),
             F.min("latency_ms").alias("fastest_ms"),
         )
         .where(F.col("answers_by_low") + F.col("answers_by_high") >= min_exchanges)

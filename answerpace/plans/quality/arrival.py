@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import DAY_MS, HOUR_MS, MINUTE_MS, elapsed_ms, utc_month
-from answerpace.operators.pairs import created_at
+from answerpace.operators.pairs import dated
 from answerpace.operators.quantiles import nearest_rank_percentile, sorted_runs
 from answerpace.operators.rows import COPIES, filter_not_null, project_fields
 from answerpace.operators.totals import count_where
@@ -17,11 +17,11 @@ _DELAY_LIMITS = {"over_minute": MINUTE_MS, "over_hour": HOUR_MS, "over_day": DAY
 def profile_delays(posts: DataFrame) -> DataFrame:
     """Describe, by month of creation, the time from a post's creation to its loading."""
     delays = project_fields(
-        posts.withColumn("created_at", created_at(posts)),
+        dated(filter_not_null(posts, ["loaded_at"])),
         month=utc_month("created_at"),
         delay_ms=elapsed_ms("created_at", "loaded_at"),
     )
-    runs = sorted_runs(filter_not_null(delays, ["delay_ms"]), ["month"], "delay_ms")
+    runs = sorted_runs(delays, ["month"], "delay_ms")
     return runs.groupBy("month").agg(
         F.sum(COPIES).alias("row_count"),
         *(count_where(runs, F.col("delay_ms") > ms).alias(name) for name, ms in _DELAY_LIMITS.items()),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.dates import HOUR_MS, elapsed_ms, epoch_day
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import created_at
+from answerpace.operators.pairs import created_at, dated
 from answerpace.operators.rows import (
     fill_gaps,
     filter_not_null,
@@ -23,23 +23,15 @@ from answerpace.sources.tables import read_table
 
 
 def _question_rows(posts: DataFrame) -> DataFrame:
-    rows = project_fields(
-        filter_post_type(posts, QUESTION),
-        question_id="id",
-        answer_id="accepted_answer_id",
-        asked_at=created_at(posts),
+    rows = dated(filter_not_null(filter_post_type(posts, QUESTION), ["id"]))
+    return project_fields(
+        rows, question_id="id", answer_id="accepted_answer_id", asked_at="created_at"
     )
-    return filter_not_null(rows, ["question_id", "asked_at"])
 
 
 def _answer_rows(posts: DataFrame) -> DataFrame:
-    rows = project_fields(
-        filter_post_type(posts, ANSWER),
-        question_id="parent_id",
-        answer_id="id",
-        answered_at=created_at(posts),
-    )
-    return filter_not_null(rows, ["answered_at"])
+    rows = dated(filter_post_type(posts, ANSWER))
+    return project_fields(rows, question_id="parent_id", answer_id="id", answered_at="created_at")
 
 
 def _earliest(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_instant, utc_month
-from answerpace.operators.pairs import join_folded, select_answers, select_questions
+from answerpace.operators.joins import skewed_join
+from answerpace.operators.pairs import (
+    answer_link,
+    folded_pairs,
+    join_folded,
+    select_answers,
+    select_questions,
+)
+from answerpace.operators.rows import filter_not_null
 from answerpace.operators.totals import agg_count_sum
 from answerpace.registry import job
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import materialize, scratch_path
 from answerpace.sources.tables import read_table
 
 FIRST_LOAD_END = date(2023, 7, 16)
@@ -17,21 +25,33 @@ FIRST_LOAD_END = date(2023, 7, 16)
 _SCHEMA = "user_id bigint, answer_count bigint, total_latency_ms bigint, month date"
 
 
-def _monthly_pairs(askers: DataFrame, answerers: DataFrame) -> DataFrame:
-    pairs = join_folded(select_questions(askers).drop("question_id"), select_answers(answerers))
-    return pairs.withColumn("month", utc_month("answered_at"))
-
-
 def _totals_writer(pairs: DataFrame) -> DataFrameWriter:
-    totals = agg_count_sum(pairs, ["month", "user_id"])
+    totals = agg_count_sum(pairs, [utc_month("answered_at").alias("month"), "user_id"])
     stored = totals.withColumn("total_latency_ms", F.col("total_latency_ms").cast("bigint"))
     # Rebalancing gives a quiet month one file and spreads a busy one over several tasks.
     return stored.hint("rebalance", "month").write.partitionBy("month")
 
 
+def _related(posts: DataFrame, some_posts: DataFrame) -> DataFrame:
+    """The posts that can pair with ``some_posts``. If those are few, no other post is shuffled."""
+    links = materialize(some_posts.select(answer_link().alias("link")).distinct())
+    linked = filter_not_null(posts.withColumn("link", answer_link()), ["link"])
+    return skewed_join(linked, links, "link", "left_semi")
+
+
+def _months_gaining_pairs(posts: DataFrame, is_new: Column) -> list[date]:
+    related = _related(posts, posts.where(is_new))
+    pairs = join_folded(
+        select_questions(related, question_is_new=is_new).drop("question_id"),
+        select_answers(related, answer_is_new=is_new),
+    )
+    months = pairs.where("question_is_new OR answer_is_new").select(utc_month("answered_at"))
+    return sorted(month for (month,) in months.distinct().collect())
+
+
 def create_monthly_totals(posts: DataFrame, path: str) -> None:
     """Write a new table of pair counts and latency sums per user and month of the answer."""
-    _totals_writer(_monthly_pairs(posts, posts)).parquet(path)
+    _totals_writer(folded_pairs(posts)).parquet(path)
 
 
 def backfill_monthly_totals(posts: DataFrame, is_new: Column, path: str) -> list[date]:
@@ -40,11 +60,10 @@ def backfill_monthly_totals(posts: DataFrame, is_new: Column, path: str) -> list
     Months are replaced whole and from all of ``posts``, so running it again changes nothing. The
     files of other months are not touched.
     """
-    new = posts.where(is_new)
-    added = _monthly_pairs(new, posts).unionByName(_monthly_pairs(posts, new))
-    months = sorted(row.month for row in added.select("month").distinct().collect())
+    months = _months_gaining_pairs(posts, is_new)
     if months:
-        writer = _totals_writer(_monthly_pairs(posts, posts).where(F.col("month").isin(months)))
+        answers = select_answers(posts).where(utc_month("answered_at").isin(months))
+        writer = _totals_writer(join_folded(select_questions(posts).drop("question_id"), answers))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return months
 

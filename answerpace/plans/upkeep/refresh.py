@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_month
-from answerpace.operators.changes import is_delete, latest_changes, overlay_changes
+from answerpace.operators.changes import is_delete, latest_changes
 from answerpace.operators.joins import skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS
-from answerpace.operators.pairs import answer_link, created_at, folded_pairs
-from answerpace.operators.rows import filter_not_null
+from answerpace.operators.pairs import (
+    answer_link,
+    created_at,
+    folded_pairs,
+    join_with_min_latency,
+    select_answers,
+    select_questions,
+)
+from answerpace.operators.rows import COPIES, filter_not_null, union_all
 from answerpace.operators.totals import agg_count_sum, agg_finalize_mean, merge_totals
 from answerpace.registry import job
 from answerpace.sources.scratch import materialize, scratch_path
@@ -16,9 +23,8 @@ from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 
 _LINKED_POSTS = f"{TYPED_POST_KEYS}, link bigint"
-_LINKED_CHANGES = f"{_LINKED_POSTS}, change_id bigint, op string"
+_LINKED_CHANGES = f"{_LINKED_POSTS}, change_id bigint"
 _USER_TOTALS = "user_id bigint, answer_count bigint, total_latency_ms decimal(38,0)"
-_TOTALS = ("answer_count", "total_latency_ms")
 
 
 def _linked(posts: DataFrame, *others: str) -> DataFrame:
@@ -27,11 +33,28 @@ def _linked(posts: DataFrame, *others: str) -> DataFrame:
     return narrow.withColumns({"creation_date": created_at(posts), "link": answer_link()})
 
 
+def pair_differences(posts: DataFrame) -> DataFrame:
+    """Folded pairs whose ``copies`` are gained or, if negative, lost between two states.
+
+    ``before`` and ``after`` are 1 where a row of ``posts`` exists in that state, else 0.
+    """
+
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        states = F.struct(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        return side.groupBy(*side.drop("before", "after").columns).agg(states.alias(name))
+
+    questions = select_questions(posts, before="before", after="after").drop("question_id")
+    answers = select_answers(posts, before="before", after="after")
+    pairs = join_with_min_latency(counted(questions, "asked"), counted(answers, "answered"))
+    gained = F.expr("asked.after * answered.after - asked.before * answered.before")
+    return pairs.withColumn(COPIES, gained).where(F.col(COPIES) != 0)
+
+
 class RefreshedTotals:
     """Stored pair counts and latency sums per user, updated from batches of post changes.
 
     A change can only alter the pairs of the answer ids that its post linked to before or after it.
-    Each batch pairs up just those posts, in their old and their new state, and adds the difference
+    Each batch pairs up just the posts with those links and adds the difference that the batch makes
     to the totals of the users concerned.
 
     A batch is recorded before its totals are derived from that record. A stop in between is made
@@ -58,11 +81,13 @@ class RefreshedTotals:
         self._update_totals(batch)
         changed_at = F.unix_micros("changed_at")
         months = self._unapplied(changes).groupBy(utc_month("changed_at"))
-        for _, first, last in sorted(months.agg(F.min(changed_at), F.max(changed_at)).collect()):
-            bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
-            new = self._unapplied(changes.where(F.col("changed_at").between(*bounds)))
+        for _, *span in sorted(months.agg(F.min(changed_at), F.max(changed_at)).collect()):
+            in_month = F.col("changed_at").between(*(F.timestamp_micros(F.lit(t)) for t in span))
+            linked = _linked(changes.where(in_month), "change_id", "op")
+            # A deleted post is recorded as a row without a link, which pairs with nothing.
+            states = linked.withColumn("link", F.when(~is_delete(), F.col("link"))).drop("op")
             batch += 1
-            self._changes.upsert(latest_changes(_linked(new, "change_id", "op")), batch)
+            self._changes.upsert(self._unapplied(latest_changes(states)), batch)
             self._update_totals(batch)
 
     def read(self) -> DataFrame:
@@ -73,32 +98,35 @@ class RefreshedTotals:
     def _unapplied(self, changes: DataFrame) -> DataFrame:
         applied = self._changes.read().select("id", F.col("change_id").alias("applied_id"))
         is_new = F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id"))
-        return skewed_join(changes, applied, "id", "left").where(is_new)
+        return skewed_join(changes, applied, "id", "left").where(is_new).drop("applied_id")
 
     def _update_totals(self, batch: int) -> None:
         if batch in self._totals.batches():
             return
-        difference = materialize(self._difference(batch))
-        affected = self._totals.read(as_of=batch - 1, matching=difference.select("user_id"))
-        updated = merge_totals(affected.unionByName(difference))
-        self._totals.upsert(updated.withColumn(UpsertTable.REMOVED, F.col("answer_count") == 0), batch)
-
-    def _difference(self, batch: int) -> DataFrame:
-        """By how much a recorded batch moves each user's totals."""
-        changes = self._changes.read_batch(batch)
+        difference = materialize(agg_count_sum(pair_differences(self._affected_posts(batch))))
+        earlier = self._totals.read(as_of=batch - 1, matching=difference.select("user_id"))
+        totals = merge_totals(earlier.unionByName(difference))
+        has_no_pairs = F.col("answer_count") == 0
+        self._totals.upsert(totals.withColumn(UpsertTable.REMOVED, has_no_pairs), batch)
+
+    def _affected_posts(self, batch: int) -> DataFrame:
+        """The posts that share a link with a recorded batch, as they are before and after it."""
         starting, earlier = self._starting_posts.read(0), self._changes.read(as_of=batch - 1)
-        every_version = starting.unionByName(earlier.where(~is_delete()).select(*starting.columns))
-        replaced = skewed_join(every_version, changes.select("id"), "id", "left_semi")
+        changes = self._changes.read_batch(batch)
+        versions = union_all([starting, earlier])
+        replaced = skewed_join(versions, changes.select("id"), "id", "left_semi")
         links = materialize(replaced.select("link").union(changes.select("link")).distinct())
 
-        def linked(posts: DataFrame) -> DataFrame:
-            return skewed_join(posts, links, "link", "left_semi")
-
-        old = materialize(linked(overlay_changes(linked(starting), earlier)))
-        added = agg_count_sum(folded_pairs(overlay_changes(old, changes)))
-        taken_back = agg_count_sum(folded_pairs(old)).withColumns({c: -F.col(c) for c in _TOTALS})
-        moved = (F.col("answer_count") != 0) | (F.col("total_latency_ms") != 0)
-        return merge_totals(added.unionByName(taken_back)).where(moved)
+        starting, earlier_linked = (
+            skewed_join(rows, links, "link", "left_semi") for rows in (starting, earlier)
+        )
+        unchanged_so_far = skewed_join(starting, earlier.select("id"), "id", "left_anti")
+        before = union_all([unchanged_so_far, earlier_linked]).drop("change_id")
+        old = skewed_join(before, changes.select("id", "change_id"), "id", "left").withColumns(
+            {"before": F.lit(1), "after": F.isnull("change_id").cast("int")}
+        )
+        new = changes.withColumns({"before": F.lit(0), "after": F.lit(1)})
+        return materialize(old.unionByName(new))
 
 
 @job

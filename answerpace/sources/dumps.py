@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from answerpace.functions import computed_once
 from answerpace.functions.conversion import parse_as
 from answerpace.functions.records import attribute, format_record, is_wrapper, xml_attributes
 from answerpace.sources.lines import scan_lines, write_lines
@@ -28,13 +29,9 @@ def attribute_names(schema: str) -> list[str]:
 
 
 def parse_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
-    """Add ``attributes``, ``is_record``, ``is_malformed`` and a text column for each of ``names``.
-
-    The parser sits in a one-element ``explode``. Filters cannot be pushed through a generator,
-    whereas each one pushed through a projection would get a parser of its own.
-    """
+    """Add ``attributes``, ``is_record``, ``is_malformed`` and a text column per name."""
     is_record = F.col("attributes").isNotNull()
-    return lines.withColumn("attributes", F.explode(F.array(xml_attributes("line")))).withColumns(
+    return lines.withColumn("attributes", computed_once(xml_attributes("line"))).withColumns(
         {
             "is_record": is_record,
             "is_malformed": ~is_record & ~is_wrapper("line"),

@@ -1,8 +1,11 @@
 """Setting aside input lines that cannot be trusted."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerpace.sources import files
 from answerpace.sources.scratch import write_parquet
 
 MALFORMED = "malformed"
@@ -22,3 +25,17 @@ def quarantine(lines: DataFrame, path: str, strict: bool = False) -> None:
     offender = stored.where(F.col("reason") != MALFORMED).first() if strict else None
     if offender is not None:
         raise RejectedInput(f"{offender.reason}: {offender.line!r} (all rejects are in {path})")
+
+
+def write_apart(
+    rows: DataFrame, is_faulty: Column, columns: Sequence[Column], folder: str, file_format: str
+) -> None:
+    """Write each row's ``columns`` to ``<folder>/sound`` or ``<folder>/faulty`` in a single pass.
+
+    Two separate writes would each read and parse the whole input.
+    """
+    routed = rows.select(*columns, F.when(is_faulty, "faulty").otherwise("sound").alias("verdict"))
+    routed.write.partitionBy("verdict").format(file_format).save(folder)
+    for verdict in ("sound", "faulty"):
+        files.make_folder(rows.sparkSession, f"{folder}/verdict={verdict}")
+        files.move(rows.sparkSession, f"{folder}/verdict={verdict}", f"{folder}/{verdict}")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.sources import files
 from answerpace.sources.scratch import unique_name
 
 _LINES = "line_id bigint, file_name string, line string"
@@ -72,12 +73,6 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFr
     return table.select(*selected)
 
 
-def write_named_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Create a catalog table, at ``path`` or else in the warehouse, and return its rows."""
-    df.write.saveAsTable(name, format="parquet", **({"path": path} if path else {}))
-    return df.sparkSession.table(name)
-
-
 def write_bucketed_table(
     df: DataFrame, name: str, path: str, key: str, buckets: int | None = None
 ) -> DataFrame:
@@ -86,6 +81,6 @@ def write_bucketed_table(
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rebalancing gives each bucket few files, yet lets several tasks write an oversized one.
     by_bucket = df.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-    writer = by_bucket.hint("rebalance", "_bucket").drop("_bucket").write
-    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path)
+    writer = by_bucket.hint("rebalance", "_bucket").drop("_bucket").write.bucketBy(buckets, key)
+    writer.sortBy(key).saveAsTable(name, format="parquet", path=files.absolute(spark, path))
     return spark.table(name)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,23 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass
 class StreamingJob(ABC):
     """A resumable streaming job.
 
-    Args:
+    Attributes:
         folder: Shared storage for the job's checkpoints and tables.
         interval: How often to look for new input, such as ``"1 minute"``. Without it, the job
             works off what has arrived and stops.
+        state_partitions: Among how many tasks the state is divided, by default as many as a shuffle
+            has. The first start fixes this for the life of the checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark = spark
-        self.folder = folder
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    spark: SparkSession
+    folder: str
+    _: KW_ONLY
+    interval: str | None = None
+    state_partitions: int | None = None
 
     @abstractmethod
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
@@ -62,7 +67,8 @@ class StreamingJob(ABC):
     def _appended(self, table: str, schema: str) -> DataFrame:
         """Read a table that :meth:`_append` writes; it is empty before the job's first start."""
         path = f"{self.folder}/{table}"
-        return self.spark.read.schema(schema).parquet(*([path] if files.exists(self.spark, path) else []))
+        paths = [path] if files.exists(self.spark, path) else []
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _on_updates(
         self, updates: DataFrame, name: str, store: Callable[[DataFrame, int], None]
@@ -73,13 +79,18 @@ class StreamingJob(ABC):
         that it already has, and lets ``store`` read them repeatedly under adaptive execution.
         """
         latest = RollingTable(self.spark)
-        writer = updates.writeStream.outputMode("update")
-        return self._launch(writer.foreachBatch(lambda rows, n: store(latest.replace(rows), n)), name)
+        writer = updates.writeStream.foreachBatch(lambda rows, n: store(latest.replace(rows), n))
+        return self._launch(writer.outputMode("update"), name)
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        settings = dict(_STATE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
-        with session_settings(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
+        # A query copies the session's settings when it starts.
+        with session_settings(self.spark, settings):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Matching questions with their accepted answers as both arrive."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.functions.dates import DAY_MS, plus_ms
 from answerpace.operators.leaderboard import POST_COLUMNS
-from answerpace.operators.pairs import filter_min_latency, select_answers, select_questions, with_latency
+from answerpace.operators.pairs import (
+    filter_min_latency,
+    select_answers,
+    select_questions,
+    with_latency,
+)
 from answerpace.operators.rows import filter_not_null, heavy_keys
 from answerpace.registry import job
 from answerpace.sources.scratch import scratch_path
@@ -16,84 +22,84 @@ from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob, event_time
 from answerpace.streaming.replay import replay_rows
 
-_PAIRS = "question_id bigint, answer_id bigint, user_id bigint, latency_ms bigint, matched_at timestamp"
+_PAIRS = (
+    "question_id bigint, answer_id bigint, user_id bigint, latency_ms bigint, matched_at timestamp"
+)
 
-# An answer id is hot if one in this many rows of a side has it; its rows get as many shards.
-_SHARDS = 128
+# An answer id is hot if one in this many rows of a side has it; its rows get as many salts.
+_SALTS = 128
 
 
-def _shard(rows: DataFrame, key: str, name: str, hot_ids: Sequence[int]) -> DataFrame:
-    """Deal the rows of the hot ids over the shards."""
-    dealt = F.pmod(F.hash(*rows.columns), F.lit(_SHARDS))
-    return rows.withColumn(name, F.when(F.col(key).isin(*hot_ids), dealt).otherwise(0))
+def _with_one_salt(rows: DataFrame, key: str, salt: str, hot_ids: Sequence[int]) -> DataFrame:
+    """Deal the rows of the hot ids over the salts."""
+    dealt = F.pmod(F.hash(*rows.columns), F.lit(_SALTS))
+    return rows.withColumn(salt, F.when(F.col(key).isin(*hot_ids), dealt).otherwise(0))
 
 
-def _to_all_shards(rows: DataFrame, key: str, name: str, hot_ids: Sequence[int]) -> DataFrame:
-    """Repeat the rows of the hot ids in every shard, where they meet the other side's rows."""
-    last_shard = F.when(F.col(key).isin(*hot_ids), _SHARDS - 1).otherwise(0)
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_shard)))
+def _with_every_salt(rows: DataFrame, key: str, salt: str, hot_ids: Sequence[int]) -> DataFrame:
+    """Repeat the rows of the hot ids for each salt, so that they meet all of the other side's."""
+    last_salt = F.when(F.col(key).isin(*hot_ids), _SALTS - 1).otherwise(0)
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+@dataclass
 class AcceptedPairs(StreamingJob):
     """Appends each pair whose two posts arrive within ``wait_days``, in either order.
 
-    The stream of posts must come in ``loaded_at`` order, give or take an hour. Rows that have waited
-    too long are dropped from the join's state.
+    The stream of posts must come in ``loaded_at`` order, give or take an hour. Rows that have
+    waited too long are dropped from the join's state.
 
-    Streams get no adaptive execution, so answer ids that are known to crowd the questions or the
-    answers are named in ``hot_in_questions`` and ``hot_in_answers`` and spread over many tasks. The
-    lists must stay the same for the life of the checkpoint.
+    Stateful streams get no adaptive execution, so answer ids that are known to crowd either side
+    are named in ``hot_in_questions`` and ``hot_in_answers`` and salted. The lists must stay the
+    same for the life of the checkpoint.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        interval: str | None = None,
-        wait_days: int = 30,
-        hot_in_questions: Sequence[int] = (),
-        hot_in_answers: Sequence[int] = (),
-    ):
-        super().__init__(spark, folder, interval)
-        self._wait_days = wait_days
-        self._hot_in_questions = hot_in_questions
-        self._hot_in_answers = hot_in_answers
+    wait_days: int = 30
+    hot_in_questions: Sequence[int] = ()
+    hot_in_answers: Sequence[int] = ()
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         timed = filter_not_null(stream, ["loaded_at"]).withColumn("clock", event_time("loaded_at"))
         posts = timed.withWatermark("clock", "1 hour")
-        questions = select_questions(posts, question_loaded="loaded_at", question_clock="clock")
-        answers = select_answers(posts, answer_loaded="loaded_at", answer_clock="clock")
+        candidates = self._join(
+            select_questions(posts, question_loaded="loaded_at", question_clock="clock"),
+            select_answers(posts, answer_loaded="loaded_at", answer_clock="clock"),
+        )
+        arrivals = ("question_loaded", "answer_loaded")
+        deadline = plus_ms(F.least(*arrivals), self.wait_days * DAY_MS)
+        pairs = (
+            filter_min_latency(with_latency(candidates))
+            .withColumn("matched_at", F.greatest(*arrivals))
+            .where(F.col("matched_at") <= deadline)
+            .select("question_id", "answer_id", "user_id", "latency_ms", "matched_at")
+        )
+        return [self._append(pairs, "pairs")]
+
+    def _join(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
         # Spark expires state by this range. The spare day covers the session's clock changes.
-        reach = F.expr(f"INTERVAL {self._wait_days + 1} DAYS")
+        reach = F.expr(f"INTERVAL {self.wait_days + 1} DAYS")
         matches = [
             F.col("accepted_answer_id") == F.col("answer_id"),
             F.col("answer_clock") >= F.col("question_clock") - reach,
             F.col("answer_clock") <= F.col("question_clock") + reach,
         ]
-        if self._hot_in_questions:
-            questions = _shard(questions, "accepted_answer_id", "row", self._hot_in_questions)
-            answers = _to_all_shards(answers, "answer_id", "any_row", self._hot_in_questions)
-            matches.append(F.col("row") == F.col("any_row"))
-        if self._hot_in_answers:
-            answers = _shard(answers, "answer_id", "column", self._hot_in_answers)
-            questions = _to_all_shards(questions, "accepted_answer_id", "any_column", self._hot_in_answers)
-            matches.append(F.col("column") == F.col("any_column"))
-
-        arrivals = ("question_loaded", "answer_loaded")
-        matched_at = F.greatest(*arrivals)
-        in_time = matched_at <= plus_ms(F.least(*arrivals), self._wait_days * DAY_MS)
-        pairs = filter_min_latency(with_latency(questions.join(answers, matches).where(in_time)))
-        kept = ("question_id", "answer_id", "user_id", "latency_ms", matched_at.alias("matched_at"))
-        return [self._append(pairs.select(*kept), "pairs")]
+        if hot_ids := self.hot_in_questions:
+            questions = _with_one_salt(questions, "accepted_answer_id", "question_salt", hot_ids)
+            answers = _with_every_salt(answers, "answer_id", "for_question", hot_ids)
+            matches.append(F.col("question_salt") == F.col("for_question"))
+        if hot_ids := self.hot_in_answers:
+            answers = _with_one_salt(answers, "answer_id", "answer_salt", hot_ids)
+            questions = _with_every_salt(questions, "accepted_answer_id", "for_answer", hot_ids)
+            matches.append(F.col("answer_salt") == F.col("for_answer"))
+        return questions.join(answers, matches)
 
     def read(self) -> DataFrame:
         return self._appended("pairs", _PAIRS)
 
 
-def _hot_ids(rows: DataFrame, key: str) -> list[int]:
-    """The at most ``_SHARDS`` ids that are worth spreading."""
-    return [row[key] for row in heavy_keys(rows, key, _SHARDS).collect() if row["count"] > _SHARDS]
+def _hot_ids(posts: DataFrame, key: str) -> list[int]:
+    """The at most ``_SALTS`` ids that are worth salting."""
+    return [value for value, rows in heavy_keys(posts, key, _SALTS).collect() if rows > _SALTS]
 
 
 @job

@@ -1,6 +1,8 @@
 """Feeding stored history through a streaming job, to fill its tables or to try it out."""
 
 import math
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from answerpace.streaming.base import StreamingJob
 
 _MIN_DELIVERIES = 3
 _ROWS_PER_DELIVERY = 500_000_000
+# Every state partition opens a database of its own, which is not worth it for fewer rows.
+_MIN_ROWS_PER_STATE_PARTITION = 20_000
 
 
 def watch_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -20,34 +24,40 @@ def watch_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def replay_lines(job: StreamingJob, lines: DataFrame) -> DataFrame:
     """Land a table of lines as text files, in ``line_id`` order, and return the job's result."""
-    landing = scratch_path(job.spark, "landing")
-    for _ in _deliver(lines.select(F.col("line_id").alias("_arrival"), "line"), "text", landing):
-        job.run(watch_lines(job.spark, landing))
-    return job.read()
+    rows = lines.select(F.col("line_id").alias("_arrival"), "line")
+    return _replay(job, rows, "text", lambda landing: watch_lines(job.spark, landing))
 
 
 def replay_rows(job: StreamingJob, table: DataFrame, arrival_time: str | None = None) -> DataFrame:
     """Land a table in order of ``arrival_time``, or else as stored, and return the job's result."""
-    landing = scratch_path(job.spark, "landing")
     arrival = F.unix_micros(arrival_time) if arrival_time else F.monotonically_increasing_id()
-    for _ in _deliver(table.withColumn("_arrival", arrival), "parquet", landing):
-        job.run(job.spark.readStream.schema(table.schema).parquet(landing, recursiveFileLookup=True))
+    reader = job.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    return _replay(job, table.withColumn("_arrival", arrival), "parquet", reader.parquet)
+
+
+def _replay(
+    job: StreamingJob, rows: DataFrame, file_format: str, watch: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Land one delivery after another. For each, the job resumes from its checkpoint and stops."""
+    spark, size = job.spark, rows.count()
+    if job.state_partitions is None:
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        job = replace(job, state_partitions=min(most, 1 + size // _MIN_ROWS_PER_STATE_PARTITION))
+
+    waiting, landing = scratch_path(spark, "deliveries"), scratch_path(spark, "landing")
+    deliveries = _with_delivery(rows, max(_MIN_DELIVERIES, math.ceil(size / _ROWS_PER_DELIVERY)))
+    deliveries.write.partitionBy("delivery").format(file_format).save(waiting)
+    files.make_folder(spark, landing)
+    for name in files.list_names(spark, waiting):
+        if name.startswith("delivery="):
+            files.move(spark, f"{waiting}/{name}", f"{landing}/{name.replace('=', '-')}")
+            job.run(watch(landing))
     return job.read()
 
 
-def _deliver(rows: DataFrame, file_format: str, landing: str):
-    """Cut all ``rows`` into deliveries of similar size by ``_arrival``; yield as each one lands."""
-    spark = rows.sparkSession
-    deliveries = max(_MIN_DELIVERIES, math.ceil(rows.count() / _ROWS_PER_DELIVERY))
+def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
+    """Replace ``_arrival`` by the number of one of ``deliveries`` consecutive, even parts."""
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = F.lit(rows.approxQuantile("_arrival", shares, 0.1 / deliveries)).cast("array<double>")
     number = F.size(F.filter(cuts, lambda cut: F.col("_arrival") > cut))
-
-    waiting = scratch_path(spark, "deliveries")
-    numbered = rows.withColumn("delivery", F.format_string("%06d", number)).drop("_arrival")
-    numbered.write.partitionBy("delivery").format(file_format).save(waiting)
-    files.make_folder(spark, landing)
-    for name in files.list_names(spark, waiting):
-        if name.startswith("delivery="):
-            files.move(spark, f"{waiting}/{name}", f"{landing}/{name.replace('=', '-')}")
-            yield
+    return rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0")).drop("_arrival")

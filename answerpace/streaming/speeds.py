@@ -1,5 +1,7 @@
 """Answer speeds kept current while pair files arrive. No line is ever too late to count."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +19,11 @@ from answerpace.streaming.base import StreamingJob
 from answerpace.streaming.replay import replay_lines
 
 
+@dataclass
 class LiveLeaderboard(StreamingJob):
     """Keeps a named leaderboard from a stream of pair lines, rewriting only the users that change."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, users: DataFrame, interval: str | None = None
-    ):
-        super().__init__(spark, folder, interval)
-        self._names = select_users(users)
+    users: DataFrame
 
     @property
     def leaderboard(self) -> UpsertTable:
@@ -37,7 +36,7 @@ class LiveLeaderboard(StreamingJob):
         return [self._on_updates(changed_users, "leaderboard", self._store)]
 
     def _store(self, changed_users: DataFrame, batch: int) -> None:
-        self.leaderboard.upsert(join_users_to_stats(changed_users, self._names), batch)
+        self.leaderboard.upsert(join_users_to_stats(changed_users, select_users(self.users)), batch)
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()

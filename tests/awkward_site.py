@@ -102,7 +102,7 @@ def _dump(rng: random.Random, root: str, rows: list[dict]) -> list[dict]:
         damaged = [line[:30], line[30:], line.replace("<row", "<rowset"), line[:-2] + 'A="&" />']
         unusual = ["", "<row/>", f"\t{line} ", line + line, line.replace(" Id=", " id=")]
         lines += [line] if rng.random() < 0.9 else [line, rng.choice(damaged + unusual)]
-    half, opening = len(lines) // 2, ['﻿<?xml version="1.0" encoding="utf-8"?>', f"<{root}>"]
+    half, opening = len(lines) // 2, ['\ufeff<?xml version="1.0" encoding="utf-8"?>', f"<{root}>"]
     first, second = [*opening, *lines[:half], f" </{root}> ", ""], [*opening, *lines[half:]]
     return numbered({f"{root}-0.xml": first, f"{root}-1.xml": second, f"{root}-2.xml": [""]})
 

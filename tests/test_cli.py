@@ -60,8 +60,8 @@ def test_resumable_stops_and_goes_on(spark, run, tmp_path, posts, users):
 
 
 def test_loaded_dumps_are_ranked_by_table_name(spark, run, tmp_path, posts, users):
-    assert run("load", "posts", posts, "cli_posts", tmp_path / "bad_posts") == 0
-    assert run("load", "users", users, "cli_users", tmp_path / "bad_users", "--location", tmp_path / "u") == 0
+    assert run("load", "posts", posts, "cli_posts", tmp_path / "p") == 0
+    assert run("load", "users", users, "cli_users", tmp_path / "u") == 0
     assert run("catalog", "cli_posts", "cli_users", "--min-seconds", 61, "--output", tmp_path / "out") == 0
     assert stored(spark, tmp_path / "out") == golden_site.LEADERBOARD[-1:]
 

@@ -1,7 +1,6 @@
 """Loading, validating and exporting dumps. The damaged lines are made up for the tests."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from answerpace import DEFAULT
 from answerpace.plans.dumps import inspection, loading
@@ -15,20 +14,20 @@ from tests.sites import frame, numbered, part_files, record, rows_of, sorted_row
 def test_loaded_tables_serve_the_leaderboard_and_rejects_are_kept(spark, tmp_path):
     posts = write_text(tmp_path / "posts.xml", ["<posts>", "<row Id=", *map(record, golden_site.POSTS)])
     users = write_text(tmp_path / "users.xml", ['<row Id="x" />', *map(record, golden_site.USERS * 2)])
-    loading.load_posts(spark, posts, "golden_posts", str(tmp_path / "bad_posts"))
-    loaded_users = loading.load_users(spark, users, "golden_users", str(tmp_path / "bad_users"))
+    loading.load_posts(spark, posts, "golden_posts", str(tmp_path / "p"))
+    loaded_users = loading.load_users(spark, users, "golden_users", str(tmp_path / "u"))
 
     assert loaded_users.count() == len(golden_site.USERS)
     board = catalog_leaderboard(spark, "golden_posts", "golden_users", DEFAULT)
     assert rows_of(board) == golden_site.LEADERBOARD
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad_posts"))) == [("malformed", "<row Id=")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad_users"))) == [("bad_id", '<row Id="x" />')]
-    with pytest.raises(AnalysisException, match="already exists"):
+    assert rows_of(spark.read.parquet(str(tmp_path / "p/quarantine"))) == [("malformed", "<row Id=")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "u/quarantine"))) == [("bad_id", '<row Id="x" />')]
+    with pytest.raises(FileExistsError, match="already exists"):
         loading.load_posts(spark, posts, "golden_posts", str(tmp_path / "again"))
 
 
 def test_a_dump_with_windows_line_ends_loads(spark, tmp_path):
-    dump = write_text(tmp_path / "posts.xml", ['﻿<row Id="1" />\r', '<row Id="2" />\r'])
+    dump = write_text(tmp_path / "posts.xml", ['\ufeff<row Id="1" />\r', '<row Id="2" />\r'])
     assert sorted_rows(scan_xml_rows(spark, dump, "id bigint")) == [(1,), (2,)]
 
 
@@ -58,5 +57,5 @@ def test_every_line_is_a_wrapper_a_sound_record_or_quarantined(spark, tmp_path):
     found = inspection.separate_faulty_lines(inspection.both_dumps(posts, users), str(tmp_path / "out"))
 
     assert dict(rows_of(found.select("reason", "line"))) == faulty
-    assert sum(part_files(tmp_path / "out/clean/posts"), []) == [sound, sound]
-    assert sum(part_files(tmp_path / "out/clean/users"), []) == ['\t<row Id="1"/>']
+    assert sum(part_files(tmp_path / "out/posts/sound"), []) == [sound, sound]
+    assert sum(part_files(tmp_path / "out/users/sound"), []) == ['\t<row Id="1"/>']

@@ -19,7 +19,7 @@ from tests.sites import part_files, record, rows_of, sorted_rows, thread, write_
 
 def write_dumps(folder, posts=golden_site.POSTS, users=golden_site.USERS) -> tuple[str, str]:
     def dump(root, rows):
-        lines = ['﻿<?xml version="1.0"?>', f"<{root}>", '  <row Id="cut', *map(record, rows)]
+        lines = ['\ufeff<?xml version="1.0"?>', f"<{root}>", '  <row Id="cut', *map(record, rows)]
         return write_text(folder / root / "dump.xml", [*lines, f"</{root}>"])
 
     return dump("posts", posts), dump("users", users)

@@ -108,11 +108,10 @@ def test_joined_fields_never_shift(spark):
 
 
 def parsed_attributes(spark, lines) -> dict:
-    entries = evaluate(spark, records.attribute_entries(records.xml_attributes("value")), lines)
-    return {
-        line: None if found is None else {entry["attribute"]: entry["value"] for entry in found}
-        for line, found in entries.items()
-    }
+    name = records.attribute_of_key
+    attributes = F.map_filter(records.xml_attributes("value"), lambda key, _: name(key).isNotNull())
+    entries = evaluate(spark, F.transform_keys(attributes, lambda key, _: name(key)), lines)
+    return {line: None if found is None else dict(found) for line, found in entries.items()}
 
 
 def test_attributes_are_decoded_once_and_kept_exactly(spark):
@@ -149,7 +148,7 @@ def test_a_line_is_a_record_exactly_if_an_xml_parser_finds_one_row_element(spark
 
 
 def test_wrappers(spark):
-    wrappers = ["", " ", '﻿<?xml version="1.0"?>', "<posts>", "  </users> "]
+    wrappers = ["", " ", '\ufeff<?xml version="1.0"?>', "<posts>", "  </users> "]
     others = ["<posts><row/>", "<comments>", "<?xml", '<row Id="1" />']
     check(spark, records.is_wrapper("value"), dict.fromkeys(wrappers, True) | dict.fromkeys(others, False))
 
@@ -159,4 +158,4 @@ def test_a_formatted_record_is_one_line_that_reads_back(spark):
     line = records.format_record({"Body": "value"})
     assert all(len(printed.splitlines()) == 1 for printed in evaluate(spark, line, values).values())
     read_back = records.attribute(records.xml_attributes(line), "Body")
-    check(spark, read_back, {value: value for value in values} | {"a\x00\x01￿b": "a   b"})
+    check(spark, read_back, {value: value for value in values} | {"a\x00\x01\uffffb": "a   b"})
