@@ -76,7 +76,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the records of new dump files in a landing folder to a posts table."""
-    DumpIngest(spark, args.folder, args.interval).run(watch_lines(spark, args.landing))
+    DumpIngest(spark, args.folder, interval=args.interval).run(watch_lines(spark, args.landing))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     resumable = add("resumable", _resumable, "posts", "users", "stages_dir")
     resumable.add_argument("--until", choices=STAGES, default=STAGES[-1])
     for command in (run, catalog, resumable):
-        command.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
+        command.add_argument(
+            "--output", help="a new Parquet folder; without it, show the first rows"
+        )
 
     load = add("load", _load)
     load.add_argument("dump", choices=("posts", "users"))

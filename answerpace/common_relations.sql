@@ -3,7 +3,8 @@ WITH
 -- Posts with their creation time in milliseconds since 1970, null if the date is invalid.
 timed_posts AS (
     SELECT *,
-           CASE WHEN creation_date SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{1,3}'
+           CASE WHEN creation_date
+                     SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{1,3}'
                 THEN epoch_ms(TRY_CAST(creation_date AS TIMESTAMP)) END AS ms
     FROM posts
 ),
@@ -54,8 +55,8 @@ scanned_lines AS (
 dump_lines AS (
     SELECT *,
            CASE WHEN regexp_replace(line, '&(lt|gt|amp|quot|apos|#\d+|#x[[:xdigit:]]+);', '?', 'g')
-                         SIMILAR TO '[ \t]*<row(\s+[A-Za-z_][\w.-]*\s*=\s*("[^"<&]*"|''[^''<&]*''))*'
-                                 || '\s*(/>|></row>)[ \t]*'
+                     SIMILAR TO '[ \t]*<row(\s+[A-Za-z_][\w.-]*\s*=\s*("[^"<&]*"|''[^''<&]*''))*'
+                             || '\s*(/>|></row>)[ \t]*'
                      AND NOT regexp_matches(line, '[\x00-\x08\x0b\x0c\x0e-\x1f]|&#x?0*[0-8];')
                      AND len(names) = len(list_distinct(names)) THEN 'record'
                 WHEN line SIMILAR TO '\x{feff}?\s*(<\?xml\s.*\?>|</?posts>|</?users>)?\s*'
@@ -113,7 +114,8 @@ dump_pairs AS (
            q.value['PostTypeId'].text = '1' AS from_question,
            q.value['CreationDate'] AS asked, a.value['CreationDate'] AS answered,
            coalesce(answered['ms'], 0) - coalesce(asked['ms'], 0) AS latency_ms
-    FROM post_records q JOIN post_records a ON a.value['Id'].number = q.value['AcceptedAnswerId'].number
+    FROM post_records q
+    JOIN post_records a ON a.value['Id'].number = q.value['AcceptedAnswerId'].number
     WHERE a.value['PostTypeId'].text = '2' AND a.value['OwnerUserId'].number IS NOT NULL
 ),
 staged_speeds AS (
@@ -136,5 +138,6 @@ pair_records AS (
     FROM line_readings WHERE dump = 'pairs'
 ),
 last_post_changes AS (
-    SELECT * FROM post_changes QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_id DESC) = 1
+    SELECT * FROM post_changes
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_id DESC) = 1
 )

@@ -10,9 +10,10 @@ from answerpace.functions import ColumnOrName, as_column
 _ATTRIBUTE_PREFIX = "@"
 _XML_OPTIONS = {"attributePrefix": _ATTRIBUTE_PREFIX, "ignoreSurroundingSpaces": "false"}
 
-_ROW_START = r"\A[ \t]*(<row(?=[\s/>])"
-_EMPTY_ROW = _ROW_START + r"[^<]*)/>[ \t]*\z"
-_ROW_WITH_END_TAG = _ROW_START + r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<!/)>)(?s)(.*)</row\s*>[ \t]*\z"""
+_ROW_NAME = r"<row(?=[\s/>])"
+_EMPTY_ROW = rf"\A[ \t]*({_ROW_NAME}[^<]*)/>[ \t]*\z"
+_REST_OF_START_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<!/)>"""
+_ROW_WITH_END_TAG = rf"(?s)\A[ \t]*({_ROW_NAME}{_REST_OF_START_TAG})(.*)</row\s*>[ \t]*\z"
 
 _PADDING = r"[\x{FEFF}\p{javaWhitespace}]*+"
 _WRAPPER = rf"\A{_PADDING}(?:<\?xml\s[^<>]*\?>|</?posts>|</?users>)?{_PADDING}\z"
@@ -57,7 +58,7 @@ def attribute(attributes: ColumnOrName, name: str) -> Column:
 
 
 def attribute_of_key(key: ColumnOrName) -> Column:
-    """The attribute's name for a key of a parsed record. Each record has one key that gives null."""
+    """The attribute that a key of a parsed record names. One key of each record gives null."""
     key = as_column(key)
     return F.when(key.startswith(_ATTRIBUTE_PREFIX), F.ltrim(key, F.lit(_ATTRIBUTE_PREFIX)))
 
@@ -69,7 +70,7 @@ def is_wrapper(line: ColumnOrName) -> Column:
 
 def format_record(attributes: Mapping[str, ColumnOrName]) -> Column:
     """Print values as a one-line record. Nulls are left out; what XML forbids becomes a space."""
-    # No cleaned value holds this character, so it can mark the quotes while all are escaped at once.
+    # No cleaned value holds this character, so it can stand for the quotes during escaping.
     quote = "\x01"
     assignments = []
     for name, value in attributes.items():

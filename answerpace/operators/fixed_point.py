@@ -29,8 +29,8 @@ def solve(
     Args:
         start: One row per unknown, with a first ``estimate`` and any columns ``evaluate`` needs.
         evaluate: Returns the rows it is given with three more columns: ``step``, the suggested
-            correction; ``weight``, how much the row's correction matters; and ``settled``, whether
-            the estimate is accurate enough as it stands.
+            correction; ``weight``, how much the row's correction matters (the first sweep's
+            value is kept); and ``settled``, whether the estimate is accurate enough as it stands.
     """
     table = RollingTable(start.sparkSession)
     no_history = F.array().cast("array<double>")
@@ -41,18 +41,25 @@ def solve(
         depth = min(sweep + 1, memory)
         evaluated = evaluate(state).select(
             *start.columns,
-            "weight",
+            # Products from different sweeps are only comparable under the same weights.
+            F.col("first_weight" if sweep else "weight").alias("first_weight"),
             "settled",
             _pushed("steps", F.col("step"), depth),
             _pushed("targets", F.col("estimate") + F.col("step"), depth),
         )
-        inner = {str(age): F.expr(f"sum(weight * steps[0] * steps[{age}])") for age in range(depth)}
-        stored, found = table.replace_measured(evaluated, open=F.count_if(~F.col("settled")), **inner)
+        inner = {
+            str(age): F.expr(f"sum(first_weight * steps[0] * steps[{age}])") for age in range(depth)
+        }
+        stored, found = table.replace_measured(
+            evaluated, open=F.count_if(~F.col("settled")), **inner
+        )
         if not found["open"]:
             return stored.select(*start.columns)
 
         products = np.pad(products, (1, 0))[:depth, :depth]
         products[0, :] = products[:, 0] = [found[age] for age in inner]
+        if not np.isfinite(products).all():
+            raise NotConverged(f"the estimates diverged in sweep {sweep + 1}")
         state = _blended(stored, _best_shares(products))
     raise NotConverged(f"{found['open']} estimates are still moving after {max_sweeps} sweeps")
 
@@ -62,7 +69,7 @@ def _pushed(history: str, newest: Column, depth: int) -> Column:
 
 
 def _best_shares(products: np.ndarray) -> list[float]:
-    """The shares, adding up to 1, in which steps with these inner products have the shortest sum."""
+    """The shares, adding up to 1, that give the shortest blend of steps with these products."""
     lengths = np.sqrt(np.diag(products))
     # The ridge keeps the system solvable when steps are parallel.
     cosines = products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))

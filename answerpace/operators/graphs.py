@@ -81,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("node"))
             for end in ("source", "target")
         )
-        # Passes in which no node may pick itself collapse stars at once; the others close last edges.
+        # Passes in which no node picks itself collapse stars; the others close the last edges.
         pick = F.min(F.least(own, other) if step % 2 else other)["node"]
         merge = materialize(_both_ways(edges).groupBy("source").agg(pick).toDF("node", "label"))
         merges.append(merge)
@@ -94,7 +94,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = skewed_join(merge, labels.toDF("label", "final"), "label", "left")
         labels = project_fields(followed, node="node", label=F.coalesce("final", "label"))
     labels = materialize(labels)
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return skewed_join(labels, components, "label").drop("label")
 
 
@@ -105,7 +107,9 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     pass follows only those of the nodes that it removes.
     """
     neighbours = materialize(_both_ways(_undirected(edges)))
-    nodes = neighbours.groupBy("source").agg(F.count("*").alias("core_degree"), F.count("*").alias("degree"))
+    nodes = neighbours.groupBy("source").agg(
+        F.count("*").alias("core_degree"), F.count("*").alias("degree")
+    )
     is_weak = F.col("core_degree") < k
     survivors = RollingTable(edges.sparkSession)
     while True:

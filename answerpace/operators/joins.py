@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.operators.rows import filter_not_null
 
+_HOT_ONE_IN = 100
+_MIN_HOT_ROWS = 10_000
+# Counters in the sketch that looks for hot keys; its counts are off by less than 0.2% of the rows.
+_TRACKED = 1000
+
 
 def skewed_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,3 +30,41 @@ def skewed_join(
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     keyed = filter_not_null(right, keys).withColumnsRenamed(renamed)
     return left.join(keyed, matches, how).drop(*renamed.values())
+
+
+def hot_values(table: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, that hold about 1% of the rows or more.
+
+    They are found by a frequent-items sketch in one pass over the column; there are at most 100.
+    """
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_ONE_IN), F.lit(_TRACKED))
+    candidates, rows = table.agg(frequent, F.count("*")).first()
+    return [value for value, count in candidates if count >= max(rows / _HOT_ONE_IN, _MIN_HOT_ROWS)]
+
+
+def with_one_salt(rows: DataFrame, is_hot: Column, salts: int, name: str) -> DataFrame:
+    """Salt the hot rows by input partition, which parts even equal rows and survives retries."""
+    return rows.withColumn(name, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+
+
+def with_every_salt(rows: DataFrame, is_hot: Column, salts: int, name: str) -> DataFrame:
+    """Repeat the hot rows for each salt, so that they meet all rows of :func:`with_one_salt`."""
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def salted_join(table: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`skewed_join` for the raw rows of a stored ``table``, with its hot keys salted.
+
+    Adaptive execution measures skew in compressed bytes, so it overlooks a key that is hot with
+    copies of one row. Finding such keys costs a scan of one column, where folding the rows first
+    would cost a shuffle. ``lookup`` should have few rows per key.
+    """
+    hot = hot_values(table, key)
+    if not hot:
+        return skewed_join(table, lookup, key, how)
+    salts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot)
+    salted = with_one_salt(table, is_hot | F.isnull(key), salts, "_salt")
+    repeated = with_every_salt(lookup, is_hot, salts, "_salt")
+    return skewed_join(salted, repeated, [key, "_salt"], how).drop("_salt")

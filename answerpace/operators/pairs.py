@@ -86,7 +86,9 @@ def join_accepted_answers(questions: DataFrame, answers: DataFrame) -> DataFrame
 
 def with_latency(pairs: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Add ``latency_ms``, the time from question to answer."""
-    return pairs.withColumn("latency_ms", elapsed_ms("asked_at", "answered_at", rules.whole_seconds))
+    return pairs.withColumn(
+        "latency_ms", elapsed_ms("asked_at", "answered_at", rules.whole_seconds)
+    )
 
 
 def reaches_min_latency(min_seconds: float = DEFAULT.min_seconds) -> Column:
@@ -94,9 +96,11 @@ def reaches_min_latency(min_seconds: float = DEFAULT.min_seconds) -> Column:
     return F.col("latency_ms") >= round(min_seconds * SECOND_MS)
 
 
-def filter_min_latency(latencies: DataFrame, min_seconds: float = DEFAULT.min_seconds) -> DataFrame:
-    """Keep the pairs that took at least ``min_seconds``."""
-    return latencies.where(reaches_min_latency(min_seconds))
+def filter_min_latency(
+    latencies: DataFrame, min_seconds: float | None = DEFAULT.min_seconds
+) -> DataFrame:
+    """Keep the pairs that took at least ``min_seconds``; with ``None``, keep all."""
+    return latencies if min_seconds is None else latencies.where(reaches_min_latency(min_seconds))
 
 
 def join_with_min_latency(
@@ -107,15 +111,6 @@ def join_with_min_latency(
     return filter_min_latency(pairs, rules.min_seconds)
 
 
-def counted_pairs(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:
-    """One row per pair that counts, with ``extra`` columns of its question.
-
-    Use this where every pair is part of the result, and :func:`folded_pairs` before aggregating.
-    """
-    questions = select_questions(posts, rules, **extra)
-    return join_with_min_latency(questions, select_answers(posts, rules), rules)
-
-
 def join_folded(questions: DataFrame, answers: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """:func:`join_with_min_latency` with equal pairs folded into one row and its ``copies``.
 
@@ -128,11 +123,16 @@ def join_folded(questions: DataFrame, answers: DataFrame, rules: Rules = DEFAULT
 
 
 def folded_pairs(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:
-    """The pairs that count, folded, with ``extra`` columns of the question but without its id."""
+    """The pairs that count, folded, with the time and ``extra`` columns of their question."""
     questions = select_questions(posts, rules, **extra).drop("question_id")
     return join_folded(questions, select_answers(posts, rules), rules)
 
 
+def identified_pairs(posts: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """The pairs that count, folded, with their ``question_id``."""
+    return join_folded(select_questions(posts, rules), select_answers(posts, rules), rules)
+
+
 def is_self_answer() -> Column:
     """True for the pairs whose ``asker_id`` is their user; never null."""
     return F.col("asker_id").eqNullSafe(F.col("user_id"))

@@ -110,7 +110,7 @@ def fill_gaps(series: DataFrame, index: str, start: int | None = None) -> DataFr
 
 
 def heavy_keys(df: DataFrame, key: str, one_in: int) -> DataFrame:
-    """The values of ``key`` in at least one in ``one_in`` of the rows that have one, and their count.
+    """Each ``key`` that at least one in ``one_in`` of the keyed rows has, with its ``count``.
 
     There are at most ``one_in`` of them. Tasks count before the shuffle, so the counts are exact
     and a heavy key sends one row per task.

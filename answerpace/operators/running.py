@@ -79,7 +79,9 @@ def with_running(
     order, so fold them first.
     """
     # Range bounds are sampled anew on each run. Storing the slices fixes them for both readers.
-    sliced = materialize(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(
+        df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+    )
     piece = [_SLICE, *by]
 
     whole_group = Window.partitionBy(*by)

@@ -53,8 +53,12 @@ def separate_faulty_lines(lines: DataFrame, folder: str) -> DataFrame:
     is_faulty = F.isnotnull("reason")
     text = F.when(is_faulty, F.to_json(F.struct(*finding.columns))).otherwise(F.col("line"))
     for dump in DUMPS:
-        write_apart(finding.where(F.col("dump") == dump), is_faulty, [text], f"{folder}/{dump}", "text")
-    faulty = lines.sparkSession.read.json([f"{folder}/{dump}/faulty" for dump in DUMPS], finding.schema)
+        write_apart(
+            finding.where(F.col("dump") == dump), is_faulty, [text], f"{folder}/{dump}", "text"
+        )
+    faulty = lines.sparkSession.read.json(
+        [f"{folder}/{dump}/faulty" for dump in DUMPS], finding.schema
+    )
     return write_parquet(faulty, f"{folder}/quarantine")
 
 

@@ -98,5 +98,5 @@ def bootstrap_speeds(
 
 @job
 def bootstrap_speed_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put error bars on each regular answerer's mean, to tell real differences in rank from luck."""
+    """Put error bars on each regular answerer's mean, to tell real gaps in rank from luck."""
     return bootstrap_speeds(read_table(spark, data_dir, "posts"))

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.dates import enclosing_periods, utc_month
 from answerpace.functions.text import question_tags
-from answerpace.operators.pairs import counted_pairs, dated
-from answerpace.operators.rows import filter_not_null, filter_post_type, heavy_keys
+from answerpace.operators.pairs import dated, folded_pairs
+from answerpace.operators.rows import (
+    COPIES,
+    filter_not_null,
+    filter_post_type,
+    heavy_keys,
+    unfold_copies,
+)
 from answerpace.registry import job
 from answerpace.rules import ANSWER
 from answerpace.sources.scratch import scratch_path, write_parquet
@@ -20,9 +26,10 @@ _REGISTER_BITS = 14
 
 def estimate_tag_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median and tail of each tag's latencies, off by at most ``1 / accuracy`` in rank."""
-    pairs = counted_pairs(posts, tags="tags").withColumn("tag", F.explode(question_tags("tags")))
+    pairs = unfold_copies(folded_pairs(posts, tags="tags").select("tags", "latency_ms", COPIES))
+    tagged = pairs.withColumn("tag", F.explode(question_tags("tags")))
     estimates = F.percentile_approx("latency_ms", list(_QUANTILES.values()), accuracy)
-    return pairs.groupBy("tag").agg(
+    return tagged.groupBy("tag").agg(
         F.count("*").alias("pair_count"),
         *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)),
     )
@@ -50,13 +57,13 @@ def count_answerers(summaries: DataFrame) -> DataFrame:
 
 @job
 def approx_distinct_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users answer per month, per year and overall from stored monthly summaries."""
+    """Estimate how many users answer per month, per year and overall from monthly summaries."""
     summaries = summarize_answerers(read_table(spark, data_dir, "posts"))
     return count_answerers(write_parquet(summaries, scratch_path(spark, "answerer_summaries")))
 
 
 @job
 def heavy_post_owners(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
-    """Find the accounts, such as bots, that own an outsized share of posts and skew per-user jobs."""
+    """Find the accounts, such as bots, that own an outsized share of the posts."""
     posts = read_table(spark, data_dir, "posts")
     return heavy_keys(posts, "owner_user_id", one_in).toDF("user_id", "post_count")

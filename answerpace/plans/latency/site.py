@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from answerpace.functions.dates import HOUR_MS, SECOND_MS, enclosing_periods, hour_of_week, utc_month
+from answerpace.functions.dates import (
+    HOUR_MS,
+    SECOND_MS,
+    enclosing_periods,
+    hour_of_week,
+    utc_month,
+)
 from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.quantiles import interpolated_percentile, sorted_runs
 from answerpace.operators.rows import COPIES, fill_gaps, project_fields

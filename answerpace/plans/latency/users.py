@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.dates import SECOND_MS, epoch_day
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import (
-    folded_pairs,
-    is_self_answer,
-    join_folded,
-    select_answers,
-    select_questions,
-)
+from answerpace.operators.pairs import folded_pairs, identified_pairs, is_self_answer
 from answerpace.operators.quantiles import (
     interpolated_percentile,
     sample_stddev,
@@ -59,9 +53,7 @@ def user_latency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_outliers(posts: DataFrame, factor: float = 20, min_answers: int = 5) -> DataFrame:
     """The pairs that took over ``factor`` times the median of a user with ``min_answers`` pairs."""
-    pairs = materialize(
-        join_folded(select_questions(posts), select_answers(posts)).drop("asked_at", "answered_at")
-    )
+    pairs = materialize(identified_pairs(posts).drop("asked_at", "answered_at"))
     runs = sorted_runs(pairs, ["user_id"], "latency_ms")
     usual = runs.groupBy("user_id").agg(
         F.sum(COPIES).alias("answer_count"),
@@ -107,7 +99,9 @@ def track_speeds(posts: DataFrame, recent_days: int = 90) -> DataFrame:
 
     The windows run over daily totals, so even the busiest user has only one row per day in them.
     """
-    daily = agg_count_sum(folded_pairs(posts), ["user_id", epoch_day("answered_at").alias("day_no")])
+    daily = agg_count_sum(
+        folded_pairs(posts), ["user_id", epoch_day("answered_at").alias("day_no")]
+    )
     days = Window.partitionBy("user_id").orderBy("day_no")
     spans = {
         "recent": days.rangeBetween(1 - recent_days, 0),

@@ -40,13 +40,13 @@ def catalog_leaderboard(
 
 @job
 def leaderboard_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the leaderboard from catalog tables in whole seconds, as a SQL warehouse counts them."""
+    """Build the leaderboard from catalog tables in whole seconds, as a SQL warehouse does."""
     posts, users = (register_view(spark, data_dir, table) for table in ("posts", "users"))
     return catalog_leaderboard(spark, posts, users)
 
 
 def merge_with_archive(posts: DataFrame, pair_lines: DataFrame, users: DataFrame) -> DataFrame:
-    """Rank users over the pairs of ``posts`` and of archived pair files, every pair weighing alike."""
+    """Rank users over the pairs of ``posts`` and of archived pair files, all weighing alike."""
     archived = archived_pairs(with_fields(pair_lines, PAIR_FIELDS)).withColumn(COPIES, F.lit(1))
     pairs = union_tagged({"current": folded_pairs(posts), "archived": archived}, "origin")
     stats = pairs.groupBy("user_id").agg(

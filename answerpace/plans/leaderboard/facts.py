@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from answerpace.functions.fields import join_fields
 from answerpace.operators.leaderboard import join_users_to_pairs, select_users
 from answerpace.operators.pairs import (
-    counted_pairs,
     folded_pairs,
-    join_accepted_answers,
+    identified_pairs,
     reaches_min_latency,
     select_answers,
     select_questions,
-    with_latency,
 )
-from answerpace.operators.rows import COPIES, number_copies, union_tagged
+from answerpace.operators.rows import (
+    COPIES,
+    fold_copies,
+    number_copies,
+    unfold_copies,
+    union_tagged,
+)
 from answerpace.operators.sorting import sort_into_ranges
 from answerpace.registry import job
 from answerpace.rules import Rules
@@ -58,7 +62,7 @@ def split_questions_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_facts(posts: DataFrame) -> DataFrame:
     """Every question with its accepted answer, the time between them and whether that counts."""
-    pairs = with_latency(join_accepted_answers(select_questions(posts), select_answers(posts)))
+    pairs = unfold_copies(identified_pairs(posts, Rules(min_seconds=None)))
     return pairs.select(
         *("question_id", "answer_id", "user_id", "asked_at", "answered_at", "latency_ms"),
         (F.unix_seconds("answered_at") - F.unix_seconds("asked_at")).alias("whole_seconds"),
@@ -75,8 +79,9 @@ def accepted_answer_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_latencies(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Every pair that counts, once for each row that ``users`` has for its user."""
-    names = select_users(users, Rules(distinct_users=False))
-    return join_users_to_pairs(counted_pairs(posts), names).select(
+    names = fold_copies(select_users(users, Rules(distinct_users=False)))
+    named = join_users_to_pairs(identified_pairs(posts), names.withColumnRenamed(COPIES, "rows"))
+    return unfold_copies(named.withColumn(COPIES, F.col(COPIES) * F.col("rows"))).select(
         "user_id", "display_name", "question_id", "answer_id", "latency_ms"
     )
 

@@ -17,7 +17,7 @@ from answerpace.sources.tables import read_table
 
 @job
 def reconcile_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the millisecond leaderboard (left) with the whole-second one (right), user by user."""
+    """Compare the millisecond leaderboard (left) with the whole-second one (right) by user."""
     posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
     # The sides differ only from the join on, so Spark scans and shuffles the posts once for both.
     left, right = (speeds(folded_pairs(posts, rules)) for rules in (DEFAULT, WHOLE_SECONDS))
@@ -36,7 +36,7 @@ def compare_reports(spark: SparkSession, staged_report: str, single_report: str)
 
 @job
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the staged and the single-file job on the same dumps and compare their written reports."""
+    """Run the staged and the single-file job on the same dumps and compare their reports."""
     posts, users = (restore_files(spark, data_dir, dump) for dump in ("post_lines", "user_lines"))
     staged, single = scratch_path(spark, "staged"), scratch_path(spark, "single_file")
     run_staged(spark, posts, users, staged)

@@ -106,7 +106,9 @@ def predict_acceptance(posts: DataFrame, training_end: date = TRAINING_END) -> D
         scored = answers.where(~is_training).withColumn("chance", F.lit(base_rate))
     else:
         authored = with_key_effect(answers, "user_id", base_rate, prior_rows=10)
-        in_context = materialize(skewed_join(authored, _threads(posts, answers), "thread_id", "left"))
+        in_context = materialize(
+            skewed_join(authored, _threads(posts, answers), "thread_id", "left")
+        )
         examples = in_context.select("answer_id", "accepted", "label", _features())
         model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.where(is_training))
         scored = model.transform(examples.where(~is_training)).withColumn(

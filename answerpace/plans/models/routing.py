@@ -56,7 +56,10 @@ def route_questions(
     )
     return (
         skewed_join(questions, shortlists, "topic", "left")
-        .select("question_id", F.posexplode(F.coalesce("user_ids", leader_ids)).alias("position", "user_id"))
+        .select(
+            "question_id",
+            F.posexplode(F.coalesce("user_ids", leader_ids)).alias("position", "user_id"),
+        )
         .withColumn("position", F.col("position") + 1)
     )
 

@@ -78,7 +78,7 @@ def predict_waits(posts: DataFrame, training_end: date = TRAINING_END) -> DataFr
         typical = math.exp(seen["mean"]) if seen["pairs"] else _FALLBACK_SECONDS
         return actual.withColumn("predicted_seconds", F.lit(typical))
 
-    rows = union_all([pairs.where(is_training), questions.where(is_new)])
+    rows = union_all([pairs.where(is_training), questions.where(is_new).distinct()])
     examples = with_key_effect(rows, "topic", seen["mean"], prior_rows=5).select(
         "question_id", "label", _features()
     )

@@ -36,7 +36,9 @@ def _win_chance(rating_gap: Column) -> Column:
 def thread_results(posts: DataFrame) -> DataFrame:
     """Each user's ``wins`` and ``losses`` in each thread, and their rank as ``tie`` if shared."""
     answers = filter_not_null(filter_post_type(posts, ANSWER), ["parent_id", "owner_user_id"])
-    firsts = dated(answers).groupBy("parent_id", "owner_user_id").agg(F.min("created_at").alias("at"))
+    firsts = dated(answers).groupBy("parent_id", "owner_user_id").agg(
+        F.min("created_at").alias("at")
+    )
     is_tied = F.col("rank") + F.col("higher_count") < F.col("group_size")
     results = project_fields(
         with_standing(firsts, "at", by=["parent_id"]),
@@ -124,5 +126,5 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
 
 @job
 def head_to_head_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate users by who answers the same question first, which takes its difficulty out of the rank."""
+    """Rate users by who answers the same question first, so that its difficulty cancels out."""
     return rate_users(read_table(spark, data_dir, "posts"))

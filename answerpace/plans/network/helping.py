@@ -38,7 +38,9 @@ def help_network_core(spark: SparkSession, data_dir: str, min_partners: int = 3)
     return core.toDF("user_id", "core_partners", "all_partners")
 
 
-def find_fast_partners(posts: DataFrame, max_seconds: int = 60, min_exchanges: int = 3) -> DataFrame:
+def find_fast_partners(
+    posts: DataFrame, max_seconds: int = 60, min_exchanges: int = 3
+) -> DataFrame:
     """The couples with ``min_exchanges`` accepted answers between them in under ``max_seconds``."""
     pairs = folded_pairs(posts, Rules(min_seconds=0), asker_id="owner_user_id")
     is_quick = F.col("latency_ms") < max_seconds * SECOND_MS

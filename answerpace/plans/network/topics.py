@@ -35,7 +35,10 @@ def adjust_for_topics(posts: DataFrame, penalty: float = 5, tolerance: float = 5
         return (
             skewed_join(cells, other_effects.select(other_side, "effect"), other_side)
             .groupBy(side)
-            .agg(F.sum(count).alias("answer_count"), (unexplained / (F.sum(count) + penalty)).alias("effect"))
+            .agg(
+                F.sum(count).alias("answer_count"),
+                (unexplained / (F.sum(count) + penalty)).alias("effect"),
+            )
         )
 
     def user_effects(topics: DataFrame) -> DataFrame:
@@ -43,7 +46,8 @@ def adjust_for_topics(posts: DataFrame, penalty: float = 5, tolerance: float = 5
 
     def evaluate(topics: DataFrame) -> DataFrame:
         step, weight = F.col("effect") - F.col("estimate"), count + penalty
-        return topics.join(best_effects("topic", "user_id", user_effects(topics)), "topic").withColumns(
+        refitted = best_effects("topic", "user_id", user_effects(topics))
+        return topics.join(refitted, "topic").withColumns(
             {"step": step, "weight": weight, "settled": F.abs(step) * weight <= penalty * tolerance}
         )
 
@@ -58,5 +62,5 @@ def adjust_for_topics(posts: DataFrame, penalty: float = 5, tolerance: float = 5
 
 @job
 def topic_adjusted_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each user's speed net of their topics, so that experts in slow topics rank fairly."""
+    """Estimate each user's speed net of their topics, to be fair to experts in slow ones."""
     return adjust_for_topics(read_table(spark, data_dir, "posts"))

@@ -24,7 +24,10 @@ def profile_delays(posts: DataFrame) -> DataFrame:
     runs = sorted_runs(delays, ["month"], "delay_ms")
     return runs.groupBy("month").agg(
         F.sum(COPIES).alias("row_count"),
-        *(count_where(runs, F.col("delay_ms") > ms).alias(name) for name, ms in _DELAY_LIMITS.items()),
+        *(
+            count_where(runs, F.col("delay_ms") > ms).alias(name)
+            for name, ms in _DELAY_LIMITS.items()
+        ),
         nearest_rank_percentile("delay_ms", 99).alias("p99_delay_ms"),
         F.max("delay_ms").alias("max_delay_ms"),
     )

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import SECOND_MS, elapsed_ms
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join, skewed_join
 from answerpace.operators.leaderboard import user_ids
 from answerpace.operators.pairs import created_at
-from answerpace.operators.rows import COPIES, filter_post_type, fold_copies, project_fields
+from answerpace.operators.rows import (
+    COPIES,
+    filter_post_type,
+    fold_copies,
+    project_fields,
+    union_all,
+)
 from answerpace.registry import job
 from answerpace.rules import ANSWER, DEFAULT, QUESTION
 from answerpace.sources.tables import read_table
@@ -27,9 +33,9 @@ def _best_rows(posts: DataFrame, users: DataFrame) -> DataFrame:
         answered_at=F.when(is_answer & F.isnotnull("owner_user_id"), created_at(posts)),
     )
     known = user_ids(users).withColumn("is_known", F.lit(True))
-    owned = skewed_join(rows.where(F.isnotnull("user_id")), known, "user_id", "left")
+    owned = salted_join(rows.where(F.isnotnull("user_id")), known, "user_id", "left")
     return (
-        owned.unionByName(rows.where(F.isnull("user_id")), allowMissingColumns=True)
+        union_all([owned, rows.where(F.isnull("user_id"))])
         .groupBy("answer_id")
         .agg(
             F.bool_or("is_answer").alias("is_answer"),
@@ -78,4 +84,6 @@ def count_outcomes(
 @job
 def leaderboard_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which step questions drop out on their way to the leaderboard."""
-    return count_outcomes(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users"))
+    return count_outcomes(
+        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join, skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS, USER_COLUMNS, join_users_to_stats
 from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.rows import (
@@ -28,15 +28,14 @@ def _links(posts: DataFrame, column: str) -> DataFrame:
 
 def _dangling(links: DataFrame, targets: DataFrame) -> DataFrame:
     ids = project_fields(targets, target_id="id").distinct()
-    return skewed_join(links, ids, "target_id", "left_anti")
+    return salted_join(links, ids, "target_id", "left_anti")
 
 
 def _acceptance_problems(posts: DataFrame) -> DataFrame:
     """Diagnose the acceptances that no answer confirms by naming the question as its parent."""
     answers = project_fields(filter_post_type(posts, ANSWER), post_id="parent_id", target_id="id")
-    unconfirmed = skewed_join(
-        _links(posts, "accepted_answer_id"), answers.distinct(), answers.columns, "left_anti"
-    )
+    acceptances = _links(posts, "accepted_answer_id").distinct()
+    unconfirmed = acceptances.join(answers.distinct(), answers.columns, "left_anti")
     targets = posts.groupBy(F.col("id").alias("target_id")).agg(
         F.bool_or(F.col("post_type_id").eqNullSafe(ANSWER)).alias("is_answer")
     )

@@ -11,7 +11,8 @@ days AS (
                                   INTERVAL 1 DAY))::DATE AS day
     FROM lives
 )
-SELECT day, count(*) FILTER (asked_on = day) AS asked, count(*) FILTER (settled_on = day) AS settled,
+SELECT day, count(*) FILTER (asked_on = day) AS asked,
+       count(*) FILTER (settled_on = day) AS settled,
        count(*) FILTER (settled_on IS NULL OR settled_on > day) AS still_open
 FROM days JOIN lives ON asked_on <= day
 GROUP BY day

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import HOUR_MS, elapsed_ms, epoch_day
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join, skewed_join
 from answerpace.operators.pairs import created_at, dated
 from answerpace.operators.rows import (
     fill_gaps,
@@ -78,7 +78,7 @@ def survival_curve(posts: DataFrame) -> DataFrame:
     A question without an answer stays at risk until the site's latest post and then drops out.
     """
     questions = materialize(_earliest(_question_rows(posts), "question_id"))
-    replies = skewed_join(_answer_rows(posts), questions, "question_id")
+    replies = salted_join(_answer_rows(posts), questions, "question_id")
     timely = replies.where(F.col("answered_at") >= F.col("asked_at"))
     waits = _earliest(union_all([questions, timely]), "question_id")
 
@@ -108,7 +108,7 @@ def daily_backlog(posts: DataFrame) -> DataFrame:
     """For every UTC day, the questions asked, settled by their accepted answer and still open."""
     rows = _question_rows(posts)
     answered = _earliest(_answer_rows(posts), "answer_id")
-    settling = skewed_join(filter_not_null(rows, ["answer_id"]), answered, "answer_id", "left")
+    settling = salted_join(filter_not_null(rows, ["answer_id"]), answered, "answer_id", "left")
     questions = _earliest(union_all([settling, rows.where(F.isnull("answer_id"))]), "question_id")
 
     settled_at = F.when(F.isnotnull("answered_at"), F.greatest("asked_at", "answered_at"))
@@ -117,12 +117,19 @@ def daily_backlog(posts: DataFrame) -> DataFrame:
     daily = (
         filter_not_null(events, ["day_no"])
         .groupBy("day_no")
-        .agg(*(F.count_if(F.col("event") == n).alias(name) for n, name in enumerate(["asked", "settled"])))
+        .agg(
+            *(
+                F.count_if(F.col("event") == n).alias(name)
+                for n, name in enumerate(["asked", "settled"])
+            )
+        )
     )
     # The window holds one row per day of the site's age, however many posts it has.
     still_open = F.sum(F.col("asked") - F.col("settled")).over(Window.orderBy("day_no"))
     return fill_gaps(daily, "day_no").select(
-        F.date_from_unix_date("day_no").alias("day"), "asked", "settled", still_open.alias("still_open")
+        F.date_from_unix_date("day_no").alias("day"), "asked", "settled", still_open.alias(
+            "still_open"
+        )
     )
 
 

@@ -19,7 +19,9 @@ def count_contributions(posts: DataFrame, users: DataFrame) -> DataFrame:
     kind = F.col("post_type_id")
     rows = project_fields(posts, user_id="owner_user_id", post_type_id=kind, id="id")
     owned = filter_not_null(rows, ["user_id", "id"]).where(kind.isin(QUESTION, ANSWER)).distinct()
-    judged = skewed_join(owned, accepted_ids(posts).withColumnRenamed("answer_id", "id"), "id", "left")
+    judged = skewed_join(
+        owned, accepted_ids(posts).withColumnRenamed("answer_id", "id"), "id", "left"
+    )
     return (
         union_all([judged, user_ids(users)])
         .groupBy("user_id")
@@ -69,4 +71,6 @@ def follow_cohorts(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def cohort_answer_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether users answer faster as they stay longer, by the year they joined."""
-    return follow_cohorts(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users"))
+    return follow_cohorts(
+        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
+    )

@@ -21,9 +21,11 @@ _FIGURES = ("answer_count", "answer_speed")
 def fastest_overall(
     posts: DataFrame, users: DataFrame, limit: int = 100, min_answers: int = 5
 ) -> DataFrame:
-    """The ``limit`` fastest known users with at least ``min_answers`` pairs, under one name each."""
+    """The ``limit`` fastest known users with ``min_answers`` pairs, under one name each."""
     regulars = speeds(folded_pairs(posts)).where(F.col("answer_count") >= min_answers)
-    names = users.groupBy(F.col("id").alias("user_id")).agg(F.min("display_name").alias("display_name"))
+    names = users.groupBy(F.col("id").alias("user_id")).agg(
+        F.min("display_name").alias("display_name")
+    )
     best = join_users_to_stats(regulars, names).orderBy(*_FASTEST_FIRST).limit(limit)
     position = F.row_number().over(Window.orderBy(*_FASTEST_FIRST))
     return best.select(position.alias("position"), "user_id", "display_name", *_FIGURES)
@@ -32,11 +34,13 @@ def fastest_overall(
 @job
 def top_fastest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 fastest users among those with enough answers for the mean to be trusted."""
-    return fastest_overall(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users"))
+    return fastest_overall(
+        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
+    )
 
 
 def fastest_by_month(posts: DataFrame, limit: int = 10) -> DataFrame:
-    """Each month's ``limit`` fastest users, with their position among all users the month before."""
+    """Each month's ``limit`` fastest users, with their position among all the month before."""
     monthly = speeds(folded_pairs(posts), [utc_month("answered_at").alias("month"), "user_id"])
     numbered = with_position(monthly, ["month"], _FASTEST_FIRST)
     positions = materialize(numbered.withColumn("position", F.col("position").cast("int")))

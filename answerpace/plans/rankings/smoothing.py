@@ -12,7 +12,7 @@ from answerpace.sources.tables import read_table
 
 
 def smooth_speeds(posts: DataFrame, prior_answers: float = 5) -> DataFrame:
-    """Each user's geometric mean latency, alone and with ``prior_answers`` average answers added."""
+    """Each user's geometric mean latency, alone and with ``prior_answers`` average ones added."""
     count, log_total = F.col("answer_count"), F.col("log_total")
     sums = folded_pairs(posts).groupBy("user_id").agg(
         F.sum(COPIES).alias("answer_count"), F.sum(log_seconds() * F.col(COPIES)).alias("log_total")

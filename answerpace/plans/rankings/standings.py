@@ -73,7 +73,9 @@ def rank_by_threshold(posts: DataFrame, thresholds: Sequence[int] = THRESHOLD_SE
         )
         for seconds in thresholds
     ]
-    boards = pairs.groupBy("user_id").agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    boards = pairs.groupBy("user_id").agg(
+        F.array(*figures).alias("figures")
+    ).select(F.inline("figures"))
     ranked = with_standing(boards.where(F.col("answer_count") > 0), "answer_speed", ["min_seconds"])
     return ranked.select(*boards.columns, F.col("rank").alias("speed_rank"))
 

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from answerpace.operators import leaderboard, pairs, sorting, totals
 from answerpace.operators.leaderboard import LEADERBOARD_ORDER
+from answerpace.operators.rows import unfold_copies
 from answerpace.plans.steps.selection import usable_answers, usable_questions, usable_users
 from answerpace.plans.steps.storage import unsorted_leaderboard
 from answerpace.registry import job
+from answerpace.rules import Rules
 from answerpace.sources.reports import REPORT_PARTS
 from answerpace.sources.tables import read_table
 
@@ -16,14 +18,15 @@ from answerpace.sources.tables import read_table
 def question_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every usable question to its accepted answer."""
     questions, answers = usable_questions(spark, data_dir), usable_answers(spark, data_dir)
-    return pairs.join_accepted_answers(questions, answers)
+    folded = pairs.join_folded(questions, answers, Rules(min_seconds=None))
+    return unfold_copies(folded.drop("latency_ms"))
 
 
 @job
 def counted_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join questions to the accepted answers that took at least the minimum latency."""
     questions, answers = usable_questions(spark, data_dir), usable_answers(spark, data_dir)
-    return pairs.join_with_min_latency(questions, answers)
+    return unfold_copies(pairs.join_folded(questions, answers))
 
 
 @job
@@ -36,7 +39,9 @@ def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def named_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach names to the per-user totals, after aggregating."""
-    return leaderboard.join_users_to_stats(user_totals(spark, data_dir), usable_users(spark, data_dir))
+    return leaderboard.join_users_to_stats(
+        user_totals(spark, data_dir), usable_users(spark, data_dir)
+    )
 
 
 @job

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from answerpace.functions.text import parse_long_or_default
 from answerpace.operators import rows
 from answerpace.operators.leaderboard import POST_COLUMNS, select_users
-from answerpace.operators.pairs import filter_min_latency, select_answers, select_questions, with_latency
+from answerpace.operators.pairs import (
+    filter_min_latency,
+    select_answers,
+    select_questions,
+    with_latency,
+)
 from answerpace.plans.leaderboard.screening import POST_ATTRIBUTES, USER_ATTRIBUTES
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.leaderboard import POST_COLUMNS, named_speeds
-from answerpace.operators.pairs import counted_pairs, folded_pairs
+from answerpace.operators.pairs import folded_pairs
 from answerpace.plans.leaderboard.staged import write_sequence
 from answerpace.registry import job
 from answerpace.sources.delimited import PAIR_FIELDS, scan_delimited, sink_keyed_text
@@ -17,7 +17,7 @@ from answerpace.sources.reports import (
     sink_tuple_report,
 )
 from answerpace.sources.scratch import scratch_path
-from answerpace.sources.sequence_files import scan_sequence_file, sink_sequence_file
+from answerpace.sources.sequence_files import scan_sequence_file
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table, register_view, scan_table
 
 
@@ -52,15 +52,6 @@ def pair_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_delimited(spark, restore_files(spark, data_dir, "pair_lines"), PAIR_FIELDS)
 
 
-@job
-def latency_sequence_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass every accepted answer's id through a SequenceFile keyed by its latency in seconds."""
-    pairs = counted_pairs(read_table(spark, data_dir, "posts"))
-    path = scratch_path(spark, "sequence")
-    sink_sequence_file(pairs, F.col("latency_ms") / 1000, "answer_id", path)
-    return scan_sequence_file(spark, path)
-
-
 @job
 def report_sequence_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the leaderboard as a SequenceFile and return the entries as they are stored."""

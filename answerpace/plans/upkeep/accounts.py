@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.asof import asof_join
 from answerpace.operators.changes import is_delete, latest_changes
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join
 from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.rows import project_fields, unfold_copies, union_tagged
 from answerpace.operators.running import after, before, with_running
@@ -47,7 +47,7 @@ def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_former_names(posts: DataFrame, user_changes: DataFrame) -> DataFrame:
-    """One row per pair, with the change of its user that was in force when the answer was posted."""
+    """One row per pair, with the change of its user that was in force at the answer's time."""
     history = project_fields(
         user_changes,
         user_id="id",
@@ -79,9 +79,9 @@ def erase_closed_accounts(
     closings = latest_changes(user_changes.drop("display_name")).where(is_delete())
     closed = materialize(project_fields(closings, user_id="id", closed_at="changed_at"))
 
-    remaining = skewed_join(users, project_fields(closed, id="user_id"), "id", "left_anti")
+    remaining = salted_join(users, project_fields(closed, id="user_id"), "id", "left_anti")
     write_parquet(remaining, f"{folder}/users")
-    marked = skewed_join(posts, closed.toDF("owner_user_id", "closed_at"), "owner_user_id", "left")
+    marked = salted_join(posts, closed.toDF("owner_user_id", "closed_at"), "owner_user_id", "left")
     owner = F.when(F.isnull("closed_at"), F.col("owner_user_id"))
     write_parquet(marked.withColumn("owner_user_id", owner).drop("closed_at"), f"{folder}/posts")
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_instant, utc_month
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join
+from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import (
     answer_link,
     folded_pairs,
@@ -36,14 +37,15 @@ def _related(posts: DataFrame, some_posts: DataFrame) -> DataFrame:
     """The posts that can pair with ``some_posts``. If those are few, no other post is shuffled."""
     links = materialize(some_posts.select(answer_link().alias("link")).distinct())
     linked = filter_not_null(posts.withColumn("link", answer_link()), ["link"])
-    return skewed_join(linked, links, "link", "left_semi")
+    return salted_join(linked, links, "link", "left_semi")
 
 
 def _months_gaining_pairs(posts: DataFrame, is_new: Column) -> list[date]:
-    related = _related(posts, posts.where(is_new))
+    marked = posts.select(*POST_COLUMNS, is_new.alias("is_new"))
+    related = materialize(_related(marked, posts.where(is_new)))
     pairs = join_folded(
-        select_questions(related, question_is_new=is_new).drop("question_id"),
-        select_answers(related, answer_is_new=is_new),
+        select_questions(related, question_is_new="is_new").drop("question_id"),
+        select_answers(related, answer_is_new="is_new"),
     )
     months = pairs.where("question_is_new OR answer_is_new").select(utc_month("answered_at"))
     return sorted(month for (month,) in months.distinct().collect())
@@ -78,7 +80,7 @@ def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
 def monthly_totals_backfill(
     spark: SparkSession, data_dir: str, first_load_end: date = FIRST_LOAD_END
 ) -> DataFrame:
-    """Build monthly totals from a first load, then replace only the months that later rows change."""
+    """Build monthly totals from a first load, then replace the months that later rows change."""
     posts, path = read_table(spark, data_dir, "posts"), scratch_path(spark, "monthly_totals")
     in_first_load = F.col("loaded_at") < utc_instant(first_load_end)
     create_monthly_totals(posts.where(in_first_load), path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.text import is_valid_long
 from answerpace.operators.changes import is_delete
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join, skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import created_at
 from answerpace.operators.rows import filter_not_null, latest_per_key
@@ -34,7 +34,14 @@ def clean_posts(posts: DataFrame, path: str, quarantine_path: str) -> DataFrame:
 
     Rows loaded at the same time are ordered by their values, so input order never decides.
     """
-    values = ["post_type_id", "accepted_answer_id", "parent_id", "created_at", "owner_user_id", "score"]
+    values = [
+        "post_type_id",
+        "accepted_answer_id",
+        "parent_id",
+        "created_at",
+        "owner_user_id",
+        "score",
+    ]
     write_parquet(posts.where(F.isnull("id")), quarantine_path)
     cleaned = (
         filter_not_null(posts, ["id"])
@@ -49,9 +56,11 @@ def clean_posts(posts: DataFrame, path: str, quarantine_path: str) -> DataFrame:
 
 @job
 def clean_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the posts with one row per post and real timestamps, so reloads stop counting twice."""
+    """Rewrite the posts with one row each and real timestamps, so that reloads count once."""
     folder = scratch_path(spark, "clean_posts")
-    return clean_posts(read_table(spark, data_dir, "posts"), f"{folder}/posts", f"{folder}/quarantine")
+    return clean_posts(
+        read_table(spark, data_dir, "posts"), f"{folder}/posts", f"{folder}/quarantine"
+    )
 
 
 def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -112,11 +121,13 @@ class LoggedPosts:
         stored = self._table.read_latest()
         was_changed = F.isnotnull("last_change_id")
         incoming = changes.select(
-            *_LOGGED_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted")
+            *_LOGGED_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias(
+                "deleted"
+            )
         )
         candidates = stored.where(was_changed).unionByName(incoming)
         changed = materialize(latest_per_key(candidates, ["id"], "last_change_id"))
-        untouched = skewed_join(stored.where(~was_changed), changed.select("id"), "id", "left_anti")
+        untouched = salted_join(stored.where(~was_changed), changed.select("id"), "id", "left_anti")
         self._table.write(untouched.unionByName(changed))
 
     def read(self) -> DataFrame:

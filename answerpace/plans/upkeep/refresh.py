@@ -3,40 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.functions import ColumnOrName
 from answerpace.functions.dates import utc_month
-from answerpace.operators.changes import is_delete, latest_changes
+from answerpace.operators.changes import is_delete
 from answerpace.operators.joins import skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import (
     answer_link,
     created_at,
-    folded_pairs,
     join_with_min_latency,
     select_answers,
     select_questions,
 )
-from answerpace.operators.rows import COPIES, filter_not_null, union_all
+from answerpace.operators.rows import (
+    COPIES,
+    filter_not_null,
+    fold_copies,
+    latest_per_key,
+    union_all,
+)
 from answerpace.operators.totals import agg_count_sum, agg_finalize_mean, merge_totals
 from answerpace.registry import job
 from answerpace.sources.scratch import materialize, scratch_path
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 
-_LINKED_POSTS = f"{TYPED_POST_KEYS}, link bigint"
+_LINKED_POSTS = f"{TYPED_POST_KEYS}, link bigint, {COPIES} bigint"
 _LINKED_CHANGES = f"{_LINKED_POSTS}, change_id bigint"
 _USER_TOTALS = "user_id bigint, answer_count bigint, total_latency_ms decimal(38,0)"
 
 
-def _linked(posts: DataFrame, *others: str) -> DataFrame:
+def _linked(posts: DataFrame, *others: ColumnOrName) -> DataFrame:
     """The columns that pairs are made of, with dates parsed and the answer id as ``link``."""
     narrow = posts.select(*POST_COLUMNS, *others)
-    return narrow.withColumns({"creation_date": created_at(posts), "link": answer_link()})
+    return narrow.withColumns(
+        {"creation_date": created_at(posts), "link": answer_link(), COPIES: F.lit(1).cast("bigint")}
+    )
 
 
 def pair_differences(posts: DataFrame) -> DataFrame:
     """Folded pairs whose ``copies`` are gained or, if negative, lost between two states.
 
-    ``before`` and ``after`` are 1 where a row of ``posts`` exists in that state, else 0.
+    ``before`` and ``after`` say how many copies of each row of ``posts`` exist in that state.
     """
 
     def counted(side: DataFrame, name: str) -> DataFrame:
@@ -50,6 +58,10 @@ def pair_differences(posts: DataFrame) -> DataFrame:
     return pairs.withColumn(COPIES, gained).where(F.col(COPIES) != 0)
 
 
+def _added(posts: DataFrame) -> DataFrame:
+    return posts.withColumns({"before": F.lit(0), "after": F.col(COPIES)})
+
+
 class RefreshedTotals:
     """Stored pair counts and latency sums per user, updated from batches of post changes.
 
@@ -68,8 +80,9 @@ class RefreshedTotals:
 
     def create(self, posts: DataFrame) -> None:
         """Store the totals of ``posts`` as batch 0, unless that is done already."""
-        self._starting_posts.write(filter_not_null(_linked(posts), ["link"]), version=0)
-        self._totals.upsert(agg_count_sum(folded_pairs(self._starting_posts.read(0))), 0)
+        self._starting_posts.write(fold_copies(filter_not_null(_linked(posts), ["link"])), 0)
+        pairs = pair_differences(_added(self._starting_posts.read(0)))
+        self._totals.upsert(agg_count_sum(pairs), 0)
 
     def applied_batches(self) -> list[int]:
         """The batches that the totals include."""
@@ -79,15 +92,15 @@ class RefreshedTotals:
         """Apply what is new in ``changes``, one batch per UTC month of ``changed_at``."""
         batch = max(self._changes.batches(), default=0)
         self._update_totals(batch)
-        changed_at = F.unix_micros("changed_at")
-        months = self._unapplied(changes).groupBy(utc_month("changed_at"))
-        for _, *span in sorted(months.agg(F.min(changed_at), F.max(changed_at)).collect()):
-            in_month = F.col("changed_at").between(*(F.timestamp_micros(F.lit(t)) for t in span))
-            linked = _linked(changes.where(in_month), "change_id", "op")
-            # A deleted post is recorded as a row without a link, which pairs with nothing.
-            states = linked.withColumn("link", F.when(~is_delete(), F.col("link"))).drop("op")
+
+        linked = _linked(changes, "change_id", "op", utc_month("changed_at").alias("month"))
+        # A deleted post is recorded as a row without a link, which pairs with nothing.
+        states = linked.withColumn("link", F.when(~is_delete(), F.col("link"))).drop("op")
+        pending = materialize(self._unapplied(latest_per_key(states, ["id", "month"], "change_id")))
+        for (month,) in sorted(pending.select("month").distinct().collect()):
             batch += 1
-            self._changes.upsert(self._unapplied(latest_changes(states)), batch)
+            of_month = pending.where(F.col("month") == month).drop("month")
+            self._changes.upsert(self._unapplied(of_month), batch)
             self._update_totals(batch)
 
     def read(self) -> DataFrame:
@@ -123,10 +136,9 @@ class RefreshedTotals:
         unchanged_so_far = skewed_join(starting, earlier.select("id"), "id", "left_anti")
         before = union_all([unchanged_so_far, earlier_linked]).drop("change_id")
         old = skewed_join(before, changes.select("id", "change_id"), "id", "left").withColumns(
-            {"before": F.lit(1), "after": F.isnull("change_id").cast("int")}
+            {"before": F.col(COPIES), "after": F.col(COPIES) * F.isnull("change_id").cast("int")}
         )
-        new = changes.withColumns({"before": F.lit(0), "after": F.lit(1)})
-        return materialize(old.unionByName(new))
+        return materialize(old.unionByName(_added(changes)))
 
 
 @job

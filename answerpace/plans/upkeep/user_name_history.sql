@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *,
            op <> 'delete' AND (lag(op, 1, 'delete') OVER log = 'delete'
-                               OR display_name IS DISTINCT FROM lag(display_name) OVER log) AS starts
+                               OR display_name IS DISTINCT FROM lag(display_name) OVER log)
+               AS starts
     FROM (SELECT DISTINCT * FROM user_changes)
     WINDOW log AS (PARTITION BY id ORDER BY change_id)
 )

@@ -12,7 +12,8 @@ class Rules:
     """How latencies are measured and how doubtful rows are treated.
 
     Attributes:
-        min_seconds: Answers faster than this were prepared in advance and do not count.
+        min_seconds: Answers faster than this were prepared in advance and do not count. ``None``
+            keeps every pair, even one whose answer is older than its question.
         whole_seconds: Cut both times down to their second before subtracting them.
         require_question_type: If false, a post of any type may accept an answer.
         invalid_date_as_epoch: Read unparsable date text as 1970-01-01 instead of dropping the post.
@@ -21,7 +22,7 @@ class Rules:
         distinct_users: If false, a repeated user row repeats its leaderboard row.
     """
 
-    min_seconds: float = 5
+    min_seconds: float | None = 5
     whole_seconds: bool = False
     require_question_type: bool = True
     invalid_date_as_epoch: bool = False

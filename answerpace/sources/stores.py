@@ -127,7 +127,7 @@ class UpsertTable:
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table after its latest batch, or after batch ``as_of``.
 
-        ``matching`` holds distinct values of some key columns; other keys are dropped before merging.
+        ``matching`` holds values of some key columns; other keys are dropped before merging.
         """
         if as_of is None:
             as_of = max(self.batches(), default=0)

@@ -76,7 +76,7 @@ def scan_table(spark: SparkSession, name: str, columns: Sequence[str]) -> DataFr
 def write_bucketed_table(
     df: DataFrame, name: str, path: str, key: str, buckets: int | None = None
 ) -> DataFrame:
-    """Create a catalog table bucketed by ``key``, by default in as many buckets as a shuffle has."""
+    """Create a catalog table bucketed by ``key``, by default as finely as a shuffle is."""
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rebalancing gives each bucket few files, yet lets several tasks write an oversized one.

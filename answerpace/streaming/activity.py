@@ -47,8 +47,12 @@ class DailyActivity(StreamingJob):
         return VersionedTable(self.spark, f"{self.folder}/days", schema)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        dated = stream.select("id", "post_type_id", created_at(stream).alias("created_at"), "loaded_at")
-        usable = filter_not_null(dated, dated.columns).where(F.col("post_type_id").isin(QUESTION, ANSWER))
+        dated = stream.select(
+            "id", "post_type_id", created_at(stream).alias("created_at"), "loaded_at"
+        )
+        usable = filter_not_null(dated, dated.columns).where(
+            F.col("post_type_id").isin(QUESTION, ANSWER)
+        )
         is_late = F.col("loaded_at") > plus_ms("created_at", LATE_AFTER_HOURS * HOUR_MS)
         punctual = _with_creation_watermark(usable.where(~is_late)).drop("loaded_at")
         return [
@@ -73,5 +77,9 @@ class DailyActivity(StreamingJob):
 @job
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incoming questions and answers per day, setting aside rows over a day late."""
-    posts = read_table(spark, data_dir, "posts").select("id", "post_type_id", "creation_date", "loaded_at")
-    return replay_rows(DailyActivity(spark, scratch_path(spark, "daily_activity")), posts, "loaded_at")
+    posts = read_table(spark, data_dir, "posts").select(
+        "id", "post_type_id", "creation_date", "loaded_at"
+    )
+    return replay_rows(
+        DailyActivity(spark, scratch_path(spark, "daily_activity")), posts, "loaded_at"
+    )

@@ -78,5 +78,7 @@ class UnansweredAlerts(StreamingJob):
 @job
 def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each question that has had no answer 24 hours after it arrived."""
-    posts = read_table(spark, data_dir, "posts").select("id", "post_type_id", "parent_id", "loaded_at")
+    posts = read_table(spark, data_dir, "posts").select(
+        "id", "post_type_id", "parent_id", "loaded_at"
+    )
     return replay_rows(UnansweredAlerts(spark, scratch_path(spark, "alerts")), posts, "loaded_at")

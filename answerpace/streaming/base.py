@@ -73,7 +73,7 @@ class StreamingJob(ABC):
     def _on_updates(
         self, updates: DataFrame, name: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``store`` with each batch's changed rows and number. After a failure, a number recurs.
+        """Call ``store`` with each batch's changed rows and number, again after a failure.
 
         The rows are saved first. That commits the query's state even if ``store`` skips a batch
         that it already has, and lets ``store`` read them repeatedly under adaptive execution.

@@ -41,7 +41,9 @@ class DumpIngest(StreamingJob):
             .when(F.isnull("creation_date"), "bad_date")
         )
         judged = typed.select(
-            *POST_COLUMNS, reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line")
+            *POST_COLUMNS, reason.alias("reason"), F.when(
+                reason.isNotNull(), F.col("line")
+            ).alias("line")
         )
         return [self._on_updates(first_sightings(judged), "posts", self._store)]
 
@@ -76,7 +78,9 @@ class PostUpserts(StreamingJob):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         values = (F.when(~is_delete(), F.col(column)).alias(column) for column in POST_COLUMNS[1:])
-        states = stream.select("id", "change_id", "changed_at", is_delete().alias("deleted"), *values)
+        states = stream.select(
+            "id", "change_id", "changed_at", is_delete().alias("deleted"), *values
+        )
         return [self._on_updates(latest_changes(states), "posts", self.posts.upsert)]
 
     def read(self) -> DataFrame:
@@ -85,6 +89,6 @@ class PostUpserts(StreamingJob):
 
 @job
 def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest state of every changed post from a change stream that arrives out of order."""
+    """Keep the latest state of every changed post from changes that arrive out of order."""
     upserts = PostUpserts(spark, scratch_path(spark, "post_upserts"))
     return replay_rows(upserts, read_table(spark, data_dir, "post_changes"))

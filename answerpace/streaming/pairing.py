@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.functions.dates import DAY_MS, plus_ms
+from answerpace.operators.joins import hot_values, with_every_salt, with_one_salt
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import (
     filter_min_latency,
@@ -15,7 +16,7 @@ from answerpace.operators.pairs import (
     select_questions,
     with_latency,
 )
-from answerpace.operators.rows import filter_not_null, heavy_keys
+from answerpace.operators.rows import filter_not_null
 from answerpace.registry import job
 from answerpace.sources.scratch import scratch_path
 from answerpace.sources.tables import read_table
@@ -26,22 +27,10 @@ _PAIRS = (
     "question_id bigint, answer_id bigint, user_id bigint, latency_ms bigint, matched_at timestamp"
 )
 
-# An answer id is hot if one in this many rows of a side has it; its rows get as many salts.
+# Over how many salts the rows of a hot answer id are spread.
 _SALTS = 128
 
 
-def _with_one_salt(rows: DataFrame, key: str, salt: str, hot_ids: Sequence[int]) -> DataFrame:
-    """Deal the rows of the hot ids over the salts."""
-    dealt = F.pmod(F.hash(*rows.columns), F.lit(_SALTS))
-    return rows.withColumn(salt, F.when(F.col(key).isin(*hot_ids), dealt).otherwise(0))
-
-
-def _with_every_salt(rows: DataFrame, key: str, salt: str, hot_ids: Sequence[int]) -> DataFrame:
-    """Repeat the rows of the hot ids for each salt, so that they meet all of the other side's."""
-    last_salt = F.when(F.col(key).isin(*hot_ids), _SALTS - 1).otherwise(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
-
-
 @dataclass
 class AcceptedPairs(StreamingJob):
     """Appends each pair whose two posts arrive within ``wait_days``, in either order.
@@ -78,18 +67,19 @@ class AcceptedPairs(StreamingJob):
     def _join(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
         # Spark expires state by this range. The spare day covers the session's clock changes.
         reach = F.expr(f"INTERVAL {self.wait_days + 1} DAYS")
+        accepted_id, answer_id = F.col("accepted_answer_id"), F.col("answer_id")
         matches = [
-            F.col("accepted_answer_id") == F.col("answer_id"),
+            accepted_id == answer_id,
             F.col("answer_clock") >= F.col("question_clock") - reach,
             F.col("answer_clock") <= F.col("question_clock") + reach,
         ]
-        if hot_ids := self.hot_in_questions:
-            questions = _with_one_salt(questions, "accepted_answer_id", "question_salt", hot_ids)
-            answers = _with_every_salt(answers, "answer_id", "for_question", hot_ids)
+        if hot_ids := list(self.hot_in_questions):
+            questions = with_one_salt(questions, accepted_id.isin(hot_ids), _SALTS, "question_salt")
+            answers = with_every_salt(answers, answer_id.isin(hot_ids), _SALTS, "for_question")
             matches.append(F.col("question_salt") == F.col("for_question"))
-        if hot_ids := self.hot_in_answers:
-            answers = _with_one_salt(answers, "answer_id", "answer_salt", hot_ids)
-            questions = _with_every_salt(questions, "accepted_answer_id", "for_answer", hot_ids)
+        if hot_ids := list(self.hot_in_answers):
+            answers = with_one_salt(answers, answer_id.isin(hot_ids), _SALTS, "answer_salt")
+            questions = with_every_salt(questions, accepted_id.isin(hot_ids), _SALTS, "for_answer")
             matches.append(F.col("answer_salt") == F.col("for_answer"))
         return questions.join(answers, matches)
 
@@ -97,19 +87,13 @@ class AcceptedPairs(StreamingJob):
         return self._appended("pairs", _PAIRS)
 
 
-def _hot_ids(posts: DataFrame, key: str) -> list[int]:
-    """The at most ``_SALTS`` ids that are worth salting."""
-    return [value for value, rows in heavy_keys(posts, key, _SALTS).collect() if rows > _SALTS]
-
-
 @job
 def stream_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match questions with their accepted answers as they arrive, waiting at most 30 days."""
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS, "loaded_at")
-    pairing = AcceptedPairs(
-        spark,
-        scratch_path(spark, "accepted_pairs"),
-        hot_in_questions=_hot_ids(posts, "accepted_answer_id"),
-        hot_in_answers=_hot_ids(posts, "id"),
-    )
+    hot = {
+        side: hot_values(filter_not_null(posts, [key]), key)
+        for side, key in (("hot_in_questions", "accepted_answer_id"), ("hot_in_answers", "id"))
+    }
+    pairing = AcceptedPairs(spark, scratch_path(spark, "accepted_pairs"), **hot)
     return replay_rows(pairing, posts, "loaded_at")

@@ -21,7 +21,7 @@ from answerpace.streaming.replay import replay_lines
 
 @dataclass
 class LiveLeaderboard(StreamingJob):
-    """Keeps a named leaderboard from a stream of pair lines, rewriting only the users that change."""
+    """Keeps a named leaderboard from a stream of pair lines, rewriting only changed users."""
 
     users: DataFrame
 

@@ -97,7 +97,9 @@ def _dump(rng: random.Random, root: str, rows: list[dict]) -> list[dict]:
         row = {**row, "location": None}
         for name in ("id", "post_type_id", "accepted_answer_id", "owner_user_id", "reputation"):
             if row.get(name) is not None and rng.random() < 0.05:
-                row[name] = rng.choice([*BAD_IDS, f"{row[name]:+}", f"{row[name]:04}", "3000000000"])
+                row[name] = rng.choice(
+                    [*BAD_IDS, f"{row[name]:+}", f"{row[name]:04}", "3000000000"]
+                )
         line = record(row)
         damaged = [line[:30], line[30:], line.replace("<row", "<rowset"), line[:-2] + 'A="&" />']
         unusual = ["", "<row/>", f"\t{line} ", line + line, line.replace(" Id=", " id=")]
@@ -111,10 +113,18 @@ def _pair_lines(rng: random.Random) -> list[dict]:
     lines = ["", "\t\x01", "7\t2023-01-01T00:00:00.000"]
     for number in range(200):
         at = rng.choice(_TIMES)
-        fields = [number, date_text(at), date_text(at + rng.choice(LATENCIES)), rng.choice(USER_IDS)]
+        fields = [
+            number,
+            date_text(at),
+            date_text(at + rng.choice(LATENCIES)),
+            rng.choice(USER_IDS),
+        ]
         if rng.random() < 0.2:
             fields[rng.randrange(4)] = rng.choice(BAD_IDS + BAD_DATES)
-        layouts = ["{}\t{}\x01{}\x01{}\x01"] * 6 + ["{}\x01{}\t{}\t{}\tspare", "{}\t\t{}\x01{}\x01{}"]
+        layouts = ["{}\t{}\x01{}\x01{}\x01"] * 6 + [
+            "{}\x01{}\t{}\t{}\tspare",
+            "{}\t\t{}\x01{}\x01{}",
+        ]
         lines.append(rng.choice(layouts).format(*fields))
     return numbered({"pairs-0.txt": lines + lines[:20]})
 

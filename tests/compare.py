@@ -33,7 +33,9 @@ def _without_zone(table: pa.Table) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that rounding errors cannot change: doubles are compared last."""
     rows = zip(*(column.to_pylist() for column in table.columns))
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    order = sorted(
+        range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type)
+    )
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 
 

@@ -27,7 +27,14 @@ POSTS = [
 
 USERS = [
     {"id": user_id, "display_name": name}
-    for user_id, name in [(-1, "Community"), (1, "Ada"), (2, "Юля"), (3, "Ada"), (4, "Idle"), (5, "(a,b)")]
+    for user_id, name in [
+        (-1, "Community"),
+        (1, "Ada"),
+        (2, "Юля"),
+        (3, "Ada"),
+        (4, "Idle"),
+        (5, "(a,b)"),
+    ]
 ]
 
 LEADERBOARD = [

@@ -1,4 +1,4 @@
-"""Building small sites by hand. All users, posts and damaged lines here are made up for the tests."""
+"""Building small sites by hand. All users, posts and damaged lines are made up for the tests."""
 
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -63,7 +63,9 @@ def change(change_id: int, at: float, op: str, row: dict) -> dict:
 
 def record(row: dict) -> str:
     """A row as a line of an XML dump."""
-    values = {name: value for name, value in row.items() if value is not None and name != "loaded_at"}
+    values = {
+        name: value for name, value in row.items() if value is not None and name != "loaded_at"
+    }
     printed = (f"{attribute_name(name)}={quoteattr(str(value))}" for name, value in values.items())
     return f"  <row {' '.join(printed)} />"
 
@@ -105,7 +107,9 @@ def write_text(path: Path, lines) -> str:
 
 def part_files(folder) -> list[list[str]]:
     """The lines of each part file of an output folder, in name order."""
-    return [part.read_bytes().decode().split("\n")[:-1] for part in sorted(Path(folder).glob("part-*"))]
+    return [
+        part.read_bytes().decode().split("\n")[:-1] for part in sorted(Path(folder).glob("part-*"))
+    ]
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -62,12 +62,16 @@ def test_resumable_stops_and_goes_on(spark, run, tmp_path, posts, users):
 def test_loaded_dumps_are_ranked_by_table_name(spark, run, tmp_path, posts, users):
     assert run("load", "posts", posts, "cli_posts", tmp_path / "p") == 0
     assert run("load", "users", users, "cli_users", tmp_path / "u") == 0
-    assert run("catalog", "cli_posts", "cli_users", "--min-seconds", 61, "--output", tmp_path / "out") == 0
+    assert run(
+        "catalog", "cli_posts", "cli_users", "--min-seconds", 61, "--output", tmp_path / "out"
+    ) == 0
     assert stored(spark, tmp_path / "out") == golden_site.LEADERBOARD[-1:]
 
 
 def test_archive_and_ingest_take_in_every_line(spark, run, tmp_path, posts):
     assert run("archive", posts, tmp_path / "lines") == 0
-    assert [line for *_, line in stored(spark, tmp_path / "lines")] == list(map(record, golden_site.POSTS))
+    assert [line for *_, line in stored(spark, tmp_path / "lines")] == list(
+        map(record, golden_site.POSTS)
+    )
     assert run("ingest", tmp_path / "landing", tmp_path / "job") == 0
     assert DumpIngest(spark, str(tmp_path / "job")).read().count() == len(golden_site.POSTS)

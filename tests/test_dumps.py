@@ -12,16 +12,24 @@ from tests.sites import frame, numbered, part_files, record, rows_of, sorted_row
 
 
 def test_loaded_tables_serve_the_leaderboard_and_rejects_are_kept(spark, tmp_path):
-    posts = write_text(tmp_path / "posts.xml", ["<posts>", "<row Id=", *map(record, golden_site.POSTS)])
-    users = write_text(tmp_path / "users.xml", ['<row Id="x" />', *map(record, golden_site.USERS * 2)])
+    posts = write_text(
+        tmp_path / "posts.xml", ["<posts>", "<row Id=", *map(record, golden_site.POSTS)]
+    )
+    users = write_text(
+        tmp_path / "users.xml", ['<row Id="x" />', *map(record, golden_site.USERS * 2)]
+    )
     loading.load_posts(spark, posts, "golden_posts", str(tmp_path / "p"))
     loaded_users = loading.load_users(spark, users, "golden_users", str(tmp_path / "u"))
 
     assert loaded_users.count() == len(golden_site.USERS)
     board = catalog_leaderboard(spark, "golden_posts", "golden_users", DEFAULT)
     assert rows_of(board) == golden_site.LEADERBOARD
-    assert rows_of(spark.read.parquet(str(tmp_path / "p/quarantine"))) == [("malformed", "<row Id=")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "u/quarantine"))) == [("bad_id", '<row Id="x" />')]
+    assert rows_of(spark.read.parquet(str(tmp_path / "p/quarantine"))) == [
+        ("malformed", "<row Id=")
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "u/quarantine"))) == [
+        ("bad_id", '<row Id="x" />')
+    ]
     with pytest.raises(FileExistsError, match="already exists"):
         loading.load_posts(spark, posts, "golden_posts", str(tmp_path / "again"))
 
@@ -54,7 +62,9 @@ def test_every_line_is_a_wrapper_a_sound_record_or_quarantined(spark, tmp_path):
     }
     posts = frame(spark, "post_lines", numbered({"p": ["<posts>", sound, sound, *faulty.values()]}))
     users = frame(spark, "user_lines", numbered({"u": ['\t<row Id="1"/>', ""]}))
-    found = inspection.separate_faulty_lines(inspection.both_dumps(posts, users), str(tmp_path / "out"))
+    found = inspection.separate_faulty_lines(
+        inspection.both_dumps(posts, users), str(tmp_path / "out")
+    )
 
     assert dict(rows_of(found.select("reason", "line"))) == faulty
     assert sum(part_files(tmp_path / "out/posts/sound"), []) == [sound, sound]

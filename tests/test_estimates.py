@@ -18,9 +18,13 @@ on_both_sites = pytest.mark.parametrize("site", ["sample_dir", "awkward_dir"])
 def test_quantiles_are_latencies_near_their_rank(spark, request, site):
     data_dir = request.getfixturevalue(site)
     tagged = "SELECT unnest(tags) AS tag, latency_ms FROM pairs"
-    exact = dict(sql_rows(data_dir, f"SELECT tag, list_sort(list(latency_ms)) FROM ({tagged}) GROUP BY tag"))
+    exact = dict(
+        sql_rows(data_dir, f"SELECT tag, list_sort(list(latency_ms)) FROM ({tagged}) GROUP BY tag")
+    )
     found = rows_of(sketches.approx_latency_quantiles(spark, data_dir))
-    assert {tag: count for tag, count, *_ in found} == {tag: len(times) for tag, times in exact.items()}
+    assert {tag: count for tag, count, *_ in found} == {
+        tag: len(times) for tag, times in exact.items()
+    }
     for tag, count, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = bisect_left(exact[tag], estimate) + 1, bisect_right(exact[tag], estimate)
@@ -34,15 +38,21 @@ def test_distinct_answerers_are_within_three_percent(spark, request, site):
     exact = sql_rows(
         data_dir,
         """SELECT period, count(DISTINCT owner_user_id)
-           FROM (SELECT unnest([creation_date[:7], creation_date[:4], 'all']) AS period, owner_user_id
+           FROM (SELECT *, unnest([creation_date[:7], creation_date[:4], 'all']) AS period
                  FROM timed_posts WHERE post_type_id = 2 AND owner_user_id + ms IS NOT NULL)
            GROUP BY period""",
     )
-    assert dict(rows_of(sketches.approx_distinct_answerers(spark, data_dir))) == pytest.approx(dict(exact), rel=0.03)
+    assert dict(rows_of(sketches.approx_distinct_answerers(spark, data_dir))) == pytest.approx(
+        dict(exact), rel=0.03
+    )
 
 
 def test_monthly_summaries_stay_small_and_count_a_returning_user_once(spark):
-    answers = [answer(1, month * 31 * DAY, user + month * 20_000) for month in (0, 1) for user in range(40_000)]
+    answers = [
+        answer(1, month * 31 * DAY, user + month * 20_000)
+        for month in (0, 1)
+        for user in range(40_000)
+    ]
     summaries = sketches.summarize_answerers(frame(spark, "posts", answers))
     assert all(len(summary) < 17_000 for _, summary in rows_of(summaries))
     expected = {"2020-01": 40_000, "2020-02": 40_000, "2020": 60_000, "all": 60_000}
@@ -76,7 +86,7 @@ def test_a_links_fate_depends_on_the_seed_alone(spark, sample_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_bootstrap_errors_agree_with_the_formula_for_a_mean(spark, request, site):
     data_dir = request.getfixturevalue(site)
-    regulars = "SELECT user_id, list(latency_ms / 1000) FROM pairs GROUP BY user_id HAVING count(*) >= 10"
+    regulars = "SELECT user_id, list(latency_ms / 1000) FROM pairs GROUP BY 1 HAVING count(*) >= 10"
     latencies = dict(sql_rows(data_dir, regulars))
     found = rows_of(sampling.bootstrap_speed_intervals(spark, data_dir))
     assert sorted(row[0] for row in found) == sorted(latencies)

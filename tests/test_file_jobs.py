@@ -46,8 +46,11 @@ def test_staged_job_writes_every_stage_in_its_layout(spark, tmp_path):
         *("Ada\x013\x0145.0", "(a,b)\x015\x011.0E7"),
     ]
     entries = sorted_rows(staged.read_sequence(spark, str(output / "sequence")))
-    assert entries == sorted((mean, name, user, mean) for user, name, mean in golden_site.LEADERBOARD)
-    uncompressed_header = b"SEQ\x06#org.apache.hadoop.io.DoubleWritable\x19org.apache.hadoop.io.Text\0\0"
+    assert entries == sorted(
+        (mean, name, user, mean) for user, name, mean in golden_site.LEADERBOARD
+    )
+    classes = b"#org.apache.hadoop.io.DoubleWritable\x19org.apache.hadoop.io.Text"
+    uncompressed_header = b"SEQ\x06" + classes + b"\0\0"
     assert next((output / "sequence").glob("part-*")).read_bytes().startswith(uncompressed_header)
 
 
@@ -56,7 +59,9 @@ def test_stage_files_are_few_and_keep_each_key_together(spark, sample_dir, tmp_p
     staged.run_staged(spark, *dumps, str(tmp_path / "out"))
 
     for stage, most_parts in (("pairs", 10), ("means", 5)):
-        keys = [{line.split("\t")[0] for line in part} for part in part_files(tmp_path / "out" / stage)]
+        keys = [
+            {line.split("\t")[0] for line in part} for part in part_files(tmp_path / "out" / stage)
+        ]
         assert 1 < len(keys) <= most_parts
         assert sum(map(len, keys)) == len(set().union(*keys))
     means = [float(line.split("\x01")[2]) for line in all_lines(tmp_path / "out/report")]
@@ -70,13 +75,20 @@ def test_single_file_job_writes_one_sorted_file_that_matches_the_staged_report(s
     run_single_file(spark, users_path, posts_path, str(tmp_path / "single"))
     assert part_files(tmp_path / "single") == [
         [
-            *("(5.0,(2,Юля))", "(15.5,(1,Ada))", "(15.5,(1,null))", "(15.5,(1,two lines\tand a tab))"),
+            *(
+                "(5.0,(2,Юля))",
+                "(15.5,(1,Ada))",
+                "(15.5,(1,null))",
+                "(15.5,(1,two lines\tand a tab))",
+            ),
             *("(45.0,(-1,Community))", "(45.0,(3,Ada))", "(1.0E7,(5,(a,b)))"),
         ]
     ]
     staged.run_staged(spark, posts_path, users_path, str(tmp_path / "staged"))
     compared = compare_reports(spark, str(tmp_path / "staged/report"), str(tmp_path / "single"))
-    assert sorted_rows(compared) == sorted((u, m, m, "match") for u, _, m in golden_site.LEADERBOARD)
+    assert sorted_rows(compared) == sorted(
+        (u, m, m, "match") for u, _, m in golden_site.LEADERBOARD
+    )
 
 
 def run_job(name, spark, posts, users, output, strict=False):
@@ -134,7 +146,9 @@ def test_second_stage_rejects_pair_lines_without_an_owner(spark, tmp_path):
     inputs = write_text(tmp_path / "pairs.txt", [good, "2\tcut short"]), write_dumps(tmp_path)[1]
     staged.write_means(spark, *inputs, str(tmp_path / "means"), str(tmp_path / "rejects"))
     assert all_lines(tmp_path / "means") == ["1\tAda\x017.0"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejects/pairs"))) == [("bad owner id", "2\tcut short")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects/pairs"))) == [
+        ("bad owner id", "2\tcut short")
+    ]
     with pytest.raises(RejectedInput, match="cut short"):
         staged.write_means(spark, *inputs, str(tmp_path / "m2"), str(tmp_path / "r2"), strict=True)
 
@@ -156,7 +170,9 @@ def test_a_resumed_run_needs_no_posts_dump_and_ignores_half_written_output(spark
 def test_sorted_ranges_hold_every_pair_in_order(spark, request, site):
     data_dir = request.getfixturevalue(site)
     written = sorted_rows(facts.sort_pairs_into_ranges(spark, data_dir))
-    pairs = sorted_rows(counted_latencies(spark, data_dir).select("latency_ms", "user_id", "answer_id"))
+    pairs = sorted_rows(
+        counted_latencies(spark, data_dir).select("latency_ms", "user_id", "answer_id")
+    )
     assert [(row[0], row[2:]) for row in written] == list(enumerate(pairs, 1))
     files = [row[1] for row in written]
     assert files == sorted(files)
@@ -165,7 +181,10 @@ def test_sorted_ranges_hold_every_pair_in_order(spark, request, site):
 
 
 def test_lines_are_numbered_in_order_when_files_are_split_among_tasks(spark, tmp_path):
-    files = {name: [f"{name} {n}" for n in range(size)] for name, size in (("a", 5), ("b", 900), ("c", 300))}
+    files = {
+        name: [f"{name} {n}" for n in range(size)]
+        for name, size in (("a", 5), ("b", 900), ("c", 300))
+    }
     for name, lines in files.items():
         write_text(tmp_path / name, lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):

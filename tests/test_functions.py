@@ -53,12 +53,19 @@ def test_epoch_seconds_are_cut_down_or_default_to_zero(spark):
 def test_a_clock_change_in_the_session_zone_does_not_change_a_latency(spark):
     asked = dates.parse_instant(F.lit("2020-03-08T01:59:00.000"))
     latency = dates.elapsed_ms(asked, dates.parse_instant("value"))
-    check(spark, latency, {"2020-03-08T02:30:00.000": 1_860_000, "2020-03-08T03:01:00.000": 3_720_000})
+    check(
+        spark, latency, {"2020-03-08T02:30:00.000": 1_860_000, "2020-03-08T03:01:00.000": 3_720_000}
+    )
 
 
 def test_calendar_fields_are_in_utc(spark):
     last, first = instant(-0.001), instant(0)
-    check(spark, dates.utc_day("value"), {last: date(2019, 12, 31), first: date(2020, 1, 1)}, "timestamp")
+    check(
+        spark,
+        dates.utc_day("value"),
+        {last: date(2019, 12, 31), first: date(2020, 1, 1)},
+        "timestamp",
+    )
     check(spark, dates.utc_month("value"), {last: date(2019, 12, 1)}, "timestamp")
     check(spark, dates.utc_year("value"), {last: 2019, first: 2020}, "timestamp")
     monday = 5 * DAY
@@ -71,7 +78,11 @@ def test_integers_are_a_sign_and_ascii_digits(spark):
     invalid = [None, "", " 7 ", "7\n", "7.0", "1e3", "x", "+", "٧", "9223372036854775808"]
     check(spark, text.parse_integer("value"), valid | dict.fromkeys(invalid))
     check(spark, text.parse_long_or_default("value"), valid | dict.fromkeys(invalid, 0))
-    check(spark, text.is_valid_long("value"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
+    check(
+        spark,
+        text.is_valid_long("value"),
+        dict.fromkeys(valid, True) | dict.fromkeys(invalid, False),
+    )
     check(spark, text.parse_integer("value", "int"), {"2147483647": 2**31 - 1, "2147483648": None})
 
 
@@ -93,13 +104,19 @@ def test_doubles_print_as_in_the_reports_and_read_back_exactly(spark):
 
 
 def test_tags_are_distinct_and_lower_case(spark):
-    check(spark, text.question_tags("value"), {"<C++><a><c++>": ["c++", "a"], "<>x<<b>": ["b"], None: []})
+    check(
+        spark,
+        text.question_tags("value"),
+        {"<C++><a><c++>": ["c++", "a"], "<>x<<b>": ["b"], None: []},
+    )
     check(spark, text.question_topic("value"), {"<><B><a>": "b", "loose": "", None: ""})
 
 
 def test_fields_split_at_either_delimiter(spark):
     check(spark, fields.split_fields("value"), {"a\tb\x01\x01c\x01": ["a", "b", "", "c", ""]})
-    check(spark, fields.count_fields("value"), {"a\tb\x01\x01c\x01": 4, "": 0, "\t\x01": 0, "\t ": 2})
+    check(
+        spark, fields.count_fields("value"), {"a\tb\x01\x01c\x01": 4, "": 0, "\t\x01": 0, "\t ": 2}
+    )
 
 
 def test_joined_fields_never_shift(spark):
@@ -141,7 +158,10 @@ def test_a_line_is_a_record_exactly_if_an_xml_parser_finds_one_row_element(spark
     pieces = [' Id="1"', " N='a\"b'", ' B="&amp; &#233;"', ' C="a>b/>"', ' D="&#1;"', "<row", "set"]
     pieces += ["/>", ">", "</row>", "<a/>", "<a>", "</a>", " ", "text", "<!--c-->", "&", '"', "/"]
     ends = ["/>", "</row>", "></row>", ""]
-    lines = {"".join(["<row", *rng.choices(pieces, k=rng.randrange(5)), rng.choice(ends)]) for _ in range(20_000)}
+    lines = {
+        "".join(["<row", *rng.choices(pieces, k=rng.randrange(5)), rng.choice(ends)])
+        for _ in range(20_000)
+    }
     expected = {line: attributes_by_expat(line) for line in lines}
     assert sum(found is not None for found in expected.values()) > 100
     assert parsed_attributes(spark, lines) == expected
@@ -150,7 +170,11 @@ def test_a_line_is_a_record_exactly_if_an_xml_parser_finds_one_row_element(spark
 def test_wrappers(spark):
     wrappers = ["", " ", '\ufeff<?xml version="1.0"?>', "<posts>", "  </users> "]
     others = ["<posts><row/>", "<comments>", "<?xml", '<row Id="1" />']
-    check(spark, records.is_wrapper("value"), dict.fromkeys(wrappers, True) | dict.fromkeys(others, False))
+    check(
+        spark,
+        records.is_wrapper("value"),
+        dict.fromkeys(wrappers, True) | dict.fromkeys(others, False),
+    )
 
 
 def test_a_formatted_record_is_one_line_that_reads_back(spark):

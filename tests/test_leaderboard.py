@@ -22,12 +22,16 @@ SINCE_1970 = 1_577_836_810.0
 
 
 def leaderboard(spark, posts, users, rules=DEFAULT):
-    return rows_of(build_leaderboard(frame(spark, "posts", posts), frame(spark, "users", users), rules))
+    return rows_of(
+        build_leaderboard(frame(spark, "posts", posts), frame(spark, "users", users), rules)
+    )
 
 
 @pytest.mark.parametrize("rules", PRESETS)
 def test_every_preset_gives_the_hand_worked_leaderboard_in_order(spark, rules):
-    assert leaderboard(spark, golden_site.POSTS, golden_site.USERS, rules) == golden_site.LEADERBOARD
+    assert leaderboard(
+        spark, golden_site.POSTS, golden_site.USERS, rules
+    ) == golden_site.LEADERBOARD
 
 
 # Each case lists the speeds under the default, whole-second, staged and single-file rules.
@@ -45,7 +49,11 @@ DIVERGENCES = {
         [ADA],
         [[], [], [], []],
     ),
-    "absent question date": (thread(1, 1, 10, creation_date=None), [ADA], [[], [], [SINCE_1970], []]),
+    "absent question date": (
+        thread(1, 1, 10, creation_date=None),
+        [ADA],
+        [[], [], [SINCE_1970], []],
+    ),
     "user 0": (thread(1, 0, 10), [{"id": 0}], [[10.0], [10.0], [10.0], []]),
     "repeated user": (
         thread(1, 1, 10) + thread(2, 1, 20),
@@ -75,7 +83,9 @@ def test_copies_on_both_sides_are_weighed_without_overflow(spark):
 
 
 small_ids = st.none() | st.integers(-1, 3)
-random_posts = st.tuples(small_ids, st.sampled_from([1, 2, 2, 5]), small_ids, st.integers(0, 20_000))
+random_posts = st.tuples(
+    small_ids, st.sampled_from([1, 2, 2, 5]), small_ids, st.integers(0, 20_000)
+)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

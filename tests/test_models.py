@@ -38,14 +38,18 @@ def test_every_new_pair_gets_a_finite_wait(spark, request, site):
 def test_predicted_waits_beat_the_median_without_seeing_later_answers(spark, sample_dir):
     posts = read_table(spark, sample_dir, "posts")
     found = sorted_rows(waiting_time.predict_waits(posts))
-    [(median,)] = sql_rows(sample_dir, f"SELECT median(latency_ms) / 1000 FROM pairs WHERE answered_at < {CUTOFF}")
+    [(median,)] = sql_rows(
+        sample_dir, f"SELECT median(latency_ms) / 1000 FROM pairs WHERE answered_at < {CUTOFF}"
+    )
     _, actual, predicted = np.array(found).T
     assert np.abs(np.log(predicted / actual)).mean() < 0.9 * np.abs(np.log(median / actual)).mean()
 
     is_later_answer = F.expr(f"post_type_id = 2 AND creation_date >= {CUTOFF}")
     delayed = F.when(is_later_answer, F.regexp_replace("creation_date", "^2023", "2025"))
     altered = without_votes(posts).withColumn("creation_date", F.coalesce(delayed, "creation_date"))
-    again = {question_id: wait for question_id, _, wait in rows_of(waiting_time.predict_waits(altered))}
+    again = {
+        question_id: wait for question_id, _, wait in rows_of(waiting_time.predict_waits(altered))
+    }
     assert [again[question_id] for question_id, *_ in found] == pytest.approx(predicted)
 
 
@@ -54,7 +58,7 @@ def test_every_new_answer_gets_a_probability(spark, request, site):
     data_dir = request.getfixturevalue(site)
     outcomes = sql_rows(
         data_dir,
-        f"""SELECT id, coalesce(id IN (SELECT accepted_answer_id FROM posts WHERE post_type_id = 1), false)
+        f"""SELECT id, (id IN (SELECT accepted_answer_id FROM posts WHERE post_type_id = 1)) IS TRUE
             FROM timed_posts WHERE post_type_id = 2 AND id IS NOT NULL
             GROUP BY id HAVING epoch_ms(min(ms)) >= {CUTOFF}""",
     )
@@ -66,12 +70,18 @@ def test_every_new_answer_gets_a_probability(spark, request, site):
 def test_accepted_answers_score_higher_without_their_outcome_being_seen(spark, sample_dir):
     posts = read_table(spark, sample_dir, "posts")
     found = sorted_rows(acceptance.predict_acceptance(posts))
-    accepted, others = (np.array([p for _, a, p in found if a == outcome]) for outcome in (True, False))
+    accepted, others = (
+        np.array([p for _, a, p in found if a == outcome]) for outcome in (True, False)
+    )
     assert (accepted[:, None] > others).mean() > 0.72
 
     names_new_answer = F.col("accepted_answer_id").isin([answer_id for answer_id, *_ in found])
     withdrawn = F.when(~names_new_answer, F.col("accepted_answer_id"))
-    again = sorted_rows(acceptance.predict_acceptance(without_votes(posts).withColumn("accepted_answer_id", withdrawn)))
+    again = sorted_rows(
+        acceptance.predict_acceptance(
+            without_votes(posts).withColumn("accepted_answer_id", withdrawn)
+        )
+    )
     assert [p for *_, p in again] == pytest.approx([p for *_, p in found], abs=1e-6)
 
 
@@ -87,9 +97,12 @@ def shortlists(routed) -> dict[int, list[int]]:
 def test_every_new_question_gets_ten_distinct_earlier_answerers(spark, request, site):
     data_dir = request.getfixturevalue(site)
     lists = shortlists(routing.recommend_answerers(spark, data_dir))
-    new_questions = f"SELECT id FROM timed_posts WHERE post_type_id = 1 AND epoch_ms(ms) >= {CUTOFF}"
+    new_questions = f"FROM timed_posts WHERE post_type_id = 1 AND epoch_ms(ms) >= {CUTOFF}"
     assert set(lists) == {row[0] for row in sql_rows(data_dir, new_questions)} - {None}
-    earlier = {row[0] for row in sql_rows(data_dir, f"SELECT user_id FROM pairs WHERE answered_at < {CUTOFF}")}
+    earlier = {
+        row[0]
+        for row in sql_rows(data_dir, f"SELECT user_id FROM pairs WHERE answered_at < {CUTOFF}")
+    }
     assert all(len(users) == len(set(users) & earlier) == 10 for users in lists.values())
 
 
@@ -97,14 +110,18 @@ def test_routing_finds_the_solver_more_often_than_listing_the_busiest(spark, sam
     lists = shortlists(routing.recommend_answerers(spark, sample_dir))
     earlier = sql_rows(sample_dir, f"SELECT user_id FROM pairs WHERE answered_at < {CUTOFF}")
     busiest = [user for (user,), _ in Counter(sorted(earlier)).most_common(10)]
-    solvers = sql_rows(sample_dir, f"SELECT DISTINCT question_id, user_id FROM pairs WHERE asked_at >= {CUTOFF}")
+    solvers = sql_rows(
+        sample_dir, f"SELECT DISTINCT question_id, user_id FROM pairs WHERE asked_at >= {CUTOFF}"
+    )
     hits = sum(user in lists[question_id] for question_id, user in solvers)
     assert hits > 1.3 * sum(user in busiest for _, user in solvers)
 
 
 def test_unknown_topics_go_to_the_sites_leaders(spark):
     history = [(1, "<a>"), (1, "<a>"), (1, "<a>"), (2, "<a>"), (2, "<a>"), (3, "<b>")]
-    posts = [row for n, (user, tags) in enumerate(history) for row in thread(n, user, 10, tags=tags)]
+    posts = [
+        row for n, (user, tags) in enumerate(history) for row in thread(n, user, 10, tags=tags)
+    ]
     posts += [question(100, AFTER_CUTOFF, tags="<B>"), question(101, AFTER_CUTOFF, tags="<new>")]
     routed = routing.route_questions(frame(spark, "posts", posts), length=2, prior_pairs=1)
     assert shortlists(routed) == {100: [3, 1], 101: [1, 2]}
@@ -125,7 +142,9 @@ def test_user_types_are_tight(spark, sample_dir):
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == clusters).mean() > 0.95
-    assert ((points - centres[clusters]) ** 2).sum() < 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[clusters]) ** 2).sum() < 0.45 * (
+        (points - points.mean(axis=0)) ** 2
+    ).sum()
 
 
 @pytest.mark.parametrize(("speeds", "types"), [([7, 7], 1), ([7, 7, 900], 2)])
@@ -140,7 +159,9 @@ def test_planted_gamers_are_flagged_for_their_own_trick_and_a_busy_expert_is_not
 
     def add(user, answers, latency=lambda: rng.lognormvariate(6.5, 1.2), length=200, asker=None):
         for _ in range(answers):
-            asked, answered = thread(len(posts), user, 5 + latency(), asker=asker or rng.randrange(1000, 9000))
+            asked, answered = thread(
+                len(posts), user, 5 + latency(), asker=asker or rng.randrange(1000, 9000)
+            )
             posts.extend([asked, {**answered, "body": "x" * length}])
 
     for user in range(150):
@@ -160,6 +181,8 @@ def test_planted_gamers_are_flagged_for_their_own_trick_and_a_busy_expert_is_not
 
 def test_gaming_scores_are_defined_for_awkward_rows(spark, awkward_dir):
     scored = gaming.flag_gaming_accounts(spark, awkward_dir).collect()
-    ranked = sql_rows(awkward_dir, "SELECT user_id FROM user_speeds SEMI JOIN user_names USING (user_id)")
+    ranked = sql_rows(
+        awkward_dir, "SELECT user_id FROM user_speeds SEMI JOIN user_names USING (user_id)"
+    )
     assert sorted((row.user_id,) for row in scored) == sorted(ranked)
     assert all(0 <= row.gaming_score < float("inf") for row in scored)

@@ -36,7 +36,9 @@ def exact_page_rank(links):
     for source, target in links:
         flow[index[target], index[source]] += 1
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(size) - 0.85 * flow / flow.sum(axis=0), np.full(size, 0.15 / size))
+    scores = np.linalg.solve(
+        np.eye(size) - 0.85 * flow / flow.sum(axis=0), np.full(size, 0.15 / size)
+    )
     return dict(zip(index, scores))
 
 
@@ -63,7 +65,7 @@ def exact_core(links, k):
 
 @pytest.fixture(scope="module")
 def hard_links():
-    """A hub, a long chain, closed circles, parallel links and a clique with a ladder hanging on it."""
+    """A hub, a long chain, closed circles, parallel links and a clique with a ladder on it."""
     chain = random.Random(2).sample(range(1000, 1300), 300)
     return [
         *((leaf, 0) for leaf in range(1, 200)),
@@ -116,7 +118,9 @@ def exact_strengths(first_answers):
         chance, prior = 1 / (1 + np.exp(ratings - ratings[:, None])), 1 / (1 + np.exp(-ratings))
         gradient = won.sum(axis=1) - (played * chance).sum(axis=1) + 5 - 10 * prior
         slopes = played * chance * (1 - chance)
-        step = np.linalg.solve(np.diag(slopes.sum(axis=1) + 10 * prior * (1 - prior)) - slopes, gradient)
+        step = np.linalg.solve(
+            np.diag(slopes.sum(axis=1) + 10 * prior * (1 - prior)) - slopes, gradient
+        )
         ratings += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             return dict(zip(index, zip(won.sum(axis=1), won.sum(axis=0), np.exp(ratings))))
@@ -124,9 +128,15 @@ def exact_strengths(first_answers):
 
 
 def assert_strengths(result, first_answers):
-    found, expected = {user: tuple(rest) for user, *rest in rows_of(result)}, exact_strengths(first_answers)
-    assert {user: row[:2] for user, row in found.items()} == {user: row[:2] for user, row in expected.items()}
-    assert [found[user][2] for user in expected] == pytest.approx([row[2] for row in expected.values()], rel=5e-3)
+    found, expected = {
+        user: tuple(rest) for user, *rest in rows_of(result)
+    }, exact_strengths(first_answers)
+    assert {user: row[:2] for user, row in found.items()} == {
+        user: row[:2] for user, row in expected.items()
+    }
+    assert [found[user][2] for user in expected] == pytest.approx(
+        [row[2] for row in expected.values()], rel=5e-3
+    )
 
 
 @pytest.mark.parametrize("site", ["sample_dir", "awkward_dir"])
@@ -143,29 +153,43 @@ def test_strengths_equal_those_from_listing_all_duels(spark, request, site):
 def test_strengths_with_a_crowded_thread_ties_and_a_lopsided_couple(spark):
     rng = random.Random(4)
     first_answers = [(0, user, rng.choice([500, user, user])) for user in range(400)]
-    first_answers += [(n, user, rng.randrange(9)) for n in range(1, 150) for user in rng.sample(range(450), 2)]
+    first_answers += [
+        (n, user, rng.randrange(9)) for n in range(1, 150) for user in rng.sample(range(450), 2)
+    ]
     first_answers += [(n, user, user) for n in range(200, 900) for user in (1000, 1001)]
-    posts = frame(spark, "posts", [answer(None, at, user, parent) for parent, user, at in first_answers])
+    posts = frame(
+        spark, "posts", [answer(None, at, user, parent) for parent, user, at in first_answers]
+    )
     assert_strengths(duels.rate_users(posts), first_answers)
 
 
 def exact_adjusted_speeds(observations):
     """``{user: speed}`` from ``(user, topic, latency_ms)`` by solving the normal equations."""
-    effects = dict.fromkeys([("user", u) for u, _, _ in observations] + [("topic", t) for _, t, _ in observations])
+    effects = dict.fromkeys(
+        [("user", u) for u, _, _ in observations] + [("topic", t) for _, t, _ in observations]
+    )
     index = {effect: place for place, effect in enumerate(effects)}
     design = np.zeros((len(observations), len(index)))
     for row, (user, topic, _) in enumerate(observations):
         design[row, [index["user", user], index["topic", topic]]] = 1
     logs = np.log([latency / 1000 for _, _, latency in observations])
-    fitted = np.linalg.solve(design.T @ design + 5 * np.eye(len(index)), design.T @ (logs - logs.mean()))
-    return {key: math.exp(logs.mean() + fitted[at]) for (kind, key), at in index.items() if kind == "user"}
+    fitted = np.linalg.solve(
+        design.T @ design + 5 * np.eye(len(index)), design.T @ (logs - logs.mean())
+    )
+    return {
+        key: math.exp(logs.mean() + fitted[at])
+        for (kind, key), at in index.items()
+        if kind == "user"
+    }
 
 
 def test_topic_adjusted_speeds_are_within_a_thousandth(spark, sample_dir):
     observations = sql_rows(sample_dir, "SELECT user_id, topic, latency_ms FROM pairs")
     found = rows_of(topics.topic_adjusted_speed(spark, sample_dir))
     assert {user: count for user, count, _ in found} == Counter(user for user, _, _ in observations)
-    assert {u: speed for u, _, speed in found} == pytest.approx(exact_adjusted_speeds(observations), rel=1e-3)
+    assert {u: speed for u, _, speed in found} == pytest.approx(
+        exact_adjusted_speeds(observations), rel=1e-3
+    )
 
 
 def test_topic_adjustment_converges_when_users_stick_to_their_topics(spark):
@@ -177,12 +201,16 @@ def test_topic_adjustment_converges_when_users_stick_to_their_topics(spark):
         rows += [asked] * copies + [answered]
         observations += [(user, tags, seconds * 1000)] * copies
     found = rows_of(topics.adjust_for_topics(frame(spark, "posts", rows)))
-    assert {u: speed for u, _, speed in found} == pytest.approx(exact_adjusted_speeds(observations), rel=1e-3)
+    assert {u: speed for u, _, speed in found} == pytest.approx(
+        exact_adjusted_speeds(observations), rel=1e-3
+    )
 
 
 def test_an_unsolvable_system_fails_instead_of_returning_estimates(spark):
     def drift(state):
-        return state.withColumns({"step": F.lit(1.0), "weight": F.lit(1.0), "settled": F.lit(False)})
+        return state.withColumns(
+            {"step": F.lit(1.0), "weight": F.lit(1.0), "settled": F.lit(False)}
+        )
 
     with pytest.raises(NotConverged):
         solve(spark.range(2).withColumn("estimate", F.lit(0.0)), drift, max_sweeps=3)

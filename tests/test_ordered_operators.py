@@ -22,7 +22,10 @@ def lopsided_rows():
     """Rows ``(team, step, value)`` of which one team has half and the null team a fifth."""
     rng = random.Random(3)
     teams = [*[7] * 5, None, None, *range(3)]
-    return [(rng.choice(teams) or rng.choice([None, step]), step, rng.randrange(40)) for step in range(600)]
+    return [
+        (rng.choice(teams) or rng.choice([None, step]), step, rng.randrange(40))
+        for step in range(600)
+    ]
 
 
 @pytest.fixture
@@ -59,11 +62,16 @@ def test_positions_and_standings_equal_row_number_and_rank(lopsided, lopsided_ro
     for row in standings:
         lower = [value for value in values if value < row.value]
         assert (row.rank, row.next_lower) == (len(lower) + 1, max(lower, default=None))
-        assert (row.higher_count, row.group_size) == (sum(v > row.value for v in values), len(values))
+        assert (row.higher_count, row.group_size) == (
+            sum(v > row.value for v in values),
+            len(values),
+        )
 
 
 def test_order_statistics_equal_those_of_the_sorted_values(lopsided, lopsided_rows):
-    runs = quantiles.sorted_runs(lopsided, ["team"], "value", total=overall(F.sum, F.col("value") * F.col("copies")))
+    runs = quantiles.sorted_runs(
+        lopsided, ["team"], "value", total=overall(F.sum, F.col("value") * F.col("copies"))
+    )
     figures = runs.groupBy("team").agg(
         *(quantiles.interpolated_percentile("value", percent) for percent in (0, 50, 90, 100)),
         quantiles.nearest_rank_percentile("value", 99),
@@ -85,7 +93,10 @@ def test_order_statistics_equal_those_of_the_sorted_values(lopsided, lopsided_ro
 
 def test_asof_join_takes_the_last_entry_not_after_the_fact(spark):
     rng = random.Random(5)
-    history = [(rng.choice([1, 1, 1, 2]), rng.randrange(5, 30), n, rng.choice(["a", None])) for n in range(60)]
+    history = [
+        (rng.choice([1, 1, 1, 2]), rng.randrange(5, 30), n, rng.choice(["a", None]))
+        for n in range(60)
+    ]
     facts = [(rng.choice([1, 1, 2, 3]), rng.randrange(35), n) for n in range(200)]
     joined = asof_join(
         frame(spark, "key bigint, at bigint, fact bigint", facts),
@@ -94,7 +105,9 @@ def test_asof_join_takes_the_last_entry_not_after_the_fact(spark):
     )
 
     def in_force(key, at):
-        return max((row[1:] for row in history if row[0] == key and row[1] <= at), default=[None] * 3)
+        return max(
+            (row[1:] for row in history if row[0] == key and row[1] <= at), default=[None] * 3
+        )
 
     assert sorted_rows(joined) == [(*fact, *in_force(*fact[:2])) for fact in sorted(facts)]
 

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import hot_values, salted_join, skewed_join
 from answerpace.operators.pairs import join_accepted_answers
+from answerpace.operators.rows import fold_copies
 from answerpace.plans.dumps import inspection
 from answerpace.plans.leaderboard import catalog, facts, reconcile
 from answerpace.plans.rankings import shortlists
 from answerpace.plans.steps import selection
 from answerpace.session import session_settings
 from answerpace.sources.tables import read_table
+from tests.sites import sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -27,7 +29,9 @@ def final_plan(df) -> str:
 def test_leaderboard_scans_are_pruned_and_filtered_and_stay_in_the_jvm(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(catalog.answer_speed_leaderboard(spark, sample_dir))
-    scanned = sorted(re.sub(r":\w+", "", schema) for schema in re.findall(r"ReadSchema: struct<(.*?)>", plan))
+    scanned = sorted(
+        re.sub(r":\w+", "", schema) for schema in re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    )
     assert scanned == [
         "id,display_name",
         "id,post_type_id,creation_date,owner_user_id",
@@ -43,14 +47,20 @@ def test_both_sides_of_a_reconciliation_share_their_scans(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [selection.filled_post_records, inspection.dump_file_manifest, inspection.dump_attribute_profile],
+    [
+        selection.filled_post_records,
+        inspection.dump_file_manifest,
+        inspection.dump_attribute_profile,
+    ],
 )
 def test_a_dump_line_is_parsed_once(spark, sample_dir, job):
     assert final_plan(job(spark, sample_dir)).count("from_xml") == 1
 
 
 def test_short_lists_are_cut_before_their_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(shortlists.tag_leaderboards(spark, sample_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", final_plan(shortlists.tag_leaderboards(spark, sample_dir))
+    )
 
 
 def test_stored_questions_and_answers_join_without_a_shuffle(spark, sample_dir, tmp_path):
@@ -60,7 +70,9 @@ def test_stored_questions_and_answers_join_without_a_shuffle(spark, sample_dir,
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
-    rows = spark.range(0, 200_000, numPartitions=16).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
+    rows = spark.range(0, 200_000, numPartitions=16).withColumn(
+        "key", F.expr("if(id % 2 = 0, 0, id)")
+    )
     sizes = rows.groupBy("key").count()
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -74,3 +86,20 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
         )
     assert "skew=true" not in plain
     assert "skew=true" in split
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_of_one_row_and_changes_no_result(spark, how):
+    key = F.expr(
+        "CASE WHEN id % 10 < 4 THEN 7 WHEN id % 10 < 7 THEN 8 WHEN id % 10 < 9 THEN id END"
+    )
+    rows = spark.range(0, 200_000, numPartitions=16).select(key.alias("key"))
+    lookup = spark.range(1, 200_000, 2).select(F.col("id").alias("key"), F.lit("odd").alias("kind"))
+    assert hot_values(rows, "key") == [7, 8, None]
+
+    salted = salted_join(rows, lookup, "key", how)
+    assert sorted_rows(fold_copies(salted)) == sorted_rows(
+        fold_copies(rows.join(lookup, "key", how))
+    )
+    per_task = [count for _, count in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)

@@ -24,7 +24,9 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     table.write(spark.range(2))
     table.write(spark.range(50), version=1)
     assert table.versions() == [0, 1]
-    assert [view.count() for view in (table.read_before(1), table.read_latest(), table.read_all())] == [1, 2, 3]
+    assert [
+        view.count() for view in (table.read_before(1), table.read_latest(), table.read_all())
+    ] == [1, 2, 3]
 
 
 def test_a_table_without_versions_is_empty_only_if_its_schema_is_known(spark, tmp_path):
@@ -45,7 +47,9 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
         [("c", 5, False)],
     ]
     for number in [0, 1, 2, 2, 3, 1, 4, 5]:
-        table.upsert(frame(spark, f"{schema}, {UpsertTable.REMOVED} boolean", batches[number]), number)
+        table.upsert(
+            frame(spark, f"{schema}, {UpsertTable.REMOVED} boolean", batches[number]), number
+        )
 
     assert sorted_rows(table.read()) == [(None, 2), ("a", 4), ("c", 5)]
     assert sorted_rows(table.read(as_of=1)) == [(None, 0), ("a", 0), ("b", 1)]

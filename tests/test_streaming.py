@@ -75,7 +75,9 @@ def pair_line(user, latency, at=0):
 
 @pytest.mark.parametrize("interrupted", ["quarantine", "posts"])
 def test_ingest_stores_each_record_once_across_a_crash(spark, landing, folder, interrupted):
-    first, second, ancient = (record(question(n, at)) for n, at in ((1, 0), (2, 0), (3, -9000 * DAY)))
+    first, second, ancient = (
+        record(question(n, at)) for n, at in ((1, 0), (2, 0), (3, -9000 * DAY))
+    )
     DumpIngest(spark, folder).run(landing.lines("<posts>", first, first))
     stream = landing.lines(first, second, "<row cut", '<row Id="9" />')
     with crash_before_completing(interrupted):
@@ -91,15 +93,23 @@ def test_ingest_stores_each_record_once_across_a_crash(spark, landing, folder, i
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, landing, folder):
     job = PostUpserts(spark, folder)
     for batch in (
-        [change(5, 0, "update", question(1, owner=50)), change(6, 0, "delete", question(2, owner=60))],
-        [change(1, 9, "insert", question(1, owner=10)), change(2, 9, "insert", question(2, owner=20))],
+        [
+            change(5, 0, "update", question(1, owner=50)),
+            change(6, 0, "delete", question(2, owner=60)),
+        ],
+        [
+            change(1, 9, "insert", question(1, owner=10)),
+            change(2, 9, "insert", question(2, owner=20)),
+        ],
     ):
         job.run(landing.rows(*batch, table="post_changes"))
     states = job.read().select("id", "change_id", "deleted", "owner_user_id")
     assert sorted_rows(states) == [(1, 5, False, 50), (2, 6, True, None)]
 
 
-def test_leaderboard_rewrites_only_changed_users_and_survives_a_repeated_batch(spark, landing, folder):
+def test_leaderboard_rewrites_only_changed_users_and_survives_a_repeated_batch(
+    spark, landing, folder
+):
     class StopsAfterStoring(LiveLeaderboard):
         def _store(self, changed_users, batch):
             super()._store(changed_users, batch)
@@ -122,7 +132,9 @@ def test_a_line_from_long_ago_still_updates_its_windows(spark, landing, folder):
     job.run(landing.lines(pair_line(1, 3 * HOUR)))
     windows = sorted_rows(job.read())
     assert len(windows) == 14
-    assert windows[:7] == [(instant(d * DAY), instant((d + 7) * DAY), 2, 2 * HOUR, 1) for d in range(-6, 1)]
+    assert windows[:7] == [
+        (instant(d * DAY), instant((d + 7) * DAY), 2, 2 * HOUR, 1) for d in range(-6, 1)
+    ]
 
 
 def test_pairs_wait_exactly_thirty_days_and_are_then_let_go(spark, landing, folder):
@@ -152,10 +164,18 @@ def test_daily_counts_forget_old_posts_but_not_those_from_the_future(spark, land
 
     job, postdated = DailyActivity(spark, folder), answer(2, 366 * DAY)
     job.run(landing.rows(question(1), loaded(postdated, 0)))
-    job.run(landing.rows(loaded(question(1), DAY), loaded(answer(3, 0), DAY), loaded(answer(4, 0), DAY + 1)))
+    job.run(
+        landing.rows(
+            loaded(question(1), DAY), loaded(answer(3, 0), DAY), loaded(answer(4, 0), DAY + 1)
+        )
+    )
     job.run(landing.rows(question(5, 9 * DAY)))
     assert state_rows_after(job, landing.rows(loaded(postdated, 9 * DAY))) == 2
-    assert sorted_rows(job.read()) == [(date(2020, 1, 1), 1, 1), (date(2020, 1, 10), 1, 0), (date(2021, 1, 1), 0, 1)]
+    assert sorted_rows(job.read()) == [
+        (date(2020, 1, 1), 1, 1),
+        (date(2020, 1, 10), 1, 0),
+        (date(2021, 1, 1), 0, 1),
+    ]
     assert rows_of(job.read_late_rows()) == [(4, 2, instant(0), instant(DAY + 1))]
 
 
@@ -167,7 +187,11 @@ def test_daily_counts_forget_old_posts_when_none_is_from_the_future(spark, landi
 
 def test_each_alert_is_raised_once_and_only_after_its_deadline(spark, landing, folder):
     job = UnansweredAlerts(spark, folder)
-    job.run(landing.rows(answer(11, -400 * DAY, parent=1), *map(question, (1, 2, 3, 4)), post(9, 5, DAY)))
+    job.run(
+        landing.rows(
+            answer(11, -400 * DAY, parent=1), *map(question, (1, 2, 3, 4)), post(9, 5, DAY)
+        )
+    )
     assert job.read().count() == 0
 
     stream = landing.rows(answer(12, DAY, parent=2), answer(13, DAY + 1, parent=3))

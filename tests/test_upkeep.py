@@ -15,12 +15,30 @@ from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
 from tests.compare import assert_matches_sql
 from tests.faults import crash_before_completing
-from tests.sites import DAY, answer, change, frame, instant, numbered, question, record, rows_of, sorted_rows, thread
+from tests.sites import (
+    DAY,
+    answer,
+    change,
+    frame,
+    instant,
+    numbered,
+    question,
+    record,
+    rows_of,
+    sorted_rows,
+    thread,
+)
 
 
 def test_cleaning_keeps_the_last_load_and_quarantines_rows_without_an_id(spark, tmp_path):
-    rows = [question(1, score=9), question(1, score=2, loaded_at=instant(60)), answer(None, 0, body="lost")]
-    cleaned = clean_posts(frame(spark, "posts", rows), str(tmp_path / "posts"), str(tmp_path / "bad"))
+    rows = [
+        question(1, score=9),
+        question(1, score=2, loaded_at=instant(60)),
+        answer(None, 0, body="lost"),
+    ]
+    cleaned = clean_posts(
+        frame(spark, "posts", rows), str(tmp_path / "posts"), str(tmp_path / "bad")
+    )
     assert rows_of(cleaned.select("id", "score", "source_rows")) == [(1, 2, 2)]
     assert rows_of(spark.read.parquet(str(tmp_path / "bad")).select("body")) == [("lost",)]
 
@@ -29,7 +47,14 @@ def test_merging_a_dump_is_all_or_nothing_and_repeatable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "posts"))
     stored = [question(1), question(2), question(3), question(3, owner=7), question(4)]
     table.write(frame(spark, "posts", stored).select(*POST_COLUMNS))
-    dumped = [question(1), question(2), question(2, accepts=9), question(3), question(5), question("x")]
+    dumped = [
+        question(1),
+        question(2),
+        question(2, accepts=9),
+        question(3),
+        question(5),
+        question("x"),
+    ]
     lines = frame(spark, "post_lines", numbered({"dump.xml": list(map(record, dumped))}))
 
     with crash_before_completing("posts"):
@@ -41,7 +66,9 @@ def test_merging_a_dump_is_all_or_nothing_and_repeatable(spark, tmp_path):
     assert actions == ["unchanged", "updated", "updated", "absent", "inserted"]
     assert sorted_rows(second.drop("action")) == sorted_rows(first.drop("action"))
     assert {row.action for row in second.collect()} == {"unchanged", "absent"}
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejects1"))) == [(6, "dump.xml", "bad_id", record(dumped[5]))]
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects1"))) == [
+        (6, "dump.xml", "bad_id", record(dumped[5]))
+    ]
 
 
 def test_a_log_may_be_applied_backwards_in_parts_and_twice(spark, awkward_dir, tmp_path):
@@ -52,13 +79,19 @@ def test_a_log_may_be_applied_backwards_in_parts_and_twice(spark, awkward_dir, t
         table.apply(log)
     assert table.read().count() == posts.count()
 
-    for part in (log.where("change_id > 150"), log.where("change_id <= 150"), log.where("change_id < 50")):
+    for part in (
+        log.where("change_id > 150"),
+        log.where("change_id <= 150"),
+        log.where("change_id < 50"),
+    ):
         table.apply(part)
     assert_matches_sql(table.read(), awkward_dir, plain_sql(apply_post_changes))
 
 
 @pytest.mark.parametrize("interrupted", ["changes", "totals"])
-def test_refreshed_totals_count_nothing_twice_after_a_stop_or_a_replay(spark, tmp_path, interrupted):
+def test_refreshed_totals_count_nothing_twice_after_a_stop_or_a_replay(
+    spark, tmp_path, interrupted
+):
     posts = [*thread(1, 1, 10), *thread(2, 2, 20), *thread(3, 3, 30), answer(9, 40, owner=4)]
     log = [change(1, 0, "update", question(2, accepts=9)), change(2, 0, "delete", {"id": 5})]
     totals = RefreshedTotals(spark, str(tmp_path))
@@ -110,11 +143,19 @@ def test_a_backfill_rewrites_only_the_months_that_gain_a_pair(spark, tmp_path):
 def test_erasing_detaches_only_the_accounts_that_stayed_closed(spark, tmp_path):
     posts = [answer(1, 0, owner=1), answer(1, 0, owner=1), question(2, owner=2), question(3)]
     users = [{"id": 1}, {"id": 2}, {"id": None}]
-    log = [change(n, n, op, {"id": user}) for n, (user, op) in enumerate([(1, "delete"), (2, "delete"), (2, "insert"), (9, "delete")])]
-    tables = (frame(spark, *table) for table in (("posts", posts), ("users", users), ("user_changes", log)))
+    log = [
+        change(n, n, op, {"id": user})
+        for n, (user, op) in enumerate([(1, "delete"), (2, "delete"), (2, "insert"), (9, "delete")])
+    ]
+    tables = (
+        frame(spark, *table)
+        for table in (("posts", posts), ("users", users), ("user_changes", log))
+    )
     receipt = erase_closed_accounts(*tables, str(tmp_path / "out"))
 
     assert sorted_rows(receipt) == [(1, instant(0), 1, 2), (9, instant(3), 0, 0)]
-    assert sorted_rows(spark.read.parquet(str(tmp_path / "out/users"))) == sorted_rows(frame(spark, "users", users[1:]))
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "out/users"))) == sorted_rows(
+        frame(spark, "users", users[1:])
+    )
     detached = frame(spark, "posts", [answer(1, 0), answer(1, 0), *posts[2:]])
     assert sorted_rows(spark.read.parquet(str(tmp_path / "out/posts"))) == sorted_rows(detached)
