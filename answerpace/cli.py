@@ -126,7 +126,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code: 0 on success, else 1."""
-    args = _parser().parse_args(argv)
+    try:
+        args = _parser().parse_args(argv)
+    except SystemExit as usage:
+        return 1 if usage.code else 0
     if args.command is None:
         for name, job in all_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

@@ -77,12 +77,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, found = remaining.replace_measured(_undirected(edges), edges=F.count("*"))
         if merges and not found["edges"]:
             break
-        own, other = (
-            F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
+        own_lot, lot = (F.xxhash64(end, F.lit(step)) for end in ("source", "target"))
+        pick = F.min_by("target", lot)
         # Passes in which no node picks itself collapse stars; the others close the last edges.
-        pick = F.min(F.least(own, other) if step % 2 else other)["node"]
+        if step % 2:
+            pick = F.when(own_lot < F.min(lot), F.col("source")).otherwise(pick)
         merge = materialize(_both_ways(edges).groupBy("source").agg(pick).toDF("node", "label"))
         merges.append(merge)
         for end in ("source", "target"):

@@ -16,7 +16,7 @@ _TRACKED = 1000
 def skewed_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``left.join(right, on, how)`` in a form whose hot keys adaptive execution can always split.
+    """``left.join(right, on, how)`` in a form that lets adaptive execution split hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing.
 

@@ -57,13 +57,12 @@ def union_tagged(parts: Mapping[str, DataFrame], tag_column: str = "record_type"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Keep each key's row with the greatest ``version``.
+    """Keep each key's row with the greatest ``version``. Rows of equal version must be copies.
 
     This is an aggregate and not a window, so a busy key is reduced before the shuffle.
     """
-    values = F.struct(*(column for column in df.columns if column not in keys))
-    latest = df.groupBy(*keys).agg(F.max_by(values, version).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*df.columns)
+    values = (F.max_by(column, version).alias(column) for column in df.drop(*keys).columns)
+    return df.groupBy(*keys).agg(*values).select(*df.columns)
 
 
 def copies_of(df: DataFrame) -> Column:

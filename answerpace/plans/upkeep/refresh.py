@@ -138,7 +138,7 @@ class RefreshedTotals:
         old = skewed_join(before, changes.select("id", "change_id"), "id", "left").withColumns(
             {"before": F.col(COPIES), "after": F.col(COPIES) * F.isnull("change_id").cast("int")}
         )
-        return materialize(old.unionByName(_added(changes)))
+        return materialize(old.unionByName(_added(filter_not_null(changes, ["link"]))))
 
 
 @job

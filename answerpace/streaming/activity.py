@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.functions.dates import HOUR_MS, plus_ms, utc_day
-from answerpace.operators.pairs import created_at
+from answerpace.operators.pairs import dated
 from answerpace.operators.rows import filter_not_null
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.scratch import scratch_path
 from answerpace.sources.stores import VersionedTable
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import SCHEMAS, read_table
 from answerpace.streaming.base import StreamingJob, event_time, first_sightings
 from answerpace.streaming.replay import replay_rows
 
@@ -47,17 +47,16 @@ class DailyActivity(StreamingJob):
         return VersionedTable(self.spark, f"{self.folder}/days", schema)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        dated = stream.select(
-            "id", "post_type_id", created_at(stream).alias("created_at"), "loaded_at"
-        )
-        usable = filter_not_null(dated, dated.columns).where(
-            F.col("post_type_id").isin(QUESTION, ANSWER)
-        )
+        typed = stream.where(F.col("post_type_id").isin(QUESTION, ANSWER))
+        usable = dated(filter_not_null(typed, ["id", "loaded_at"]))
         is_late = F.col("loaded_at") > plus_ms("created_at", LATE_AFTER_HOURS * HOUR_MS)
-        punctual = _with_creation_watermark(usable.where(~is_late)).drop("loaded_at")
+        punctual = _with_creation_watermark(usable.where(~is_late))
+        new_posts = first_sightings(
+            punctual.select("id", "post_type_id", "created_at", "event_time")
+        )
         return [
-            self._on_updates(first_sightings(punctual), "days", self._store),
-            self._append(usable.where(is_late), "late_rows"),
+            self._on_updates(new_posts, "days", self._store),
+            self._append(usable.where(is_late).drop("created_at"), "late_rows"),
         ]
 
     def _store(self, new_posts: DataFrame, batch: int) -> None:
@@ -69,17 +68,13 @@ class DailyActivity(StreamingJob):
         return self.days.read_latest()
 
     def read_late_rows(self) -> DataFrame:
-        """The rows that came too late to count."""
-        schema = "id bigint, post_type_id int, created_at timestamp, loaded_at timestamp"
-        return self._appended("late_rows", schema)
+        """The posts that came too late to count. Columns that the stream lacked are null."""
+        return self._appended("late_rows", SCHEMAS["posts"])
 
 
 @job
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incoming questions and answers per day, setting aside rows over a day late."""
-    posts = read_table(spark, data_dir, "posts").select(
-        "id", "post_type_id", "creation_date", "loaded_at"
-    )
-    return replay_rows(
-        DailyActivity(spark, scratch_path(spark, "daily_activity")), posts, "loaded_at"
-    )
+    posts = read_table(spark, data_dir, "posts").drop("title", "tags", "body")
+    activity = DailyActivity(spark, scratch_path(spark, "daily_activity"))
+    return replay_rows(activity, posts, "loaded_at")

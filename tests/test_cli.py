@@ -75,3 +75,7 @@ def test_archive_and_ingest_take_in_every_line(spark, run, tmp_path, posts):
     )
     assert run("ingest", tmp_path / "landing", tmp_path / "job") == 0
     assert DumpIngest(spark, str(tmp_path / "job")).read().count() == len(golden_site.POSTS)
+
+
+def test_wrong_usage_exits_with_one_and_help_with_zero(run):
+    assert (run("staged", "too-few"), run("run", "no_such_job", "data"), run("--help")) == (1, 1, 0)

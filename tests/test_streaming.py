@@ -176,7 +176,8 @@ def test_daily_counts_forget_old_posts_but_not_those_from_the_future(spark, land
         (date(2020, 1, 10), 1, 0),
         (date(2021, 1, 1), 0, 1),
     ]
-    assert rows_of(job.read_late_rows()) == [(4, 2, instant(0), instant(DAY + 1))]
+    too_late = frame(spark, "posts", [loaded(answer(4, 0), DAY + 1)])
+    assert rows_of(job.read_late_rows()) == rows_of(too_late)
 
 
 def test_daily_counts_forget_old_posts_when_none_is_from_the_future(spark, landing, folder):
