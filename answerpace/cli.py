@@ -36,7 +36,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of the site's tables."""
-    _deliver(all_jobs()[args.job](spark, args.data_dir), args.output)
+    job, settings = all_jobs()[args.job], {"folder": args.folder} if args.folder else {}
+    if settings and "folder" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} writes no tables of its own, so it takes no --folder")
+    _deliver(job(spark, args.data_dir, **settings), args.output)
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' shows")
     run.add_argument("data_dir", help="holds posts.parquet, users.parquet and so on")
+    run.add_argument("--folder", help="a new folder to keep the tables and files the job writes")
 
     catalog = add("catalog", _catalog, "posts_table", "users_table")
     catalog.add_argument("--min-seconds", type=float, default=DEFAULT.min_seconds)

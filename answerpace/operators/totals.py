@@ -65,6 +65,11 @@ def agg_finalize_mean(totals: DataFrame) -> DataFrame:
     return totals.withColumn("answer_speed", mean_seconds("total_latency_ms", "answer_count"))
 
 
+def with_integer_total(totals: DataFrame) -> DataFrame:
+    """Report ``total_latency_ms`` as a 64-bit integer once no more is added to it."""
+    return totals.withColumn("total_latency_ms", F.col("total_latency_ms").cast("bigint"))
+
+
 def speeds(pairs: DataFrame, by: Sequence[ColumnOrName] = ("user_id",)) -> DataFrame:
     """``answer_count`` and ``answer_speed`` per group."""
     return agg_finalize_mean(agg_count_sum(pairs, by)).drop("total_latency_ms")

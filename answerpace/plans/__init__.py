@@ -1,5 +1,6 @@
 """The batch jobs, grouped by purpose.
 
 Each module offers its work as functions of DataFrames and paths. The functions marked ``@job`` run
-that work on a folder of the site's tables and keep what they write in the shared scratch folder.
+that work on a folder of the site's tables. Those that write tables or files of their own take a new
+``folder`` for them, and otherwise use scratch space.
 """

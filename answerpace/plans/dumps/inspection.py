@@ -15,7 +15,7 @@ from answerpace.plans.leaderboard.screening import POST_ATTRIBUTES
 from answerpace.registry import job
 from answerpace.sources.dumps import parse_lines
 from answerpace.sources.quarantine import MALFORMED, write_apart
-from answerpace.sources.scratch import scratch_path, write_parquet
+from answerpace.sources.scratch import job_folder, write_parquet
 from answerpace.sources.tables import read_table
 
 DUMPS = ("posts", "users")
@@ -63,9 +63,11 @@ def separate_faulty_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 @job
-def quarantine_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_dump_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Validate both dumps and set aside every faulty line with its place and reason."""
-    return separate_faulty_lines(_read_dumps(spark, data_dir), scratch_path(spark, "validated"))
+    return separate_faulty_lines(_read_dumps(spark, data_dir), job_folder(spark, folder))
 
 
 def describe_files(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from answerpace.sources.dumps import (
 )
 from answerpace.sources.lines import restore_files, scan_lines
 from answerpace.sources.quarantine import MALFORMED, quarantine, write_apart
-from answerpace.sources.scratch import scratch_path, unique_name
+from answerpace.sources.scratch import job_folder, unique_name
 from answerpace.sources.tables import read_table
 
 LOADED_POSTS = (
@@ -75,17 +75,17 @@ def _require_new_table(spark: SparkSession, table: str) -> None:
 
 
 @job
-def load_posts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_posts_dump(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the posts dump into a typed table, so that later jobs need not parse it again."""
     dump = restore_files(spark, data_dir, "post_lines")
-    return load_posts(spark, dump, unique_name("posts"), scratch_path(spark, "posts"))
+    return load_posts(spark, dump, unique_name("posts"), job_folder(spark, folder))
 
 
 @job
-def load_users_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_users_dump(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the users dump into a typed table, without repeats and without users that lack an id."""
     dump = restore_files(spark, data_dir, "user_lines")
-    return load_users(spark, dump, unique_name("users"), scratch_path(spark, "users"))
+    return load_users(spark, dump, unique_name("users"), job_folder(spark, folder))
 
 
 def grade_pair_lines(lines: DataFrame) -> DataFrame:
@@ -107,9 +107,9 @@ def load_pair_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def export_posts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_posts_dump(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the posts table as an XML dump for the file-based jobs and return what reads back."""
-    path = scratch_path(spark, "posts_dump")
+    path = job_folder(spark, folder)
     write_dump(read_table(spark, data_dir, "posts").drop("loaded_at"), path)
     written = parse_lines(scan_lines(spark, path), attribute_names(_EXPORT_RECEIPT))
     return written.select(*typed_columns(_EXPORT_RECEIPT), "line")

@@ -15,7 +15,7 @@ from answerpace.operators.running import overall
 from answerpace.operators.totals import mean_seconds, weighted_latency
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.scratch import scratch_path, write_parquet
+from answerpace.sources.scratch import job_folder, write_parquet
 from answerpace.sources.tables import read_table
 
 # A latency that a user has more often than this is resampled in this many equal shares.
@@ -39,10 +39,12 @@ def sample_threads(posts: DataFrame, fraction: float = 0.1, seed: int = 0) -> Da
 
 
 @job
-def sample_accepted_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_accepted_threads(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store a repeatable 10% sample of the posts for trial runs and count its rows by answer id."""
     sample = sample_threads(read_table(spark, data_dir, "posts"))
-    stored = write_parquet(sample, scratch_path(spark, "sampled_posts"))
+    stored = write_parquet(sample, job_folder(spark, folder))
     return stored.groupBy(answer_link().alias("answer_id")).agg(
         F.count_if(F.col("post_type_id") == QUESTION).alias("question_rows"),
         F.count_if(F.col("post_type_id") == ANSWER).alias("answer_rows"),

@@ -15,7 +15,7 @@ from answerpace.operators.rows import (
 )
 from answerpace.registry import job
 from answerpace.rules import ANSWER
-from answerpace.sources.scratch import scratch_path, write_parquet
+from answerpace.sources.scratch import job_folder, write_parquet
 from answerpace.sources.tables import read_table
 
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -56,10 +56,12 @@ def count_answerers(summaries: DataFrame) -> DataFrame:
 
 
 @job
-def approx_distinct_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_answerers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Estimate how many users answer per month, per year and overall from monthly summaries."""
     summaries = summarize_answerers(read_table(spark, data_dir, "posts"))
-    return count_answerers(write_parquet(summaries, scratch_path(spark, "answerer_summaries")))
+    return count_answerers(write_parquet(summaries, job_folder(spark, folder)))
 
 
 @job

@@ -25,7 +25,7 @@ from answerpace.rules import Rules
 from answerpace.sources.delimited import with_fields
 from answerpace.sources.lines import scan_numbered_lines, write_lines
 from answerpace.sources.reports import REPORT_PARTS
-from answerpace.sources.scratch import scratch_path, unique_name, write_parquet
+from answerpace.sources.scratch import job_folder, unique_name, write_parquet
 from answerpace.sources.tables import read_table, write_bucketed_table
 
 _SORTED_FIELDS = ("latency_ms", "user_id", "answer_id")
@@ -49,10 +49,12 @@ def store_questions_and_answers(
 
 
 @job
-def split_questions_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_questions_answers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the usable questions and answers keyed by answer id, and return both tables stacked."""
     questions, answers = store_questions_and_answers(
-        read_table(spark, data_dir, "posts"), unique_name("split"), scratch_path(spark, "split")
+        read_table(spark, data_dir, "posts"), unique_name("split"), job_folder(spark, folder)
     )
     keyed_questions = questions.toDF("question_id", "answer_id", "created_at")
     keyed_answers = answers.withColumnRenamed("answered_at", "created_at")
@@ -71,10 +73,12 @@ def latency_facts(posts: DataFrame) -> DataFrame:
 
 
 @job
-def accepted_answer_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_answer_latencies(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the fact table of all times to an accepted answer, before any threshold."""
     facts = latency_facts(read_table(spark, data_dir, "posts"))
-    return write_parquet(facts, scratch_path(spark, "latencies"))
+    return write_parquet(facts, job_folder(spark, folder))
 
 
 def named_latencies(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -112,8 +116,10 @@ def read_sorted_latencies(spark: SparkSession, path: str) -> DataFrame:
 
 
 @job
-def sort_pairs_into_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_pairs_into_ranges(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Sort all answer times into five text files and return the lines as they were written."""
-    path = scratch_path(spark, "sorted_latencies")
+    path = job_folder(spark, folder)
     write_sorted_latencies(read_table(spark, data_dir, "posts"), path)
     return read_sorted_latencies(spark, path)

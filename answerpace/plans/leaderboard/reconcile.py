@@ -11,7 +11,7 @@ from answerpace.registry import job
 from answerpace.rules import DEFAULT, WHOLE_SECONDS
 from answerpace.sources.lines import restore_files, scan_lines
 from answerpace.sources.reports import parse_delimited_report, parse_tuple_report
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.tables import read_table
 
 
@@ -35,10 +35,11 @@ def compare_reports(spark: SparkSession, staged_report: str, single_report: str)
 
 
 @job
-def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the staged and the single-file job on the same dumps and compare their reports."""
     posts, users = (restore_files(spark, data_dir, dump) for dump in ("post_lines", "user_lines"))
-    staged, single = scratch_path(spark, "staged"), scratch_path(spark, "single_file")
+    folder = job_folder(spark, folder)
+    staged, single = f"{folder}/staged", f"{folder}/single_file"
     run_staged(spark, posts, users, staged)
     run_single_file(spark, users, posts, single)
     return compare_reports(spark, f"{staged}/report", single)

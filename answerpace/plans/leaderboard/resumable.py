@@ -14,7 +14,7 @@ from answerpace.operators.totals import agg_count_sum, agg_finalize_mean
 from answerpace.plans.leaderboard.screening import STAGED_CHECKS, screened_posts, screened_users
 from answerpace.registry import job
 from answerpace.sources.lines import restore_files
-from answerpace.sources.scratch import scratch_path, unique_name
+from answerpace.sources.scratch import job_folder, unique_name
 from answerpace.sources.stores import OutputStore
 
 STAGES = ("pairs", "totals", "leaderboard")
@@ -49,9 +49,9 @@ def run_resumable(
 
 
 @job
-def leaderboard_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the leaderboard from the dumps in two sittings: stop after the pairs, then resume."""
     posts, users = (restore_files(spark, data_dir, dump) for dump in ("post_lines", "user_lines"))
-    output = scratch_path(spark, "resumable")
+    output = job_folder(spark, folder)
     run_resumable(spark, posts, users, output, until="pairs")
     return run_resumable(spark, posts, users, output)

@@ -14,7 +14,7 @@ from answerpace.rules import SINGLE_FILE
 from answerpace.sources import files
 from answerpace.sources.lines import restore_files
 from answerpace.sources.reports import parse_tuple_report, scan_report_lines, sink_tuple_report
-from answerpace.sources.scratch import scratch_path, unique_name
+from answerpace.sources.scratch import job_folder, unique_name
 
 
 def run_single_file(
@@ -33,9 +33,11 @@ def run_single_file(
 
 
 @job
-def leaderboard_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_single_file(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Run the single-file job on the dumps and return the lines of its report, numbered."""
     users, posts = (restore_files(spark, data_dir, dump) for dump in ("user_lines", "post_lines"))
-    output = scratch_path(spark, "single_file")
+    output = job_folder(spark, folder)
     run_single_file(spark, users, posts, output)
     return parse_tuple_report(scan_report_lines(spark, output))

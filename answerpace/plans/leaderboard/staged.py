@@ -37,7 +37,7 @@ from answerpace.sources.reports import (
     scan_report_lines,
     sink_delimited_report,
 )
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.sequence_files import scan_sequence_file, sink_sequence_file
 from answerpace.sources.tables import read_table
 
@@ -107,6 +107,8 @@ def run_staged(
     One task writes each part, so raise the part counts with the size of the dumps.
     """
     files.require_absent(spark, output)
+    # Opening the second stage's input now saves a long first stage if its path is wrong.
+    scan_lines(spark, users_path)
     pairs, means, rejects = (f"{output}/{name}" for name in ("pairs", "means", "quarantine"))
     write_pairs(spark, posts_path, pairs, rejects, strict, pair_parts)
     write_means(spark, pairs, users_path, means, rejects, strict, report_parts)
@@ -116,37 +118,41 @@ def run_staged(
 
 
 @job
-def leaderboard_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_staged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the staged job on the dumps and return the lines of its report, numbered."""
     posts, users = (restore_files(spark, data_dir, dump) for dump in ("post_lines", "user_lines"))
-    output = scratch_path(spark, "staged")
+    output = job_folder(spark, folder)
     run_staged(spark, posts, users, output)
     return parse_delimited_report(scan_report_lines(spark, f"{output}/report"))
 
 
 @job
-def stage_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_accepted_pairs(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Run the first stage alone and return the lines of the pair files that it wrote."""
-    output = scratch_path(spark, "staged")
+    output = job_folder(spark, folder)
     posts = restore_files(spark, data_dir, "post_lines")
     write_pairs(spark, posts, f"{output}/pairs", f"{output}/quarantine")
     return scan_delimited(spark, f"{output}/pairs", _PAIR_TEXT_FIELDS)
 
 
 @job
-def stage_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_user_means(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the second stage alone on the archived pair files and return the lines that it wrote."""
-    output = scratch_path(spark, "staged")
+    output = job_folder(spark, folder)
     pairs, users = (restore_files(spark, data_dir, table) for table in ("pair_lines", "user_lines"))
     write_means(spark, pairs, users, f"{output}/means", f"{output}/quarantine")
     return scan_delimited(spark, f"{output}/means", MEAN_FIELDS)
 
 
 @job
-def leaderboard_sequence_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_sequence_file(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the leaderboard as a SequenceFile keyed by the mean and load it back as a table."""
     posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    output = scratch_path(spark, "sequence")
+    output = job_folder(spark, folder)
     write_sequence(named_speeds(folded_pairs(posts), users), output)
     return read_sequence(spark, output)
 

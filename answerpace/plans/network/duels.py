@@ -28,6 +28,13 @@ _GRID = 1 / 32
 # A field is a set of rivals: all users of a thread (tie 0), or those tied at one of its ranks.
 _FIELD = ("thread_id", "tie")
 
+# A rating is settled when its next step and its unexplained wins are both this small. Users with
+# very many duels are allowed as many more wins as a negligible step would explain.
+_SETTLED_STEP = 2e-4
+_SETTLED_WINS = 5e-3
+_NEGLIGIBLE_STEP = 1e-6
+_MIN_CURVATURE = 1e-9
+
 
 def _win_chance(rating_gap: Column) -> Column:
     return 1 / (1 + F.exp(-rating_gap))
@@ -36,9 +43,8 @@ def _win_chance(rating_gap: Column) -> Column:
 def thread_results(posts: DataFrame) -> DataFrame:
     """Each user's ``wins`` and ``losses`` in each thread, and their rank as ``tie`` if shared."""
     answers = filter_not_null(filter_post_type(posts, ANSWER), ["parent_id", "owner_user_id"])
-    firsts = dated(answers).groupBy("parent_id", "owner_user_id").agg(
-        F.min("created_at").alias("at")
-    )
+    by_entrant = dated(answers).groupBy("parent_id", "owner_user_id")
+    firsts = by_entrant.agg(F.min("created_at").alias("at"))
     is_tied = F.col("rank") + F.col("higher_count") < F.col("group_size")
     results = project_fields(
         with_standing(firsts, "at", by=["parent_id"]),
@@ -105,10 +111,11 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
     self_slope = math.tanh(_GRID / 2) / (2 * _GRID)
     expected = F.col("expected") - self_duels / 2 + 2 * prior_duels * _win_chance(rating)
     slope = F.col("slope") - self_duels * self_slope + prior_duels / (1 + F.cosh(rating))
-    surplus, curvature = wins + prior_duels - expected, F.greatest(slope, F.lit(1e-9))
+    surplus, curvature = wins + prior_duels - expected, F.greatest(slope, F.lit(_MIN_CURVATURE))
     # Newton's step, shortened to logarithmic length where the likelihood is nearly flat.
     step = F.asinh(surplus / curvature)
-    settled = (F.abs(step) < 2e-4) & (F.abs(surplus) < 5e-3 + 1e-6 * curvature)
+    is_explained = F.abs(surplus) < _SETTLED_WINS + _NEGLIGIBLE_STEP * curvature
+    settled = is_explained & (F.abs(step) < _SETTLED_STEP)
 
     def evaluate(state: DataFrame) -> DataFrame:
         compared = state.join(_expected_wins(members, state), "user_id")

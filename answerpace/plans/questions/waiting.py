@@ -112,24 +112,16 @@ def daily_backlog(posts: DataFrame) -> DataFrame:
     questions = _earliest(union_all([settling, rows.where(F.isnull("answer_id"))]), "question_id")
 
     settled_at = F.when(F.isnotnull("answered_at"), F.greatest("asked_at", "answered_at"))
-    days = F.array(epoch_day("asked_at"), epoch_day(settled_at))
-    events = questions.select(F.posexplode(days).alias("event", "day_no"))
-    daily = (
-        filter_not_null(events, ["day_no"])
-        .groupBy("day_no")
-        .agg(
-            *(
-                F.count_if(F.col("event") == n).alias(name)
-                for n, name in enumerate(["asked", "settled"])
-            )
-        )
-    )
+    days = project_fields(questions, asked=epoch_day("asked_at"), settled=epoch_day(settled_at))
+    events = filter_not_null(days.unpivot([], days.columns, "event", "day_no"), ["day_no"])
+    counts = (F.count_if(F.col("event") == event).alias(event) for event in days.columns)
     # The window holds one row per day of the site's age, however many posts it has.
-    still_open = F.sum(F.col("asked") - F.col("settled")).over(Window.orderBy("day_no"))
-    return fill_gaps(daily, "day_no").select(
-        F.date_from_unix_date("day_no").alias("day"), "asked", "settled", still_open.alias(
-            "still_open"
-        )
+    return project_fields(
+        fill_gaps(events.groupBy("day_no").agg(*counts), "day_no"),
+        day=F.date_from_unix_date("day_no"),
+        asked="asked",
+        settled="settled",
+        still_open=F.sum(F.col("asked") - F.col("settled")).over(Window.orderBy("day_no")),
     )
 
 

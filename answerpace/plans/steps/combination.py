@@ -1,7 +1,6 @@
 """The joins, aggregates and sorts on their own."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from answerpace.operators import leaderboard, pairs, sorting, totals
 from answerpace.operators.leaderboard import LEADERBOARD_ORDER
@@ -32,8 +31,8 @@ def counted_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's pairs and add up their latencies."""
-    sums = totals.agg_count_sum(pairs.folded_pairs(read_table(spark, data_dir, "posts")))
-    return sums.withColumn("total_latency_ms", F.col("total_latency_ms").cast("bigint"))
+    folded = pairs.folded_pairs(read_table(spark, data_dir, "posts"))
+    return totals.with_integer_total(totals.agg_count_sum(folded))
 
 
 @job

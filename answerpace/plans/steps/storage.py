@@ -16,7 +16,7 @@ from answerpace.sources.reports import (
     sink_delimited_report,
     sink_tuple_report,
 )
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.sequence_files import scan_sequence_file
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table, register_view, scan_table
 
@@ -53,32 +53,36 @@ def pair_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def report_sequence_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sequence_entries(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the leaderboard as a SequenceFile and return the entries as they are stored."""
-    path = scratch_path(spark, "sequence")
+    path = job_folder(spark, folder)
     write_sequence(unsorted_leaderboard(spark, data_dir), path)
     return scan_sequence_file(spark, path)
 
 
 @job
-def keyed_mean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_mean_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the leaderboard as ``id TAB name ^A mean`` lines, spread over files by id."""
-    leaderboard, path = unsorted_leaderboard(spark, data_dir), scratch_path(spark, "means")
+    leaderboard, path = unsorted_leaderboard(spark, data_dir), job_folder(spark, folder)
     sink_keyed_text(leaderboard, "user_id", ["display_name", "answer_speed"], path, REPORT_PARTS)
     return scan_lines(spark, path)
 
 
 @job
-def delimited_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def delimited_report_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the leaderboard as ``name ^A id ^A mean`` lines, sorted across five files."""
-    path = scratch_path(spark, "report")
+    path = job_folder(spark, folder)
     sink_delimited_report(unsorted_leaderboard(spark, data_dir), path)
     return scan_report_lines(spark, path)
 
 
 @job
-def tuple_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuple_report_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the leaderboard as ``(mean,(id,name))`` lines in one sorted file."""
-    path = scratch_path(spark, "report")
+    path = job_folder(spark, folder)
     sink_tuple_report(unsorted_leaderboard(spark, data_dir), path)
     return scan_report_lines(spark, path)

@@ -10,7 +10,7 @@ from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.rows import project_fields, unfold_copies, union_tagged
 from answerpace.operators.running import after, before, with_running
 from answerpace.registry import job
-from answerpace.sources.scratch import materialize, scratch_path, write_parquet
+from answerpace.sources.scratch import job_folder, materialize, write_parquet
 from answerpace.sources.tables import read_table
 
 
@@ -19,9 +19,8 @@ def name_versions(user_changes: DataFrame) -> DataFrame:
     changes = user_changes.withColumn("deletes", is_delete()).drop("op").distinct()
     last_state = before(F.max, F.struct("change_id", "deletes", "display_name"))
     compared = with_running(changes, ["id"], ["change_id"], previous=last_state)
-    keeps_name = F.col("previous.deletes").eqNullSafe(False) & F.col(
-        "previous.display_name"
-    ).eqNullSafe(F.col("display_name"))
+    was_open = F.col("previous.deletes").eqNullSafe(False)
+    keeps_name = was_open & F.equal_null("previous.display_name", "display_name")
     boundaries = with_running(
         compared.where(F.col("deletes") | ~keeps_name).drop("previous"),
         ["id"],
@@ -40,10 +39,10 @@ def name_versions(user_changes: DataFrame) -> DataFrame:
 
 
 @job
-def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_name_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store display names with their validity periods, to trace old reports to today's users."""
     history = name_versions(read_table(spark, data_dir, "user_changes"))
-    return write_parquet(history, scratch_path(spark, "name_history"))
+    return write_parquet(history, job_folder(spark, folder))
 
 
 def credit_former_names(posts: DataFrame, user_changes: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def erase_closed_accounts(
 
 
 @job
-def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_deleted_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Remove closed accounts and detach their posts, so that they appear in no later report."""
     tables = (read_table(spark, data_dir, table) for table in ("posts", "users", "user_changes"))
-    return erase_closed_accounts(*tables, scratch_path(spark, "erased"))
+    return erase_closed_accounts(*tables, job_folder(spark, folder))

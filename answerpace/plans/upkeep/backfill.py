@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_instant, utc_month
@@ -16,33 +16,23 @@ from answerpace.operators.pairs import (
     select_questions,
 )
 from answerpace.operators.rows import filter_not_null
-from answerpace.operators.totals import agg_count_sum
+from answerpace.operators.totals import agg_count_sum, with_integer_total
 from answerpace.registry import job
-from answerpace.sources.scratch import materialize, scratch_path
+from answerpace.sources.scratch import job_folder, materialize
+from answerpace.sources.stores import PartitionedTable
 from answerpace.sources.tables import read_table
 
 FIRST_LOAD_END = date(2023, 7, 16)
 
-_SCHEMA = "user_id bigint, answer_count bigint, total_latency_ms bigint, month date"
-
-
-def _totals_writer(pairs: DataFrame) -> DataFrameWriter:
-    totals = agg_count_sum(pairs, [utc_month("answered_at").alias("month"), "user_id"])
-    stored = totals.withColumn("total_latency_ms", F.col("total_latency_ms").cast("bigint"))
-    # Rebalancing gives a quiet month one file and spreads a busy one over several tasks.
-    return stored.hint("rebalance", "month").write.partitionBy("month")
-
-
-def _related(posts: DataFrame, some_posts: DataFrame) -> DataFrame:
-    """The posts that can pair with ``some_posts``. If those are few, no other post is shuffled."""
-    links = materialize(some_posts.select(answer_link().alias("link")).distinct())
-    linked = filter_not_null(posts.withColumn("link", answer_link()), ["link"])
-    return salted_join(linked, links, "link", "left_semi")
+_SCHEMA = "month date, user_id bigint, answer_count bigint, total_latency_ms bigint"
 
 
 def _months_gaining_pairs(posts: DataFrame, is_new: Column) -> list[date]:
-    marked = posts.select(*POST_COLUMNS, is_new.alias("is_new"))
-    related = materialize(_related(marked, posts.where(is_new)))
+    """Only the posts that share a link with a new row are paired up to find out."""
+    marked = posts.select(*POST_COLUMNS, is_new.alias("is_new"), answer_link().alias("link"))
+    linked = filter_not_null(marked, ["link"])
+    new_links = materialize(linked.where("is_new").select("link").distinct())
+    related = materialize(salted_join(linked, new_links, "link", "left_semi"))
     pairs = join_folded(
         select_questions(related, question_is_new="is_new").drop("question_id"),
         select_answers(related, answer_is_new="is_new"),
@@ -51,38 +41,48 @@ def _months_gaining_pairs(posts: DataFrame, is_new: Column) -> list[date]:
     return sorted(month for (month,) in months.distinct().collect())
 
 
-def create_monthly_totals(posts: DataFrame, path: str) -> None:
-    """Write a new table of pair counts and latency sums per user and month of the answer."""
-    _totals_writer(folded_pairs(posts)).parquet(path)
+class MonthlyTotals:
+    """Stored pair counts and latency sums per user and UTC month of the answer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartitionedTable(spark, path, _SCHEMA, "month")
 
+    def create(self, posts: DataFrame) -> None:
+        """Store the totals of all months of ``posts``."""
+        self._replace_months(folded_pairs(posts))
 
-def backfill_monthly_totals(posts: DataFrame, is_new: Column, path: str) -> list[date]:
-    """Rebuild the months in which the rows that meet ``is_new`` add a pair, and return them.
+    def backfill(self, posts: DataFrame, is_new: Column) -> list[date]:
+        """Rebuild the months in which the rows that meet ``is_new`` add a pair, and return them.
 
-    Months are replaced whole and from all of ``posts``, so running it again changes nothing. The
-    files of other months are not touched.
-    """
-    months = _months_gaining_pairs(posts, is_new)
-    if months:
-        answers = select_answers(posts).where(utc_month("answered_at").isin(months))
-        writer = _totals_writer(join_folded(select_questions(posts).drop("question_id"), answers))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return months
+        Months are replaced whole and from all of ``posts``, so running it again changes no total.
+        The files of other months are not touched.
+        """
+        months = _months_gaining_pairs(posts, is_new)
+        if months:
+            answers = select_answers(posts).where(utc_month("answered_at").isin(months))
+            self._replace_months(join_folded(select_questions(posts).drop("question_id"), answers))
+        return months
 
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._table.read()
 
-def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table of monthly totals."""
-    table = spark.read.schema(_SCHEMA).parquet(path)
-    return table.select("month", "user_id", "answer_count", "total_latency_ms")
+    def _replace_months(self, pairs: DataFrame) -> None:
+        totals = agg_count_sum(pairs, [utc_month("answered_at").alias("month"), "user_id"])
+        self._table.replace_partitions(with_integer_total(totals))
 
 
 @job
 def monthly_totals_backfill(
-    spark: SparkSession, data_dir: str, first_load_end: date = FIRST_LOAD_END
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_load_end: date = FIRST_LOAD_END,
 ) -> DataFrame:
     """Build monthly totals from a first load, then replace the months that later rows change."""
-    posts, path = read_table(spark, data_dir, "posts"), scratch_path(spark, "monthly_totals")
+    posts = read_table(spark, data_dir, "posts")
     in_first_load = F.col("loaded_at") < utc_instant(first_load_end)
-    create_monthly_totals(posts.where(in_first_load), path)
-    backfill_monthly_totals(posts, ~in_first_load | F.isnull("loaded_at"), path)
-    return read_monthly_totals(spark, path)
+    totals = MonthlyTotals(spark, job_folder(spark, folder))
+    totals.create(posts.where(in_first_load))
+    totals.backfill(posts, ~in_first_load | F.isnull("loaded_at"))
+    return totals.read()

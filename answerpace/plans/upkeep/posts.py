@@ -15,7 +15,7 @@ from answerpace.operators.pairs import created_at
 from answerpace.operators.rows import filter_not_null, latest_per_key
 from answerpace.registry import job
 from answerpace.sources.dumps import attribute_names, screen_dump, typed_columns
-from answerpace.sources.scratch import materialize, scratch_path, write_parquet
+from answerpace.sources.scratch import job_folder, materialize, write_parquet
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
 
@@ -55,9 +55,9 @@ def clean_posts(posts: DataFrame, path: str, quarantine_path: str) -> DataFrame:
 
 
 @job
-def clean_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_posts_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rewrite the posts with one row each and real timestamps, so that reloads count once."""
-    folder = scratch_path(spark, "clean_posts")
+    folder = job_folder(spark, folder)
     return clean_posts(
         read_table(spark, data_dir, "posts"), f"{folder}/posts", f"{folder}/quarantine"
     )
@@ -93,9 +93,11 @@ def merge_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) ->
 
 
 @job
-def merge_dump_into_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dump_into_posts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Upsert the newer XML dump into the posts and report what happened to each post."""
-    folder = scratch_path(spark, "merged_posts")
+    folder = job_folder(spark, folder)
     table = VersionedTable(spark, f"{folder}/posts")
     table.write(read_table(spark, data_dir, "posts").select(*POST_COLUMNS))
     return merge_dump(table, read_table(spark, data_dir, "post_lines"), f"{folder}/quarantine")
@@ -121,9 +123,9 @@ class LoggedPosts:
         stored = self._table.read_latest()
         was_changed = F.isnotnull("last_change_id")
         incoming = changes.select(
-            *_LOGGED_COLUMNS, F.col("change_id").alias("last_change_id"), is_delete().alias(
-                "deleted"
-            )
+            *_LOGGED_COLUMNS,
+            F.col("change_id").alias("last_change_id"),
+            is_delete().alias("deleted"),
         )
         candidates = stored.where(was_changed).unionByName(incoming)
         changed = materialize(latest_per_key(candidates, ["id"], "last_change_id"))
@@ -136,9 +138,9 @@ class LoggedPosts:
 
 
 @job
-def apply_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_post_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the posts table up to date from the log of inserts, updates and deletes."""
-    table = LoggedPosts(spark, scratch_path(spark, "logged_posts"))
+    table = LoggedPosts(spark, job_folder(spark, folder))
     table.create(read_table(spark, data_dir, "posts"))
     table.apply(read_table(spark, data_dir, "post_changes"))
     return table.read()

@@ -22,9 +22,14 @@ from answerpace.operators.rows import (
     latest_per_key,
     union_all,
 )
-from answerpace.operators.totals import agg_count_sum, agg_finalize_mean, merge_totals
+from answerpace.operators.totals import (
+    agg_count_sum,
+    agg_finalize_mean,
+    merge_totals,
+    with_integer_total,
+)
 from answerpace.registry import job
-from answerpace.sources.scratch import materialize, scratch_path
+from answerpace.sources.scratch import job_folder, materialize
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 
@@ -105,8 +110,7 @@ class RefreshedTotals:
 
     def read(self) -> DataFrame:
         """The current totals and mean of every user who has a pair."""
-        means = agg_finalize_mean(self._totals.read())
-        return means.withColumn("total_latency_ms", F.col("total_latency_ms").cast("bigint"))
+        return with_integer_total(agg_finalize_mean(self._totals.read()))
 
     def _unapplied(self, changes: DataFrame) -> DataFrame:
         applied = self._changes.read().select("id", F.col("change_id").alias("applied_id"))
@@ -130,11 +134,11 @@ class RefreshedTotals:
         replaced = skewed_join(versions, changes.select("id"), "id", "left_semi")
         links = materialize(replaced.select("link").union(changes.select("link")).distinct())
 
-        starting, earlier_linked = (
-            skewed_join(rows, links, "link", "left_semi") for rows in (starting, earlier)
-        )
-        unchanged_so_far = skewed_join(starting, earlier.select("id"), "id", "left_anti")
-        before = union_all([unchanged_so_far, earlier_linked]).drop("change_id")
+        def affected(posts: DataFrame) -> DataFrame:
+            return skewed_join(posts, links, "link", "left_semi")
+
+        unchanged_so_far = skewed_join(affected(starting), earlier.select("id"), "id", "left_anti")
+        before = unchanged_so_far.unionByName(affected(earlier).drop("change_id"))
         old = skewed_join(before, changes.select("id", "change_id"), "id", "left").withColumns(
             {"before": F.col(COPIES), "after": F.col(COPIES) * F.isnull("change_id").cast("int")}
         )
@@ -142,9 +146,9 @@ class RefreshedTotals:
 
 
 @job
-def refresh_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_leaderboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update stored per-user totals from the change log, taking back withdrawn answers."""
-    totals = RefreshedTotals(spark, scratch_path(spark, "refreshed_totals"))
+    totals = RefreshedTotals(spark, job_folder(spark, folder))
     totals.create(read_table(spark, data_dir, "posts"))
     totals.refresh(read_table(spark, data_dir, "post_changes"))
     return totals.read()

@@ -36,6 +36,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_own_folders[-1]}/{unique_name(purpose)}"
 
 
+def job_folder(spark: SparkSession, folder: str | None) -> str:
+    """Where a job writes its tables and files: the new ``folder``, or else in scratch space."""
+    if folder is None:
+        return scratch_path(spark, "job")
+    files.require_absent(spark, folder)
+    return folder
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored rows."""
     df.write.parquet(path)

@@ -35,12 +35,16 @@ class OutputStore:
         """The sorted names of the complete outputs."""
         return sorted(self._folders())
 
-    def write(self, name: str, df: DataFrame) -> None:
+    def entries(self, name: str) -> list[str]:
+        """The names of the files and partition folders of a complete output."""
+        return files.list_names(self._spark, self._folders()[name])
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Store ``df`` as ``name``, unless that output is complete already."""
         if name in self._folders():
             return
         attempt = f"{name}.{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self._path}/{attempt}")
+        df.write.parquet(f"{self._path}/{attempt}", partitionBy=partition_by)
         files.touch(self._spark, f"{self._path}/_complete/{attempt}")
 
     def read(self, *names: str) -> DataFrame:
@@ -85,6 +89,41 @@ class VersionedTable:
         return self.read(*self.versions())
 
 
+class PartitionedTable:
+    """A table partitioned by a date or number column, whose partitions are replaced whole.
+
+    A load stores only the partitions that it replaces, and readers take each partition from the
+    latest load that has it. Unlike a dynamic overwrite, a load takes effect all at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        self._loads = OutputStore(spark, path, schema)
+        self._column = column
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Add or replace the partitions that occur in ``df``."""
+        # Rebalancing gives a small partition one file and spreads a large one over several tasks.
+        balanced = df.hint("rebalance", self._column)
+        number = max(map(int, self._loads.completed()), default=-1) + 1
+        self._loads.write(f"{number:010d}", balanced, self._column)
+
+    def read(self) -> DataFrame:
+        """The current rows. Replaced partitions are pruned and not scanned."""
+        prefix = f"{self._column}="
+        latest_load = {
+            entry.removeprefix(prefix): load
+            for load in self._loads.completed()
+            for entry in self._loads.entries(load)
+            if entry.startswith(prefix)
+        }
+        table = self._loads.read()
+        for load in sorted(set(latest_load.values())):
+            values = [value for value, latest in latest_load.items() if latest == load]
+            is_current = F.col(self._column).cast("string").isin(values)
+            table = table.unionByName(self._loads.read(load).where(is_current))
+        return table
+
+
 class UpsertTable:
     """A keyed table whose updates cost as much as the rows they change.
 

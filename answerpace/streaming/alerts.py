@@ -8,7 +8,7 @@ from answerpace.functions.dates import DAY_MS, plus_ms
 from answerpace.operators.rows import filter_not_null, project_fields
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob
@@ -76,9 +76,11 @@ class UnansweredAlerts(StreamingJob):
 
 
 @job
-def stream_unanswered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unanswered_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Raise an alert for each question that has had no answer 24 hours after it arrived."""
     posts = read_table(spark, data_dir, "posts").select(
         "id", "post_type_id", "parent_id", "loaded_at"
     )
-    return replay_rows(UnansweredAlerts(spark, scratch_path(spark, "alerts")), posts, "loaded_at")
+    return replay_rows(UnansweredAlerts(spark, job_folder(spark, folder)), posts, "loaded_at")

@@ -9,7 +9,7 @@ from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.registry import job
 from answerpace.sources.dumps import attribute_names, parse_lines, typed_columns
 from answerpace.sources.quarantine import MALFORMED
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 from answerpace.streaming.base import StreamingJob, first_sightings
@@ -40,11 +40,8 @@ class DumpIngest(StreamingJob):
             .when(F.isnull("id"), "bad_id")
             .when(F.isnull("creation_date"), "bad_date")
         )
-        judged = typed.select(
-            *POST_COLUMNS, reason.alias("reason"), F.when(
-                reason.isNotNull(), F.col("line")
-            ).alias("line")
-        )
+        rejected_line = F.when(reason.isNotNull(), F.col("line"))
+        judged = typed.select(*POST_COLUMNS, reason.alias("reason"), rejected_line.alias("line"))
         return [self._on_updates(first_sightings(judged), "posts", self._store)]
 
     def _store(self, rows: DataFrame, batch: int) -> None:
@@ -56,9 +53,9 @@ class DumpIngest(StreamingJob):
 
 
 @job
-def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dump_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load dump files into a typed posts table as they land, storing each distinct record once."""
-    ingest = DumpIngest(spark, scratch_path(spark, "dump_ingest"))
+    ingest = DumpIngest(spark, job_folder(spark, folder))
     return replay_lines(ingest, read_table(spark, data_dir, "post_lines"))
 
 
@@ -88,7 +85,7 @@ class PostUpserts(StreamingJob):
 
 
 @job
-def stream_post_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_upserts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the latest state of every changed post from changes that arrive out of order."""
-    upserts = PostUpserts(spark, scratch_path(spark, "post_upserts"))
+    upserts = PostUpserts(spark, job_folder(spark, folder))
     return replay_rows(upserts, read_table(spark, data_dir, "post_changes"))

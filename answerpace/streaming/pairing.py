@@ -18,7 +18,7 @@ from answerpace.operators.pairs import (
 )
 from answerpace.operators.rows import filter_not_null
 from answerpace.registry import job
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob, event_time
 from answerpace.streaming.replay import replay_rows
@@ -88,12 +88,14 @@ class AcceptedPairs(StreamingJob):
 
 
 @job
-def stream_accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accepted_pairs(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Match questions with their accepted answers as they arrive, waiting at most 30 days."""
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS, "loaded_at")
     hot = {
         side: hot_values(filter_not_null(posts, [key]), key)
         for side, key in (("hot_in_questions", "accepted_answer_id"), ("hot_in_answers", "id"))
     }
-    pairing = AcceptedPairs(spark, scratch_path(spark, "accepted_pairs"), **hot)
+    pairing = AcceptedPairs(spark, job_folder(spark, folder), **hot)
     return replay_rows(pairing, posts, "loaded_at")

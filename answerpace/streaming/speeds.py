@@ -12,7 +12,7 @@ from answerpace.operators.pairs import archived_pairs
 from answerpace.operators.totals import speed_where, speeds
 from answerpace.registry import job
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.scratch import job_folder
 from answerpace.sources.stores import UpsertTable
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob
@@ -43,10 +43,10 @@ class LiveLeaderboard(StreamingJob):
 
 
 @job
-def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leaderboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a named leaderboard current while pair files keep arriving."""
     users = read_table(spark, data_dir, "users")
-    leaderboard = LiveLeaderboard(spark, scratch_path(spark, "live_leaderboard"), users)
+    leaderboard = LiveLeaderboard(spark, job_folder(spark, folder), users)
     return replay_lines(leaderboard, read_table(spark, data_dir, "pair_lines"))
 
 
@@ -83,7 +83,9 @@ class LatencyWindows(StreamingJob):
 
 
 @job
-def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latency_windows(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monitor the site's time to an accepted answer over sliding weeks."""
-    windows = LatencyWindows(spark, scratch_path(spark, "latency_windows"))
+    windows = LatencyWindows(spark, job_folder(spark, folder))
     return replay_lines(windows, read_table(spark, data_dir, "pair_lines"))

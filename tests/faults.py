@@ -18,7 +18,6 @@ def crash_before_completing(table: str):
             raise OSError("simulated crash")
         touch(spark, path)
 
-    with patch.object(files, "touch", touch_or_crash), pytest.raises(
-        Exception, match="simulated crash"
-    ):
+    crash = pytest.raises(Exception, match="simulated crash")
+    with patch.object(files, "touch", touch_or_crash), crash:
         yield

@@ -79,3 +79,16 @@ def test_archive_and_ingest_take_in_every_line(spark, run, tmp_path, posts):
 
 def test_wrong_usage_exits_with_one_and_help_with_zero(run):
     assert (run("staged", "too-few"), run("run", "no_such_job", "data"), run("--help")) == (1, 1, 0)
+
+
+def test_run_keeps_a_jobs_tables_in_a_new_folder(spark, run, tmp_path):
+    site, kept = write_site(tmp_path / "site", posts=golden_site.POSTS * 2), tmp_path / "kept"
+    assert run("run", "clean_posts_table", site, "--folder", kept) == 0
+    assert len(stored(spark, kept / "posts")) == len(golden_site.POSTS)
+    assert run("run", "clean_posts_table", site, "--folder", kept) == 1
+    assert run("run", "latency_histogram", site, "--folder", tmp_path / "unused") == 1
+
+
+def test_staged_writes_nothing_if_an_input_is_missing(run, tmp_path, posts):
+    assert run("staged", posts, tmp_path / "no-users", tmp_path / "out") == 1
+    assert not (tmp_path / "out").exists()

@@ -186,6 +186,14 @@ def test_daily_counts_forget_old_posts_when_none_is_from_the_future(spark, landi
     assert state_rows_after(job, landing.rows(question(3, 9 * DAY))) == 2
 
 
+def test_a_batch_of_only_future_posts_does_not_make_later_ones_late(spark, landing, folder):
+    job = DailyActivity(spark, folder)
+    for number in (1, 2):
+        job.run(landing.rows(question(number, 366 * DAY, loaded_at=instant(0))))
+    job.run(landing.rows(question(3)))
+    assert sorted_rows(job.read()) == [(date(2020, 1, 1), 1, 0), (date(2021, 1, 1), 2, 0)]
+
+
 def test_each_alert_is_raised_once_and_only_after_its_deadline(spark, landing, folder):
     job = UnansweredAlerts(spark, folder)
     job.run(

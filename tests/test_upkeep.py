@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.plain_sql import plain_sql
-from answerpace.plans.upkeep import backfill
 from answerpace.plans.upkeep.accounts import erase_closed_accounts
+from answerpace.plans.upkeep.backfill import MonthlyTotals
 from answerpace.plans.upkeep.posts import LoggedPosts, apply_post_changes, clean_posts, merge_dump
 from answerpace.plans.upkeep.refresh import RefreshedTotals
 from answerpace.sources.stores import VersionedTable
@@ -122,17 +122,21 @@ def test_a_backfill_rewrites_only_the_months_that_gain_a_pair(spark, tmp_path):
     late_question, early_answer = thread(4, 1, 40, at=35 * DAY)
     first_load = [*january, *february, early_answer]
     new = [{**row, "title": "new"} for row in (late_question, *march, answer(99, DAY, owner=1))]
-    path = tmp_path / "totals"
 
     def january_files():
-        return {file: file.stat().st_mtime_ns for file in (path / "month=2020-01-01").iterdir()}
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/month=2020-01-01/*")}
 
-    backfill.create_monthly_totals(frame(spark, "posts", first_load), str(path))
+    totals = MonthlyTotals(spark, str(tmp_path))
+    totals.create(frame(spark, "posts", first_load))
     untouched, posts = january_files(), frame(spark, "posts", first_load + new)
+    assert untouched
+    with crash_before_completing(tmp_path.name):
+        totals.backfill(posts, F.isnotnull("title"))
+    assert [count for _, _, count, _ in rows_of(totals.read())] == [1, 1]
+
     for _ in range(2):
-        replaced = backfill.backfill_monthly_totals(posts, F.isnotnull("title"), str(path))
-        assert replaced == [date(2020, 2, 1), date(2020, 3, 1)]
-        assert sorted_rows(backfill.read_monthly_totals(spark, str(path))) == [
+        assert totals.backfill(posts, F.isnotnull("title")) == [date(2020, 2, 1), date(2020, 3, 1)]
+        assert sorted_rows(totals.read()) == [
             (date(2020, 1, 1), 1, 1, 10_000),
             (date(2020, 2, 1), 1, 2, 60_000),
             (date(2020, 3, 1), 1, 1, 30_000),
