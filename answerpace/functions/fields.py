@@ -14,7 +14,8 @@ FIELD_DELIMITER = "\x01"
 
 def split_fields(line: ColumnOrName) -> Column:
     """Split a line at either delimiter, keeping empty fields."""
-    return F.split(line, f"[{KEY_DELIMITER}{FIELD_DELIMITER}]")
+    # Splitting at one plain character spares Java a regular expression for every line.
+    return F.split(F.replace(line, F.lit(KEY_DELIMITER), F.lit(FIELD_DELIMITER)), FIELD_DELIMITER)
 
 
 def count_fields(line: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from answerpace.functions.fields import count_fields
 from answerpace.functions.text import is_valid_long
-from answerpace.operators.rows import filter_valid_long
+from answerpace.operators.rows import filter_not_null
 from answerpace.registry import job
 from answerpace.sources import files
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
@@ -62,9 +62,9 @@ def load_users(spark: SparkSession, path: str, table: str, folder: str) -> DataF
     """
     _require_new_table(spark, table)
     fault = F.when(~is_valid_long("Id"), "bad_id")
-    lines = scan_lines(spark, path)
-    records = screen_dump(lines, attribute_names(LOADED_USERS), f"{folder}/quarantine", fault)
-    users = filter_valid_long(records, "Id").select(*typed_columns(LOADED_USERS)).distinct()
+    names, columns = attribute_names(LOADED_USERS), typed_columns(LOADED_USERS)
+    records = screen_dump(scan_lines(spark, path), names, columns, f"{folder}/quarantine", fault)
+    users = filter_not_null(records, ["id"]).distinct()
     users.write.saveAsTable(table, format="parquet", path=files.absolute(spark, f"{folder}/table"))
     return spark.table(table)
 

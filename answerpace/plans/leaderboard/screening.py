@@ -10,18 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerpace.functions.text import is_blank, is_garbled_id, is_valid_long, parse_integer
+from answerpace.functions.text import is_blank, is_garbled_id, is_valid_long
 from answerpace.operators.leaderboard import POST_COLUMNS, USER_COLUMNS
-from answerpace.operators.rows import project_fields, union_tagged
+from answerpace.operators.rows import union_tagged
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.dumps import attribute_name, parse_lines, screen_dump
+from answerpace.sources.dumps import attribute_name, parse_lines, screen_dump, typed_columns
 from answerpace.sources.lines import scan_lines
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import USER_NAMES, read_table
 
 POST_ATTRIBUTES = [attribute_name(column) for column in POST_COLUMNS]
 USER_ATTRIBUTES = [attribute_name(column) for column in USER_COLUMNS]
 
+_POST_IDS_AND_DATE = (
+    "id bigint, accepted_answer_id bigint, creation_date string, owner_user_id bigint"
+)
+
 # For each inspected attribute, the condition on a record under which it is inspected.
 Inspections = Mapping[str, Column]
 
@@ -65,27 +69,19 @@ def screened_posts(
     spark: SparkSession, path: str, checks: IdChecks, quarantine_dir: str, strict: bool = False
 ) -> DataFrame:
     """Read a posts dump into the columns that the leaderboard needs; dates stay text."""
-    fault = _first_fault(checks.posts())
-    lines = scan_lines(spark, path)
-    records = screen_dump(lines, POST_ATTRIBUTES, f"{quarantine_dir}/posts", fault, strict)
-    return project_fields(
-        records,
-        id=parse_integer("Id"),
-        post_type_id=F.when(_has_type(QUESTION), QUESTION).when(_has_type(ANSWER), ANSWER),
-        accepted_answer_id=parse_integer("AcceptedAnswerId"),
-        creation_date="CreationDate",
-        owner_user_id=parse_integer("OwnerUserId"),
-    )
+    post_type = F.when(_has_type(QUESTION), QUESTION).when(_has_type(ANSWER), ANSWER)
+    columns = [post_type.alias("post_type_id"), *typed_columns(_POST_IDS_AND_DATE)]
+    lines, fault = scan_lines(spark, path), _first_fault(checks.posts())
+    return screen_dump(lines, POST_ATTRIBUTES, columns, f"{quarantine_dir}/posts", fault, strict)
 
 
 def screened_users(
     spark: SparkSession, path: str, checks: IdChecks, quarantine_dir: str, strict: bool = False
 ) -> DataFrame:
     """Read a users dump into the columns that the leaderboard needs."""
-    fault = _first_fault(checks.users())
-    lines = scan_lines(spark, path)
-    records = screen_dump(lines, USER_ATTRIBUTES, f"{quarantine_dir}/users", fault, strict)
-    return project_fields(records, id=parse_integer("Id"), display_name="DisplayName")
+    columns = typed_columns(USER_NAMES)
+    lines, fault = scan_lines(spark, path), _first_fault(checks.users())
+    return screen_dump(lines, USER_ATTRIBUTES, columns, f"{quarantine_dir}/users", fault, strict)
 
 
 def _violations(records: DataFrame, inspections_by_job: Mapping[str, Inspections]) -> DataFrame:

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.leaderboard import named_speeds, select_users
-from answerpace.operators.pairs import (
-    archived_pairs,
-    folded_pairs,
-    join_accepted_answers,
-    select_answers,
-    select_questions,
+from answerpace.operators.pairs import archived_pairs, folded_pairs, join_accepted_answers
+from answerpace.operators.rows import (
+    filter_not_null,
+    filter_post_type,
+    project_fields,
+    union_tagged,
 )
-from answerpace.operators.rows import union_tagged
 from answerpace.plans.leaderboard.screening import STAGED_CHECKS, screened_posts, screened_users
 from answerpace.registry import job
-from answerpace.rules import STAGED
+from answerpace.rules import ANSWER, QUESTION, STAGED
 from answerpace.sources import files
 from answerpace.sources.delimited import (
     MEAN_FIELDS,
@@ -39,7 +38,7 @@ from answerpace.sources.reports import (
 )
 from answerpace.sources.scratch import job_folder
 from answerpace.sources.sequence_files import scan_sequence_file, sink_sequence_file
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import USER_NAMES, read_table
 
 PAIR_PARTS = 10
 
@@ -56,9 +55,13 @@ def write_pairs(
 ) -> None:
     """First stage: write each question of a dump with its accepted answer. Dates stay unchecked."""
     posts = screened_posts(spark, posts_path, STAGED_CHECKS, quarantine_dir, strict)
+    questions = filter_post_type(posts, QUESTION).select("accepted_answer_id", "creation_date")
+    answers = filter_not_null(filter_post_type(posts, ANSWER), ["owner_user_id"])
     pairs = join_accepted_answers(
-        select_questions(posts, STAGED, question_date="creation_date"),
-        select_answers(posts, STAGED, answer_date="creation_date"),
+        questions.withColumnRenamed("creation_date", "question_date"),
+        project_fields(
+            answers, answer_id="id", answer_date="creation_date", user_id="owner_user_id"
+        ),
     )
     fields = ["question_date", "answer_date", "user_id"]
     sink_keyed_text(pairs, "answer_id", fields, output, parts, trailing=True)
@@ -160,7 +163,7 @@ def leaderboard_sequence_file(
 def tag_user_records(pair_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
     """Stack the second stage's inputs under ``user_id``: ``Post`` latencies and ``User`` names."""
     latencies = archived_pairs(with_fields(pair_lines, PAIR_FIELDS), STAGED)
-    users = select_users(typed_records(user_lines, "id bigint, display_name string"), STAGED)
+    users = select_users(typed_records(user_lines, USER_NAMES), STAGED)
     return union_tagged({"Post": latencies.select("user_id", "latency_ms"), "User": users})
 
 

@@ -85,9 +85,9 @@ def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
 def merge_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Merge the numbered lines of a posts dump into ``table``; an id's last record wins."""
     fault = F.when(~is_valid_long("Id"), "bad_id")
-    records = screen_dump(lines, attribute_names(_MERGED_POSTS), quarantine_path, fault)
-    typed = filter_not_null(records.select("line_id", *typed_columns(_MERGED_POSTS)), ["id"])
-    source = materialize(latest_per_key(typed, ["id"], "line_id").drop("line_id"))
+    names, columns = attribute_names(_MERGED_POSTS), typed_columns(_MERGED_POSTS)
+    records = filter_not_null(screen_dump(lines, names, columns, quarantine_path, fault), ["id"])
+    source = materialize(latest_per_key(records, ["id"], "line_id").select(*POST_COLUMNS))
     table.write(merge_by_id(table.read_latest(), source))
     return table.read_latest()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from answerpace.functions import computed_once
 from answerpace.functions.conversion import parse_as
 from answerpace.functions.fields import KEY_DELIMITER, field_text, join_fields, split_fields
 from answerpace.sources.lines import scan_lines, write_lines
@@ -22,7 +23,9 @@ def with_fields(lines: DataFrame, schema: str) -> DataFrame:
         parse_as(F.get("fields", position), field)
         for position, field in enumerate(StructType.fromDDL(schema))
     ]
-    return lines.withColumn("fields", split_fields("line")).select(*lines.columns, *typed)
+    split = lines.withColumn("fields", split_fields("line"))
+    parsed = split.withColumn("typed", computed_once(F.struct(*typed)))
+    return parsed.select(*lines.columns, "typed.*")
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -63,6 +63,7 @@ def scan_xml_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def screen_dump(
     lines: DataFrame,
     names: Sequence[str],
+    columns: Sequence[Column],
     quarantine_path: str,
     fault: Column | None = None,
     strict: bool = False,
@@ -71,7 +72,8 @@ def screen_dump(
 
     Args:
         lines: A ``line`` column; other columns, such as the line's place, are carried along.
-        names: The attributes to return as text columns.
+        names: The attributes that ``columns`` and ``fault`` read.
+        columns: What to return of each record.
         quarantine_path: Receives malformed lines and faulty records, with their reason.
         fault: The reason to quarantine a record, or null if it is sound. Faulty records are
             returned as well, because their other attributes may still be of use.
@@ -83,10 +85,10 @@ def screen_dump(
         parse_lines(lines, names)
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .select(*place, *names, "is_record", "reason", "line")
+        .select(*place, *columns, "is_record", "reason", "line")
     )
     quarantine(parsed.select(*place, "reason", "line"), quarantine_path, strict)
-    return parsed.where("is_record").select(*place, *names)
+    return parsed.where("is_record").drop("is_record", "reason", "line")
 
 
 def write_dump(df: DataFrame, path: str) -> None:

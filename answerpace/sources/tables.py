@@ -31,11 +31,12 @@ SCHEMAS = {
     "user_changes": f"{_CHANGE}, display_name string",
 }
 
-# The post columns that the leaderboard reads, as they are typed when loaded from a dump.
+# The columns that the leaderboard reads, as they are typed when loaded from a dump.
 TYPED_POST_KEYS = (
     "id bigint, post_type_id int, accepted_answer_id bigint, creation_date timestamp, "
     "owner_user_id bigint"
 )
+USER_NAMES = "id bigint, display_name string"
 
 
 def _table_path(data_dir: str, table: str) -> str:
