@@ -16,6 +16,12 @@ DAY_MS = 24 * HOUR_MS
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}\z"
 
 
+def wall_clock_millis(wall_clock: Column) -> Column:
+    """Milliseconds since 1970 of a timestamp without a time zone, read as UTC."""
+    since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.call_function("div", since_epoch, F.expr("INTERVAL '0.001' SECOND"))
+
+
 def epoch_millis(text: ColumnOrName) -> Column:
     """Milliseconds since 1970 of date text in the site's format; null if it names no real time.
 
@@ -23,9 +29,7 @@ def epoch_millis(text: ColumnOrName) -> Column:
     fast as parsing with a format string, and no daylight-saving rule can touch the result.
     """
     text = as_column(text)
-    wall_clock = F.when(text.rlike(_DATE), text.try_cast("timestamp_ntz"))
-    since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.call_function("div", since_epoch, F.expr("INTERVAL '0.001' SECOND"))
+    return wall_clock_millis(F.when(text.rlike(_DATE), text.try_cast("timestamp_ntz")))
 
 
 def parse_instant(text: ColumnOrName) -> Column:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from answerpace.functions import ColumnOrName, computed_once
-from answerpace.functions.dates import SECOND_MS, elapsed_ms, parse_instant
+from answerpace.functions.dates import SECOND_MS, elapsed_ms, parse_instant, wall_clock_millis
 from answerpace.functions.text import is_blank
 from answerpace.operators.rows import (
     COPIES,
@@ -20,12 +20,20 @@ from answerpace.rules import ANSWER, DEFAULT, QUESTION, Rules
 def created_at(table: DataFrame, rules: Rules = DEFAULT) -> Column:
     """The instant in ``creation_date``, which may be raw text or an already typed timestamp."""
     date = F.col("creation_date")
-    if isinstance(table.schema["creation_date"].dataType, TimestampType):
-        instant, blank = date, date.isNull()
-    else:
-        instant, blank = parse_instant(date), is_blank(date)
+    match table.schema["creation_date"].dataType:
+        case StringType():
+            instant = parse_instant(date)
+        case TimestampType():
+            instant = date
+        case TimestampNTZType():
+            instant = F.timestamp_millis(wall_clock_millis(date))
+        case other:
+            raise TypeError(
+                f"creation_date must be text or a timestamp, not {other.simpleString()}"
+            )
     if not (rules.blank_date_as_epoch or rules.invalid_date_as_epoch):
         return instant
+    blank = is_blank(date.cast("string"))
     as_epoch = F.when(blank, rules.blank_date_as_epoch).otherwise(rules.invalid_date_as_epoch)
     return F.coalesce(instant, F.when(as_epoch, F.timestamp_millis(F.lit(0))))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.functions.text import parse_integer
 from answerpace.operators.leaderboard import (
     LEADERBOARD_ORDER,
     POST_COLUMNS,
@@ -30,12 +31,19 @@ def answer_speed_leaderboard(
     return build_leaderboard(posts, users, Rules(min_seconds=min_seconds))
 
 
+def _with_numeric_ids(table: DataFrame) -> DataFrame:
+    """A table declared over raw text may hold its ids as strings."""
+    as_text = [name for name, kind in table.dtypes if name.endswith("id") and kind == "string"]
+    return table.withColumns({name: parse_integer(name) for name in as_text})
+
+
 def catalog_leaderboard(
     spark: SparkSession, posts_table: str, users_table: str, rules: Rules = WHOLE_SECONDS
 ) -> DataFrame:
     """Build the leaderboard from two named tables or views, by default in whole seconds."""
-    posts = scan_table(spark, posts_table, POST_COLUMNS)
-    return build_leaderboard(posts, scan_table(spark, users_table, USER_COLUMNS), rules)
+    posts = _with_numeric_ids(scan_table(spark, posts_table, POST_COLUMNS))
+    users = _with_numeric_ids(scan_table(spark, users_table, USER_COLUMNS))
+    return build_leaderboard(posts, users, rules)
 
 
 @job

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,8 +16,8 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
-# The folders that this process writes under the shared one. New results go into the last.
-_own_folders = [unique_name("answerpace")]
+# The folder under the shared one that takes this process's results, or those of an own_scratch.
+_own_folder = ContextVar("own_folder", default=unique_name("answerpace"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_own_folders[-1]}/{unique_name(purpose)}"
+    return f"{shared_folder(spark)}/{_own_folder.get()}/{unique_name(purpose)}"
 
 
 def job_folder(spark: SparkSession, folder: str | None) -> str:
@@ -69,11 +70,12 @@ class RollingTable:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._folder = scratch_path(spark, "rolling")
         self._own_path: str | None = None
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Store ``df``, which may read the previous state, and only then remove that state."""
-        path = scratch_path(self._spark, "state")
+        path = f"{self._folder}/{unique_name('state')}"
         df.write.parquet(path)
         if self._own_path:
             _remove(self._spark, self._own_path)
@@ -91,11 +93,11 @@ class RollingTable:
 def own_scratch(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder and remove it afterwards. Save results before it ends."""
     root, name = shared_folder(spark), unique_name("answerpace")
-    _own_folders.append(name)
+    token = _own_folder.set(name)
     try:
         yield
     finally:
-        _own_folders.remove(name)
+        _own_folder.reset(token)
         _remove(spark, f"{root}/{name}")
 
 

@@ -17,9 +17,12 @@ _ROWS_PER_DELIVERY = 500_000_000
 _MIN_ROWS_PER_STATE_PARTITION = 20_000
 
 
-def watch_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """A stream of ``(line)`` from the text files that appear anywhere under ``landing``."""
-    return spark.readStream.text(landing, recursiveFileLookup=True).toDF("line")
+def watch_lines(spark: SparkSession, landing: str, **options: str) -> DataFrame:
+    """A stream of ``(line)`` from the text files that appear anywhere under ``landing``.
+
+    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger`` to bound a batch.
+    """
+    return spark.readStream.options(**options).text(landing, recursiveFileLookup=True).toDF("line")
 
 
 def replay_lines(job: StreamingJob, lines: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.functions.dates import HOUR_MS
-from answerpace.operators.leaderboard import join_users_to_stats, select_users
+from answerpace.operators.joins import skewed_join
+from answerpace.operators.leaderboard import select_users
 from answerpace.operators.pairs import archived_pairs
 from answerpace.operators.totals import speed_where, speeds
 from answerpace.registry import job
+from answerpace.rules import Rules
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
 from answerpace.sources.scratch import job_folder
 from answerpace.sources.stores import UpsertTable
@@ -36,7 +38,9 @@ class LiveLeaderboard(StreamingJob):
         return [self._on_updates(changed_users, "leaderboard", self._store)]
 
     def _store(self, changed_users: DataFrame, batch: int) -> None:
-        self.leaderboard.upsert(join_users_to_stats(changed_users, select_users(self.users)), batch)
+        # Repeats are dropped after the join, so a small batch does not shuffle all users.
+        names = select_users(self.users, Rules(distinct_users=False))
+        self.leaderboard.upsert(skewed_join(names, changed_users, "user_id").distinct(), batch)
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()

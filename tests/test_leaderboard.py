@@ -107,9 +107,22 @@ def test_leaderboard_equals_a_nested_loop_under_any_partitioning(spark, drawn, p
 
 def test_a_table_with_real_timestamps_gives_the_same_leaderboard(spark):
     posts = frame(spark, "posts", golden_site.POSTS)
-    typed = posts.withColumn("creation_date", parse_instant("creation_date"))
     users = frame(spark, "users", golden_site.USERS)
-    assert rows_of(build_leaderboard(typed, users)) == golden_site.LEADERBOARD
+    for time in (parse_instant("creation_date"), posts.creation_date.cast("timestamp_ntz")):
+        typed = posts.withColumn("creation_date", time)
+        assert rows_of(build_leaderboard(typed, users)) == golden_site.LEADERBOARD
+    with pytest.raises(TypeError, match="not date"):
+        build_leaderboard(posts.withColumn("creation_date", posts.loaded_at.cast("date")), users)
+
+
+def test_catalog_ids_may_be_text(spark):
+    for name, rows in (("posts", golden_site.POSTS), ("users", golden_site.USERS)):
+        table = frame(spark, name, rows)
+        as_text = table.select(*(table[column].cast("string") for column in table.columns))
+        as_text.fillna("n/a").createOrReplaceTempView(f"text_{name}")
+    assert rows_of(
+        catalog_leaderboard(spark, "text_posts", "text_users")
+    ) == golden_site.LEADERBOARD
 
 
 @pytest.mark.parametrize("case_sensitive", ["true", "false"])
