@@ -14,6 +14,9 @@ from answerpace.operators.joins import skewed_join
 from answerpace.operators.rows import COPIES, fold_copies, project_fields, union_all
 from answerpace.sources.scratch import RollingTable, materialize
 
+# Up to this many ids are sent to the edges, which then need no shuffle.
+_MAX_BROADCAST_NODES = 500_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
@@ -115,7 +118,10 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         nodes, found = survivors.replace_measured(nodes, weak=F.count_if(is_weak))
         if not found["weak"]:
             return nodes.withColumnRenamed("source", "node")
-        cut = skewed_join(neighbours, nodes.where(is_weak), "source", "left_semi")
+        peeled = nodes.where(is_weak).select("source")
+        if found["weak"] <= _MAX_BROADCAST_NODES:
+            peeled = F.broadcast(peeled)
+        cut = skewed_join(neighbours, peeled, "source", "left_semi")
         losses = project_fields(cut, source="target", core_degree=F.lit(-1))
         nodes = (
             union_all([nodes.where(~is_weak), losses])

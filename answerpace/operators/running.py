@@ -84,6 +84,7 @@ def with_running(
     )
     piece = [_SLICE, *by]
 
+    # In these windows a group has one row per slice.
     whole_group = Window.partitionBy(*by)
     slice_totals = (
         sliced.groupBy(*piece)

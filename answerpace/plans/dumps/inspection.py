@@ -11,9 +11,8 @@ from answerpace.functions.dates import epoch_millis
 from answerpace.functions.records import attribute_of_key
 from answerpace.functions.text import is_blank, is_garbled_id, is_valid_long, parse_integer
 from answerpace.operators.rows import union_tagged
-from answerpace.plans.leaderboard.screening import POST_ATTRIBUTES
 from answerpace.registry import job
-from answerpace.sources.dumps import parse_lines
+from answerpace.sources.dumps import POST_ATTRIBUTES, parse_lines
 from answerpace.sources.quarantine import MALFORMED, write_apart
 from answerpace.sources.scratch import job_folder, write_parquet
 from answerpace.sources.tables import read_table

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.text import is_blank, is_garbled_id, is_valid_long
-from answerpace.operators.leaderboard import POST_COLUMNS, USER_COLUMNS
 from answerpace.operators.rows import union_tagged
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.dumps import attribute_name, parse_lines, screen_dump, typed_columns
+from answerpace.sources.dumps import (
+    POST_ATTRIBUTES,
+    USER_ATTRIBUTES,
+    parse_lines,
+    screen_dump,
+    typed_columns,
+)
 from answerpace.sources.lines import scan_lines
 from answerpace.sources.tables import USER_NAMES, read_table
 
-POST_ATTRIBUTES = [attribute_name(column) for column in POST_COLUMNS]
-USER_ATTRIBUTES = [attribute_name(column) for column in USER_COLUMNS]
-
 _POST_IDS_AND_DATE = (
     "id bigint, accepted_answer_id bigint, creation_date string, owner_user_id bigint"
 )

@@ -27,6 +27,7 @@ def fastest_overall(
         F.min("display_name").alias("display_name")
     )
     best = join_users_to_stats(regulars, names).orderBy(*_FASTEST_FIRST).limit(limit)
+    # The window holds no more than ``limit`` rows.
     position = F.row_number().over(Window.orderBy(*_FASTEST_FIRST))
     return best.select(position.alias("position"), "user_id", "display_name", *_FIGURES)
 

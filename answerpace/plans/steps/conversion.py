@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from answerpace.functions import dates, fields, text
 from answerpace.operators.rows import filter_not_blank, filter_not_null, project_fields
-from answerpace.plans.leaderboard.screening import USER_ATTRIBUTES
 from answerpace.plans.steps.combination import question_answer_pairs, user_means
 from answerpace.registry import job
-from answerpace.sources.dumps import parse_lines
+from answerpace.sources.dumps import USER_ATTRIBUTES, parse_lines
 from answerpace.sources.tables import read_table
 
 

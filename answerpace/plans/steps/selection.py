@@ -11,11 +11,10 @@ from answerpace.operators.pairs import (
     select_questions,
     with_latency,
 )
-from answerpace.plans.leaderboard.screening import POST_ATTRIBUTES, USER_ATTRIBUTES
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
-from answerpace.sources.dumps import dump_records
+from answerpace.sources.dumps import POST_ATTRIBUTES, USER_ATTRIBUTES, dump_records
 from answerpace.sources.tables import read_table
 
 

@@ -17,6 +17,10 @@ from answerpace.sources.lines import scan_lines, write_lines
 from answerpace.sources.quarantine import MALFORMED, quarantine
 from answerpace.sources.scratch import materialize
 
+# The attributes that the leaderboard reads.
+POST_ATTRIBUTES = ("Id", "PostTypeId", "AcceptedAnswerId", "CreationDate", "OwnerUserId")
+USER_ATTRIBUTES = ("Id", "DisplayName")
+
 
 def attribute_name(column: str) -> str:
     """The dump's name for a table column: ``post_type_id`` is ``PostTypeId``."""

@@ -8,7 +8,7 @@ Each table expects one writer at a time.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.joins import skewed_join
@@ -161,27 +161,37 @@ class UpsertTable:
         stamped = rows.withColumns({self.REMOVED: removed, self._BATCH: F.lit(batch).cast("long")})
         self._batches.write(stamped, batch)
         if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
-            self._compacted.write(self._merged(batch), batch)
+            self._compacted.write(self._merged(self._rows(batch)), batch)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        as_of: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table after its latest batch, or after batch ``as_of``.
 
-        ``matching`` holds values of some key columns; other keys are dropped before merging.
+        Two filters apply before the batches are merged. ``matching`` holds the wanted values of
+        some key columns. ``where`` reaches the Parquet scan; once a key's row meets it, all later
+        rows of that key must meet it too.
         """
         if as_of is None:
             as_of = max(self.batches(), default=0)
-        return self._merged(as_of, matching).drop(self.REMOVED, self._BATCH)
+        rows = self._rows(as_of)
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = skewed_join(rows, matching, matching.columns, "left_semi")
+        return self._merged(rows).drop(self.REMOVED, self._BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
         return self._batches.read(batch).where(~F.col(self.REMOVED)).drop(self.REMOVED, self._BATCH)
 
-    def _merged(self, as_of: int, matching: DataFrame | None = None) -> DataFrame:
+    def _rows(self, as_of: int) -> DataFrame:
         base = max((batch for batch in self._compacted.versions() if batch <= as_of), default=-1)
-        later = [batch for batch in self.batches() if base < batch <= as_of]
-        rows = self._batches.read(*later)
-        if base >= 0:
-            rows = rows.unionByName(self._compacted.read(base))
-        if matching is not None:
-            rows = skewed_join(rows, matching, matching.columns, "left_semi")
+        rows = self._batches.read(*(batch for batch in self.batches() if base < batch <= as_of))
+        return rows.unionByName(self._compacted.read(base)) if base >= 0 else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._BATCH).where(~F.col(self.REMOVED))

@@ -73,7 +73,12 @@ class AnswerSessions(StreamingJob):
 
     def _store(self, new_answers: DataFrame, batch: int) -> None:
         active_users = new_answers.select("user_id").distinct()
-        stored = self.sessions.read(as_of=batch - 1, matching=active_users)
+        (earliest_ms,) = new_answers.agg(F.min(F.unix_millis("answered_at"))).first()
+        # Sessions only ever grow, so those that ended long before the batch need not be read.
+        in_reach = F.col("last_at") >= F.timestamp_millis(
+            F.lit((earliest_ms or 0) - SESSION_GAP_MS)
+        )
+        stored = self.sessions.read(as_of=batch - 1, matching=active_users, where=in_reach)
         self.sessions.upsert(session_changes(stored, new_answers), batch)
 
     def read(self) -> DataFrame:
