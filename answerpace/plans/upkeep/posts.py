@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.text import is_valid_long
 from answerpace.operators.changes import is_delete
-from answerpace.operators.joins import salted_join, skewed_join
+from answerpace.operators.joins import salted_join
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import created_at
-from answerpace.operators.rows import filter_not_null, latest_per_key
+from answerpace.operators.rows import filter_not_null, latest_per_key, union_all
 from answerpace.registry import job
 from answerpace.sources.dumps import attribute_names, screen_dump, typed_columns
 from answerpace.sources.scratch import job_folder, materialize, write_parquet
@@ -63,32 +63,45 @@ def clean_posts_table(spark: SparkSession, data_dir: str, folder: str | None = N
     )
 
 
-def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert ``source``, which has one row per ``id``, and say in ``action`` what each row met.
+def merge_by_id(target: DataFrame, source: DataFrame, order: str) -> DataFrame:
+    """Upsert each id's last row of ``source`` by ``order``, and say in ``action`` what it met.
 
-    Ids that the source lacks stay as ``absent``: a broken line may hide them.
+    Ids that the source lacks stay as ``absent``: a broken line may hide them. One grouping by id
+    settles all but the few absent ids whose stored rows differ, which are then looked up.
     """
-    values = F.struct(*source.drop("id").columns)
-    stored = filter_not_null(target, ["id"]).select(*source.columns).distinct()
-    sole_values = F.when(F.count("*") == 1, F.max(values)).alias("sole_values")
-    known = stored.groupBy("id").agg(sole_values, F.lit(True).alias("is_known"))
+    columns = source.drop(order).columns
+    values = F.struct(*source.drop("id", order).columns)
+    incoming = source.select("id", order, values.alias("incoming"))
+    stacked = union_all([target.select("id", values.alias("stored")), incoming])
+
+    latest, lowest, highest = F.max_by("incoming", order), F.min("stored"), F.max("stored")
     action = (
-        F.when(F.isnull("is_known"), "inserted")
-        .when(F.col("sole_values").eqNullSafe(values), "unchanged")
+        F.when(latest.isNull(), "absent")
+        .when(lowest.isNull(), "inserted")
+        .when((lowest == latest) & (highest == latest), "unchanged")
         .otherwise("updated")
     )
-    merged = source.join(known, "id", "left").select(*source.columns, action.alias("action"))
-    absent = skewed_join(stored, source.select("id"), "id", "left_anti")
-    return merged.unionByName(absent.withColumn("action", F.lit("absent")))
+    per_id = materialize(
+        filter_not_null(stacked, ["id"])
+        .groupBy("id")
+        .agg(
+            F.coalesce(latest, lowest).alias("values"),
+            action.alias("action"),
+            (latest.isNotNull() | (lowest == highest)).alias("is_settled"),
+        )
+    )
+    unsettled = materialize(per_id.where("NOT is_settled").select("id", "action"))
+    versions = salted_join(target.select(*columns), unsettled, "id").distinct()
+    return per_id.where("is_settled").select("id", "values.*", "action").unionByName(versions)
 
 
 def merge_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Merge the numbered lines of a posts dump into ``table``; an id's last record wins."""
     fault = F.when(~is_valid_long("Id"), "bad_id")
     names, columns = attribute_names(_MERGED_POSTS), typed_columns(_MERGED_POSTS)
-    records = filter_not_null(screen_dump(lines, names, columns, quarantine_path, fault), ["id"])
-    source = materialize(latest_per_key(records, ["id"], "line_id").select(*POST_COLUMNS))
-    table.write(merge_by_id(table.read_latest(), source))
+    records = screen_dump(lines, names, columns, quarantine_path, fault)
+    source = records.select(*POST_COLUMNS, "line_id")
+    table.write(merge_by_id(table.read_latest(), source, "line_id"))
     return table.read_latest()
 
 

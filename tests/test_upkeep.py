@@ -9,7 +9,13 @@ from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.plain_sql import plain_sql
 from answerpace.plans.upkeep.accounts import erase_closed_accounts
 from answerpace.plans.upkeep.backfill import MonthlyTotals
-from answerpace.plans.upkeep.posts import LoggedPosts, apply_post_changes, clean_posts, merge_dump
+from answerpace.plans.upkeep.posts import (
+    LoggedPosts,
+    apply_post_changes,
+    clean_posts,
+    merge_by_id,
+    merge_dump,
+)
 from answerpace.plans.upkeep.refresh import RefreshedTotals
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
@@ -71,6 +77,19 @@ def test_merging_a_dump_is_all_or_nothing_and_repeatable(spark, tmp_path):
     ]
 
 
+def test_an_absent_id_keeps_each_of_its_versions_once(spark):
+    stored = [(1, None), (1, 5), (1, 5), (1, 6), (2, None), (2, None), (3, None), (None, 1)]
+    target = frame(spark, "id bigint, score int", stored)
+    source = frame(
+        spark, "id bigint, score int, place int", [(3, 9, 1), (3, None, 2), (None, 1, 3)]
+    )
+    assert sorted_rows(merge_by_id(target, source, "place")) == [
+        *((1, score, "absent") for score in (None, 5, 6)),
+        (2, None, "absent"),
+        (3, None, "unchanged"),
+    ]
+
+
 def test_a_log_may_be_applied_backwards_in_parts_and_twice(spark, awkward_dir, tmp_path):
     posts, log = (read_table(spark, awkward_dir, name) for name in ("posts", "post_changes"))
     table = LoggedPosts(spark, str(tmp_path / "posts"))
