@@ -140,4 +140,25 @@ pair_records AS (
 last_post_changes AS (
     SELECT * FROM post_changes
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_id DESC) = 1
+),
+-- The posts after the whole change log, and the per-user totals rebuilt from them.
+changed_posts AS (
+    SELECT *,
+           CASE WHEN creation_date
+                     SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{1,3}'
+                THEN epoch_ms(TRY_CAST(creation_date AS TIMESTAMP)) END AS ms
+    FROM (SELECT id, post_type_id, accepted_answer_id, creation_date, owner_user_id
+          FROM last_post_changes WHERE op <> 'delete'
+          UNION ALL
+          SELECT id, post_type_id, accepted_answer_id, creation_date, owner_user_id
+          FROM posts ANTI JOIN last_post_changes USING (id))
+),
+rebuilt_totals AS (
+    SELECT a.owner_user_id AS user_id, count(*) AS answer_count,
+           sum(a.ms - q.ms)::BIGINT AS total_latency_ms,
+           sum(a.ms - q.ms)::DOUBLE / count(*) / 1000 AS answer_speed
+    FROM changed_posts q JOIN changed_posts a ON a.id = q.accepted_answer_id
+    WHERE q.post_type_id = 1 AND a.post_type_id = 2
+      AND a.owner_user_id IS NOT NULL AND a.ms - q.ms >= 5000
+    GROUP BY a.owner_user_id
 )

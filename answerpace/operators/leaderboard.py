@@ -19,6 +19,9 @@ USER_COLUMNS = ("id", "display_name")
 LEADERBOARD_COLUMNS = ("user_id", "display_name", "answer_speed")
 LEADERBOARD_ORDER = ("answer_speed", "user_id", "display_name")
 
+# Two means that are no further apart than this count as the same.
+SAME_SPEED_SECONDS = 1e-6
+
 
 def select_users(users: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """``(user_id, display_name)`` of the users that have an id."""
@@ -69,7 +72,7 @@ def compare_leaderboards(
     right: DataFrame,
     keys: Sequence[str] = ("user_id", "display_name"),
     sides: tuple[str, str] = ("left", "right"),
-    tolerance: float = 1e-6,
+    tolerance: float = SAME_SPEED_SECONDS,
 ) -> DataFrame:
     """Set two leaderboards side by side, one row per distinct ``keys``; null keys are equal.
 

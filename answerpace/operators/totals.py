@@ -14,12 +14,12 @@ from answerpace.functions.dates import SECOND_MS
 from answerpace.operators.rows import copies_of
 
 
-def weighted_latency(pairs: DataFrame) -> Column:
+def weighted_latency(pairs: DataFrame, latency_ms: ColumnOrName = "latency_ms") -> Column:
     """The latency of a row times its copies, as a decimal.
 
     A 64-bit sum would overflow at six million pairs whose question date reads as 1970.
     """
-    return F.col("latency_ms").cast("decimal(18,0)") * copies_of(pairs).cast("decimal(18,0)")
+    return as_column(latency_ms).cast("decimal(18,0)") * copies_of(pairs).cast("decimal(18,0)")
 
 
 def count_where(pairs: DataFrame, condition: Column) -> Column:
@@ -37,10 +37,12 @@ def mean_seconds(total_ms: ColumnOrName, count: ColumnOrName) -> Column:
     return F.try_divide(as_column(total_ms).cast("double"), count) / SECOND_MS
 
 
-def speed_where(pairs: DataFrame, condition: Column | None = None) -> Column:
+def speed_where(
+    pairs: DataFrame, condition: Column | None = None, latency_ms: ColumnOrName = "latency_ms"
+) -> Column:
     """An aggregate for the mean seconds of the pairs that meet ``condition``, by default of all."""
     condition = F.lit(True) if condition is None else condition
-    total = F.sum(F.when(condition, weighted_latency(pairs)))
+    total = F.sum(F.when(condition, weighted_latency(pairs, latency_ms)))
     return mean_seconds(total, count_where(pairs, condition))
 
 

@@ -1,11 +1,10 @@
 """Per-user totals that follow the post change log instead of being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerpace.functions import ColumnOrName
 from answerpace.functions.dates import utc_month
-from answerpace.operators.changes import is_delete
+from answerpace.operators.changes import is_delete, latest_changes
 from answerpace.operators.joins import skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import (
@@ -33,60 +32,55 @@ from answerpace.sources.scratch import job_folder, materialize
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 
-_LINKED_POSTS = f"{TYPED_POST_KEYS}, link bigint, {COPIES} bigint"
-_LINKED_CHANGES = f"{_LINKED_POSTS}, change_id bigint"
+_LEDGER = f"{TYPED_POST_KEYS}, link bigint, {COPIES} bigint, change_id bigint"
 _USER_TOTALS = "user_id bigint, answer_count bigint, total_latency_ms decimal(38,0)"
 
 
-def _linked(posts: DataFrame, *others: ColumnOrName) -> DataFrame:
-    """The columns that pairs are made of, with dates parsed and the answer id as ``link``."""
-    narrow = posts.select(*POST_COLUMNS, *others)
-    return narrow.withColumns(
-        {"creation_date": created_at(posts), "link": answer_link(), COPIES: F.lit(1).cast("bigint")}
-    )
+def _entries(posts: DataFrame, link: Column, change_id: Column) -> DataFrame:
+    """Ledger entries that add one copy of each post, with its date parsed."""
+    entries = posts.select(*POST_COLUMNS, link.alias("link"), change_id.alias("change_id"))
+    one = F.lit(1).cast("bigint")
+    return entries.withColumns({"creation_date": created_at(posts), COPIES: one})
 
 
-def pair_differences(posts: DataFrame) -> DataFrame:
-    """Folded pairs whose ``copies`` are gained or, if negative, lost between two states.
+def pair_differences(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """The folded pairs that are gained or, with negative ``copies``, lost by adding ledger entries.
 
-    ``before`` and ``after`` say how many copies of each row of ``posts`` exist in that state.
+    ``earlier`` needs to hold only the entries that share a link with ``added``.
     """
+    entries = union_all([earlier.withColumn("before", F.col(COPIES)), added]).fillna(0, "before")
 
     def counted(side: DataFrame, name: str) -> DataFrame:
         states = F.struct(F.sum("before").alias("before"), F.sum("after").alias("after"))
         return side.groupBy(*side.drop("before", "after").columns).agg(states.alias(name))
 
-    questions = select_questions(posts, before="before", after="after").drop("question_id")
-    answers = select_answers(posts, before="before", after="after")
+    questions = select_questions(entries, before="before", after=COPIES).drop("question_id")
+    answers = select_answers(entries, before="before", after=COPIES)
     pairs = join_with_min_latency(counted(questions, "asked"), counted(answers, "answered"))
     gained = F.expr("asked.after * answered.after - asked.before * answered.before")
     return pairs.withColumn(COPIES, gained).where(F.col(COPIES) != 0)
 
 
-def _added(posts: DataFrame) -> DataFrame:
-    return posts.withColumns({"before": F.lit(0), "after": F.col(COPIES)})
-
-
 class RefreshedTotals:
     """Stored pair counts and latency sums per user, updated from batches of post changes.
 
-    A change can only alter the pairs of the answer ids that its post linked to before or after it.
-    Each batch pairs up just the posts with those links and adds the difference that the batch makes
-    to the totals of the users concerned.
+    The posts are kept as a ledger that only grows. A batch takes back the rows of each changed id
+    with negative ``copies`` and adds its new row, which has no link if the post is deleted. Only
+    the posts that share a link with those entries are paired up to see how the totals move.
 
-    A batch is recorded before its totals are derived from that record. A stop in between is made
-    good by the next call, and changes that are on record are never applied again.
+    A batch enters the ledger before its totals are derived from it. A stop in between is made good
+    by the next call, and a change is never applied once the ledger has it or a later one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._starting_posts = VersionedTable(spark, f"{folder}/posts", _LINKED_POSTS)
-        self._changes = UpsertTable(spark, f"{folder}/changes", _LINKED_CHANGES, ["id"])
+        self._ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
         self._totals = UpsertTable(spark, f"{folder}/totals", _USER_TOTALS, ["user_id"])
 
     def create(self, posts: DataFrame) -> None:
         """Store the totals of ``posts`` as batch 0, unless that is done already."""
-        self._starting_posts.write(fold_copies(filter_not_null(_linked(posts), ["link"])), 0)
-        pairs = pair_differences(_added(self._starting_posts.read(0)))
+        entries = _entries(posts, answer_link(), change_id=F.lit(None).cast("bigint"))
+        self._ledger.write(fold_copies(filter_not_null(entries, ["link"])), 0)
+        pairs = pair_differences(earlier=self._ledger.read(), added=self._ledger.read(0))
         self._totals.upsert(agg_count_sum(pairs), 0)
 
     def applied_batches(self) -> list[int]:
@@ -95,55 +89,54 @@ class RefreshedTotals:
 
     def refresh(self, changes: DataFrame) -> None:
         """Apply what is new in ``changes``, one batch per UTC month of ``changed_at``."""
-        batch = max(self._changes.batches(), default=0)
+        self._finish_last_batch()
+        month = utc_month("changed_at").alias("month")
+        monthly = changes.select(*POST_COLUMNS, "change_id", "op", month)
+        pending = self._unapplied(latest_per_key(monthly, ["id", "month"], "change_id"))
+        for (first_day,) in sorted(pending.select("month").distinct().collect()):
+            self.apply_batch(pending.where(F.col("month") == first_day))
+
+    def apply_batch(self, changes: DataFrame) -> None:
+        """Apply what is new in ``changes`` as one batch."""
+        batch = self._finish_last_batch() + 1
+        link = F.when(~is_delete(), answer_link())
+        new = self._unapplied(latest_changes(_entries(changes, link, F.col("change_id"))))
+        replaced = skewed_join(self._ledger.read_all(), new.select("id"), "id", "left_semi")
+        standing = fold_copies(replaced.drop("change_id")).where(F.col(COPIES) != 0)
+        self._ledger.write(union_all([new, standing.withColumn(COPIES, -F.col(COPIES))]), batch)
         self._update_totals(batch)
 
-        linked = _linked(changes, "change_id", "op", utc_month("changed_at").alias("month"))
-        # A deleted post is recorded as a row without a link, which pairs with nothing.
-        states = linked.withColumn("link", F.when(~is_delete(), F.col("link"))).drop("op")
-        pending = materialize(self._unapplied(latest_per_key(states, ["id", "month"], "change_id")))
-        for (month,) in sorted(pending.select("month").distinct().collect()):
-            batch += 1
-            of_month = pending.where(F.col("month") == month).drop("month")
-            self._changes.upsert(self._unapplied(of_month), batch)
-            self._update_totals(batch)
-
     def read(self) -> DataFrame:
         """The current totals and mean of every user who has a pair."""
         return with_integer_total(agg_finalize_mean(self._totals.read()))
 
     def _unapplied(self, changes: DataFrame) -> DataFrame:
-        applied = self._changes.read().select("id", F.col("change_id").alias("applied_id"))
+        recorded = filter_not_null(self._ledger.read_all(), ["change_id"])
+        applied = recorded.groupBy("id").agg(F.max("change_id").alias("applied_id"))
         is_new = F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id"))
-        return skewed_join(changes, applied, "id", "left").where(is_new).drop("applied_id")
+        return materialize(changes.join(applied, "id", "left").where(is_new).drop("applied_id"))
+
+    def _finish_last_batch(self) -> int:
+        """Derive the totals of a batch that was recorded just before a stop; return its number."""
+        applied = self.applied_batches()
+        if not applied:
+            raise FileNotFoundError("create the starting totals before applying changes to them")
+        recorded = self._ledger.versions()[-1]
+        if recorded not in applied:
+            self._update_totals(recorded)
+        return recorded
 
     def _update_totals(self, batch: int) -> None:
-        if batch in self._totals.batches():
-            return
-        difference = materialize(agg_count_sum(pair_differences(self._affected_posts(batch))))
+        added = filter_not_null(self._ledger.read(batch), ["link"])
+        links = added.select("link").distinct()
+        related = skewed_join(self._ledger.read(*range(batch)), links, "link", "left_semi")
+        difference = materialize(agg_count_sum(pair_differences(related, added)))
+
         earlier = self._totals.read(as_of=batch - 1, matching=difference.select("user_id"))
         totals = merge_totals(earlier.unionByName(difference))
         has_no_pairs = F.col("answer_count") == 0
         self._totals.upsert(totals.withColumn(UpsertTable.REMOVED, has_no_pairs), batch)
 
-    def _affected_posts(self, batch: int) -> DataFrame:
-        """The posts that share a link with a recorded batch, as they are before and after it."""
-        starting, earlier = self._starting_posts.read(0), self._changes.read(as_of=batch - 1)
-        changes = self._changes.read_batch(batch)
-        versions = union_all([starting, earlier])
-        replaced = skewed_join(versions, changes.select("id"), "id", "left_semi")
-        links = materialize(replaced.select("link").union(changes.select("link")).distinct())
-
-        def affected(posts: DataFrame) -> DataFrame:
-            return skewed_join(posts, links, "link", "left_semi")
-
-        unchanged_so_far = skewed_join(affected(starting), earlier.select("id"), "id", "left_anti")
-        before = unchanged_so_far.unionByName(affected(earlier).drop("change_id"))
-        old = skewed_join(before, changes.select("id", "change_id"), "id", "left").withColumns(
-            {"before": F.col(COPIES), "after": F.col(COPIES) * F.isnull("change_id").cast("int")}
-        )
-        return materialize(old.unionByName(_added(filter_not_null(changes, ["link"]))))
-
 
 @job
 def refresh_leaderboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,20 +1,23 @@
-"""The Spark session of the command line."""
+"""Opening a Spark session and changing its settings for a while."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Only for display: no result depends on the session's time zone.
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(app_name: str) -> SparkSession:
     """Return the running session or start one; master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from answerpace import cli
@@ -92,3 +94,9 @@ def test_run_keeps_a_jobs_tables_in_a_new_folder(spark, run, tmp_path):
 def test_staged_writes_nothing_if_an_input_is_missing(run, tmp_path, posts):
     assert run("staged", posts, tmp_path / "no-users", tmp_path / "out") == 1
     assert not (tmp_path / "out").exists()
+
+
+def test_the_readme_lists_every_job_but_the_single_steps():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    jobs = [name for name, job in all_jobs().items() if ".steps." not in job.__module__]
+    assert [name for name in jobs if f"| `{name}` |" not in readme] == []

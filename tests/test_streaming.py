@@ -14,6 +14,7 @@ from answerpace.streaming.pairing import AcceptedPairs
 from answerpace.streaming.replay import watch_lines
 from answerpace.streaming.sessions import AnswerSessions
 from answerpace.streaming.speeds import LatencyWindows, LiveLeaderboard
+from answerpace.streaming.totals import LiveTotals
 from tests.faults import crash_before_completing
 from tests.sites import (
     DAY,
@@ -126,6 +127,18 @@ def test_leaderboard_rewrites_only_changed_users_and_survives_a_repeated_batch(
     assert rows_of(job.leaderboard.read_batch(2)) == [(1, None, 3, 20.0)]
 
 
+def test_live_totals_take_back_a_withdrawn_answer_once_across_a_crash(spark, landing, folder):
+    job, withdrawal = LiveTotals(spark, folder), change(2, 0, "update", question(2))
+    with pytest.raises(Exception, match="create the starting totals"):
+        job.run(landing.rows(withdrawal, table="post_changes"))
+
+    job.totals.create(frame(spark, "posts", thread(1, 1, 10) + thread(2, 1, 30)))
+    with crash_before_completing("totals"):
+        job.run(landing.rows(withdrawal, table="post_changes"))
+    job.run(landing.rows(change(1, 0, "update", question(2, accepts=5)), table="post_changes"))
+    assert rows_of(job.read()) == [(1, 1, 30_000, 30.0)]
+
+
 def test_a_line_from_long_ago_still_updates_its_windows(spark, landing, folder):
     job = LatencyWindows(spark, folder)
     job.run(landing.lines(pair_line(1, HOUR), pair_line(1, 10, at=300 * DAY)))

@@ -107,7 +107,7 @@ def test_a_log_may_be_applied_backwards_in_parts_and_twice(spark, awkward_dir, t
     assert_matches_sql(table.read(), awkward_dir, plain_sql(apply_post_changes))
 
 
-@pytest.mark.parametrize("interrupted", ["changes", "totals"])
+@pytest.mark.parametrize("interrupted", ["ledger", "totals"])
 def test_refreshed_totals_count_nothing_twice_after_a_stop_or_a_replay(
     spark, tmp_path, interrupted
 ):
