@@ -15,7 +15,7 @@ from answerpace.registry import job
 from answerpace.sources.dumps import POST_ATTRIBUTES, parse_lines
 from answerpace.sources.quarantine import MALFORMED, write_apart
 from answerpace.sources.scratch import job_folder, write_parquet
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_tables
 
 DUMPS = ("posts", "users")
 
@@ -26,7 +26,7 @@ def both_dumps(post_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
 
 
 def _read_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return both_dumps(*(read_table(spark, data_dir, name) for name in ("post_lines", "user_lines")))
+    return both_dumps(*read_tables(spark, data_dir, "post_lines", "user_lines"))
 
 
 def _first_fault() -> Column:

@@ -73,6 +73,7 @@ def latency_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_pattern(posts: DataFrame) -> DataFrame:
     """Figures for each of the 168 UTC hours of the week in which a question may be asked."""
     pairs = folded_pairs(posts).select(hour_of_week("asked_at").alias("slot"), "latency_ms", COPIES)
+    # A pair with no copies in every slot keeps the empty ones.
     every_slot = posts.sparkSession.range(7 * 24, numPartitions=1)
     padded = pairs.union(every_slot.select(F.col("id").cast("int"), F.lit(0), F.lit(0)))
     quick = count_where(padded, F.col("latency_ms") <= HOUR_MS)

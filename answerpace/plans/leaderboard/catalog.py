@@ -19,7 +19,7 @@ from answerpace.operators.totals import count_where, speed_where
 from answerpace.registry import job
 from answerpace.rules import DEFAULT, WHOLE_SECONDS, Rules
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
-from answerpace.sources.tables import read_table, register_view, scan_table
+from answerpace.sources.tables import read_tables, register_view, scan_table
 
 
 @job
@@ -27,7 +27,7 @@ def answer_speed_leaderboard(
     spark: SparkSession, data_dir: str, min_seconds: float = DEFAULT.min_seconds
 ) -> DataFrame:
     """Rank users by the mean time from a question to their accepted answer, fastest first."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
+    posts, users = read_tables(spark, data_dir, "posts", "users")
     return build_leaderboard(posts, users, Rules(min_seconds=min_seconds))
 
 
@@ -71,5 +71,4 @@ def merge_with_archive(posts: DataFrame, pair_lines: DataFrame, users: DataFrame
 @job
 def all_time_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank users over current posts and the archived pair files together."""
-    tables = (read_table(spark, data_dir, table) for table in ("posts", "pair_lines", "users"))
-    return merge_with_archive(*tables)
+    return merge_with_archive(*read_tables(spark, data_dir, "posts", "pair_lines", "users"))

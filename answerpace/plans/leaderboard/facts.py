@@ -26,7 +26,7 @@ from answerpace.sources.delimited import with_fields
 from answerpace.sources.lines import scan_numbered_lines, write_lines
 from answerpace.sources.reports import REPORT_PARTS
 from answerpace.sources.scratch import job_folder, unique_name, write_parquet
-from answerpace.sources.tables import read_table, write_bucketed_table
+from answerpace.sources.tables import read_table, read_tables, write_bucketed_table
 
 _SORTED_FIELDS = ("latency_ms", "user_id", "answer_id")
 
@@ -93,8 +93,7 @@ def named_latencies(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def join_users_to_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single answer times behind the leaderboard with their user's name."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    return named_latencies(posts, users)
+    return named_latencies(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def write_sorted_latencies(posts: DataFrame, path: str, parts: int = REPORT_PARTS) -> None:

@@ -12,13 +12,13 @@ from answerpace.rules import DEFAULT, WHOLE_SECONDS
 from answerpace.sources.lines import restore_files, scan_lines
 from answerpace.sources.reports import parse_delimited_report, parse_tuple_report
 from answerpace.sources.scratch import job_folder
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_tables
 
 
 @job
 def reconcile_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the millisecond leaderboard (left) with the whole-second one (right) by user."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
+    posts, users = read_tables(spark, data_dir, "posts", "users")
     # The sides differ only from the join on, so Spark scans and shuffles the posts once for both.
     left, right = (speeds(folded_pairs(posts, rules)) for rules in (DEFAULT, WHOLE_SECONDS))
     compared = compare_leaderboards(left, right, keys=["user_id"])

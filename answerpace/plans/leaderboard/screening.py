@@ -22,7 +22,7 @@ from answerpace.sources.dumps import (
     typed_columns,
 )
 from answerpace.sources.lines import scan_lines
-from answerpace.sources.tables import USER_NAMES, read_table
+from answerpace.sources.tables import USER_NAMES, read_tables
 
 _POST_IDS_AND_DATE = (
     "id bigint, accepted_answer_id bigint, creation_date string, owner_user_id bigint"
@@ -119,5 +119,4 @@ def find_id_violations(post_lines: DataFrame, user_lines: DataFrame) -> DataFram
 @job
 def strict_id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every id text that would fail a strict run of the staged or the single-file job."""
-    dumps = (read_table(spark, data_dir, table) for table in ("post_lines", "user_lines"))
-    return find_id_violations(*dumps)
+    return find_id_violations(*read_tables(spark, data_dir, "post_lines", "user_lines"))

@@ -38,7 +38,7 @@ from answerpace.sources.reports import (
 )
 from answerpace.sources.scratch import job_folder
 from answerpace.sources.sequence_files import scan_sequence_file, sink_sequence_file
-from answerpace.sources.tables import USER_NAMES, read_table
+from answerpace.sources.tables import USER_NAMES, read_tables
 
 PAIR_PARTS = 10
 
@@ -154,7 +154,7 @@ def leaderboard_sequence_file(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Store the leaderboard as a SequenceFile keyed by the mean and load it back as a table."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
+    posts, users = read_tables(spark, data_dir, "posts", "users")
     output = job_folder(spark, folder)
     write_sequence(named_speeds(folded_pairs(posts), users), output)
     return read_sequence(spark, output)
@@ -170,5 +170,4 @@ def tag_user_records(pair_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
 @job
 def union_tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the pair files and the users dump into one data set, each row with its origin."""
-    tables = (read_table(spark, data_dir, table) for table in ("pair_lines", "user_lines"))
-    return tag_user_records(*tables)
+    return tag_user_records(*read_tables(spark, data_dir, "pair_lines", "user_lines"))

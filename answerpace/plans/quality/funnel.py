@@ -16,7 +16,7 @@ from answerpace.operators.rows import (
 )
 from answerpace.registry import job
 from answerpace.rules import ANSWER, DEFAULT, QUESTION
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_tables
 
 
 def _best_rows(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -84,6 +84,4 @@ def count_outcomes(
 @job
 def leaderboard_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which step questions drop out on their way to the leaderboard."""
-    return count_outcomes(
-        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    )
+    return count_outcomes(*read_tables(spark, data_dir, "posts", "users"))

@@ -18,7 +18,7 @@ from answerpace.operators.rows import (
 from answerpace.operators.totals import speeds
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_table, read_tables
 
 
 def _links(posts: DataFrame, column: str) -> DataFrame:
@@ -63,8 +63,7 @@ def find_broken_links(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dangling and contradictory ids that the leaderboard's joins drop or let through."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    return find_broken_links(posts, users)
+    return find_broken_links(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def find_repeats(table: DataFrame) -> DataFrame:
@@ -108,5 +107,4 @@ def find_shared_names(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def shared_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that several ranked users share, which make a printed report ambiguous."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    return find_shared_names(posts, users)
+    return find_shared_names(*read_tables(spark, data_dir, "posts", "users"))

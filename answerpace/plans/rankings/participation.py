@@ -11,7 +11,7 @@ from answerpace.operators.rows import filter_not_null, project_fields, union_all
 from answerpace.operators.totals import agg_count_sum, mean_seconds
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_tables
 
 
 def count_contributions(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def count_contributions(posts: DataFrame, users: DataFrame) -> DataFrame:
     kind = F.col("post_type_id")
     rows = project_fields(posts, user_id="owner_user_id", post_type_id=kind, id="id")
     owned = filter_not_null(rows, ["user_id", "id"]).where(kind.isin(QUESTION, ANSWER)).distinct()
-    judged = skewed_join(
-        owned, accepted_ids(posts).withColumnRenamed("answer_id", "id"), "id", "left"
-    )
+    accepted = accepted_ids(posts).withColumnRenamed("answer_id", "id")
+    judged = skewed_join(owned, accepted, "id", "left")
+    # Each user adds a row without a type, which keeps those who never posted.
     return (
         union_all([judged, user_ids(users)])
         .groupBy("user_id")
@@ -40,8 +40,7 @@ def count_contributions(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def user_acceptance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every user's questions, answers and accepted answers, ranked or not."""
-    posts, users = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    return count_contributions(posts, users)
+    return count_contributions(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def follow_cohorts(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -71,6 +70,4 @@ def follow_cohorts(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def cohort_answer_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether users answer faster as they stay longer, by the year they joined."""
-    return follow_cohorts(
-        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    )
+    return follow_cohorts(*read_tables(spark, data_dir, "posts", "users"))

@@ -12,7 +12,7 @@ from answerpace.operators.rows import project_fields
 from answerpace.operators.totals import speeds
 from answerpace.registry import job
 from answerpace.sources.scratch import materialize
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_table, read_tables
 
 _FASTEST_FIRST = ("answer_speed", "user_id")
 _FIGURES = ("answer_count", "answer_speed")
@@ -35,9 +35,7 @@ def fastest_overall(
 @job
 def top_fastest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 fastest users among those with enough answers for the mean to be trusted."""
-    return fastest_overall(
-        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users")
-    )
+    return fastest_overall(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def fastest_by_month(posts: DataFrame, limit: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ from answerpace.registry import job
 from answerpace.rules import Rules
 from answerpace.sources.dumps import typed_records
 from answerpace.sources.scratch import materialize
-from answerpace.sources.tables import TYPED_POST_KEYS, read_table
+from answerpace.sources.tables import TYPED_POST_KEYS, read_table, read_tables
 
 THRESHOLD_SECONDS = (0, 5, 60, 300, 3600)
 
@@ -38,7 +38,7 @@ def rank_users(posts: DataFrame, users: DataFrame) -> DataFrame:
 @job
 def leaderboard_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every ranked user a rank, a speed decile and the next speed to beat."""
-    return rank_users(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "users"))
+    return rank_users(*read_tables(spark, data_dir, "posts", "users"))
 
 
 def compare_ranks(old_posts: DataFrame, new_posts: DataFrame) -> DataFrame:
@@ -73,9 +73,8 @@ def rank_by_threshold(posts: DataFrame, thresholds: Sequence[int] = THRESHOLD_SE
         )
         for seconds in thresholds
     ]
-    boards = pairs.groupBy("user_id").agg(
-        F.array(*figures).alias("figures")
-    ).select(F.inline("figures"))
+    by_user = pairs.groupBy("user_id").agg(F.array(*figures).alias("figures"))
+    boards = by_user.select(F.inline("figures"))
     ranked = with_standing(boards.where(F.col("answer_count") > 0), "answer_speed", ["min_seconds"])
     return ranked.select(*boards.columns, F.col("rank").alias("speed_rank"))
 

@@ -11,7 +11,7 @@ from answerpace.operators.rows import project_fields, unfold_copies, union_tagge
 from answerpace.operators.running import after, before, with_running
 from answerpace.registry import job
 from answerpace.sources.scratch import job_folder, materialize, write_parquet
-from answerpace.sources.tables import read_table
+from answerpace.sources.tables import read_table, read_tables
 
 
 def name_versions(user_changes: DataFrame) -> DataFrame:
@@ -64,8 +64,7 @@ def credit_former_names(posts: DataFrame, user_changes: DataFrame) -> DataFrame:
 @job
 def name_at_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each accepted answer to the name that its author had when posting it."""
-    posts = read_table(spark, data_dir, "posts")
-    return credit_former_names(posts, read_table(spark, data_dir, "user_changes"))
+    return credit_former_names(*read_tables(spark, data_dir, "posts", "user_changes"))
 
 
 def erase_closed_accounts(
@@ -104,5 +103,5 @@ def erase_closed_accounts(
 @job
 def erase_deleted_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Remove closed accounts and detach their posts, so that they appear in no later report."""
-    tables = (read_table(spark, data_dir, table) for table in ("posts", "users", "user_changes"))
+    tables = read_tables(spark, data_dir, "posts", "users", "user_changes")
     return erase_closed_accounts(*tables, job_folder(spark, folder))

@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(_table_path(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several of the site's tables, in the order given."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def register_view(spark: SparkSession, data_dir: str, table: str) -> str:
     """Make one of the site's tables known to this session's catalog and return its name there."""
     name = unique_name(table)
