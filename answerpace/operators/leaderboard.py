@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.rows import filter_not_null, filter_sentinel, project_fields, union_all
 from answerpace.operators.sorting import sort_global
-from answerpace.operators.totals import speeds
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.rules import DEFAULT, Rules
 
 # The input columns that the leaderboard reads.
@@ -47,10 +46,9 @@ def join_users_to_pairs(pairs: DataFrame, named_users: DataFrame) -> DataFrame:
     return skewed_join(pairs, named_users, "user_id")
 
 
-def named_speeds(pairs: DataFrame, users: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """The leaderboard's rows for the given pairs, in no particular order."""
-    named = join_users_to_stats(speeds(pairs), select_users(users, rules))
-    return named.select(*LEADERBOARD_COLUMNS)
+def named_speeds(speeds: DataFrame, users: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """The leaderboard's rows for the given per-user speeds, in no particular order."""
+    return join_users_to_stats(speeds, select_users(users, rules)).select(*LEADERBOARD_COLUMNS)
 
 
 def build_leaderboard(posts: DataFrame, users: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
@@ -64,7 +62,7 @@ def build_leaderboard(posts: DataFrame, users: DataFrame, rules: Rules = DEFAULT
     Returns:
         ``(user_id, display_name, answer_speed)`` with the speed in seconds, without a limit.
     """
-    return sort_global(named_speeds(folded_pairs(posts, rules), users, rules), LEADERBOARD_ORDER)
+    return sort_global(named_speeds(user_speeds(posts, rules), users, rules), LEADERBOARD_ORDER)
 
 
 def compare_leaderboards(

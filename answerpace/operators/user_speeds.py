@@ -1,0 +1,75 @@
+"""Each user's mean latency, without listing the pairs of an answer id that crowds the table.
+
+A faulty export that writes one placeholder id into many questions and answers makes every one of
+those questions a pair with every one of those answers. Folding does not help, as the rows differ.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from answerpace.functions.dates import SECOND_MS, elapsed_ms
+from answerpace.operators.joins import hot_values
+from answerpace.operators.pairs import join_folded, select_answers, select_questions
+from answerpace.operators.rows import COPIES, fold_copies, project_fields, union_all
+from answerpace.operators.running import before, overall, with_running
+from answerpace.operators.totals import (
+    agg_count_sum,
+    agg_finalize_mean,
+    merge_totals,
+    speeds,
+    weighted_latency,
+)
+from answerpace.rules import DEFAULT, Rules
+
+
+def user_speeds(posts: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """``(user_id, answer_count, answer_speed)`` of every user who has a pair.
+
+    The call itself scans the ``id`` column once, to look for crowded ids.
+    """
+    questions = select_questions(posts, rules).drop("question_id")
+    answers = select_answers(posts, rules)
+    crowded = [post_id for post_id in hot_values(posts, "id") if post_id is not None]
+    if not crowded:
+        return speeds(join_folded(questions, answers, rules))
+
+    accepts_crowded, is_crowded = (
+        F.col(c).isin(crowded) for c in ("accepted_answer_id", "answer_id")
+    )
+    pairs = join_folded(questions.where(~accepts_crowded), answers.where(~is_crowded), rules)
+    unpaired = totals_per_answer(questions.where(accepts_crowded), answers.where(is_crowded), rules)
+    totals = merge_totals(agg_count_sum(pairs).unionByName(unpaired))
+    return agg_finalize_mean(totals).drop("total_latency_ms")
+
+
+def totals_per_answer(questions: DataFrame, answers: DataFrame, rules: Rules) -> DataFrame:
+    """The ``answer_count`` and ``total_latency_ms`` that each answer earns its ``user_id``.
+
+    Questions enter their answer id's timeline once the minimum latency has passed. An answer then
+    pairs with all questions before it, so their number and the sum of their times are enough.
+    """
+
+    def millis(instant: str) -> Column:
+        return elapsed_ms(F.timestamp_millis(F.lit(0)), instant, rules.whole_seconds)
+
+    asked = project_fields(questions, answer_id="accepted_answer_id", asked_ms=millis("asked_at"))
+    due = asked.withColumn("at", F.col("asked_ms") + round((rules.min_seconds or 0) * SECOND_MS))
+    answered = answers.select("answer_id", "user_id", millis("answered_at").alias("at"))
+    events = fold_copies(union_all([due, answered]))
+
+    frame = overall if rules.min_seconds is None else before
+    # At the same time, a question sorts before an answer because it has no user.
+    timeline = with_running(
+        events,
+        ["answer_id"],
+        ["at", "user_id"],
+        waiting=frame(F.sum, F.when(F.isnull("user_id"), F.col(COPIES))),
+        asked_total=frame(F.sum, weighted_latency(events, "asked_ms")),
+    )
+    waited_ms = F.col("at").cast("decimal(18,0)") * F.col("waiting") - F.col("asked_total")
+    return project_fields(
+        timeline.where(F.isnotnull("user_id") & (F.col("waiting") > 0)),
+        user_id="user_id",
+        answer_count=F.col("waiting") * F.col(COPIES),
+        total_latency_ms=waited_ms * F.col(COPIES),
+    )

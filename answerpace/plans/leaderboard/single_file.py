@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from answerpace.operators.leaderboard import named_speeds
-from answerpace.operators.pairs import folded_pairs
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.plans.leaderboard.screening import (
     SINGLE_FILE_CHECKS,
     screened_posts,
@@ -29,7 +29,7 @@ def run_single_file(
     rejects = f"{output.rstrip('/')}.quarantine/{unique_name('attempt')}"
     users = screened_users(spark, users_path, SINGLE_FILE_CHECKS, rejects, strict)
     posts = screened_posts(spark, posts_path, SINGLE_FILE_CHECKS, rejects, strict)
-    sink_tuple_report(named_speeds(folded_pairs(posts, SINGLE_FILE), users, SINGLE_FILE), output)
+    sink_tuple_report(named_speeds(user_speeds(posts, SINGLE_FILE), users, SINGLE_FILE), output)
 
 
 @job

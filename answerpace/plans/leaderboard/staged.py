@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.leaderboard import named_speeds, select_users
-from answerpace.operators.pairs import archived_pairs, folded_pairs, join_accepted_answers
+from answerpace.operators.pairs import archived_pairs, join_accepted_answers
 from answerpace.operators.rows import (
     filter_not_null,
     filter_post_type,
     project_fields,
     union_tagged,
 )
+from answerpace.operators.totals import speeds
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.plans.leaderboard.screening import STAGED_CHECKS, screened_posts, screened_users
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION, STAGED
@@ -81,7 +83,7 @@ def write_means(
     reason = F.when(F.col("user_id").isNull(), "bad owner id").alias("reason")
     quarantine(records.select(reason, "line"), f"{quarantine_dir}/pairs", strict)
     users = screened_users(spark, users_path, STAGED_CHECKS, quarantine_dir, strict)
-    means = named_speeds(archived_pairs(records, STAGED), users, STAGED)
+    means = named_speeds(speeds(archived_pairs(records, STAGED)), users, STAGED)
     sink_keyed_text(means, "user_id", ["display_name", "answer_speed"], output, parts)
 
 
@@ -156,7 +158,7 @@ def leaderboard_sequence_file(
     """Store the leaderboard as a SequenceFile keyed by the mean and load it back as a table."""
     posts, users = read_tables(spark, data_dir, "posts", "users")
     output = job_folder(spark, folder)
-    write_sequence(named_speeds(folded_pairs(posts), users), output)
+    write_sequence(named_speeds(user_speeds(posts), users), output)
     return read_sequence(spark, output)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.joins import salted_join, skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS, USER_COLUMNS, join_users_to_stats
-from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.rows import (
     COPIES,
     filter_not_null,
@@ -15,7 +14,7 @@ from answerpace.operators.rows import (
     union_all,
     union_tagged,
 )
-from answerpace.operators.totals import speeds
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.tables import read_table, read_tables
@@ -92,7 +91,7 @@ def find_shared_names(posts: DataFrame, users: DataFrame) -> DataFrame:
     names = project_fields(users, user_id="id", name_key=F.lower(F.trim("display_name")))
     distinct_names = names.where(F.col("name_key") != "").distinct()
     return (
-        join_users_to_stats(speeds(folded_pairs(posts)), distinct_names)
+        join_users_to_stats(user_speeds(posts), distinct_names)
         .groupBy("name_key")
         .agg(
             F.count("*").alias("user_count"),

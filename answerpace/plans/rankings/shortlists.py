@@ -10,6 +10,7 @@ from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.ranking import first_per_group, with_position
 from answerpace.operators.rows import project_fields
 from answerpace.operators.totals import speeds
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.registry import job
 from answerpace.sources.scratch import materialize
 from answerpace.sources.tables import read_table, read_tables
@@ -22,7 +23,7 @@ def fastest_overall(
     posts: DataFrame, users: DataFrame, limit: int = 100, min_answers: int = 5
 ) -> DataFrame:
     """The ``limit`` fastest known users with ``min_answers`` pairs, under one name each."""
-    regulars = speeds(folded_pairs(posts)).where(F.col("answer_count") >= min_answers)
+    regulars = user_speeds(posts).where(F.col("answer_count") >= min_answers)
     names = users.groupBy(F.col("id").alias("user_id")).agg(
         F.min("display_name").alias("display_name")
     )

@@ -9,7 +9,8 @@ from answerpace.operators.leaderboard import user_ids
 from answerpace.operators.pairs import folded_pairs, reaches_min_latency
 from answerpace.operators.ranking import with_standing
 from answerpace.operators.rows import project_fields, union_tagged
-from answerpace.operators.totals import count_where, speed_where, speeds
+from answerpace.operators.totals import count_where, speed_where
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.registry import job
 from answerpace.rules import Rules
 from answerpace.sources.dumps import typed_records
@@ -21,7 +22,7 @@ THRESHOLD_SECONDS = (0, 5, 60, 300, 3600)
 
 def rank_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Each known user's rank, decile, share of slower users and next speed to beat."""
-    known = speeds(folded_pairs(posts)).join(user_ids(users), "user_id")
+    known = user_speeds(posts).join(user_ids(users), "user_id")
     ranked = with_standing(known.select("user_id", "answer_speed"), "answer_speed")
     tenths_ahead = F.call_function("div", 10 * (F.col("rank") - 1), F.col("group_size"))
     return project_fields(
@@ -43,7 +44,7 @@ def leaderboard_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_ranks(old_posts: DataFrame, new_posts: DataFrame) -> DataFrame:
     """Each user's speed and rank in two versions of the posts; null on a side without pairs."""
-    sides = {"old": speeds(folded_pairs(old_posts)), "new": speeds(folded_pairs(new_posts))}
+    sides = {"old": user_speeds(old_posts), "new": user_speeds(new_posts)}
     ranked = with_standing(union_tagged(sides, "side"), "answer_speed", by=["side"])
     figures = (
         F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{name}")

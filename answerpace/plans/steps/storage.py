@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.leaderboard import POST_COLUMNS, named_speeds
-from answerpace.operators.pairs import folded_pairs
+from answerpace.operators.user_speeds import user_speeds
 from answerpace.plans.leaderboard.staged import write_sequence
 from answerpace.registry import job
 from answerpace.sources.delimited import PAIR_FIELDS, scan_delimited, sink_keyed_text
@@ -18,13 +18,13 @@ from answerpace.sources.reports import (
 )
 from answerpace.sources.scratch import job_folder
 from answerpace.sources.sequence_files import scan_sequence_file
-from answerpace.sources.tables import TYPED_POST_KEYS, read_table, register_view, scan_table
+from answerpace.sources.tables import TYPED_POST_KEYS, read_tables, register_view, scan_table
 
 
 def unsorted_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the sorts and report writers start from."""
-    pairs = folded_pairs(read_table(spark, data_dir, "posts"))
-    return named_speeds(pairs, read_table(spark, data_dir, "users"))
+    posts, users = read_tables(spark, data_dir, "posts", "users")
+    return named_speeds(user_speeds(posts), users)
 
 
 @job

@@ -13,7 +13,8 @@ from answerpace.sources import files
 from answerpace.sources.scratch import RollingTable
 
 # Several jobs remember every key that they have seen. RocksDB keeps that state off the heap.
-_STATE_SETTINGS = {
+# A value that the session sets itself wins.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -83,7 +84,7 @@ class StreamingJob(ABC):
         return self._launch(writer.outputMode("update"), name)
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        settings = dict(_STATE_SETTINGS)
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -5,14 +5,18 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from answerpace import DEFAULT, SINGLE_FILE, STAGED, WHOLE_SECONDS, Rules, build_leaderboard
 from answerpace.functions.dates import parse_instant
 from answerpace.operators.leaderboard import POST_COLUMNS, compare_leaderboards
+from answerpace.operators.pairs import join_with_min_latency, select_answers, select_questions
+from answerpace.operators.totals import agg_count_sum, merge_totals
+from answerpace.operators.user_speeds import totals_per_answer
 from answerpace.plans.leaderboard.catalog import answer_speed_leaderboard, catalog_leaderboard
 from answerpace.plans.steps import combination
 from answerpace.session import session_settings
-from answerpace.sources.tables import scan_table
+from answerpace.sources.tables import read_table, scan_table
 from tests import golden_site
 from tests.sites import answer, frame, question, rows_of, sorted_rows, thread
 
@@ -82,6 +86,32 @@ def test_copies_on_both_sides_are_weighed_without_overflow(spark):
     assert leaderboard(spark, posts, [ADA], STAGED) == [(1, "Ada", SINCE_1970)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("rules", [*PRESETS, Rules(min_seconds=0), Rules(min_seconds=None)])
+def test_running_sums_give_the_same_totals_as_pairing(spark, awkward_dir, rules):
+    posts = read_table(spark, awkward_dir, "posts")
+    few_ids = posts.withColumns({c: F.col(c) % 3 for c in ("id", "accepted_answer_id")})
+    sides = select_questions(few_ids, rules), select_answers(few_ids, rules)
+    paired = sorted_rows(agg_count_sum(join_with_min_latency(*sides, rules)))
+    assert sorted_rows(merge_totals(totals_per_answer(*sides, rules))) == paired
+
+
+def test_an_id_crowded_with_different_rows_is_ranked_without_listing_its_pairs(spark):
+    """200,000 questions and as many later answers share id 0, which makes 40 billion pairs."""
+    crowd = spark.range(400_000).selectExpr(
+        "0L AS id",
+        "if(id < 200000, 1, 2) AS post_type_id",
+        "0L AS accepted_answer_id",
+        "timestamp_seconds(id * 10) AS creation_date",
+        "4L AS owner_user_id",
+    )
+    posts = frame(spark, "posts", golden_site.POSTS).select(*POST_COLUMNS)
+    typed = posts.withColumn("creation_date", parse_instant("creation_date"))
+    board = build_leaderboard(typed.unionByName(crowd), frame(spark, "users", golden_site.USERS))
+    *faster, slowest = golden_site.LEADERBOARD
+    assert rows_of(board) == [*faster, (4, "Idle", 2_000_000.0), slowest]
+
+
 small_ids = st.none() | st.integers(-1, 3)
 random_posts = st.tuples(
     small_ids, st.sampled_from([1, 2, 2, 5]), small_ids, st.integers(0, 20_000)
