@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.functions.dates import HOUR_MS
-from answerpace.operators.joins import skewed_join
+from answerpace.operators.joins import salted_join
 from answerpace.operators.leaderboard import select_users
 from answerpace.operators.pairs import archived_pairs
 from answerpace.operators.totals import speed_where, speeds
@@ -40,7 +40,7 @@ class LiveLeaderboard(StreamingJob):
     def _store(self, changed_users: DataFrame, batch: int) -> None:
         # Repeats are dropped after the join, so a small batch does not shuffle all users.
         names = select_users(self.users, Rules(distinct_users=False))
-        self.leaderboard.upsert(skewed_join(names, changed_users, "user_id").distinct(), batch)
+        self.leaderboard.upsert(salted_join(names, changed_users, "user_id").distinct(), batch)
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()
