@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.llm import toxicity
 from answerpace.llm.byte_bpe import encode_and_decode
 from answerpace.llm.documents import over_all_cores, read_corpus_table
 from answerpace.llm.embedding_dedup import find_similar_vectors
 from answerpace.llm.exact_dedup import find_exact_copies
+from answerpace.llm.html_extraction import extract_main_text, fit_extractor
 from answerpace.llm.jaccard_join import find_near_copies
+from answerpace.llm.labels import training_labels, with_decisions
 from answerpace.llm.packing import pack_documents
+from answerpace.llm.quality import score_quality
 from answerpace.llm.substring_dedup import find_repeated_words
 from answerpace.llm.suffix_dedup import find_repeated_bytes
 from answerpace.llm.vocabulary import vocabulary_path
@@ -16,12 +20,41 @@ from answerpace.llm.vocabulary import vocabulary_path
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+QUALITY_THRESHOLD = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_corpus_table(spark, data_dir, "documents"))
 
 
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return training_labels(read_corpus_table(spark, data_dir, "labels"), column)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(over_all_cores(pages), fit_extractor(pages))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from the labels that are not held out."""
+    scored = score_quality(_documents(spark, data_dir), _labels(spark, data_dir, "quality"))
+    return with_decisions(scored, QUALITY_THRESHOLD)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the folder's documents and the labels that are not held out give."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return toxicity.fit_toxicity_model(docs, _labels(spark, data_dir, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity and locate its offending spans."""
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return with_decisions(scored, toxicity.THRESHOLD)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its exact copies stays."""
     return find_exact_copies(_documents(spark, data_dir))
