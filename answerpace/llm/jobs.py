@@ -117,3 +117,20 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that a cosine of 0.9 or more connects, keeping one of each group."""
     return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        html_extraction,
+        quality_scores,
+        toxicity_scores,
+        exact_dedup,
+        jaccard_join,
+        suffix_array_dedup,
+        substring_dedup,
+        embedding_dedup,
+        byte_bpe,
+        packing,
+    )
+}

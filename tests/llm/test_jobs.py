@@ -5,15 +5,16 @@ import random
 import zlib
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from answerpace.llm import jobs
+from answerpace.llm.__main__ import main
 from answerpace.plain_sql import plain_sql
 from answerpace.sources.scratch import materialize
 from answerpace.sources.tables import SCHEMAS
+from tests.compare import assert_matches_sql
 from tests.llm.corpora import bag, frame, odd_rows, stored_rows, with_clashing_columns, words
 from tests.llm.test_byte_bpe import library_encoding
 from tests.llm.test_repeats import brute_force
@@ -27,12 +28,14 @@ def sha256(content: bytes) -> str:
     "job", [jobs.exact_dedup, jobs.jaccard_join, jobs.substring_dedup, jobs.embedding_dedup]
 )
 def test_job_equals_its_sql(spark, sample_dir, job):
-    with duckdb.connect() as connection:
-        for table in [*SCHEMAS, "documents", "embeddings"]:
-            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-        result, expected = job(spark, sample_dir), connection.sql(plain_sql(job))
-        assert result.columns == expected.columns
-        assert bag(result) == bag(expected.fetchall())
+    tables = [*SCHEMAS, "documents", "embeddings"]
+    assert assert_matches_sql(job(spark, sample_dir), sample_dir, plain_sql(job), tables) > 0
+
+
+def test_command_line_stores_the_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("answerpace.llm.__main__.open_session", lambda name: spark)
+    main(["exact_dedup", sample_dir, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(stored_rows(sample_dir))
 
 
 def test_suffix_array_dedup_equals_a_dictionary_of_all_windows(spark, sample_dir):
@@ -89,7 +92,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     copied, edited, passage, own = (words(draw, 150) for _ in range(4))
     # The insults are made up for the test.
     toxic = f"{words(draw, 80)} idiot, moron, worthless stupid loser"
-    texts = [toxic, copied, copied.upper(), edited, f"{edited} x", f"{own}:{passage}", f"é{passage}"]
+    texts = [toxic, copied, copied.upper(), edited, f"{edited} x"]
+    texts += [f"{own}:{passage}", f"é{passage}"]
     docs = frame(spark, [*enumerate(texts), *odd_rows()]).withColumn("n_chars", F.length("text"))
     docs, gone = with_clashing_columns(docs), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
