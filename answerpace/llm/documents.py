@@ -44,10 +44,10 @@ def whole_row() -> Column:
 
 
 def first_row_per(rows: DataFrame, key: str, *order: Column) -> DataFrame:
-    """One :func:`whole_row` per key. Ties in ``order`` go to the least values, read as text.
+    """One :func:`whole_row` per key. Ties in ``order`` are broken by the rows' contents.
 
     Spark keeps the first row per key in every task before it shuffles, so no key can be hot.
     """
-    ties = F.col("row").dropFields("text").cast("string"), F.col("row.text")
+    ties = F.col("row").dropFields("text").cast("string"), F.xxhash64("row.text")
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order, *ties))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
