@@ -73,7 +73,8 @@ class BoostedTrees:
             errors = np.sqrt(np.abs(gradients) + 1e-9)
             rates = np.minimum(errors * rows_per_tree / errors.sum(), 1)
             rows = np.flatnonzero(draw.random(len(rates)) < rates)
-            sample, weighted = bins[:, rows], [x[rows] / rates[rows] for x in (gradients, curvatures)]
+            sample = bins[:, rows]
+            weighted = gradients[rows] / rates[rows], curvatures[rows] / rates[rows]
 
             leaves, asked, thresholds = np.zeros(len(rows), np.int64), [], []
             for _ in range(depth):

@@ -124,13 +124,13 @@ class Crf:
     def fit(
         cls, chains: Chains, tags: np.ndarray, counts: np.ndarray, n_features: int, ridge: float = 1
     ) -> "Crf":
-        """Maximize the likelihood of ``tags``; ``counts`` gives each token its sequence's weight."""
+        """Maximize the likelihood of ``tags``; ``counts`` has each token's sequence weight."""
         pairs = tags & np.roll(tags, 1) & chains.follows
         penalties = np.array([*[ridge] * n_features, ridge / 100, ridge])
 
         def totals(singles: np.ndarray, doubles: np.ndarray) -> np.ndarray:
-            per_feature = np.bincount(chains.features, (counts * singles)[chains.tokens], n_features)
-            return np.append(per_feature, [counts @ singles, counts @ doubles])
+            sums = np.bincount(chains.features, (counts * singles)[chains.tokens], n_features)
+            return np.append(sums, [counts @ singles, counts @ doubles])
 
         # Frequent features take smaller steps, which makes the problem far better conditioned.
         observed = totals(tags, pairs)

@@ -115,9 +115,9 @@ class Forest:
     def _read(self, html: str) -> None:
         # For each open element: its tag, the node that it belongs to and the tag of its block.
         self._stack, self._open = [("", self._add(-1, PAGE, 0), "")], Counter()
-        parts = _MARKUP.split(html.lstrip("﻿"))
+        parts = _MARKUP.split(html.lstrip("\ufeff"))
         self._pieces.append(parts[0])
-        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for is_end, tag, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
             if tag and (tag := tag.lower()) not in _IGNORED:
                 if is_end:
                     self._close(tag)
@@ -138,7 +138,7 @@ class Forest:
         if self._pieces:
             text = "".join(self._pieces)
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             if text and not text.isspace():
                 node = self._add(self._stack[-1][1], TEXT, 0)
                 self.runs.append([node, self._block, text, self._linked, len(self._pieces)])

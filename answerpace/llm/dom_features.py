@@ -1,4 +1,4 @@
-"""What the extractor knows about a node: its markup, its subtree, its siblings and its ancestors."""
+"""What the extractor knows about a node: its markup, subtree, siblings and ancestors."""
 
 import numpy as np
 
@@ -113,7 +113,9 @@ def _sibling_features(trees: Trees, chars: np.ndarray, blocks: np.ndarray) -> di
     }
 
 
-def _landmark_features(trees: Trees, prose: np.ndarray, is_plain: np.ndarray) -> dict[str, np.ndarray]:
+def _landmark_features(
+    trees: Trees, prose: np.ndarray, is_plain: np.ndarray
+) -> dict[str, np.ndarray]:
     """Where a node lies relative to the title, and to the element that is densest in prose."""
     nodes, parents = trees.nodes, trees.parents
     wrapped = np.where(trees.ends[parents] - parents <= 2, parents[parents], parents)

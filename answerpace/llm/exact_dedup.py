@@ -96,7 +96,7 @@ def find_exact_copies(docs: DataFrame, one_in: int | None = None) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame, one_in: int | None = None) -> DataFrame:
-    """Exactly one unchanged row of each group of :func:`find_exact_copies`, one that is ``kept``."""
+    """Of each group of :func:`find_exact_copies`, exactly one ``kept`` row, unchanged."""
     winners = heavy_hitters(materialize(docs.select(doc_id(), _digest())), one_in)
     rows = docs.select(whole_row(), doc_id(), _digest())
     contenders = rows.join(F.broadcast(winners), "digest", "left").where(

@@ -79,7 +79,8 @@ def _markup_labels(trees: Trees) -> tuple[np.ndarray, np.ndarray]:
     is_plain = inherited & (FURNITURE | mark_bits("form_element", "form_hint")) == 0
     labels = trees.in_subtree((trees.kinds == TEXT) & in_article & is_plain) > 0
     has_one = trees.in_subtree(trees.kinds == KINDS.index("article")) == 1
-    return labels, (labels & has_one & (trees.ends - trees.nodes <= _MAX_EXAMPLE_NODES))[trees.pages]
+    is_small = trees.ends - trees.nodes <= _MAX_EXAMPLE_NODES
+    return labels, (labels & has_one & is_small)[trees.pages]
 
 
 def _examples(pages: list[str], label: Callable[[Trees], tuple[np.ndarray, np.ndarray]]) -> Columns:

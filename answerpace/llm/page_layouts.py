@@ -45,7 +45,8 @@ class _Composer:
         return range(self.draw.randint(least, most))
 
     def words(self, typical: float, letter: str = _OTHER_LETTER, spread: float = 0.5) -> str:
-        return "x" + (letter * 5 + " ") * max(round(typical * self.draw.lognormvariate(0, spread)), 1)
+        count = round(typical * self.draw.lognormvariate(0, spread))
+        return "x" + (letter * 5 + " ") * max(count, 1)
 
     def name(self, hint: str) -> str:
         return self.draw.choice(HINT_WORDS[hint].split())
@@ -82,7 +83,8 @@ class _Composer:
             text = _element("div", text, name=body) if body else text
             entries.append(_element(tag, author, text, name=name))
         thread = _element("ol", *entries) if tag == "li" else "".join(entries)
-        return self.part("comments", self.heading(), thread, self.maybe(0.3, self.form()), marked=marked)
+        content = self.heading(), thread, self.maybe(0.3, self.form())
+        return self.part("comments", *content, marked=marked)
 
     def form(self) -> str:
         controls = _element("label", self.words(2)), "<input>", _element("button", self.words(1))
@@ -91,7 +93,8 @@ class _Composer:
 
     def insert(self, marked: bool = False) -> str:
         """A small piece of furniture that can stand anywhere."""
-        match self.draw.choice(["advert", "advert", "notice", "social", "sidebar", "form", "hidden"]):
+        kinds = ["advert", "advert", "notice", "social", "sidebar", "form", "hidden"]
+        match self.draw.choice(kinds):
             case "form":
                 return self.form()
             case "hidden":
@@ -104,7 +107,8 @@ class _Composer:
                 return _element("p", self.words(15), name=self.name(hint))
             case hint:
                 button = self.maybe(0.3, _element("button", self.words(1)))
-                return self.part(hint, self.remark(self.draw.choice([8, 25])), button, marked=marked)
+                remark = self.remark(self.draw.choice([8, 25]))
+                return self.part(hint, remark, button, marked=marked)
 
     def sidebar(self) -> str:
         boxes = [
@@ -134,7 +138,8 @@ class _Composer:
             case 3:
                 return _element("table", *(_element("tr", *cells("td", 2)) for _ in range(2)))
             case 4:
-                return _element("blockquote", *cells("p", 20) if self.chance(0.5) else self.prose(20))
+                quoted = cells("p", 20) if self.chance(0.5) else [self.prose(20)]
+                return _element("blockquote", *quoted)
             case 5:
                 return _element("section", _element("h2", self.prose(4)), *cells("p", 40))
             case 6 | 7:
@@ -166,9 +171,8 @@ class _Composer:
         if self.chance(0.04):
             return menu + self.insert(marked=True) + _element("footer", self.remark(12))
         brand = self.draw.choice([_element("h1", self.words(2)), self.remark(5), self.links(1)])
-        top = self.draw.choice(
-            [self.part("masthead", brand, menu), self.part("masthead", brand) + menu, menu, menu, ""]
-        )
+        mastheads = self.part("masthead", brand, menu), self.part("masthead", brand) + menu
+        top = self.draw.choice([*mastheads, menu, menu, ""])
         middle = self.maybe(0.3, self.insert()) + self.story() + self.maybe(0.2, self.insert())
         columns = [middle + self.maybe(0.4, self.comments())]
         if self.chance(0.5):
@@ -182,7 +186,9 @@ class _Composer:
             columns = [_element("div", *columns, name=name)]
         page = self.maybe(0.3, self.insert()) + top + "".join(columns)
         page += self.maybe(0.2, self.insert()) + self.maybe(0.9, footer)
-        return _element(self.draw.choice(["div"] * 5 + ["form"]), page) if self.chance(0.3) else page
+        if self.chance(0.3):
+            return _element(self.draw.choice(["div"] * 5 + ["form"]), page)
+        return page
 
 
 def compose_page(seed: int) -> str:

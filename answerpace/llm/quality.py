@@ -46,8 +46,8 @@ class FourierFeatures:
 
     def of(self, statistics: np.ndarray) -> np.ndarray:
         """One row of features per row of statistics."""
-        scaled = ((statistics - self.means) / self.deviations).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-        angles = scaled @ self.frequencies
+        scaled = (statistics - self.means) / self.deviations
+        angles = scaled.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS) @ self.frequencies
         return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
     def of_batches(

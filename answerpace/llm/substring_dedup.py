@@ -83,7 +83,7 @@ def recompress(parse: Parse, height: int) -> Parse:
 
 
 def parses(names: np.ndarray, starts: np.ndarray, length: int) -> Iterator[Parse]:
-    """The words and each higher parse, until no window that begins at ``starts`` has an interior."""
+    """The words and each higher parse, until no window at ``starts`` has an interior."""
     sizes = np.ones(len(names), np.uint64)
     parse = Parse(names, sizes, np.arange(len(starts)), starts, starts + length - 1)
     for height in count():

@@ -63,8 +63,8 @@ def _batch_builder(spark: SparkSession, schema: str) -> Callable[[Columns], pa.R
 
     def build(columns: Columns) -> pa.RecordBatch:
         typed = [
-            column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-            for column, field in zip(columns, fields, strict=True)
+            column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+            for column, kind in zip(columns, fields.types, strict=True)
         ]
         return pa.RecordBatch.from_arrays(typed, schema=fields)
 

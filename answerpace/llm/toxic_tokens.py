@@ -42,9 +42,7 @@ class Tokens:
         stems = (mix(mix(terms.packed(terms.starts, lengths.clip(0, n))) + n) for n in _STEM_BYTES)
         self.features = np.column_stack([terms.hashes(), *stems])
 
-    def chains(
-        self, known: pd.Index, chosen: np.ndarray | slice, sequences: np.ndarray
-    ) -> Chains:
+    def chains(self, known: pd.Index, chosen: np.ndarray | slice, sequences: np.ndarray) -> Chains:
         """The ``chosen`` tokens with their ``known`` features, cut where ``sequences`` changes."""
         numbers = known.get_indexer(self.features.ravel()).reshape(self.features.shape)
         counts, terms = (numbers >= 0).sum(axis=1), self.terms[chosen]

@@ -75,7 +75,8 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> Columns:
         """Each text's score and its runs of probably toxic tokens, as ranges of code points."""
         tokens = Tokens(texts)
-        marginals = self.tagger.infer(tokens.chains(self.known, slice(None), tokens.rows)).marginals()
+        chains = tokens.chains(self.known, slice(None), tokens.rows)
+        marginals = self.tagger.infer(chains).marginals()
         tagged = np.flatnonzero(marginals >= THRESHOLD)
         runs = run_bounds(changes(tokens.rows[tagged], tagged - np.arange(len(tagged))))
         first, last = (tagged[bound] for bound in runs)
@@ -124,7 +125,7 @@ def _fit_tagger(tokens: Tokens, is_toxic: np.ndarray, usable: np.ndarray) -> tup
 
 
 def _distinct_texts(texts: pa.Array) -> np.ndarray:
-    """True for one text per least shingle. Near copies would make each other's words look typical."""
+    """True for one text per least shingle. Near copies would make their words look typical."""
     words = Words.of(texts, lower_case=True)
     rows, starts = window_starts(words.offsets, 5)
     least = ~np.arange(len(texts), dtype=np.uint64)

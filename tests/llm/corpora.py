@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple]:
         (9005, nameless),
         (None, words(draw, 50)),
         (None, None),
-        (-9006, "Ünï çödé no break \x00 漢字 🙂 İ " * 30),
+        (-9006, "Ünï çödé\u00a0no\u2003break \x00 漢字 🙂 İ " * 30),
         (9007, "x" * 5000),
         (2**62, words(draw, 40_000)),
     ]

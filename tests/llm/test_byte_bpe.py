@@ -18,7 +18,7 @@ from tests.llm.corpora import bag, frame, odd_rows, with_clashing_columns
 def library_encoding() -> tiktoken.Encoding:
     lines = map(bytes.split, Path(vocabulary_path(BYTE_RANKS_FILE)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def test_lowest_rank_merges_first_and_ties_go_left(copies):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aest'lE19.é漢🙂  \n\t\x1c\x85  　́\x00"), min_size=1))
+@given(st.lists(st.text("aest'lE19.é漢🙂  \n\t\x1c\x85\u00a0\u2003\u3000\u0301\x00"), min_size=1))
 def test_ids_are_those_of_the_library_and_decode_to_the_text(codec, expected, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected, texts))

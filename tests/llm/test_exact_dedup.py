@@ -18,8 +18,8 @@ from tests.llm.corpora import bag, frame, odd_rows, with_clashing_columns
 
 def corpus():
     draw = random.Random(2)
-    texts = [draw.choice(["Hot text", "hOT TEXT", f"text {draw.randrange(90)}"]) for _ in range(400)]
-    return [*enumerate([*texts, "É", "é", "K", "K", "a b", "a  b"]), *odd_rows()]
+    texts = [draw.choice(["Hot", "hOT", f"text {draw.randrange(90)}"]) for _ in range(400)]
+    return [*enumerate([*texts, "É", "é", "K", "\u212a", "a b", "a  b"]), *odd_rows()]
 
 
 def brute_force(rows):

@@ -7,12 +7,7 @@ from hypothesis import strategies as st
 
 from answerpace.llm.boosting import BoostedTrees
 from answerpace.llm.dom import Forest
-from answerpace.llm.html_extraction import (
-    decode_tree,
-    extract_main_text,
-    fit_extractor,
-    main_texts,
-)
+from answerpace.llm.html_extraction import decode_tree, extract_main_text, fit_extractor, main_texts
 from answerpace.llm.page_layouts import MAIN_LETTER, compose_page
 from tests.llm.corpora import bag, frame, with_clashing_columns
 
@@ -21,9 +16,9 @@ PAGES = "page_id bigint, url string, html string"
 # A made-up story and the made-up furniture of the sites that print it.
 TITLE = "The mill turns again"
 LINES = [
-    "The old mill on the east bank has begun to turn again after forty years of standing still. " * 3,
+    "The old mill on the east bank has begun to turn again after forty years at rest. " * 3,
     "Nobody expected it.",
-    "Volunteers spent two summers clearing the race, and a carpenter rebuilt the wheel by hand. " * 2,
+    "Volunteers spent two summers clearing the race, and a carpenter rebuilt the wheel. " * 2,
 ]
 BODY = "".join(f"<p>{line}</p>" for line in LINES)
 STORY = f"<h1>{TITLE}</h1>{BODY}"
@@ -38,15 +33,15 @@ LAYOUTS = {
     "names": (
         f"<body class=has-sidebar><div id=cookieBanner>We use cookies. <button>OK</button></div>"
         f"<div class=main-menu>{LINKS}</div><div class=row><div class=sidebar>{CHATTER}</div>"
-        f"<div class='post tag-social'>{STORY}</div></div>{f'<div class=comment>{CHATTER}</div>' * 4}"
-        "<div class=site-footer>Imprint and terms</div>"
+        f"<div class='post tag-social'>{STORY}</div></div>"
+        f"{f'<div class=comment>{CHATTER}</div>' * 4}<div class=site-footer>Imprint and terms</div>"
     ),
     "nameless": (
         f"<div class=x1><div class=x2>{LINKS}</div><div class=x3><div class=x4>{STORY}</div>"
-        f"<div class=x5><h3>More</h3>{LINKS}</div></div><div class=x6>&copy; Valley Post</div></div>"
+        f"<div class=x5><h3>More</h3>{LINKS}</div></div><div class=x6>&copy; The Post</div></div>"
     ),
     "table": (
-        f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>&copy; Valley Post <a>Terms</a></table>"
+        f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>&copy; The Post <a>Terms</a></table>"
     ),
     "furniture_inside": (
         f"<nav>{LINKS}</nav><article><header><h1>{TITLE}</h1></header><p>{LINES[0]}</p>"

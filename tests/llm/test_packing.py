@@ -19,7 +19,7 @@ def unpacked(ids: bytes) -> list[int]:
 )
 def test_pieces_fill_the_sequences_and_add_up_to_the_documents(spark, file_name, word_by_word):
     draw = random.Random(4)
-    parts = [*"aeΣ's1.é́  \n\x0b\x1c\x85 ", "'ll", "<|endoftext|>", "the"]
+    parts = [*"aeΣ's1.é\u0301  \n\x0b\x1c\x85\u00a0", "'ll", "<|endoftext|>", "the"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(200))) for _ in range(200)]
     rows, path = [*enumerate(texts), *odd_rows()], vocabulary_path(file_name)
     pieces = pack_documents(with_clashing_columns(frame(spark, rows)), path, 1, 64, word_by_word)

@@ -6,12 +6,7 @@ import pyarrow as pa
 import pytest
 
 from answerpace.llm.labels import training_labels, with_decisions
-from answerpace.llm.quality import (
-    FourierFeatures,
-    fit_quality_model,
-    isotonic_curve,
-    score_quality,
-)
+from answerpace.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve, score_quality
 from answerpace.llm.text_statistics import document_statistics, measure
 from tests.llm.corpora import bag, frame, odd_rows, with_clashing_columns, words
 
@@ -65,7 +60,8 @@ def test_unlabelled_and_odd_rows_are_scored(spark):
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1), ([(1, 0), (2, 0)], 0)])
 def test_too_few_labels(spark, labels, score):
     docs = frame(spark, [(1, "a"), (2, "b c"), (3, None)])
-    assert {row.score for row in score_quality(docs, frame(spark, labels, LABELS)).collect()} == {score}
+    scored = score_quality(docs, frame(spark, labels, LABELS))
+    assert {row.score for row in scored.collect()} == {score}
 
 
 def test_empty_table(spark):
