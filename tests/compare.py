@@ -1,6 +1,7 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -10,11 +11,11 @@ from answerpace.plain_sql import with_common_relations
 from answerpace.sources.tables import SCHEMAS
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a statement in DuckDB with the site's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in tables:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(statement))
 
@@ -45,9 +46,11 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS
+) -> int:
     """Check names, types and rows (in any order) against a statement; return the row count."""
-    actual, expected = _without_zone(result.toArrow()), _without_zone(run_sql(data_dir, statement))
+    actual, expected = map(_without_zone, (result.toArrow(), run_sql(data_dir, statement, tables)))
     assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} of {expected.num_rows} rows"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
