@@ -1,19 +1,22 @@
 """Bringing equal windows of text together, wherever in the corpus they are.
 
 A method gives every window an *anchor* that depends only on the window's content. Consecutive
-windows mostly share theirs and travel as one *segment*. Equal windows have equal anchors, so no
-repeat is lost by these steps:
-
-1. Anchors are counted over the corpus, and only the segments of shared anchors are cut out.
-2. An anchor with too many different segments, such as one at the edge of a licence text, is
-   replaced by anchors that see more of the window. The last level sees all of it.
-3. Equal segments are folded into one with a count, so a group of copies is as cheap as a pair.
-4. Segments are shuffled by anchor into shards of bounded size, where the method compares them.
-
-Hashes only decide which texts meet; whether windows are equal is decided on the texts.
+windows mostly share theirs and form one *segment*. Equal windows have equal anchors, so no repeat
+is lost by these steps:
+
+1. Anchors are counted over the corpus, and only the segments of shared anchors are followed up.
+2. Segments with the same SHA-256 digest are folded into one with a count before any text moves, so
+   a large group of copies costs little more than a pair.
+3. The distinct segments are cut out and shuffled by anchor into shards of bounded size, where the
+   method compares their windows.
+4. An anchor can have too many distinct segments for a shard, as at the edge of a licence text.
+   Those are searched like a corpus of their own, with anchors that see more of each window. The
+   last level sees all of it.
 """
 
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -22,16 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerpace.llm.arrays import byte_view, list_view, merge_spans, rows_of, span_column
-from answerpace.llm.documents import DOC_KEY, SPANS, doc_key, text_bytes
+from answerpace.llm.documents import SPANS, doc_key, text_bytes
 from answerpace.llm.tasks import Columns, map_partitions, map_slices, slices, stored_result
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.rows import union_all
+from answerpace.operators.rows import project_fields
 from answerpace.sources.scratch import materialize
 
 # Where a text repeats itself with a short period, a segment ends after about this many windows.
 MAX_SEGMENT_WINDOWS = 2048
 _SHARD_BYTES = 1 << 20
-_SEGMENTS = f"{DOC_KEY}, position bigint, anchor bigint, text binary"
+_DIGEST_BYTES = 16
 
 
 class Segments(NamedTuple):
@@ -73,56 +76,61 @@ def _cut(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
     return [content[a:b] for a, b in zip((base + starts).tolist(), (base + ends).tolist())]
 
 
-def _shared_segments(texts: DataFrame, method: RepeatMethod) -> DataFrame:
-    """The segments whose anchor occurs more than once in the corpus."""
-
-    def locate(docs: pa.RecordBatch) -> Columns:
-        rows, starts, ends, anchors, may_repeat = method.segments(docs["text"], 0)
-        return [docs["doc"].take(rows), starts, ends, anchors.view(np.int64), 1 + may_repeat]
-
-    def cut_out(docs: pa.RecordBatch) -> Columns:
-        places, offsets = list_view(docs["places"])
-        rows = rows_of(offsets)
-        starts, ends, anchors = (field.to_numpy() for field in places.flatten())
-        return [docs["doc"].take(rows), starts, anchors, _cut(docs["text"], rows, starts, ends)]
-
-    def shared_places() -> DataFrame:
-        schema = f"{DOC_KEY}, start int, end int, anchor bigint, weight int"
-        located = materialize(map_slices(texts, locate, schema, size=method.slice_size))
-        counts = located.groupBy("anchor").agg(F.sum("weight").alias("occurrences"))
-        shared = skewed_join(located, counts.where("occurrences > 1"), "anchor", "left_semi")
-        place = F.struct("start", "end", "anchor")
-        return shared.groupBy("doc").agg(F.collect_set(place).alias("places"))
-
-    places = stored_result(texts.sparkSession, shared_places)
-    ordered = places.withColumn("places", F.sort_array("places"))
-    return map_slices(skewed_join(texts, ordered, "doc"), cut_out, _SEGMENTS)
-
-
-def _thinned_out(segments: DataFrame, method: RepeatMethod, max_per_anchor: int) -> DataFrame:
-    """The same windows in stored segments, with few different ones per anchor, and a digest."""
-
-    def cut_anew(crowd: DataFrame, level: int) -> DataFrame:
-        def cut(old: pa.RecordBatch) -> Columns:
-            rows, starts, ends, anchors, _ = method.segments(old["text"], level)
-            positions = old["position"].to_numpy()[rows] + starts
-            texts = _cut(old["text"], rows, starts, ends)
-            return [old["doc"].take(rows), positions, anchors.view(np.int64), texts]
-
-        return map_slices(crowd, cut, _SEGMENTS, size=method.slice_size)
+def _shared_places(texts: DataFrame, method: RepeatMethod, level: int) -> DataFrame:
+    """``(key, start, end, anchor, digest, copies)`` of the segments whose anchor occurs twice.
 
-    def store(table: DataFrame) -> DataFrame:
-        return materialize(table.withColumn("digest", F.unhex(F.sha2("text", 256).substr(1, 32))))
+    Rows without an anchor are ranges that are already known to repeat.
+    """
 
-    settled, segments = [], store(segments)
-    for level in range(1, method.levels):
-        sizes = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > max_per_anchor).select("anchor"))
-        if crowded.isEmpty():
-            break
-        settled.append(skewed_join(segments, crowded, "anchor", "left_anti"))
-        segments = store(cut_anew(skewed_join(segments, crowded, "anchor", "left_semi"), level))
-    return union_all([*settled, segments])
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in chain.from_iterable(slices(b, "text", method.slice_size) for b in batches):
+            rows, starts, ends, anchors, may_repeat = method.segments(some["text"], level)
+            pieces = _cut(some["text"], rows, starts, ends)
+            digests = pa.array([sha256(p).digest()[:_DIGEST_BYTES] for p in pieces], pa.binary())
+            # A segment that one text has several times is settled here and travels only once.
+            alike = rows * len(rows) + digests.dictionary_encode().indices.to_numpy()
+            _, first, kind, counts = np.unique_all(alike)
+            found = [starts, ends, anchors.view(np.int64), digests, some["copies"].take(rows)]
+            yield [column.take(first) for column in (some["key"].take(rows), *found, may_repeat)]
+            if (again := counts[kind] > 1).any():
+                rows, starts, ends = merge_spans(rows[again], starts[again], ends[again])
+                yield [some["key"].take(rows), starts, ends, *[pa.nulls(len(rows))] * 4]
+
+    def shared() -> DataFrame:
+        schema = (
+            f"key {texts.schema['key'].dataType.simpleString()}, start int, end int, "
+            "anchor bigint, digest binary, copies bigint, may_repeat boolean"
+        )
+        located = materialize(map_partitions(texts, locate, schema))
+        occurs_twice = (F.sum("copies") > 1) | F.bool_or("may_repeat")
+        anchors = located.groupBy("anchor").agg(occurs_twice.alias("is_shared")).where("is_shared")
+        open_places = located.where(F.isnotnull("anchor"))
+        followed = skewed_join(open_places, materialize(anchors), "anchor", "left_semi")
+        return followed.union(located.where(F.isnull("anchor"))).drop("may_repeat")
+
+    return stored_result(texts.sparkSession, shared)
+
+
+def _distinct_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(anchor, digest, copies, text)``, each cut from one of the texts that have it."""
+
+    def cut_out(some: pa.RecordBatch) -> Columns:
+        wanted, offsets = list_view(some["wanted"])
+        starts, ends, *described = wanted.flatten()
+        pieces = _cut(some["text"], rows_of(offsets), starts.to_numpy(), ends.to_numpy())
+        return [*described, pieces]
+
+    segment = F.struct("start", "end", "anchor", "digest", "copies")
+    wanted = (
+        places.groupBy("anchor", "digest")
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "end")).alias("first"))
+        .select("*", "first.*")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(segment)).alias("wanted"))
+    )
+    sources = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key")
+    schema = "anchor bigint, digest binary, copies bigint, text binary"
+    return materialize(map_slices(sources.drop("key"), cut_out, schema))
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,27 +150,42 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _repeated_spans(segments: DataFrame, method: RepeatMethod) -> DataFrame:
-    """``(doc, spans)``: compare the distinct segments and lead their repeats back to all copies."""
+def _compare_in_shards(segments: DataFrame, method: RepeatMethod) -> DataFrame:
+    """``(key, spans)``: the repeats in each of the distinct segments, by its digest."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in _shards(batches):
             rows, starts, ends, has_twin = method.compare(shard["text"])
-            repeats = has_twin | (shard["count"].to_numpy() > 1)[rows]
+            repeats = has_twin | (shard["copies"].to_numpy() > 1)[rows]
             spans = merge_spans(rows[repeats], starts[repeats], ends[repeats])
-            yield [shard["anchor"], shard["digest"], span_column(*spans, len(shard))]
-
-    distinct = segments.groupBy("anchor", "digest", "text").count()
-    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    found = map_partitions(by_anchor, compare, f"anchor bigint, digest binary, spans {SPANS}")
-    found = materialize(found.where(F.size("spans") > 0))
-    placed = skewed_join(segments.drop("text"), found, ["anchor", "digest"])
-    span = F.struct(*((F.col("position") + F.col(end)).alias(end) for end in ("start", "end")))
-    return (
-        placed.select("doc", "position", F.inline("spans"))
-        .groupBy("doc")
-        .agg(F.collect_set(span).alias("spans"))
-    )
+            yield [shard["digest"], span_column(*spans, len(shard))]
+
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
+    found = map_partitions(by_anchor, compare, f"key binary, spans {SPANS}")
+    return materialize(found.where(F.size("spans") > 0))
+
+
+def _search(texts: DataFrame, method: RepeatMethod, max_per_anchor: int, level: int) -> DataFrame:
+    """``(key, spans)`` for those rows of ``(key, copies, text)`` that hold a repeat."""
+    places = _shared_places(texts, method, level)
+    settled, places = places.where(F.isnull("anchor")), places.where(F.isnotnull("anchor"))
+    segments = _distinct_segments(texts, places)
+
+    sizes = segments.groupBy("anchor").count()
+    crowded = materialize(sizes.where(F.col("count") > max_per_anchor).select("anchor"))
+    if level + 1 == method.levels or crowded.isEmpty():
+        found = _compare_in_shards(segments, method)
+    else:
+        crowd, calm = (skewed_join(segments, crowded, "anchor", how) for how in ("semi", "anti"))
+        crowd = materialize(project_fields(crowd, key="digest", copies="copies", text="text"))
+        found = _search(crowd, method, max_per_anchor, level + 1)
+        found = materialize(found).union(_compare_in_shards(calm, method))
+
+    offsets = project_fields(places, owner="key", key="digest", offset="start")
+    inside = skewed_join(offsets, found, "key").select("owner", "offset", F.inline("spans"))
+    shifted = inside.select("owner", *(F.col("offset") + F.col(end) for end in ("start", "end")))
+    spans = settled.select("key", "start", "end").union(shifted)
+    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def with_repeats(
@@ -173,10 +196,7 @@ def with_repeats(
     The spans may overlap and are in no order; a text without repeats has null. A shard holds about
     a megabyte of segments, plus at most ``max_per_anchor`` that complete an anchor.
     """
-
-    def search() -> DataFrame:
-        segments = _shared_segments(docs.select(doc_key(), text_bytes()), method)
-        return _repeated_spans(_thinned_out(segments, method, max_per_anchor), method)
-
-    spans = stored_result(docs.sparkSession, search)
-    return skewed_join(docs.select(doc_key(), *columns), spans, "doc", "left").drop("doc")
+    key = doc_key().alias("key")
+    texts = docs.select(key, F.lit(1).cast("bigint").alias("copies"), text_bytes())
+    spans = stored_result(docs.sparkSession, lambda: _search(texts, method, max_per_anchor, 0))
+    return skewed_join(docs.select(key, *columns), spans, "key", "left").drop("key")
