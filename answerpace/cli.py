@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'list' shows")
     run.add_argument("data_dir", help="holds posts.parquet, users.parquet and so on")
-    run.add_argument("--folder", help="a new folder to keep the tables and files the job writes")
+    run.add_argument("--folder", help="where the job keeps its tables; some jobs can resume in it")
 
     catalog = add("catalog", _catalog, "posts_table", "users_table")
     catalog.add_argument("--min-seconds", type=float, default=DEFAULT.min_seconds)

@@ -14,7 +14,7 @@ from answerpace.operators.totals import agg_count_sum, agg_finalize_mean
 from answerpace.plans.leaderboard.screening import STAGED_CHECKS, screened_posts, screened_users
 from answerpace.registry import job
 from answerpace.sources.lines import restore_files
-from answerpace.sources.scratch import job_folder, unique_name
+from answerpace.sources.scratch import resumable_folder, unique_name
 from answerpace.sources.stores import OutputStore
 
 STAGES = ("pairs", "totals", "leaderboard")
@@ -26,7 +26,7 @@ def run_resumable(
     """Run the stages up to ``until`` that ``output`` lacks, and return that stage's table.
 
     A complete stage is never redone, so once the pairs are stored the posts dump is not read again.
-    What a stopped run left half written is ignored.
+    What a stopped run left half written is ignored. The leaderboard comes fastest first.
     """
     store = OutputStore(spark, output)
     rejects = f"{output}/quarantine/{unique_name('attempt')}"
@@ -40,18 +40,19 @@ def run_resumable(
     def leaderboard() -> DataFrame:
         users = select_users(screened_users(spark, users_path, STAGED_CHECKS, rejects))
         named = join_users_to_stats(agg_finalize_mean(store.read("totals")), users)
-        return sort_global(named.select(*LEADERBOARD_COLUMNS), LEADERBOARD_ORDER)
+        return named.select(*LEADERBOARD_COLUMNS)
 
     for stage, build in zip(STAGES[: STAGES.index(until) + 1], (pairs, totals, leaderboard)):
         if stage not in store.completed():
             store.write(stage, build())
-    return store.read(until)
+    stored = store.read(until)
+    return sort_global(stored, LEADERBOARD_ORDER) if until == STAGES[-1] else stored
 
 
 @job
 def leaderboard_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the leaderboard from the dumps in two sittings: stop after the pairs, then resume."""
     posts, users = (restore_files(spark, data_dir, dump) for dump in ("post_lines", "user_lines"))
-    output = job_folder(spark, folder)
+    output = resumable_folder(spark, folder)
     run_resumable(spark, posts, users, output, until="pairs")
     return run_resumable(spark, posts, users, output)

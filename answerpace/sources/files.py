@@ -27,6 +27,16 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output already exists: {path}")
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Tell whether a file begins with the given bytes."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, hadoop_path = resolve(spark, folder)

@@ -1,27 +1,43 @@
 """Text files as tables with one row per line, and back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerpace.functions import ColumnOrName, as_column
+from answerpace.sources import files
 from answerpace.sources.scratch import materialize, scratch_path
 from answerpace.sources.tables import read_table
 
+# Spark's text reader drops this character at the start of a file, and only there.
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _line_with_mark(where: Column) -> Column:
+    return F.concat(F.when(where, _BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file or a folder of them as ``(line)``. Large files are split among tasks."""
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_numbered_lines(spark: SparkSession, path: str, keep_marks: bool = False) -> DataFrame:
     """Read text as ``(line_id, file_name, line)``, numbered from 1 across the files in name order.
 
     Tasks number their own lines. Only one row per file split is put in order to find where each
-    split starts, so the text itself is never sorted.
+    split starts, so the text itself is never sorted. With ``keep_marks``, a byte-order mark at the
+    start of a file is part of its first line.
     """
-    split = ["file_path", "file_block_start"]
+    split, text = ["file_path", "file_block_start"], spark.read.text(path)
+    marked = [
+        file.rpartition("/")[2]
+        for file in (text.inputFiles() if keep_marks else ())
+        if files.starts_with(spark, unquote(file), _BYTE_ORDER_MARK.encode())
+    ]
     lines = materialize(
-        spark.read.text(path).select(
+        text.select(
             *(f"_metadata.{field}" for field in [*split, "file_name"]),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
@@ -31,10 +47,13 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .select(*split, (F.sum("size").over(up_to_split) - F.col("last_serial")).alias("shift"))
+        .withColumn("shift", F.sum("size").over(up_to_split) - F.col("last_serial"))
     )
+    is_first = F.expr("file_block_start = 0 AND serial + size = last_serial + 1")
     return lines.join(shifts, split).select(
-        (F.col("serial") + F.col("shift")).alias("line_id"), "file_name", "line"
+        (F.col("serial") + F.col("shift")).alias("line_id"),
+        "file_name",
+        _line_with_mark(is_first & F.col("file_name").isin(marked)),
     )
 
 
@@ -43,8 +62,19 @@ def write_lines(df: DataFrame, line: ColumnOrName, path: str) -> None:
     df.select(as_column(line).alias("line")).write.text(path, compression="none")
 
 
+def land_lines(lines: DataFrame, path: str) -> None:
+    """Write the ``line`` column such that every line reads back unchanged, wherever it lands.
+
+    A file whose first line begins with a byte-order mark gets another one for the reader to drop.
+    """
+    # The lower 33 bits count the rows of a partition.
+    numbered = lines.select("line", (F.monotonically_increasing_id() % (1 << 33)).alias("row"))
+    at_risk = (F.col("row") == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    write_lines(numbered, _line_with_mark(at_risk), path)
+
+
 def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Unpack a table of archived lines into text files and return their folder."""
     folder = scratch_path(spark, table)
-    write_lines(read_table(spark, data_dir, table), "line", folder)
+    land_lines(read_table(spark, data_dir, table), folder)
     return folder

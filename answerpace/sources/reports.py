@@ -39,7 +39,8 @@ def sink_tuple_report(leaderboard: DataFrame, path: str) -> None:
 
 def scan_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a report as ``(position, line)``, numbered from 1 across its files."""
-    return scan_numbered_lines(spark, path).select(F.col("line_id").alias("position"), "line")
+    lines = scan_numbered_lines(spark, path, keep_marks=True)
+    return lines.select(F.col("line_id").alias("position"), "line")
 
 
 def parse_delimited_report(lines: DataFrame) -> DataFrame:

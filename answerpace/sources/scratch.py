@@ -45,6 +45,11 @@ def job_folder(spark: SparkSession, folder: str | None) -> str:
     return folder
 
 
+def resumable_folder(spark: SparkSession, folder: str | None) -> str:
+    """Like :func:`job_folder`, for a job that goes on with whatever ``folder`` already holds."""
+    return scratch_path(spark, "job") if folder is None else folder
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored rows."""
     df.write.parquet(path)

@@ -9,7 +9,7 @@ from answerpace.operators.pairs import dated
 from answerpace.operators.rows import filter_not_null
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.scratch import job_folder
+from answerpace.sources.scratch import resumable_folder
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import SCHEMAS, read_table
 from answerpace.streaming.base import StreamingJob, event_time, first_sightings
@@ -77,6 +77,6 @@ def stream_daily_activity(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Count incoming questions and answers per day, setting aside rows over a day late."""
-    posts = read_table(spark, data_dir, "posts").drop("title", "tags", "body")
-    activity = DailyActivity(spark, job_folder(spark, folder))
+    posts = read_table(spark, data_dir, "posts")
+    activity = DailyActivity(spark, resumable_folder(spark, folder))
     return replay_rows(activity, posts, "loaded_at")

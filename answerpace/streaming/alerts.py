@@ -8,7 +8,7 @@ from answerpace.functions.dates import DAY_MS, plus_ms
 from answerpace.operators.rows import filter_not_null, project_fields
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
-from answerpace.sources.scratch import job_folder
+from answerpace.sources.scratch import resumable_folder
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob
@@ -83,4 +83,4 @@ def stream_unanswered_alerts(
     posts = read_table(spark, data_dir, "posts").select(
         "id", "post_type_id", "parent_id", "loaded_at"
     )
-    return replay_rows(UnansweredAlerts(spark, job_folder(spark, folder)), posts, "loaded_at")
+    return replay_rows(UnansweredAlerts(spark, resumable_folder(spark, folder)), posts, "loaded_at")

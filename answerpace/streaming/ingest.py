@@ -9,7 +9,7 @@ from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.registry import job
 from answerpace.sources.dumps import attribute_names, parse_lines, typed_columns
 from answerpace.sources.quarantine import MALFORMED
-from answerpace.sources.scratch import job_folder
+from answerpace.sources.scratch import resumable_folder
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 from answerpace.streaming.base import StreamingJob, first_sightings
@@ -55,7 +55,7 @@ class DumpIngest(StreamingJob):
 @job
 def stream_dump_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load dump files into a typed posts table as they land, storing each distinct record once."""
-    ingest = DumpIngest(spark, job_folder(spark, folder))
+    ingest = DumpIngest(spark, resumable_folder(spark, folder))
     return replay_lines(ingest, read_table(spark, data_dir, "post_lines"))
 
 
@@ -87,5 +87,5 @@ class PostUpserts(StreamingJob):
 @job
 def stream_post_upserts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the latest state of every changed post from changes that arrive out of order."""
-    upserts = PostUpserts(spark, job_folder(spark, folder))
+    upserts = PostUpserts(spark, resumable_folder(spark, folder))
     return replay_rows(upserts, read_table(spark, data_dir, "post_changes"))

@@ -1,20 +1,16 @@
 """Feeding stored history through a streaming job, to fill its tables or to try it out."""
 
-import math
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.sources import files
-from answerpace.sources.scratch import scratch_path
+from answerpace.sources.lines import land_lines
+from answerpace.sources.scratch import unique_name
 from answerpace.streaming.base import StreamingJob
 
-_MIN_DELIVERIES = 3
-_ROWS_PER_DELIVERY = 500_000_000
-# Every state partition opens a database of its own, which is not worth it for fewer rows.
-_MIN_ROWS_PER_STATE_PARTITION = 20_000
+DELIVERIES = 3
 
 
 def watch_lines(spark: SparkSession, landing: str, **options: str) -> DataFrame:
@@ -25,42 +21,49 @@ def watch_lines(spark: SparkSession, landing: str, **options: str) -> DataFrame:
     return spark.readStream.options(**options).text(landing, recursiveFileLookup=True).toDF("line")
 
 
-def replay_lines(job: StreamingJob, lines: DataFrame) -> DataFrame:
+def replay_lines(job: StreamingJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Land a table of lines as text files, in ``line_id`` order, and return the job's result."""
     rows = lines.select(F.col("line_id").alias("_arrival"), "line")
-    return _replay(job, rows, "text", lambda landing: watch_lines(job.spark, landing))
+    _prepare(job, rows, deliveries, land_lines)
+    return _deliver(job, lambda landing: watch_lines(job.spark, landing))
 
 
-def replay_rows(job: StreamingJob, table: DataFrame, arrival_time: str | None = None) -> DataFrame:
+def replay_rows(
+    job: StreamingJob,
+    table: DataFrame,
+    arrival_time: str | None = None,
+    deliveries: int = DELIVERIES,
+) -> DataFrame:
     """Land a table in order of ``arrival_time``, or else as stored, and return the job's result."""
     arrival = F.unix_micros(arrival_time) if arrival_time else F.monotonically_increasing_id()
+    rows = table.withColumn("_arrival", arrival)
+    _prepare(job, rows, deliveries, lambda part, path: part.write.parquet(path))
     reader = job.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    return _replay(job, table.withColumn("_arrival", arrival), "parquet", reader.parquet)
+    return _deliver(job, reader.parquet)
 
 
-def _replay(
-    job: StreamingJob, rows: DataFrame, file_format: str, watch: Callable[[str], DataFrame]
-) -> DataFrame:
-    """Land one delivery after another. For each, the job resumes from its checkpoint and stops."""
-    spark, size = job.spark, rows.count()
-    if job.state_partitions is None:
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        job = replace(job, state_partitions=min(most, 1 + size // _MIN_ROWS_PER_STATE_PARTITION))
+def _prepare(
+    job: StreamingJob, rows: DataFrame, deliveries: int, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Cut the rows into even deliveries by ``_arrival``, unless an earlier call has done so."""
+    if files.exists(job.spark, f"{job.folder}/deliveries"):
+        return
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.approxQuantile("_arrival", shares, 0.1 / deliveries)
+    delivery = sum((F.when(F.col("_arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    draft = f"{job.folder}/{unique_name('draft')}"
+    for number in range(len(cuts) + 1):
+        write(rows.where(delivery == number).drop("_arrival"), f"{draft}/{number:06d}")
+    files.move(job.spark, draft, f"{job.folder}/deliveries")
+
 
-    waiting, landing = scratch_path(spark, "deliveries"), scratch_path(spark, "landing")
-    deliveries = _with_delivery(rows, max(_MIN_DELIVERIES, math.ceil(size / _ROWS_PER_DELIVERY)))
-    deliveries.write.partitionBy("delivery").format(file_format).save(waiting)
+def _deliver(job: StreamingJob, watch: Callable[[str], DataFrame]) -> DataFrame:
+    """Land one delivery after another. For each, the job resumes from its checkpoint and stops."""
+    spark, waiting, landing = job.spark, f"{job.folder}/deliveries", f"{job.folder}/landing"
+    if files.list_names(spark, landing):
+        job.run(watch(landing))
     files.make_folder(spark, landing)
     for name in files.list_names(spark, waiting):
-        if name.startswith("delivery="):
-            files.move(spark, f"{waiting}/{name}", f"{landing}/{name.replace('=', '-')}")
-            job.run(watch(landing))
+        files.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
+        job.run(watch(landing))
     return job.read()
-
-
-def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
-    """Replace ``_arrival`` by the number of one of ``deliveries`` consecutive, even parts."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = F.lit(rows.approxQuantile("_arrival", shares, 0.1 / deliveries)).cast("array<double>")
-    number = F.size(F.filter(cuts, lambda cut: F.col("_arrival") > cut))
-    return rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0")).drop("_arrival")

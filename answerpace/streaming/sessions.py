@@ -9,7 +9,7 @@ from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import select_answers
 from answerpace.operators.rows import union_all
 from answerpace.registry import job
-from answerpace.sources.scratch import job_folder
+from answerpace.sources.scratch import resumable_folder
 from answerpace.sources.stores import UpsertTable
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob, first_sightings
@@ -91,4 +91,4 @@ def stream_answer_sessions(
 ) -> DataFrame:
     """Group each user's answers into sittings, joining two when a late answer closes the gap."""
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS)
-    return replay_rows(AnswerSessions(spark, job_folder(spark, folder)), posts)
+    return replay_rows(AnswerSessions(spark, resumable_folder(spark, folder)), posts)

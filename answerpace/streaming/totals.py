@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.plans.upkeep.refresh import RefreshedTotals
 from answerpace.registry import job
-from answerpace.sources.scratch import job_folder, own_scratch
+from answerpace.sources.scratch import own_scratch, resumable_folder
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob
 from answerpace.streaming.replay import replay_rows
@@ -38,6 +38,6 @@ def stream_refresh_leaderboard(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Keep per-user totals current from the change stream, taking back withdrawn answers."""
-    live = LiveTotals(spark, job_folder(spark, folder))
+    live = LiveTotals(spark, resumable_folder(spark, folder))
     live.totals.create(read_table(spark, data_dir, "posts"))
     return replay_rows(live, read_table(spark, data_dir, "post_changes"))

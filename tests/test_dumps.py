@@ -7,8 +7,18 @@ from answerpace.plans.dumps import inspection, loading
 from answerpace.plans.leaderboard.catalog import catalog_leaderboard
 from answerpace.sources.dumps import scan_xml_rows, write_dump
 from answerpace.sources.tables import SCHEMAS, read_table
+from answerpace.streaming.ingest import stream_dump_ingest
 from tests import golden_site
-from tests.sites import frame, numbered, part_files, record, rows_of, sorted_rows, write_text
+from tests.sites import (
+    frame,
+    numbered,
+    part_files,
+    record,
+    rows_of,
+    sorted_rows,
+    write_site,
+    write_text,
+)
 
 
 def test_loaded_tables_serve_the_leaderboard_and_rejects_are_kept(spark, tmp_path):
@@ -69,3 +79,11 @@ def test_every_line_is_a_wrapper_a_sound_record_or_quarantined(spark, tmp_path):
     assert dict(rows_of(found.select("reason", "line"))) == faulty
     assert sum(part_files(tmp_path / "out/posts/sound"), []) == [sound, sound]
     assert sum(part_files(tmp_path / "out/users/sound"), []) == ['\t<row Id="1"/>']
+
+
+def test_a_marked_line_is_no_record_even_at_the_start_of_a_landed_file(spark, tmp_path):
+    lines = ["\ufeff" + record(row) for row in golden_site.POSTS]
+    data_dir = write_site(tmp_path, post_lines=numbered({"dump.xml": lines}))
+    assert inspection.dump_file_manifest(spark, data_dir).first().malformed_count == len(lines)
+    assert loading.load_posts_dump(spark, data_dir).count() == 0
+    assert stream_dump_ingest(spark, data_dir).count() == 0
