@@ -4,6 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from answerpace.operators.rows import union_all
+from answerpace.sources import files
+from answerpace.sources.scratch import scratch_path
+
 
 def sort_global(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending across as many partitions as the data needs."""
@@ -18,7 +22,11 @@ def sort_into_ranges(df: DataFrame, order: Sequence[str], parts: int) -> DataFra
 def sort_single_partition(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into one partition, for a report that has to be a single file.
 
-    The shuffle keeps all earlier steps parallel, and the sort spills to disk. It is still one task,
-    so anything larger than a per-user summary belongs in :func:`sort_into_ranges`.
+    Many tasks sort and store a range each; the one partition only reads the ranges back in order.
+    Anything that need not be one file belongs in :func:`sort_into_ranges`.
     """
-    return df.repartition(1).sortWithinPartitions(*order)
+    spark = df.sparkSession
+    folder, reader = scratch_path(spark, "ranges"), spark.read.schema(df.schema)
+    sort_global(df, order).write.option("maxRecordsPerFile", 0).parquet(folder)
+    parts = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+    return union_all(reader.parquet(f"{folder}/{part}") for part in parts).coalesce(1)

@@ -1,7 +1,8 @@
 """How the file-based jobs read the dumps, and which ids each of them insists on.
 
 A job only looks at the ids that it needs: the owner of a question, for example, is never read. A
-record with a garbled id in such a place is quarantined, and fails the job in strict mode.
+record with a garbled id in such a place is quarantined, and fails the job in strict mode. The
+staged job also insists that an answer has an id at all.
 """
 
 from collections.abc import Callable, Mapping
@@ -28,7 +29,7 @@ _POST_IDS_AND_DATE = (
     "id bigint, accepted_answer_id bigint, creation_date string, owner_user_id bigint"
 )
 
-# For each inspected attribute, the condition on a record under which it is inspected.
+# For each inspected attribute, the condition on a record under which the job rejects it.
 Inspections = Mapping[str, Column]
 
 
@@ -47,23 +48,24 @@ def _has_type(post_type: int) -> Column:
 
 def _staged_post_ids() -> Inspections:
     return {
-        "AcceptedAnswerId": _has_type(QUESTION),
-        "Id": _has_type(ANSWER) & is_valid_long("OwnerUserId"),
+        "AcceptedAnswerId": _has_type(QUESTION) & is_garbled_id("AcceptedAnswerId"),
+        "Id": _has_type(ANSWER) & is_valid_long("OwnerUserId") & ~is_valid_long("Id"),
     }
 
 
 def _single_file_post_ids() -> Inspections:
     dated = ~is_blank("CreationDate")
     complete_answer = _has_type(ANSWER) & dated & ~is_blank("Id") & ~is_blank("OwnerUserId")
-    return {"AcceptedAnswerId": dated, "Id": complete_answer, "OwnerUserId": complete_answer}
+    read = {"AcceptedAnswerId": dated, "Id": complete_answer, "OwnerUserId": complete_answer}
+    return {name: is_read & is_garbled_id(name) for name, is_read in read.items()}
 
 
-STAGED_CHECKS = IdChecks(posts=_staged_post_ids, users=lambda: {"Id": F.lit(True)})
+STAGED_CHECKS = IdChecks(posts=_staged_post_ids, users=lambda: {"Id": is_garbled_id("Id")})
 SINGLE_FILE_CHECKS = IdChecks(posts=_single_file_post_ids)
 
 
 def _first_fault(inspections: Inspections) -> Column | None:
-    faults = [F.when(on & is_garbled_id(name), f"bad {name}") for name, on in inspections.items()]
+    faults = [F.when(is_bad, f"bad {name}") for name, is_bad in inspections.items()]
     return F.coalesce(*faults) if faults else None
 
 
@@ -89,7 +91,7 @@ def screened_users(
 def _violations(records: DataFrame, inspections_by_job: Mapping[str, Inspections]) -> DataFrame:
     findings = [
         F.when(
-            on & is_garbled_id(name),
+            is_bad,
             F.struct(
                 F.lit(job_name).alias("job"),
                 F.lit(name).alias("attribute"),
@@ -97,14 +99,14 @@ def _violations(records: DataFrame, inspections_by_job: Mapping[str, Inspections
             ),
         )
         for job_name, inspections in inspections_by_job.items()
-        for name, on in inspections.items()
+        for name, is_bad in inspections.items()
     ]
     found = records.select("line_id", F.explode(F.array(*findings)).alias("finding"))
     return found.where(F.col("finding").isNotNull()).select("line_id", "finding.*")
 
 
 def find_id_violations(post_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
-    """One row per job, line and inspected attribute whose id is garbled."""
+    """One row per job, line and inspected attribute whose id is rejected."""
     jobs = {"staged": STAGED_CHECKS, "single_file": SINGLE_FILE_CHECKS}
     posts = _violations(
         parse_lines(post_lines, POST_ATTRIBUTES), {name: c.posts() for name, c in jobs.items()}

@@ -13,4 +13,5 @@ FROM (SELECT 'staged' AS job, 'AcceptedAnswerId' AS attribute, * FROM post_recor
       SELECT 'single_file', unnest(['Id', 'OwnerUserId']), * FROM post_records
       WHERE value['PostTypeId'].text = '2' AND value['CreationDate'].filled IS NOT NULL
         AND value['Id'].filled IS NOT NULL AND value['OwnerUserId'].filled IS NOT NULL)
-WHERE value[attribute].filled IS NOT NULL AND value[attribute].number IS NULL
+WHERE value[attribute].number IS NULL
+  AND (value[attribute].filled IS NOT NULL OR (job, dump, attribute) = ('staged', 'posts', 'Id'))

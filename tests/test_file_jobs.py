@@ -5,16 +5,18 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
+from answerpace.operators.sorting import sort_single_partition
 from answerpace.plans.leaderboard import facts, staged
 from answerpace.plans.leaderboard.reconcile import compare_reports
-from answerpace.plans.leaderboard.resumable import run_resumable
+from answerpace.plans.leaderboard.resumable import leaderboard_restart, run_resumable
 from answerpace.plans.leaderboard.single_file import run_single_file
 from answerpace.plans.steps.combination import counted_latencies
 from answerpace.session import session_settings
+from answerpace.sources import reports
 from answerpace.sources.lines import restore_files, scan_numbered_lines
 from answerpace.sources.quarantine import RejectedInput
 from tests import golden_site
-from tests.sites import part_files, record, rows_of, sorted_rows, thread, write_text
+from tests.sites import frame, part_files, record, rows_of, sorted_rows, thread, write_text
 
 
 def write_dumps(folder, posts=golden_site.POSTS, users=golden_site.USERS) -> tuple[str, str]:
@@ -112,6 +114,7 @@ QUESTION, ANSWER = thread(50, 1, 10)
 GARBLED = {
     "accepted id": ([{**QUESTION, "accepted_answer_id": "x"}], [], {"staged", "single_file"}),
     "answer id": ([{**ANSWER, "id": "x"}], [], {"staged", "single_file"}),
+    "no answer id": ([{**ANSWER, "id": None, "body": "x"}], [], {"staged"}),
     "answer owner": ([{**ANSWER, "owner_user_id": "x"}], [], {"single_file"}),
     "user id": ([], [{"id": "x"}], {"staged"}),
     "question id and owner": ([{**QUESTION, "id": "x", "owner_user_id": "x"}], [], set()),
@@ -191,3 +194,24 @@ def test_lines_are_numbered_in_order_when_files_are_split_among_tasks(spark, tmp
         found = sorted_rows(scan_numbered_lines(spark, str(tmp_path)))
     in_order = [(name, line) for name, lines in files.items() for line in lines]
     assert found == [(number, *line) for number, line in enumerate(in_order, 1)]
+
+
+def test_a_name_keeps_its_byte_order_mark_at_the_start_of_a_report_file(spark, tmp_path):
+    rows = [(user, "\ufeffAnn", float(user)) for user in range(20)]
+    board = frame(spark, "user_id bigint, display_name string, answer_speed double", rows)
+    reports.sink_delimited_report(board, f"{tmp_path}/the report")
+    lines = reports.scan_report_lines(spark, f"{tmp_path}/the report")
+    assert sorted_rows(reports.parse_delimited_report(lines).drop("position")) == rows
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_partition_only_joins_ranges_that_many_tasks_sorted(spark):
+    ordered = sort_single_partition(spark.range(5000).select(F.hash("id").alias("key")), ["key"])
+    assert rows_of(ordered) == sorted_rows(ordered) and len(ordered.inputFiles()) == 8
+    assert "Sort" not in ordered._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_resumable_leaderboard_comes_fastest_first(spark, sample_dir):
+    speeds = [speed for *_, speed in rows_of(leaderboard_restart(spark, sample_dir))]
+    assert speeds == sorted(speeds)
