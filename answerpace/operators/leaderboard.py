@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerpace.operators.bundles import user_speeds
 from answerpace.operators.joins import skewed_join
 from answerpace.operators.rows import filter_not_null, filter_sentinel, project_fields, union_all
 from answerpace.operators.sorting import sort_global
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.rules import DEFAULT, Rules
 
 # The input columns that the leaderboard reads.

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 from answerpace.functions import ColumnOrName, computed_once
 from answerpace.functions.dates import SECOND_MS, elapsed_ms, parse_instant, wall_clock_millis
 from answerpace.functions.text import is_blank
+from answerpace.operators.joins import skewed_join
 from answerpace.operators.rows import (
     COPIES,
     filter_not_null,
@@ -15,6 +16,12 @@ from answerpace.operators.rows import (
     project_fields,
 )
 from answerpace.rules import ANSWER, DEFAULT, QUESTION, Rules
+from answerpace.sources.scratch import materialize
+
+# No join lets an answer meet more question rows than this without spreading the work.
+FAN_OUT = 32
+_BLOCK_ROWS = 256
+_MAX_INLINED_IDS = 1000
 
 
 def created_at(table: DataFrame, rules: Rules = DEFAULT) -> Column:
@@ -87,11 +94,59 @@ def select_answers(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrNa
 
 
 def join_accepted_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Pair every question with every answer that has its accepted id."""
+    """Pair every question with every answer that has its accepted id, one task per id."""
     accepts = F.col("accepted_answer_id") == F.col("answer_id")
     return questions.join(answers, accepts).drop("accepted_answer_id")
 
 
+def much_accepted_ids(questions: DataFrame) -> DataFrame:
+    """Each ``answer_id`` that more than :data:`FAN_OUT` rows accept; the call counts them.
+
+    A short list becomes part of the plan, where joins with an empty one cost nothing.
+    """
+    counts = questions.groupBy(F.col("accepted_answer_id").alias("answer_id")).count()
+    ids = filter_not_null(counts, ["answer_id"]).where(F.col("count") > FAN_OUT).drop("count")
+    first = [row[0] for row in ids.orderBy("answer_id").take(_MAX_INLINED_IDS + 1)]
+    if len(first) > _MAX_INLINED_IDS:
+        return materialize(ids)
+    listed = F.explode(F.lit(first).cast("array<bigint>")).alias("answer_id")
+    return questions.sparkSession.range(1, numPartitions=1).select(listed).limit(len(first))
+
+
+def _join_in_blocks(questions: DataFrame, answers: DataFrame, ids: DataFrame) -> DataFrame:
+    """:func:`join_accepted_answers` with the pairs of :func:`much_accepted_ids` spread over tasks.
+
+    The rows of such an id are hashed into blocks on either side, and every block of questions meets
+    every block of answers under a key of its own. Equal rows share a block, so fold them first.
+    """
+    keyed = questions.withColumnRenamed("accepted_answer_id", "answer_id")
+    columns = [*keyed.drop("answer_id").columns, *answers.columns]
+    if ids.isEmpty():
+        return skewed_join(keyed, answers, "answer_id").select(*columns)
+    sides = {"asked": keyed, "given": answers}
+    for name, side in sides.items():
+        crowd = skewed_join(side, ids.select("answer_id"), "answer_id", "left_semi")
+        blocks = F.ceil(F.count("*") / _BLOCK_ROWS).cast("int").alias(f"{name}_blocks")
+        ids = materialize(ids.join(crowd.groupBy("answer_id").agg(blocks), "answer_id"))
+
+    tile = ["answer_id", "asked_block", "given_block"]
+    tasks = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        lot, counts = F.hash(*sides[own].columns), [f"{own}_blocks", f"{other}_blocks"]
+        return (
+            skewed_join(sides[own], ids, "answer_id", "left")
+            .fillna(1, counts)
+            .withColumn(f"{own}_block", F.pmod(lot, counts[0]))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(counts[1]) - 1)))
+            .drop(*counts)
+            # Tiles are small for the work that they hold, so Spark must not merge their tasks.
+            .repartition(tasks, *tile)
+        )
+
+    return in_tiles("asked", "given").join(in_tiles("given", "asked"), tile).select(*columns)
+
+
 def with_latency(pairs: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Add ``latency_ms``, the time from question to answer."""
     return pairs.withColumn(
@@ -119,17 +174,23 @@ def join_with_min_latency(
     return filter_min_latency(pairs, rules.min_seconds)
 
 
-def join_folded(questions: DataFrame, answers: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """:func:`join_with_min_latency` with equal pairs folded into one row and its ``copies``.
+def match_folded(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """:func:`join_accepted_answers` with equal pairs folded into one row and its ``copies``.
 
     Each side is folded before the join, so a question loaded m times and an answer loaded n times
     meet once, with weight m * n, instead of in m * n rows.
     """
     folded_questions = fold_copies(questions).withColumnRenamed(COPIES, "asked_copies")
-    pairs = join_with_min_latency(folded_questions, fold_copies(answers), rules)
+    pairs = _join_in_blocks(folded_questions, fold_copies(answers), much_accepted_ids(questions))
     return pairs.withColumn(COPIES, F.col(COPIES) * F.col("asked_copies")).drop("asked_copies")
 
 
+def join_folded(questions: DataFrame, answers: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """:func:`join_with_min_latency` by way of :func:`match_folded`, which is safe for any ids."""
+    pairs = with_latency(match_folded(questions, answers), rules)
+    return filter_min_latency(pairs, rules.min_seconds)
+
+
 def folded_pairs(posts: DataFrame, rules: Rules = DEFAULT, **extra: ColumnOrName) -> DataFrame:
     """The pairs that count, folded, with the time and ``extra`` columns of their question."""
     questions = select_questions(posts, rules, **extra).drop("question_id")

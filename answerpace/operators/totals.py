@@ -15,10 +15,12 @@ from answerpace.operators.rows import copies_of
 
 
 def weighted_latency(pairs: DataFrame, latency_ms: ColumnOrName = "latency_ms") -> Column:
-    """The latency of a row times its copies, as a decimal.
+    """The latency of a row times its copies, or the total of a bundle of pairs, as a decimal.
 
     A 64-bit sum would overflow at six million pairs whose question date reads as 1970.
     """
+    if "total_latency_ms" in pairs.columns:
+        return F.col("total_latency_ms")
     return as_column(latency_ms).cast("decimal(18,0)") * copies_of(pairs).cast("decimal(18,0)")
 
 
@@ -37,17 +39,15 @@ def mean_seconds(total_ms: ColumnOrName, count: ColumnOrName) -> Column:
     return F.try_divide(as_column(total_ms).cast("double"), count) / SECOND_MS
 
 
-def speed_where(
-    pairs: DataFrame, condition: Column | None = None, latency_ms: ColumnOrName = "latency_ms"
-) -> Column:
+def speed_where(pairs: DataFrame, condition: Column | None = None) -> Column:
     """An aggregate for the mean seconds of the pairs that meet ``condition``, by default of all."""
     condition = F.lit(True) if condition is None else condition
-    total = F.sum(F.when(condition, weighted_latency(pairs, latency_ms)))
+    total = F.sum(F.when(condition, weighted_latency(pairs)))
     return mean_seconds(total, count_where(pairs, condition))
 
 
 def agg_count_sum(pairs: DataFrame, by: Sequence[ColumnOrName] = ("user_id",)) -> DataFrame:
-    """``answer_count`` and ``total_latency_ms`` per group, of plain or folded pairs."""
+    """``answer_count`` and ``total_latency_ms`` per group, of plain, folded or bundled pairs."""
     return pairs.groupBy(*by).agg(
         F.sum(copies_of(pairs)).alias("answer_count"),
         F.sum(weighted_latency(pairs)).alias("total_latency_ms"),

@@ -10,23 +10,26 @@ from answerpace.functions.dates import (
     hour_of_week,
     utc_month,
 )
+from answerpace.operators.bundles import bundled_pairs
 from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.quantiles import interpolated_percentile, sorted_runs
-from answerpace.operators.rows import COPIES, fill_gaps, project_fields
+from answerpace.operators.rows import COPIES, fill_gaps, project_fields, union_all
 from answerpace.operators.totals import agg_count_sum, count_where, speed_where
 from answerpace.registry import job
-from answerpace.rules import Rules
+from answerpace.rules import DEFAULT
 from answerpace.sources.scratch import materialize
 from answerpace.sources.tables import read_table
 
+# Even from one second, this many doublings exceed the span between any two dates.
+_MAX_BUCKETS = 40
+
 
 def doubling_histogram(posts: DataFrame, min_seconds: int = 5) -> DataFrame:
     """Count the pairs in buckets that start at ``min_seconds`` and double in width."""
-    multiple = F.call_function("div", F.col("latency_ms"), F.lit(min_seconds * SECOND_MS))
-    # Counting binary digits is exact at the bucket edges, where a logarithm may fall short.
-    bucket = (F.length(F.bin(multiple)) - 1).alias("bucket")
-    occupied = agg_count_sum(folded_pairs(posts, Rules(min_seconds=min_seconds)), [bucket])
-    # The windows hold at most 64 buckets.
+    edges = [min_seconds * SECOND_MS << bucket for bucket in range(_MAX_BUCKETS)]
+    buckets = agg_count_sum(bundled_pairs(posts, bands_ms=edges), [F.col("band").alias("bucket")])
+    occupied = buckets.where(F.col("answer_count") > 0)
+    # The windows hold one row per bucket.
     so_far, everything = Window.orderBy("bucket"), Window.partitionBy()
     count, time = F.col("answer_count"), F.col("total_latency_ms").cast("double")
     return project_fields(
@@ -72,11 +75,13 @@ def latency_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_pattern(posts: DataFrame) -> DataFrame:
     """Figures for each of the 168 UTC hours of the week in which a question may be asked."""
-    pairs = folded_pairs(posts).select(hour_of_week("asked_at").alias("slot"), "latency_ms", COPIES)
-    # A pair with no copies in every slot keeps the empty ones.
+    edges = [DEFAULT.min_seconds * SECOND_MS, HOUR_MS + 1]
+    pairs = bundled_pairs(posts, bands_ms=edges, slot=hour_of_week("created_at"))
+    # A bundle of no pairs in every slot keeps the empty ones.
     every_slot = posts.sparkSession.range(7 * 24, numPartitions=1)
-    padded = pairs.union(every_slot.select(F.col("id").cast("int"), F.lit(0), F.lit(0)))
-    quick = count_where(padded, F.col("latency_ms") <= HOUR_MS)
+    empty = project_fields(every_slot, slot=F.col("id").cast("int"), copies=F.lit(0))
+    padded = union_all([pairs, empty])
+    quick = count_where(padded, F.col("band") == 0)
     return padded.groupBy(
         (F.floor(F.col("slot") / 24) + 1).cast("int").alias("weekday"),
         F.pmod("slot", F.lit(24)).alias("hour"),

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import SECOND_MS, epoch_day
+from answerpace.operators.bundles import bundled_pairs
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import folded_pairs, identified_pairs, is_self_answer
+from answerpace.operators.pairs import folded_pairs, identified_pairs
 from answerpace.operators.quantiles import (
     interpolated_percentile,
     sample_stddev,
     sorted_runs,
     trimmed_mean,
 )
-from answerpace.operators.rows import COPIES, unfold_copies
+from answerpace.operators.rows import COPIES, unfold_copies, union_tagged
 from answerpace.operators.running import overall
 from answerpace.operators.totals import (
     agg_count_sum,
@@ -78,13 +79,17 @@ def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_self_answers(posts: DataFrame) -> DataFrame:
     """Each user's count and mean for their own questions, for those of others and for both."""
-    pairs, own = folded_pairs(posts, asker_id="owner_user_id"), is_self_answer()
+    # Giving the questions a user as well makes them pair only with their owner's answers.
+    kinds = {"all": bundled_pairs(posts), "own": bundled_pairs(posts, user_id="owner_user_id")}
+    pairs, own = union_tagged(kinds, "kind"), F.col("kind") == "own"
+    sign = F.when(own, -1).otherwise(1)
+    other_count, other_total = F.sum(sign * F.col(COPIES)), F.sum(sign * weighted_latency(pairs))
     return pairs.groupBy("user_id").agg(
         count_where(pairs, own).alias("self_count"),
         speed_where(pairs, own).alias("self_speed"),
-        count_where(pairs, ~own).alias("other_count"),
-        speed_where(pairs, ~own).alias("other_speed"),
-        speed_where(pairs).alias("answer_speed"),
+        other_count.alias("other_count"),
+        mean_seconds(other_total, other_count).alias("other_speed"),
+        speed_where(pairs, ~own).alias("answer_speed"),
     )
 
 
@@ -100,7 +105,7 @@ def track_speeds(posts: DataFrame, recent_days: int = 90) -> DataFrame:
     The windows run over daily totals, so even the busiest user has only one row per day in them.
     """
     daily = agg_count_sum(
-        folded_pairs(posts), ["user_id", epoch_day("answered_at").alias("day_no")]
+        bundled_pairs(posts), ["user_id", epoch_day("answered_at").alias("day_no")]
     )
     days = Window.partitionBy("user_id").orderBy("day_no")
     spans = {

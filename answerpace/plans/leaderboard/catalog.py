@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.text import parse_integer
+from answerpace.operators.bundles import bundled_pairs
 from answerpace.operators.leaderboard import (
     LEADERBOARD_ORDER,
     POST_COLUMNS,
@@ -12,10 +13,10 @@ from answerpace.operators.leaderboard import (
     join_users_to_stats,
     select_users,
 )
-from answerpace.operators.pairs import archived_pairs, folded_pairs
+from answerpace.operators.pairs import archived_pairs
 from answerpace.operators.rows import COPIES, union_tagged
 from answerpace.operators.sorting import sort_global
-from answerpace.operators.totals import count_where, speed_where
+from answerpace.operators.totals import count_where, speed_where, weighted_latency
 from answerpace.registry import job
 from answerpace.rules import DEFAULT, WHOLE_SECONDS, Rules
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
@@ -55,8 +56,10 @@ def leaderboard_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_with_archive(posts: DataFrame, pair_lines: DataFrame, users: DataFrame) -> DataFrame:
     """Rank users over the pairs of ``posts`` and of archived pair files, all weighing alike."""
-    archived = archived_pairs(with_fields(pair_lines, PAIR_FIELDS)).withColumn(COPIES, F.lit(1))
-    pairs = union_tagged({"current": folded_pairs(posts), "archived": archived}, "origin")
+    archived = archived_pairs(with_fields(pair_lines, PAIR_FIELDS))
+    as_bundles = {COPIES: F.lit(1), "total_latency_ms": weighted_latency(archived)}
+    archived = archived.withColumns(as_bundles)
+    pairs = union_tagged({"current": bundled_pairs(posts), "archived": archived}, "origin")
     stats = pairs.groupBy("user_id").agg(
         count_where(pairs, F.col("origin") == "current").alias("current_count"),
         count_where(pairs, F.col("origin") == "archived").alias("archived_count"),

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answerpace.operators.bundles import join_bundled
 from answerpace.operators.leaderboard import compare_leaderboards, join_users_to_stats, select_users
-from answerpace.operators.user_speeds import user_speeds
+from answerpace.operators.pairs import select_answers, select_questions
+from answerpace.operators.rows import fold_copies
+from answerpace.operators.totals import speeds
 from answerpace.plans.leaderboard.single_file import run_single_file
 from answerpace.plans.leaderboard.staged import run_staged
 from answerpace.registry import job
@@ -19,7 +22,9 @@ def reconcile_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the millisecond leaderboard (left) with the whole-second one (right) by user."""
     posts, users = read_tables(spark, data_dir, "posts", "users")
     # The sides differ only from the join on, so Spark scans and shuffles the posts once for both.
-    left, right = (user_speeds(posts, rules) for rules in (DEFAULT, WHOLE_SECONDS))
+    # Folding comes before anything that depends on the rules, so both sides share their scans.
+    sides = fold_copies(select_questions(posts).drop("question_id")), select_answers(posts)
+    left, right = (speeds(join_bundled(*sides, rules)) for rules in (DEFAULT, WHOLE_SECONDS))
     compared = compare_leaderboards(left, right, keys=["user_id"])
     return join_users_to_stats(compared, select_users(users)).select(
         "user_id", "display_name", "left_speed", "right_speed", "status"

@@ -1,14 +1,15 @@
 """What each rule on which the ways to build the leaderboard differ does to the result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerpace.functions.dates import SECOND_MS, elapsed_ms
 from answerpace.functions.text import is_blank
+from answerpace.operators.bundles import join_bundled
 from answerpace.operators.leaderboard import SAME_SPEED_SECONDS
-from answerpace.operators.pairs import created_at, join_folded, select_answers, select_questions
+from answerpace.operators.pairs import created_at, select_answers, select_questions
+from answerpace.operators.rows import union_tagged
 from answerpace.operators.totals import count_where, speed_where
 from answerpace.registry import job
 from answerpace.rules import DEFAULT, QUESTION, Rules
@@ -24,22 +25,28 @@ SWITCHES = {
 }
 
 _KEEP_EVERYTHING = Rules(
-    min_seconds=None,
     require_question_type=False,
     invalid_date_as_epoch=True,
     blank_date_as_epoch=True,
 )
 
 
-def _candidate_pairs(posts: DataFrame) -> DataFrame:
-    """The folded pairs that count under any rules, with what is doubtful about each."""
+def _timing(rules: Rules) -> str:
+    """A name for the rules that decide how a pair is measured."""
+    return f"{rules.min_seconds} {rules.whole_seconds}"
+
+
+def _candidate_pairs(posts: DataFrame, variants: Iterable[Rules]) -> DataFrame:
+    """The bundled pairs under each ``timing`` of the variants, with what is doubtful about them."""
     fault = F.when(is_blank(F.col("creation_date").cast("string")), "blank").otherwise("invalid")
     date_state = F.when(created_at(posts).isNotNull(), "valid").otherwise(fault)
     questions = select_questions(
         posts, _KEEP_EVERYTHING, question_date=date_state, asker_type="post_type_id"
     )
     answers = select_answers(posts, _KEEP_EVERYTHING, answer_date=date_state)
-    return join_folded(questions.drop("question_id"), answers, _KEEP_EVERYTHING)
+    timings = {_timing(rules): rules for rules in variants}
+    bundles = {name: join_bundled(questions, answers, rules) for name, rules in timings.items()}
+    return union_tagged(bundles, "timing")
 
 
 def _figures_under(pairs: DataFrame, rules: Rules) -> Column:
@@ -50,24 +57,22 @@ def _figures_under(pairs: DataFrame, rules: Rules) -> Column:
         "blank": rules.blank_date_as_epoch,
     }
     states = [state for state, admitted in admits_date.items() if admitted]
-    latency = elapsed_ms("asked_at", "answered_at", rules.whole_seconds)
     counts = F.col("question_date").isin(states) & F.col("answer_date").isin(states)
-    if rules.min_seconds is not None:
-        counts &= latency >= rules.min_seconds * SECOND_MS
+    counts &= F.col("timing") == _timing(rules)
     if rules.require_question_type:
         counts &= F.col("asker_type") == QUESTION
     if rules.drop_user_zero:
         counts &= F.col("user_id") != 0
-    speed = speed_where(pairs, counts, latency)
+    speed = speed_where(pairs, counts)
     return F.struct(count_where(pairs, counts).alias("count"), speed.alias("speed"))
 
 
 def measure_rules(posts: DataFrame, variants: Mapping[str, Rules] = SWITCHES) -> DataFrame:
     """Compare the answerers' means under each of ``variants`` with those under the default rules.
 
-    The posts are paired once, however many variants there are.
+    The posts are paired once per way of measuring, however many variants there are.
     """
-    pairs = _candidate_pairs(posts)
+    pairs = _candidate_pairs(posts, [DEFAULT, *variants.values()])
     outcomes = (
         F.struct(F.lit(name).alias("rule"), _figures_under(pairs, rules).alias("varied"))
         for name, rules in variants.items()

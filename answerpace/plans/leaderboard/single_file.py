@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from answerpace.operators.bundles import user_speeds
 from answerpace.operators.leaderboard import named_speeds
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.plans.leaderboard.screening import (
     SINGLE_FILE_CHECKS,
     screened_posts,

@@ -7,16 +7,17 @@ stage reads what an earlier one stored and can be run on its own.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.operators.bundles import user_speeds
 from answerpace.operators.leaderboard import named_speeds, select_users
-from answerpace.operators.pairs import archived_pairs, join_accepted_answers
+from answerpace.operators.pairs import archived_pairs, match_folded
 from answerpace.operators.rows import (
     filter_not_null,
     filter_post_type,
     project_fields,
+    unfold_copies,
     union_tagged,
 )
 from answerpace.operators.totals import speeds
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.plans.leaderboard.screening import STAGED_CHECKS, screened_posts, screened_users
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION, STAGED
@@ -59,14 +60,14 @@ def write_pairs(
     posts = screened_posts(spark, posts_path, STAGED_CHECKS, quarantine_dir, strict)
     questions = filter_post_type(posts, QUESTION).select("accepted_answer_id", "creation_date")
     answers = filter_not_null(filter_post_type(posts, ANSWER), ["owner_user_id"])
-    pairs = join_accepted_answers(
+    pairs = match_folded(
         questions.withColumnRenamed("creation_date", "question_date"),
         project_fields(
             answers, answer_id="id", answer_date="creation_date", user_id="owner_user_id"
         ),
     )
     fields = ["question_date", "answer_date", "user_id"]
-    sink_keyed_text(pairs, "answer_id", fields, output, parts, trailing=True)
+    sink_keyed_text(unfold_copies(pairs), "answer_id", fields, output, parts, trailing=True)
 
 
 def write_means(

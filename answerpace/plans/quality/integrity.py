@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.operators.bundles import user_speeds
 from answerpace.operators.joins import salted_join, skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS, USER_COLUMNS, join_users_to_stats
 from answerpace.operators.rows import (
@@ -14,7 +15,6 @@ from answerpace.operators.rows import (
     union_all,
     union_tagged,
 )
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.tables import read_table, read_tables

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_year
+from answerpace.operators.bundles import bundled_pairs
 from answerpace.operators.joins import skewed_join
 from answerpace.operators.leaderboard import user_ids
-from answerpace.operators.pairs import accepted_ids, created_at, folded_pairs
+from answerpace.operators.pairs import accepted_ids, created_at
 from answerpace.operators.rows import filter_not_null, project_fields, union_all
 from answerpace.operators.totals import agg_count_sum, mean_seconds
 from answerpace.registry import job
@@ -51,7 +52,7 @@ def follow_cohorts(posts: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("cohort_year").alias("cohort_year"))
     )
-    yearly = agg_count_sum(folded_pairs(posts), ["user_id", utc_year("answered_at").alias("year")])
+    yearly = agg_count_sum(bundled_pairs(posts), ["user_id", utc_year("answered_at").alias("year")])
     activity = (
         yearly.join(members, "user_id")
         .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("tenure"))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_month
 from answerpace.functions.text import question_tags
+from answerpace.operators.bundles import bundled_pairs, user_speeds
 from answerpace.operators.leaderboard import join_users_to_stats
-from answerpace.operators.pairs import folded_pairs
 from answerpace.operators.ranking import first_per_group, with_position
 from answerpace.operators.rows import project_fields
 from answerpace.operators.totals import speeds
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.registry import job
 from answerpace.sources.scratch import materialize
 from answerpace.sources.tables import read_table, read_tables
@@ -41,7 +40,7 @@ def top_fastest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_by_month(posts: DataFrame, limit: int = 10) -> DataFrame:
     """Each month's ``limit`` fastest users, with their position among all the month before."""
-    monthly = speeds(folded_pairs(posts), [utc_month("answered_at").alias("month"), "user_id"])
+    monthly = speeds(bundled_pairs(posts), [utc_month("answered_at").alias("month"), "user_id"])
     numbered = with_position(monthly, ["month"], _FASTEST_FIRST)
     positions = materialize(numbered.withColumn("position", F.col("position").cast("int")))
     month_before = project_fields(
@@ -63,7 +62,7 @@ def monthly_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_by_tag(posts: DataFrame, limit: int = 10, min_answers: int = 3) -> DataFrame:
     """Each tag's ``limit`` fastest users among those with at least ``min_answers`` pairs in it."""
-    pairs = folded_pairs(posts, tags="tags").withColumn("tag", F.explode(question_tags("tags")))
+    pairs = bundled_pairs(posts, tags="tags").withColumn("tag", F.explode(question_tags("tags")))
     regulars = speeds(pairs, ["tag", "user_id"]).where(F.col("answer_count") >= min_answers)
     best = first_per_group(regulars, ["tag"], _FASTEST_FIRST, limit)
     return best.select("tag", "position", "user_id", *_FIGURES)

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.functions.dates import SECOND_MS
+from answerpace.operators.bundles import bundled_pairs, user_speeds
 from answerpace.operators.leaderboard import user_ids
-from answerpace.operators.pairs import folded_pairs, reaches_min_latency
 from answerpace.operators.ranking import with_standing
 from answerpace.operators.rows import project_fields, union_tagged
 from answerpace.operators.totals import count_where, speed_where
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.registry import job
-from answerpace.rules import Rules
 from answerpace.sources.dumps import typed_records
 from answerpace.sources.scratch import materialize
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table, read_tables
@@ -64,15 +63,16 @@ def leaderboard_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_threshold(posts: DataFrame, thresholds: Sequence[int] = THRESHOLD_SECONDS) -> DataFrame:
     """The ranking under each minimum latency, from one pairing and one pass over the pairs."""
-    pairs = folded_pairs(posts, Rules(min_seconds=min(thresholds)))
+    thresholds = sorted(set(thresholds))
+    pairs = bundled_pairs(posts, bands_ms=[seconds * SECOND_MS for seconds in thresholds])
     figures = [
         F.struct(
             F.lit(seconds).alias("min_seconds"),
             F.col("user_id"),
-            count_where(pairs, reaches_min_latency(seconds)).alias("answer_count"),
-            speed_where(pairs, reaches_min_latency(seconds)).alias("answer_speed"),
+            count_where(pairs, F.col("band") >= band).alias("answer_count"),
+            speed_where(pairs, F.col("band") >= band).alias("answer_speed"),
         )
-        for seconds in thresholds
+        for band, seconds in enumerate(thresholds)
     ]
     by_user = pairs.groupBy("user_id").agg(F.array(*figures).alias("figures"))
     boards = by_user.select(F.inline("figures"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answerpace.operators import leaderboard, pairs, sorting, totals
+from answerpace.operators import bundles, leaderboard, pairs, sorting, totals
 from answerpace.operators.leaderboard import LEADERBOARD_ORDER
 from answerpace.operators.rows import unfold_copies
 from answerpace.plans.steps.selection import usable_answers, usable_questions, usable_users
@@ -31,8 +31,8 @@ def counted_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's pairs and add up their latencies."""
-    folded = pairs.folded_pairs(read_table(spark, data_dir, "posts"))
-    return totals.with_integer_total(totals.agg_count_sum(folded))
+    bundled = bundles.bundled_pairs(read_table(spark, data_dir, "posts"))
+    return totals.with_integer_total(totals.agg_count_sum(bundled))
 
 
 @job
@@ -51,9 +51,9 @@ def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def means_of_named_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach names to the single pairs and only then average, which gives the same leaderboard."""
-    folded = pairs.folded_pairs(read_table(spark, data_dir, "posts"))
-    named = leaderboard.join_users_to_pairs(folded, usable_users(spark, data_dir))
+    """Attach names to the pairs and only then average, which gives the same leaderboard."""
+    bundled = bundles.bundled_pairs(read_table(spark, data_dir, "posts"))
+    named = leaderboard.join_users_to_pairs(bundled, usable_users(spark, data_dir))
     return totals.agg_mean_by_user(named)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerpace.operators.bundles import user_speeds
 from answerpace.operators.leaderboard import POST_COLUMNS, named_speeds
-from answerpace.operators.user_speeds import user_speeds
 from answerpace.plans.leaderboard.staged import write_sequence
 from answerpace.registry import job
 from answerpace.sources.delimited import PAIR_FIELDS, scan_delimited, sink_keyed_text

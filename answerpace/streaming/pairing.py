@@ -1,90 +1,92 @@
 """Matching questions with their accepted answers as both arrive."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from answerpace.functions.dates import DAY_MS, plus_ms
-from answerpace.operators.joins import hot_values, with_every_salt, with_one_salt
+from answerpace.functions.dates import DAY_MS, HOUR_MS, plus_ms
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import (
-    filter_min_latency,
+    answer_link,
+    created_at,
+    join_folded,
     select_answers,
     select_questions,
-    with_latency,
 )
-from answerpace.operators.rows import filter_not_null
+from answerpace.operators.rows import filter_not_null, unfold_copies
 from answerpace.registry import job
-from answerpace.sources.scratch import job_folder
-from answerpace.sources.tables import read_table
-from answerpace.streaming.base import StreamingJob, event_time
+from answerpace.sources.scratch import own_scratch, resumable_folder
+from answerpace.sources.stores import VersionedTable
+from answerpace.sources.tables import TYPED_POST_KEYS, read_table
+from answerpace.streaming.base import StreamingJob
 from answerpace.streaming.replay import replay_rows
 
 _PAIRS = (
     "question_id bigint, answer_id bigint, user_id bigint, latency_ms bigint, matched_at timestamp"
 )
 
-# Over how many salts the rows of a hot answer id are spread.
-_SALTS = 128
-
 
 @dataclass
 class AcceptedPairs(StreamingJob):
     """Appends each pair whose two posts arrive within ``wait_days``, in either order.
 
-    The stream of posts must come in ``loaded_at`` order, give or take an hour. Rows that have
-    waited too long are dropped from the join's state.
+    The stream of posts must come in ``loaded_at`` order, give or take an hour. The waiting posts
+    are kept in a table and not in a streaming join, whose tasks are fixed by key for life. Each
+    batch can thus spread whichever answer ids are crowded at the time.
 
-    Stateful streams get no adaptive execution, so answer ids that are known to crowd either side
-    are named in ``hot_in_questions`` and ``hot_in_answers`` and salted. The lists must stay the
-    same for the life of the checkpoint.
+    A batch stores only its own posts. Every ``compact_every`` batches, all that still wait are
+    stored together, and those that have waited too long are never read again.
     """
 
     wait_days: int = 30
-    hot_in_questions: Sequence[int] = ()
-    hot_in_answers: Sequence[int] = ()
+    compact_every: int = 16
+
+    @property
+    def pairs(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/pairs", _PAIRS)
+
+    @property
+    def waiting(self) -> VersionedTable:
+        schema = f"{TYPED_POST_KEYS}, loaded_at timestamp"
+        return VersionedTable(self.spark, f"{self.folder}/waiting", schema)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        timed = filter_not_null(stream, ["loaded_at"]).withColumn("clock", event_time("loaded_at"))
-        posts = timed.withWatermark("clock", "1 hour")
-        candidates = self._join(
-            select_questions(posts, question_loaded="loaded_at", question_clock="clock"),
-            select_answers(posts, answer_loaded="loaded_at", answer_clock="clock"),
+        linked = filter_not_null(stream, ["loaded_at"]).where(answer_link().isNotNull())
+        posts = linked.withColumn("creation_date", created_at(linked))
+        return [self._on_updates(posts.select(*POST_COLUMNS, "loaded_at"), "pairs", self._store)]
+
+    def _store(self, new: DataFrame, batch: int) -> None:
+        old = self._still_waiting(new, batch)
+        # A new question meets all answers, and one that has been waiting only the new ones.
+        with own_scratch(self.spark):
+            self.pairs.write(self._match(new, old.union(new)).union(self._match(old, new)), batch)
+        self.waiting.write(new if batch % self.compact_every else old.union(new), batch)
+
+    def _still_waiting(self, new: DataFrame, batch: int) -> DataFrame:
+        since = max(batch - 1, 0) // self.compact_every * self.compact_every
+        stored = self.waiting.read(*range(since, batch))
+        [now_ms] = new.agg(F.unix_millis(F.min("loaded_at"))).first()
+        if now_ms is None:
+            return stored
+        horizon = F.timestamp_millis(F.lit(now_ms - self.wait_days * DAY_MS - HOUR_MS))
+        return stored.where(F.col("loaded_at") >= horizon)
+
+    def _match(self, asking: DataFrame, answering: DataFrame) -> DataFrame:
+        pairs = join_folded(
+            select_questions(asking, question_loaded="loaded_at"),
+            select_answers(answering, answer_loaded="loaded_at"),
         )
         arrivals = ("question_loaded", "answer_loaded")
         deadline = plus_ms(F.least(*arrivals), self.wait_days * DAY_MS)
-        pairs = (
-            filter_min_latency(with_latency(candidates))
-            .withColumn("matched_at", F.greatest(*arrivals))
-            .where(F.col("matched_at") <= deadline)
-            .select("question_id", "answer_id", "user_id", "latency_ms", "matched_at")
+        matched = pairs.withColumn("matched_at", F.greatest(*arrivals))
+        return unfold_copies(matched.where(F.col("matched_at") <= deadline)).select(
+            "question_id", "answer_id", "user_id", "latency_ms", "matched_at"
         )
-        return [self._append(pairs, "pairs")]
-
-    def _join(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
-        # Spark expires state by this range. The spare day covers the session's clock changes.
-        reach = F.expr(f"INTERVAL {self.wait_days + 1} DAYS")
-        accepted_id, answer_id = F.col("accepted_answer_id"), F.col("answer_id")
-        matches = [
-            accepted_id == answer_id,
-            F.col("answer_clock") >= F.col("question_clock") - reach,
-            F.col("answer_clock") <= F.col("question_clock") + reach,
-        ]
-        if hot_ids := list(self.hot_in_questions):
-            questions = with_one_salt(questions, accepted_id.isin(hot_ids), _SALTS, "question_salt")
-            answers = with_every_salt(answers, answer_id.isin(hot_ids), _SALTS, "for_question")
-            matches.append(F.col("question_salt") == F.col("for_question"))
-        if hot_ids := list(self.hot_in_answers):
-            answers = with_one_salt(answers, answer_id.isin(hot_ids), _SALTS, "answer_salt")
-            questions = with_every_salt(questions, accepted_id.isin(hot_ids), _SALTS, "for_answer")
-            matches.append(F.col("answer_salt") == F.col("for_answer"))
-        return questions.join(answers, matches)
 
     def read(self) -> DataFrame:
-        return self._appended("pairs", _PAIRS)
+        return self.pairs.read_all()
 
 
 @job
@@ -93,9 +95,4 @@ def stream_accepted_pairs(
 ) -> DataFrame:
     """Match questions with their accepted answers as they arrive, waiting at most 30 days."""
     posts = read_table(spark, data_dir, "posts").select(*POST_COLUMNS, "loaded_at")
-    hot = {
-        side: hot_values(filter_not_null(posts, [key]), key)
-        for side, key in (("hot_in_questions", "accepted_answer_id"), ("hot_in_answers", "id"))
-    }
-    pairing = AcceptedPairs(spark, job_folder(spark, folder), **hot)
-    return replay_rows(pairing, posts, "loaded_at")
+    return replay_rows(AcceptedPairs(spark, resumable_folder(spark, folder)), posts, "loaded_at")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from answerpace import DEFAULT, SINGLE_FILE, STAGED, WHOLE_SECONDS, Rules, build_leaderboard
 from answerpace.functions.dates import parse_instant
+from answerpace.operators.bundles import join_bundled
 from answerpace.operators.leaderboard import POST_COLUMNS, compare_leaderboards
 from answerpace.operators.pairs import join_with_min_latency, select_answers, select_questions
-from answerpace.operators.totals import agg_count_sum, merge_totals
-from answerpace.operators.user_speeds import totals_per_answer
+from answerpace.operators.totals import agg_count_sum
 from answerpace.plans.leaderboard.catalog import answer_speed_leaderboard, catalog_leaderboard
 from answerpace.plans.steps import combination
 from answerpace.session import session_settings
@@ -88,12 +88,12 @@ def test_copies_on_both_sides_are_weighed_without_overflow(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("rules", [*PRESETS, Rules(min_seconds=0), Rules(min_seconds=None)])
-def test_running_sums_give_the_same_totals_as_pairing(spark, awkward_dir, rules):
+def test_bundles_give_the_same_totals_as_pairing(spark, awkward_dir, rules):
     posts = read_table(spark, awkward_dir, "posts")
     few_ids = posts.withColumns({c: F.col(c) % 3 for c in ("id", "accepted_answer_id")})
     sides = select_questions(few_ids, rules), select_answers(few_ids, rules)
     paired = sorted_rows(agg_count_sum(join_with_min_latency(*sides, rules)))
-    assert sorted_rows(merge_totals(totals_per_answer(*sides, rules))) == paired
+    assert sorted_rows(agg_count_sum(join_bundled(*sides, rules))) == paired
 
 
 def test_an_id_crowded_with_different_rows_is_ranked_without_listing_its_pairs(spark):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from answerpace.sources.tables import SCHEMAS
-from answerpace.streaming.activity import DailyActivity
+from answerpace.streaming.activity import DailyActivity, stream_daily_activity
 from answerpace.streaming.alerts import UnansweredAlerts
 from answerpace.streaming.ingest import DumpIngest, PostUpserts
 from answerpace.streaming.pairing import AcceptedPairs
@@ -32,6 +32,7 @@ from tests.sites import (
     rows_of,
     sorted_rows,
     thread,
+    write_site,
     write_text,
 )
 
@@ -154,20 +155,21 @@ def test_pairs_wait_exactly_thirty_days_and_are_then_let_go(spark, landing, fold
     def loaded(row, at):
         return {**row, "loaded_at": instant(50 * DAY + at)}
 
-    job = AcceptedPairs(spark, folder)
+    job = AcceptedPairs(spark, folder, compact_every=3)
     (q1, a1), (q2, a2), (q3, a3) = (thread(n, 7, 10) for n in (1, 2, 3))
     job.run(landing.rows(loaded(q1, 0), loaded(a2, 0), loaded(q3, 0)))
     job.run(landing.rows(loaded(a1, 30 * DAY), loaded(q2, 30 * DAY), loaded(a3, 30 * DAY + 0.001)))
     job.run(landing.rows(*thread(4, 7, 1, at=200 * DAY)))
-    assert state_rows_after(job, landing.rows(*thread(5, 7, 1, at=201 * DAY))) == 4
+    job.run(landing.rows(*thread(5, 7, 1, at=201 * DAY)))
+    assert job.waiting.read_latest().count() == 4
     assert sorted_rows(job.read()) == [(n, n + 1, 7, 10_000, instant(80 * DAY)) for n in (2, 4)]
 
 
 def test_spreading_hot_ids_changes_no_pair(spark, landing, folder):
-    job = AcceptedPairs(spark, folder, hot_in_questions=[1, 2], hot_in_answers=[1, 3])
-    job.run(landing.rows(*(question(n, n, accepts=1 + n % 4) for n in range(40))))
+    job = AcceptedPairs(spark, folder)
+    job.run(landing.rows(*(question(n, -n, accepts=1 + n % 4) for n in range(1200))))
     job.run(landing.rows(*(answer(1 + n % 4, 100, owner=n) for n in range(12))))
-    expected = [(q, 1 + q % 4, user) for q in range(40) for user in range(12) if q % 4 == user % 4]
+    expected = [(q, 1 + q % 4, user) for q in range(1200) for user in range(q % 4, 12, 4)]
     assert [row[:3] for row in sorted_rows(job.read())] == expected
 
 
@@ -193,6 +195,13 @@ def test_daily_counts_forget_old_posts_but_not_those_from_the_future(spark, land
     assert rows_of(job.read_late_rows()) == rows_of(too_late)
 
 
+def test_the_replayed_job_keeps_every_column_of_a_late_row(spark, tmp_path, folder):
+    late = question(2, title="t", tags="<a>", body="b", score=1, loaded_at=instant(2 * DAY))
+    stream_daily_activity(spark, write_site(tmp_path / "site", posts=[question(1), late]), folder)
+    stored = DailyActivity(spark, folder).read_late_rows()
+    assert rows_of(stored) == rows_of(frame(spark, "posts", [late]))
+
+
 def test_daily_counts_forget_old_posts_when_none_is_from_the_future(spark, landing, folder):
     job = DailyActivity(spark, folder)
     job.run(landing.rows(question(1), question(2, 9 * DAY)))
