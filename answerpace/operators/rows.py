@@ -78,11 +78,12 @@ def fold_copies(df: DataFrame) -> DataFrame:
 def number_copies(df: DataFrame) -> DataFrame:
     """Repeat each folded row, numbering the repeats from 1 in ``copy``.
 
-    A much-repeated row is first cut into runs that spread over the tasks.
+    A much-repeated row is first cut into runs that spread over the tasks; no other is shuffled.
     """
-    columns = df.drop(COPIES).columns
-    run_starts = F.sequence(F.lit(1), F.col(COPIES), F.lit(_COPIES_PER_RUN))
-    runs = df.withColumn("run_start", F.explode(run_starts)).repartition(*columns, "run_start")
+    columns, is_long = df.drop(COPIES).columns, F.col(COPIES) > _COPIES_PER_RUN
+    run_starts = F.explode(F.sequence(F.lit(1), F.col(COPIES), F.lit(_COPIES_PER_RUN)))
+    cut = df.where(is_long).withColumn("run_start", run_starts).repartition(*columns, "run_start")
+    runs = df.where(~is_long).withColumn("run_start", F.lit(1)).union(cut)
     run_end = F.least(F.col(COPIES), F.col("run_start") + (_COPIES_PER_RUN - 1))
     return runs.select(*columns, F.explode(F.sequence("run_start", run_end)).alias("copy"))
 

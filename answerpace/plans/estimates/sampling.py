@@ -10,7 +10,7 @@ from answerpace.functions import ColumnOrName
 from answerpace.functions.dates import SECOND_MS
 from answerpace.operators.pairs import answer_link, folded_pairs
 from answerpace.operators.quantiles import GROUP_SIZE, sorted_runs
-from answerpace.operators.rows import COPIES
+from answerpace.operators.rows import number_copies
 from answerpace.operators.running import overall
 from answerpace.operators.totals import mean_seconds, weighted_latency
 from answerpace.registry import job
@@ -18,9 +18,6 @@ from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.scratch import job_folder, write_parquet
 from answerpace.sources.tables import read_table
 
-# A latency that a user has more often than this is resampled in this many equal shares.
-_MAX_DRAWS_PER_VALUE = 32
-
 
 def _uniform(seed: int, *identity: ColumnOrName) -> Column:
     """A number in [0, 1) that depends on nothing but the seed and ``identity``."""
@@ -71,15 +68,12 @@ def bootstrap_speeds(
         {"answer_count": F.col(GROUP_SIZE), "answer_speed": mean_seconds("total_ms", GROUP_SIZE)}
     )
 
-    shares = F.least(F.col(COPIES), F.lit(_MAX_DRAWS_PER_VALUE))
     draws = (
-        regulars.withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
+        number_copies(regulars)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("chance", _uniform(seed, "user_id", "latency_ms", "share", "resample"))
+        .withColumn("chance", _uniform(seed, "user_id", "latency_ms", "copy", "resample"))
     )
-    # A share of several pairs gets the mean and variance of their Poisson counts added together.
-    size = F.col(COPIES) / shares
-    weight = size + F.sqrt(size) * (_unit_poisson(F.col("chance")) - 1)
+    weight = _unit_poisson(F.col("chance"))
 
     user = ["user_id", "answer_count", "answer_speed"]
     sums = draws.groupBy(*user, "min_ms", "max_ms", "resample").agg(

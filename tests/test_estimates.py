@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -105,3 +106,11 @@ def test_bootstrap_treats_copies_as_separate_draws_and_is_repeatable(spark):
     assert mixed[5] == pytest.approx(10 / math.sqrt(1800), rel=0.2)
     assert constant == (2, 16, 7.0, 7.0, 7.0, 0.0)
     assert sorted_rows(sampling.bootstrap_speeds(posts.repartition(5)))[0] == pytest.approx(mixed)
+
+
+def test_bootstrap_draws_whole_pairs_at_any_number_of_copies(spark):
+    """With one resample, the mean reveals how often each of two latencies was drawn."""
+    (early, quick), (late, slow) = thread(1, 1, 10), thread(2, 1, 11)
+    posts = frame(spark, "posts", [*[early] * 47, quick, *[late] * 83, slow])
+    [(*_, mean, _, _)] = rows_of(sampling.bootstrap_speeds(posts, resamples=1))
+    assert float(Fraction(mean).limit_denominator(200)) == pytest.approx(mean, abs=1e-12)
