@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_instant
-from answerpace.functions.text import question_topic
+from answerpace.functions.text import question_tags
+from answerpace.operators.bundles import bundled_pairs
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.pairs import created_at, folded_pairs
+from answerpace.operators.pairs import created_at
 from answerpace.operators.ranking import first_per_group
 from answerpace.operators.rows import COPIES, filter_not_null, filter_post_type, fold_copies
 from answerpace.plans.models.features import TRAINING_END
@@ -17,51 +18,62 @@ from answerpace.rules import QUESTION
 from answerpace.sources.scratch import materialize, materialize_measured
 from answerpace.sources.tables import read_table
 
+# How much a question's further tags count against its first, which names its main topic.
+_FURTHER_TAG_WEIGHT = 0.5
+
+
+def _likeliest(scored: DataFrame, key: str, length: int) -> DataFrame:
+    """For each ``key``, the ``shortlist`` of its users with the highest ``chance``, in order."""
+    entries = F.sort_array(F.collect_list(F.struct("position", "user_id", "chance")))
+    best = first_per_group(scored, [key], [F.desc("chance"), "user_id"], length)
+    return best.groupBy(key).agg(entries.alias("shortlist"))
+
 
 def route_questions(
     posts: DataFrame, training_end: date = TRAINING_END, length: int = 10, prior_pairs: float = 20
 ) -> DataFrame:
     """List ``length`` users for each question asked from ``training_end`` on, the likeliest first.
 
-    A user's chance in a topic is their share of its earlier accepted answers, smoothed as if the
-    topic had ``prior_pairs`` more that went to users by their share of the whole site. Of the users
-    who never answered in a topic, only the site's leaders can make its list. Scoring just those and
-    the topic's own users therefore gives the same list as scoring everyone.
+    A user's chance in a tag is their share of its earlier accepted answers, smoothed as if the tag
+    had ``prior_pairs`` more that went to users by their share of the whole site. Their chance with
+    a question is that in the best of its tags. Of the users who never answered in a tag, only the
+    site's leaders can make its list, and only the lists of its tags can supply that of a question.
+    Scoring just those therefore gives the same list as scoring everyone.
     """
-    end = utc_instant(training_end)
-    pairs = folded_pairs(posts, topic=question_topic("tags")).where(F.col("answered_at") < end)
+    end, tag = utc_instant(training_end), F.posexplode_outer(question_tags("tags"))
+    pairs = bundled_pairs(posts, tags="tags").where(F.col("answered_at") < end)
     solved, site = materialize_measured(
-        fold_copies(pairs.select("topic", "user_id", COPIES)), pairs=F.sum(COPIES)
+        fold_copies(pairs.select("tags", "user_id", COPIES)), pairs=F.sum(COPIES)
     )
     site_share = F.sum(COPIES) / (site["pairs"] or 1)
     shares = materialize(solved.groupBy("user_id").agg(site_share.alias("site_share")))
-    leaders = shares.orderBy(F.desc("site_share"), "user_id").take(length)
-    leader_ids = F.lit([leader.user_id for leader in leaders]).cast("array<bigint>")
-
-    outsiders = solved.select("topic").distinct().select("topic", F.explode(leader_ids), F.lit(0))
-    candidates = skewed_join(fold_copies(solved.union(outsiders)), shares, "user_id")
-    scored = candidates.withColumn("score", F.col(COPIES) + prior_pairs * F.col("site_share"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "user_id")))["user_id"]
-    shortlists = (
-        first_per_group(scored, ["topic"], [F.desc("score"), "user_id"], length)
-        .groupBy("topic")
-        .agg(in_order.alias("user_ids"))
+    best = shares.orderBy(F.desc("site_share"), "user_id").take(length)
+    leaders = F.array(*(F.struct(F.lit(0), *map(F.lit, leader)) for leader in best)).cast(
+        "array<struct<position: int, user_id: bigint, chance: double>>"
     )
 
+    by_tag = solved.select(tag.alias("place", "tag"), "user_id", COPIES).drop("place")
+    sizes = materialize(by_tag.groupBy("tag").agg(F.sum(COPIES).alias("size")))
+    outsiders = sizes.select("tag", F.explode(leaders["user_id"]), F.lit(0))
+    candidates = skewed_join(fold_copies(by_tag.union(outsiders)), shares, "user_id")
+    chance = (F.col(COPIES) + prior_pairs * F.col("site_share")) / (F.col("size") + prior_pairs)
+    scored = skewed_join(candidates, sizes, "tag").withColumn("chance", chance)
+
     questions = (
         filter_not_null(filter_post_type(posts, QUESTION), ["id"])
         .where(created_at(posts) >= end)
-        .groupBy(F.col("id").alias("question_id"))
-        .agg(F.max(question_topic("tags")).alias("topic"))
+        .select(F.col("id").alias("question_id"), tag.alias("place", "tag"))
+        .distinct()
     )
-    return (
-        skewed_join(questions, shortlists, "topic", "left")
-        .select(
-            "question_id",
-            F.posexplode(F.coalesce("user_ids", leader_ids)).alias("position", "user_id"),
-        )
-        .withColumn("position", F.col("position") + 1)
+    weight = F.when(F.col("place") > 0, _FURTHER_TAG_WEIGHT).otherwise(1.0)
+    proposed = (
+        skewed_join(questions, _likeliest(scored, "tag", length), "tag", "left")
+        .select("question_id", "place", F.inline(F.coalesce("shortlist", leaders)))
+        .groupBy("question_id", "user_id")
+        .agg(F.max(weight * F.col("chance")).alias("chance"))
     )
+    routed = first_per_group(proposed, ["question_id"], [F.desc("chance"), "user_id"], length)
+    return routed.select("question_id", "position", "user_id")
 
 
 @job

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import DAY_MS, SECOND_MS, hour_of_week, utc_instant
-from answerpace.functions.text import question_topic
+from answerpace.functions.text import question_tags
 from answerpace.operators.pairs import join_folded, select_answers, select_questions
-from answerpace.operators.rows import filter_not_null, union_all
+from answerpace.operators.rows import COPIES, filter_not_null, union_all
 from answerpace.operators.totals import log_seconds
 from answerpace.plans.models.features import (
     TRAINING_END,
@@ -25,15 +25,30 @@ from answerpace.sources.tables import read_table
 
 # What is predicted while there is nothing to learn from.
 _FALLBACK_SECONDS = 600.0
-# Below this many training pairs, a regression would mostly fit noise.
-_MIN_TRAINING_PAIRS = 50
+
+
+def _with_tag_effects(rows: DataFrame, mean_label: float) -> DataFrame:
+    """Add the effect of the first tag and the sum of those of the others to distinct ``rows``."""
+    tagged = rows.select("*", F.posexplode_outer(question_tags("tags")).alias("place", "tag"))
+    # The effect of a tag that all questions have varies only with the label that it leaves out.
+    # Rounding removes that trace, which the regression would otherwise magnify and read.
+    effect, is_first = F.round("key_effect", 1), F.coalesce("place", F.lit(0)) == 0
+    return (
+        with_key_effect(tagged, "tag", mean_label, prior_rows=5)
+        .groupBy(*rows.columns)
+        .agg(
+            F.sum(F.when(is_first, effect)).alias("first_effect"),
+            F.sum(F.when(~is_first, effect)).alias("other_effects"),
+        )
+    )
 
 
 def _features() -> Column:
     day_angle = F.unix_millis("asked_at") / DAY_MS * (2 * math.pi)
     return feature_vector(
         {
-            "topic": F.col("key_effect"),
+            "first tag": F.col("first_effect"),
+            "other tags": F.col("other_effects"),
             "body length": F.col("body_size"),
             "title length": F.col("title_size"),
             "has code": F.col("has_code"),
@@ -54,35 +69,34 @@ def predict_waits(posts: DataFrame, training_end: date = TRAINING_END) -> DataFr
     questions = materialize(
         select_questions(
             posts,
-            topic=question_topic("tags"),
+            tags="tags",
             body_size=log_length("body"),
             title_size=log_length("title"),
             has_code=has_code("body"),
         )
     )
     label = F.when(F.col("answered_at") < end, log_seconds())
+    is_new, is_training = F.col("asked_at") >= end, F.isnotnull("label")
     pairs, seen = materialize_measured(
         join_folded(questions, select_answers(posts)).withColumn("label", label),
-        pairs=F.count("label"),
-        mean=F.avg("label"),
+        mean=F.sum(F.col("label") * F.col(COPIES)) / F.sum(F.when(is_training, F.col(COPIES))),
         low=F.min("label"),
         high=F.max("label"),
     )
-    is_new, is_training = F.col("asked_at") >= end, F.isnotnull("label")
     actual = (
         filter_not_null(pairs.where(is_new), ["question_id"])
         .groupBy("question_id")
         .agg((F.min("latency_ms") / SECOND_MS).alias("actual_seconds"))
     )
-    if seen["pairs"] < _MIN_TRAINING_PAIRS:
-        typical = math.exp(seen["mean"]) if seen["pairs"] else _FALLBACK_SECONDS
-        return actual.withColumn("predicted_seconds", F.lit(typical))
+    if seen["mean"] is None:
+        return actual.withColumn("predicted_seconds", F.lit(_FALLBACK_SECONDS))
 
     rows = union_all([pairs.where(is_training), questions.where(is_new).distinct()])
-    examples = with_key_effect(rows, "topic", seen["mean"], prior_rows=5).select(
-        "question_id", "label", _features()
+    examples = materialize(_with_tag_effects(rows, seen["mean"])).select(
+        "question_id", "label", COPIES, _features()
     )
-    model = LinearRegression(regParam=0.01, solver="normal").fit(examples.where(is_training))
+    regression = LinearRegression(regParam=0.01, solver="normal", weightCol=COPIES)
+    model = regression.fit(examples.where(is_training))
     bounded = F.greatest(F.lit(seen["low"]), F.least(F.lit(seen["high"]), F.min("prediction")))
     predicted = (
         model.transform(examples.where(~is_training))

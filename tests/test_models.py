@@ -53,6 +53,20 @@ def test_predicted_waits_beat_the_median_without_seeing_later_answers(spark, sam
     assert [again[question_id] for question_id, *_ in found] == pytest.approx(predicted)
 
 
+@pytest.mark.parametrize(("tags", "distinct", "copies"), [("<{}>", 40, 25), ("<any><{}>", 1000, 1)])
+def test_waits_are_learnt_from_repeated_rows_and_from_any_tag(spark, tags, distinct, copies):
+    def asked(number, at):
+        seconds = (10, 10_000)[number % 2]
+        return thread(number, 1, seconds, at, tags=tags.format(seconds))
+
+    posts = [*asked(5000, AFTER_CUTOFF), *asked(5001, AFTER_CUTOFF)]
+    for number in range(distinct):
+        post, reply = asked(number, 0)
+        posts += [*[post] * copies, reply]
+    found = sorted_rows(waiting_time.predict_waits(frame(spark, "posts", posts)))
+    assert [predicted for *_, predicted in found] == pytest.approx([10, 10_000], rel=0.1)
+
+
 @on_both_sites
 def test_every_new_answer_gets_a_probability(spark, request, site):
     data_dir = request.getfixturevalue(site)
@@ -127,6 +141,15 @@ def test_unknown_topics_go_to_the_sites_leaders(spark):
     assert shortlists(routed) == {100: [3, 1], 101: [1, 2]}
 
 
+def test_an_expert_in_the_second_tag_is_found(spark):
+    history = [(user, "<any>") for user in range(10)] * 30 + [(99, "<any><niche>")] * 20
+    posts = [row for n, (user, tags) in enumerate(history) for row in thread(n, user, 9, tags=tags)]
+    posts.append(question(9000, AFTER_CUTOFF, tags="<any><niche>"))
+    assert shortlists(routing.route_questions(frame(spark, "posts", posts), length=2)) == {
+        9000: [99, 0]
+    }
+
+
 def test_user_types_are_tight(spark, sample_dir):
     traits = sql_rows(
         sample_dir,
@@ -170,19 +193,26 @@ def test_planted_gamers_are_flagged_for_their_own_trick_and_a_busy_expert_is_not
     add(501, 20, latency=lambda: rng.lognormvariate(3.5, 1.2), length=5000)
     add(502, 20, asker=7777)
     add(503, 20, latency=lambda: rng.gauss(600, 2))
+    # Only the last answer of this account is slow enough for the leaderboard.
+    add(504, 50, latency=lambda: -3, asker=8888)
+    add(504, 1, latency=lambda: 1, asker=8888)
 
     users = frame(spark, "users", [{"id": user} for user in range(600)])
     scored = gaming.score_accounts(frame(spark, "posts", posts * 2), users).collect()
-    assert len(scored) == 154
+    assert len(scored) == 155
     flagged = {row.user_id: row.strongest_sign for row in scored if row.flagged}
+    assert {row.user_id for row in scored[:4]} == set(flagged)
+    [hidden] = (row for row in scored if row.user_id == 504)
+    assert flagged.pop(504) and min(hidden.instant_score, hidden.helper_score) > 5
     assert flagged == {501: "prepared", 502: "helper", 503: "automation"}
-    assert {row.user_id for row in scored[:3]} == set(flagged)
 
 
 def test_gaming_scores_are_defined_for_awkward_rows(spark, awkward_dir):
     scored = gaming.flag_gaming_accounts(spark, awkward_dir).collect()
-    ranked = sql_rows(
-        awkward_dir, "SELECT user_id FROM user_speeds SEMI JOIN user_names USING (user_id)"
+    answerers = sql_rows(
+        awkward_dir,
+        """SELECT DISTINCT user_id FROM all_pairs SEMI JOIN user_names USING (user_id)
+           WHERE latency_ms >= 0""",
     )
-    assert sorted((row.user_id,) for row in scored) == sorted(ranked)
+    assert sorted((row.user_id,) for row in scored) == sorted(answerers)
     assert all(0 <= row.gaming_score < float("inf") for row in scored)
