@@ -1,24 +1,23 @@
 """Per-user totals partitioned by month, where late rows cost only the months that they touch."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from answerpace.functions.dates import utc_instant, utc_month
-from answerpace.operators.joins import salted_join
+from answerpace.operators.bundles import bundled_pairs, join_bundled
+from answerpace.operators.joins import skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS
-from answerpace.operators.pairs import (
-    answer_link,
-    folded_pairs,
-    join_folded,
-    select_answers,
-    select_questions,
-)
-from answerpace.operators.rows import filter_not_null
+from answerpace.operators.lookups import KeyRanges, look_up
+from answerpace.operators.pairs import answer_link, select_answers, select_questions
+from answerpace.operators.rows import project_fields
 from answerpace.operators.totals import agg_count_sum, with_integer_total
 from answerpace.registry import job
-from answerpace.sources.scratch import job_folder, materialize
+from answerpace.sources.scratch import materialize, resumable_folder
 from answerpace.sources.stores import PartitionedTable
 from answerpace.sources.tables import read_table
 
@@ -29,18 +28,35 @@ _SCHEMA = "month date, user_id bigint, answer_count bigint, total_latency_ms big
 
 def _months_gaining_pairs(posts: DataFrame, is_new: Column) -> list[date]:
     """Only the posts that share a link with a new row are paired up to find out."""
-    marked = posts.select(*POST_COLUMNS, is_new.alias("is_new"), answer_link().alias("link"))
-    linked = filter_not_null(marked, ["link"])
-    new_links = materialize(linked.where("is_new").select("link").distinct())
-    related = materialize(salted_join(linked, new_links, "link", "left_semi"))
-    pairs = join_folded(
-        select_questions(related, question_is_new="is_new").drop("question_id"),
+    new_links = materialize(project_fields(posts.where(is_new), link=answer_link()).distinct())
+    ranges = KeyRanges(new_links, "link")
+    near = posts.where(ranges.cover("id") | ranges.cover("accepted_answer_id"))
+    marked = near.select(*POST_COLUMNS, is_new.alias("is_new"), answer_link().alias("link"))
+    related = materialize(skewed_join(marked.dropna(subset="link"), new_links, "link", "left_semi"))
+    pairs = join_bundled(
+        select_questions(related, question_is_new="is_new"),
         select_answers(related, answer_is_new="is_new"),
     )
     months = pairs.where("question_is_new OR answer_is_new").select(utc_month("answered_at"))
     return sorted(month for (month,) in months.distinct().collect())
 
 
+def _pairs_of_months(posts: DataFrame, months: list[date]) -> DataFrame:
+    """The bundled pairs answered in ``months``, found by filters that reach the scans."""
+    stored, kind = F.col("creation_date"), posts.schema["creation_date"].dataType
+
+    def may_lie_in(month: date) -> Column:
+        if kind == StringType():
+            return stored.startswith(month.isoformat()[:7])
+        # The spare days allow for any time zone.
+        return stored.between(*(F.date_add(F.lit(month), days).cast(kind) for days in (-1, 33)))
+
+    near = posts.where(reduce(or_, map(may_lie_in, months)))
+    answers = materialize(select_answers(near).where(utc_month("answered_at").isin(months)))
+    accepted = project_fields(answers, accepted_answer_id="answer_id")
+    return join_bundled(select_questions(look_up(posts, accepted, "accepted_answer_id")), answers)
+
+
 class MonthlyTotals:
     """Stored pair counts and latency sums per user and UTC month of the answer."""
 
@@ -48,8 +64,9 @@ class MonthlyTotals:
         self._table = PartitionedTable(spark, path, _SCHEMA, "month")
 
     def create(self, posts: DataFrame) -> None:
-        """Store the totals of all months of ``posts``."""
-        self._replace_months(folded_pairs(posts))
+        """Store the totals of all months of ``posts``, unless the table exists already."""
+        if not self._table.exists():
+            self._replace_months(bundled_pairs(posts))
 
     def backfill(self, posts: DataFrame, is_new: Column) -> list[date]:
         """Rebuild the months in which the rows that meet ``is_new`` add a pair, and return them.
@@ -59,8 +76,7 @@ class MonthlyTotals:
         """
         months = _months_gaining_pairs(posts, is_new)
         if months:
-            answers = select_answers(posts).where(utc_month("answered_at").isin(months))
-            self._replace_months(join_folded(select_questions(posts).drop("question_id"), answers))
+            self._replace_months(_pairs_of_months(posts, months))
         return months
 
     def read(self) -> DataFrame:
@@ -82,7 +98,7 @@ def monthly_totals_backfill(
     """Build monthly totals from a first load, then replace the months that later rows change."""
     posts = read_table(spark, data_dir, "posts")
     in_first_load = F.col("loaded_at") < utc_instant(first_load_end)
-    totals = MonthlyTotals(spark, job_folder(spark, folder))
+    totals = MonthlyTotals(spark, resumable_folder(spark, folder))
     totals.create(posts.where(in_first_load))
     totals.backfill(posts, ~in_first_load | F.isnull("loaded_at"))
     return totals.read()

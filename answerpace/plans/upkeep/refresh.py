@@ -4,22 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.functions.dates import utc_month
+from answerpace.operators.bundles import join_bundled
 from answerpace.operators.changes import is_delete, latest_changes
-from answerpace.operators.joins import skewed_join
 from answerpace.operators.leaderboard import POST_COLUMNS
-from answerpace.operators.pairs import (
-    answer_link,
-    created_at,
-    join_with_min_latency,
-    select_answers,
-    select_questions,
-)
+from answerpace.operators.lookups import KeyRanges, look_up
+from answerpace.operators.pairs import answer_link, created_at, select_answers, select_questions
 from answerpace.operators.rows import (
     COPIES,
     filter_not_null,
     fold_copies,
     latest_per_key,
+    project_fields,
     union_all,
+    union_tagged,
 )
 from answerpace.operators.totals import (
     agg_count_sum,
@@ -28,7 +25,7 @@ from answerpace.operators.totals import (
     with_integer_total,
 )
 from answerpace.registry import job
-from answerpace.sources.scratch import job_folder, materialize
+from answerpace.sources.scratch import materialize, resumable_folder
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import TYPED_POST_KEYS, read_table
 
@@ -43,28 +40,80 @@ def _entries(posts: DataFrame, link: Column, change_id: Column) -> DataFrame:
     return entries.withColumns({"creation_date": created_at(posts), COPIES: one})
 
 
+def _unapplied(changes: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The changes that are later than all ``recorded`` entries of their id."""
+    applied = recorded.groupBy("id").agg(F.max("change_id").alias("applied_id"))
+    is_new = F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id"))
+    return changes.join(applied, "id", "left").where(is_new).drop("applied_id")
+
+
+def _pairs_of(entries: DataFrame, **same: str) -> DataFrame:
+    extra = {COPIES: COPIES, **same}
+    return join_bundled(select_questions(entries, **extra), select_answers(entries, **extra))
+
+
 def pair_differences(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """The folded pairs that are gained or, with negative ``copies``, lost by adding ledger entries.
+    """The bundled pairs after adding ledger entries and, negated, those from before.
 
     ``earlier`` needs to hold only the entries that share a link with ``added``.
     """
-    entries = union_all([earlier.withColumn("before", F.col(COPIES)), added]).fillna(0, "before")
+    states = union_tagged({"before": earlier, "after": union_all([earlier, added])}, "state")
+    sign = F.when(F.col("state") == "before", -1).otherwise(1)
+    signed = {column: sign * F.col(column) for column in (COPIES, "total_latency_ms")}
+    return _pairs_of(states, state="state").withColumns(signed)
 
-    def counted(side: DataFrame, name: str) -> DataFrame:
-        states = F.struct(F.sum("before").alias("before"), F.sum("after").alias("after"))
-        return side.groupBy(*side.drop("before", "after").columns).agg(states.alias(name))
 
-    questions = select_questions(entries, before="before", after=COPIES).drop("question_id")
-    answers = select_answers(entries, before="before", after=COPIES)
-    pairs = join_with_min_latency(counted(questions, "asked"), counted(answers, "answered"))
-    gained = F.expr("asked.after * answered.after - asked.before * answered.before")
-    return pairs.withColumn(COPIES, gained).where(F.col(COPIES) != 0)
+class Ledger:
+    """Numbered batches of entries that can be looked up by ``id`` and by ``link``.
+
+    Each entry is stored under both, in order of that key, so a lookup reads only the ranges that it
+    needs. Every ``compact_every`` batches, the entries that still stand are written out together.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int):
+        schema = f"{_LEDGER}, filed_by string, key bigint"
+        self._batches = VersionedTable(spark, f"{folder}/batches", schema)
+        self._compacted = VersionedTable(spark, f"{folder}/compacted", schema)
+        self._compact_every = compact_every
+
+    def batches(self) -> list[int]:
+        """The recorded batches, oldest first."""
+        return self._batches.versions()
+
+    def record(self, entries: DataFrame, batch: int) -> None:
+        """Store a batch, unless that is done already."""
+        keys = F.create_map(F.lit("id"), F.col("id"), F.lit("link"), F.col("link"))
+        filed = entries.select("*", F.explode(keys).alias("filed_by", "key")).dropna(subset="key")
+        self._batches.write(filed.orderBy("filed_by", "key"), batch)
+        if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
+            rows = self._up_to(batch)
+            standing = (
+                rows.groupBy(*rows.drop(COPIES, "change_id").columns)
+                .agg(F.sum(COPIES).alias(COPIES), F.max("change_id").alias("change_id"))
+                .where(F.col(COPIES) != 0)
+            )
+            self._compacted.write(standing.orderBy("filed_by", "key"), batch)
+
+    def linked_entries(self, batch: int) -> DataFrame:
+        """The entries of one batch that can be part of a pair."""
+        return self._batches.read(batch).where(F.col("filed_by") == "link").drop("filed_by", "key")
+
+    def matching(self, wanted: DataFrame, column: str, as_of: int) -> DataFrame:
+        """The entries up to a batch whose ``id`` or ``link`` occurs in ``wanted``, stored."""
+        filed = self._up_to(as_of).where(F.col("filed_by") == column)
+        found = look_up(filed, project_fields(wanted, key=column), "key")
+        return materialize(found.drop("filed_by", "key"))
+
+    def _up_to(self, batch: int) -> DataFrame:
+        base = [version for version in self._compacted.versions() if version <= batch][-1:]
+        later = range(base[0] + 1 if base else 0, batch + 1)
+        return self._compacted.read(*base).union(self._batches.read(*later))
 
 
 class RefreshedTotals:
     """Stored pair counts and latency sums per user, updated from batches of post changes.
 
-    The posts are kept as a ledger that only grows. A batch takes back the rows of each changed id
+    The posts are kept as a :class:`Ledger`. A batch takes back the rows of each changed id
     with negative ``copies`` and adds its new row, which has no link if the post is deleted. Only
     the posts that share a link with those entries are paired up to see how the totals move.
 
@@ -72,16 +121,16 @@ class RefreshedTotals:
     by the next call, and a change is never applied once the ledger has it or a later one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER)
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
+        self._ledger = Ledger(spark, f"{folder}/ledger", compact_every)
         self._totals = UpsertTable(spark, f"{folder}/totals", _USER_TOTALS, ["user_id"])
 
     def create(self, posts: DataFrame) -> None:
         """Store the totals of ``posts`` as batch 0, unless that is done already."""
-        entries = _entries(posts, answer_link(), change_id=F.lit(None).cast("bigint"))
-        self._ledger.write(fold_copies(filter_not_null(entries, ["link"])), 0)
-        pairs = pair_differences(earlier=self._ledger.read(), added=self._ledger.read(0))
-        self._totals.upsert(agg_count_sum(pairs), 0)
+        if not self.applied_batches():
+            entries = _entries(posts, answer_link(), change_id=F.lit(None).cast("bigint"))
+            self._ledger.record(fold_copies(filter_not_null(entries, ["link"])), 0)
+            self._totals.upsert(agg_count_sum(_pairs_of(self._ledger.linked_entries(0))), 0)
 
     def applied_batches(self) -> list[int]:
         """The batches that the totals include."""
@@ -89,10 +138,11 @@ class RefreshedTotals:
 
     def refresh(self, changes: DataFrame) -> None:
         """Apply what is new in ``changes``, one batch per UTC month of ``changed_at``."""
-        self._finish_last_batch()
+        last = self._finish_last_batch()
         month = utc_month("changed_at").alias("month")
         monthly = changes.select(*POST_COLUMNS, "change_id", "op", month)
-        pending = self._unapplied(latest_per_key(monthly, ["id", "month"], "change_id"))
+        latest = latest_per_key(monthly, ["id", "month"], "change_id")
+        pending = materialize(_unapplied(latest, self._ledger.matching(changes, "id", last)))
         for (first_day,) in sorted(pending.select("month").distinct().collect()):
             self.apply_batch(pending.where(F.col("month") == first_day))
 
@@ -100,39 +150,35 @@ class RefreshedTotals:
         """Apply what is new in ``changes`` as one batch."""
         batch = self._finish_last_batch() + 1
         link = F.when(~is_delete(), answer_link())
-        new = self._unapplied(latest_changes(_entries(changes, link, F.col("change_id"))))
-        replaced = skewed_join(self._ledger.read_all(), new.select("id"), "id", "left_semi")
-        standing = fold_copies(replaced.drop("change_id")).where(F.col(COPIES) != 0)
-        self._ledger.write(union_all([new, standing.withColumn(COPIES, -F.col(COPIES))]), batch)
+        recorded = self._ledger.matching(changes, "id", batch - 1)
+        new = _unapplied(latest_changes(_entries(changes, link, F.col("change_id"))), recorded)
+        standing = fold_copies(recorded.drop("change_id")).where(F.col(COPIES) != 0)
+        replaced = standing.join(new, "id", "left_semi").withColumn(COPIES, -F.col(COPIES))
+        self._ledger.record(union_all([new, replaced]), batch)
         self._update_totals(batch)
 
     def read(self) -> DataFrame:
         """The current totals and mean of every user who has a pair."""
         return with_integer_total(agg_finalize_mean(self._totals.read()))
 
-    def _unapplied(self, changes: DataFrame) -> DataFrame:
-        recorded = filter_not_null(self._ledger.read_all(), ["change_id"])
-        applied = recorded.groupBy("id").agg(F.max("change_id").alias("applied_id"))
-        is_new = F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id"))
-        return materialize(changes.join(applied, "id", "left").where(is_new).drop("applied_id"))
-
     def _finish_last_batch(self) -> int:
         """Derive the totals of a batch that was recorded just before a stop; return its number."""
         applied = self.applied_batches()
         if not applied:
             raise FileNotFoundError("create the starting totals before applying changes to them")
-        recorded = self._ledger.versions()[-1]
+        recorded = self._ledger.batches()[-1]
         if recorded not in applied:
             self._update_totals(recorded)
         return recorded
 
     def _update_totals(self, batch: int) -> None:
-        added = filter_not_null(self._ledger.read(batch), ["link"])
-        links = added.select("link").distinct()
-        related = skewed_join(self._ledger.read(*range(batch)), links, "link", "left_semi")
-        difference = materialize(agg_count_sum(pair_differences(related, added)))
+        added = self._ledger.linked_entries(batch)
+        related = self._ledger.matching(added, "link", batch - 1)
+        moves = agg_count_sum(pair_differences(related, added))
+        difference = materialize(moves.where("answer_count <> 0 OR total_latency_ms <> 0"))
 
-        earlier = self._totals.read(as_of=batch - 1, matching=difference.select("user_id"))
+        near = KeyRanges(difference, "user_id").cover("user_id")
+        earlier = self._totals.read(batch - 1, matching=difference.select("user_id"), where=near)
         totals = merge_totals(earlier.unionByName(difference))
         has_no_pairs = F.col("answer_count") == 0
         self._totals.upsert(totals.withColumn(UpsertTable.REMOVED, has_no_pairs), batch)
@@ -141,7 +187,7 @@ class RefreshedTotals:
 @job
 def refresh_leaderboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update stored per-user totals from the change log, taking back withdrawn answers."""
-    totals = RefreshedTotals(spark, job_folder(spark, folder))
+    totals = RefreshedTotals(spark, resumable_folder(spark, folder))
     totals.create(read_table(spark, data_dir, "posts"))
     totals.refresh(read_table(spark, data_dir, "post_changes"))
     return totals.read()

@@ -100,6 +100,10 @@ class PartitionedTable:
         self._loads = OutputStore(spark, path, schema)
         self._column = column
 
+    def exists(self) -> bool:
+        """Tell whether any load is complete."""
+        return bool(self._loads.completed())
+
     def replace_partitions(self, df: DataFrame) -> None:
         """Add or replace the partitions that occur in ``df``."""
         # Rebalancing gives a small partition one file and spreads a large one over several tasks.
@@ -129,6 +133,7 @@ class UpsertTable:
 
     A batch stores only its own rows, and readers take each key's row from the latest batch. Every
     ``compact_every`` batches the table is written out whole, which bounds what a reader merges.
+    Files are sorted by key, so a filter on the key skips most of each.
     """
 
     REMOVED = "_removed"
@@ -159,9 +164,10 @@ class UpsertTable:
         """
         removed = F.col(self.REMOVED) if self.REMOVED in rows.columns else F.lit(False)
         stamped = rows.withColumns({self.REMOVED: removed, self._BATCH: F.lit(batch).cast("long")})
-        self._batches.write(stamped, batch)
+        self._batches.write(stamped.sortWithinPartitions(*self._keys), batch)
         if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
-            self._compacted.write(self._merged(self._rows(batch)), batch)
+            whole = self._merged(self._rows(batch)).sortWithinPartitions(*self._keys)
+            self._compacted.write(whole, batch)
 
     def read(
         self,

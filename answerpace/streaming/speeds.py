@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerpace.functions.dates import HOUR_MS
-from answerpace.operators.joins import salted_join
-from answerpace.operators.leaderboard import select_users
+from answerpace.operators.leaderboard import join_users_to_stats, select_users
+from answerpace.operators.lookups import KeyRanges
 from answerpace.operators.pairs import archived_pairs
 from answerpace.operators.totals import speed_where, speeds
 from answerpace.registry import job
-from answerpace.rules import Rules
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
-from answerpace.sources.scratch import job_folder
-from answerpace.sources.stores import UpsertTable
+from answerpace.sources.scratch import resumable_folder
+from answerpace.sources.stores import UpsertTable, VersionedTable
 from answerpace.sources.tables import read_table
 from answerpace.streaming.base import StreamingJob
 from answerpace.streaming.replay import replay_lines
@@ -23,7 +22,11 @@ from answerpace.streaming.replay import replay_lines
 
 @dataclass
 class LiveLeaderboard(StreamingJob):
-    """Keeps a named leaderboard from a stream of pair lines, rewriting only changed users."""
+    """Keeps a named leaderboard from a stream of pair lines, rewriting only changed users.
+
+    The first start stores the distinct names in order of id, and a batch reads only those near the
+    users that it changes.
+    """
 
     users: DataFrame
 
@@ -33,14 +36,19 @@ class LiveLeaderboard(StreamingJob):
         keys = ["user_id", "display_name"]
         return UpsertTable(self.spark, f"{self.folder}/leaderboard", schema, keys)
 
+    @property
+    def names(self) -> VersionedTable:
+        schema = "user_id bigint, display_name string"
+        return VersionedTable(self.spark, f"{self.folder}/names", schema)
+
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        self.names.write(select_users(self.users).orderBy("user_id"), 0)
         changed_users = speeds(archived_pairs(with_fields(stream, PAIR_FIELDS)))
         return [self._on_updates(changed_users, "leaderboard", self._store)]
 
     def _store(self, changed_users: DataFrame, batch: int) -> None:
-        # Repeats are dropped after the join, so a small batch does not shuffle all users.
-        names = select_users(self.users, Rules(distinct_users=False))
-        self.leaderboard.upsert(salted_join(names, changed_users, "user_id").distinct(), batch)
+        names = self.names.read(0).where(KeyRanges(changed_users, "user_id").cover("user_id"))
+        self.leaderboard.upsert(join_users_to_stats(changed_users, names), batch)
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()
@@ -50,7 +58,7 @@ class LiveLeaderboard(StreamingJob):
 def stream_leaderboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a named leaderboard current while pair files keep arriving."""
     users = read_table(spark, data_dir, "users")
-    leaderboard = LiveLeaderboard(spark, job_folder(spark, folder), users)
+    leaderboard = LiveLeaderboard(spark, resumable_folder(spark, folder), users)
     return replay_lines(leaderboard, read_table(spark, data_dir, "pair_lines"))
 
 
@@ -91,5 +99,5 @@ def stream_latency_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Monitor the site's time to an accepted answer over sliding weeks."""
-    windows = LatencyWindows(spark, job_folder(spark, folder))
+    windows = LatencyWindows(spark, resumable_folder(spark, folder))
     return replay_lines(windows, read_table(spark, data_dir, "pair_lines"))

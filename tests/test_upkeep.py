@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from answerpace.operators import lookups
 from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.plain_sql import plain_sql
 from answerpace.plans.upkeep.accounts import erase_closed_accounts
@@ -17,6 +18,7 @@ from answerpace.plans.upkeep.posts import (
     merge_dump,
 )
 from answerpace.plans.upkeep.refresh import RefreshedTotals
+from answerpace.session import session_settings
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
 from tests.compare import assert_matches_sql
@@ -136,6 +138,47 @@ def test_a_change_that_arrives_after_its_month_was_applied_still_counts(spark, t
     assert rows_of(totals.read()) == [(1, 2, 80_000, 40.0)]
 
 
+def test_compacting_the_ledger_forgets_no_post_and_no_applied_change(spark, tmp_path):
+    totals = RefreshedTotals(spark, str(tmp_path), compact_every=1)
+    totals.create(frame(spark, "posts", thread(1, 1, 10) + thread(2, 2, 20)))
+    for batch in (
+        [change(5, 0, "delete", {"id": 5}), change(6, 0, "update", answer(3, 50, owner=1))],
+        [change(1, 0, "update", answer(5, 70, 2)), change(7, 0, "insert", question(8, 20, 3))],
+    ):
+        totals.apply_batch(frame(spark, "post_changes", batch))
+    assert rows_of(totals.read()) == [(1, 2, 80_000, 40.0)]
+
+
+def test_one_change_reads_a_small_part_of_what_is_stored(spark, tmp_path):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    totals = RefreshedTotals(spark, str(tmp_path))
+    totals.create(
+        spark.range(2_000_000).selectExpr(
+            "id",
+            "int(id % 2 + 1) AS post_type_id",
+            "id + 1 AS accepted_answer_id",
+            "timestamp_seconds(id * 10) AS creation_date",
+            "id div 2 AS owner_user_id",
+        )
+    )
+    stored, before = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")), bytes_read()
+    # Vectored reads would bypass the statistics.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        totals.apply_batch(frame(spark, "post_changes", [change(1, 0, "delete", {"id": 777_001})]))
+    assert 0 < bytes_read() - before < 0.2 * stored
+    assert totals.read().count() == 999_999
+
+
+@pytest.mark.parametrize("count", [0, 1, 300, 11_000])
+def test_a_lookup_finds_keys_however_they_are_scattered(spark, count):
+    table = spark.range(12_000).select(F.xxhash64("id").alias("key"), "id")
+    found = lookups.look_up(table, table.where(F.col("id") < count), "key")
+    assert sorted_rows(found.select("id")) == [(number,) for number in range(count)]
+
+
 def test_a_backfill_rewrites_only_the_months_that_gain_a_pair(spark, tmp_path):
     january, february, march = (thread(n, 1, 10 * n, at=30 * n * DAY - 20 * DAY) for n in (1, 2, 3))
     late_question, early_answer = thread(4, 1, 40, at=35 * DAY)
