@@ -1,5 +1,6 @@
 """Solving a system of equations that has one unknown per table row."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -18,6 +19,7 @@ def solve(
     evaluate: Callable[[DataFrame], DataFrame],
     memory: int = 16,
     max_sweeps: int = 1000,
+    linear_within: float = math.inf,
 ) -> DataFrame:
     """Improve the ``estimate`` column of ``start`` until ``evaluate`` accepts all of it.
 
@@ -31,6 +33,8 @@ def solve(
         evaluate: Returns the rows it is given with three more columns: ``step``, the suggested
             correction; ``weight``, how much the row's correction matters (the first sweep's
             value is kept); and ``settled``, whether the estimate is accurate enough as it stands.
+        linear_within: The longest step over which the equations are nearly linear. Blending would
+            mislead beyond it, so a longer step that does not turn back starts the history anew.
     """
     table = RollingTable(start.sparkSession)
     no_history = F.array().cast("array<double>")
@@ -38,11 +42,11 @@ def solve(
     products = np.zeros((0, 0))
 
     for sweep in range(max_sweeps):
-        depth = min(sweep + 1, memory)
+        depth = min(len(products) + 1, memory)
         evaluated = evaluate(state).select(
             *start.columns,
             # Products from different sweeps are only comparable under the same weights.
-            F.col("first_weight" if sweep else "weight").alias("first_weight"),
+            F.col("first_weight" if len(products) else "weight").alias("first_weight"),
             "settled",
             _pushed("steps", F.col("step"), depth),
             _pushed("targets", F.col("estimate") + F.col("step"), depth),
@@ -51,7 +55,10 @@ def solve(
             str(age): F.expr(f"sum(first_weight * steps[0] * steps[{age}])") for age in range(depth)
         }
         stored, found = table.replace_measured(
-            evaluated, open=F.count_if(~F.col("settled")), **inner
+            evaluated,
+            open=F.count_if(~F.col("settled")),
+            longest=F.expr("max(abs(steps[0]))"),
+            **inner,
         )
         if not found["open"]:
             return stored.select(*start.columns)
@@ -60,6 +67,8 @@ def solve(
         products[0, :] = products[:, 0] = [found[age] for age in inner]
         if not np.isfinite(products).all():
             raise NotConverged(f"the estimates diverged in sweep {sweep + 1}")
+        if found["longest"] > linear_within and found.get("1", 0) >= 0:
+            products = products[:1, :1]
         state = _blended(stored, _best_shares(products))
     raise NotConverged(f"{found['open']} estimates are still moving after {max_sweeps} sweeps")
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.fixed_point import solve
 from answerpace.operators.joins import skewed_join
-from answerpace.operators.rows import COPIES, fold_copies, project_fields, union_all
+from answerpace.operators.rows import COPIES, fold_copies, project_fields
 from answerpace.sources.scratch import RollingTable, materialize
 
-# Up to this many ids are sent to the edges, which then need no shuffle.
-_MAX_BROADCAST_NODES = 500_000
+# Planning a pass takes longer than storing it once it peels more layers than this.
+_MAX_LAYERS_PER_PASS = 8
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -102,30 +102,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return skewed_join(labels, components, "label").drop("label")
 
 
+def _peel_layer(nodes: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """Remove the nodes with too few neighbours. ``nodes`` is read once, so layers chain."""
+    marked = nodes.withColumn("leaves", F.col("core_degree") < k)
+    met = skewed_join(marked, neighbours, ["source", "leaves"], "left")
+    return (
+        met.groupBy(F.coalesce("target", "source").alias("source"))
+        .agg(
+            F.sum(F.when(F.col("leaves"), -1).otherwise(F.col("core_degree"))).alias("core_degree"),
+            F.max(F.when(~F.col("leaves"), F.col("degree"))).alias("degree"),
+        )
+        .where(F.isnotnull("degree"))
+    )
+
+
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """``(node, core_degree, degree)`` of the largest set in which all have ``k`` neighbours inside.
 
-    Nodes with too few neighbours are peeled off until none is left. The edges are stored once; a
-    pass follows only those of the nodes that it removes.
+    Nodes with too few neighbours are peeled off until none is left. Each pass peels twice as many
+    layers as the one before, up to a limit, and the edges of removed nodes are dropped whenever a
+    quarter of them is dead.
     """
-    neighbours = materialize(_both_ways(_undirected(edges)))
+    survivors, live_edges = RollingTable(edges.sparkSession), RollingTable(edges.sparkSession)
+    both_ways = _both_ways(_undirected(edges)).withColumn("leaves", F.lit(True))
+    neighbours, stored = live_edges.replace_measured(both_ways, edges=F.count("*"))
     nodes = neighbours.groupBy("source").agg(
         F.count("*").alias("core_degree"), F.count("*").alias("degree")
     )
-    is_weak = F.col("core_degree") < k
-    survivors = RollingTable(edges.sparkSession)
-    while True:
-        nodes, found = survivors.replace_measured(nodes, weak=F.count_if(is_weak))
-        if not found["weak"]:
-            return nodes.withColumnRenamed("source", "node")
-        peeled = nodes.where(is_weak).select("source")
-        if found["weak"] <= _MAX_BROADCAST_NODES:
-            peeled = F.broadcast(peeled)
-        cut = skewed_join(neighbours, peeled, "source", "left_semi")
-        losses = project_fields(cut, source="target", core_degree=F.lit(-1))
-        nodes = (
-            union_all([nodes.where(~is_weak), losses])
-            .groupBy("source")
-            .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))
-            .where(F.isnotnull("degree"))
+    for step in count(1):
+        for _ in range(min(1 << step, _MAX_LAYERS_PER_PASS)):
+            nodes = _peel_layer(nodes, neighbours, k)
+        nodes, left = survivors.replace_measured(
+            nodes, weak=F.count_if(F.col("core_degree") < k), edges=F.sum("core_degree")
         )
+        if not left["weak"]:
+            return nodes.withColumnRenamed("source", "node")
+        if left["edges"] <= 0.75 * stored["edges"]:
+            for end in ("source", "target"):
+                alive = nodes.select(F.col("source").alias(end))
+                neighbours = skewed_join(neighbours, alive, end, "left_semi")
+            neighbours, stored = live_edges.replace(neighbours), left

@@ -7,23 +7,28 @@ from a user's place in the thread. Expected wins follow from a histogram of the
 """
 
 import math
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerpace.operators.fixed_point import solve
+from answerpace.operators.fixed_point import NotConverged, solve
 from answerpace.operators.joins import skewed_join
 from answerpace.operators.pairs import dated
 from answerpace.operators.ranking import with_standing
 from answerpace.operators.rows import filter_not_null, filter_post_type, project_fields
 from answerpace.registry import job
 from answerpace.rules import ANSWER
-from answerpace.sources.scratch import materialize
+from answerpace.sources.scratch import RollingTable, materialize
 from answerpace.sources.tables import read_table
 
 # Distance between the points of a rating histogram. Interpolating between them shifts the odds of
 # a duel by less than 0.03%, and the chances of its two sides still add up to exactly 1.
 _GRID = 1 / 32
+# Distance between the knots of the curve by which all ratings are moved together.
+_KNOT_SPACING = 2
+_MAX_JOINT_SWEEPS = 50
 
 # A field is a set of rivals: all users of a thread (tie 0), or those tied at one of its ranks.
 _FIELD = ("thread_id", "tie")
@@ -95,6 +100,41 @@ def _expected_wins(members: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def _joint_step(users: DataFrame) -> Column:
+    """Newton's step among the moves that are a piecewise linear function of the rating.
+
+    Close rivals pin each other down, so steps of single users take very many sweeps to shift or
+    stretch a crowded thread as a whole. Here duels act as springs between neighbouring knots and
+    the prior ties each knot in place, which gives a tridiagonal system with one row per knot.
+    """
+    place = F.col("estimate") / _KNOT_SPACING
+    around = F.floor(place), F.floor(place) + 1
+    shared = users.withColumn("knot", F.explode(F.array(*around)))
+    mass = 1 - F.abs(place - F.col("knot"))
+    sums = (F.sum(mass * F.col(name)).alias(name) for name in ("surplus", "slope", "prior_slope"))
+    knots = sorted(shared.groupBy("knot").agg(*sums).collect())
+
+    # The gap between two rivals, weighted by how open their duel is, has the variance pi^2 / 3.
+    reach = math.pi**2 / 12 / _KNOT_SPACING**2
+    springs = [
+        1 + reach * (low.slope + high.slope) if high.knot == low.knot + 1 else 1.0
+        for low, high in pairwise(knots)
+    ]
+    eliminated, carried, move = [], 0.0, 0.0
+    for knot, below, above in zip(knots, [0.0, *springs], [*springs, 0.0]):
+        pivot = max(knot.prior_slope + above + below * (1 - carried), 1.0)
+        carried, move = above / pivot, (knot.surplus + below * move) / pivot
+        eliminated.append((knot.knot, carried, move))
+    moves, move = {}, 0.0
+    for knot, carried, own in reversed(eliminated):
+        moves[knot] = move = own + carried * move
+
+    curve = F.map_from_arrays(
+        F.lit(list(moves)).cast("array<bigint>"), F.lit(list(moves.values())).cast("array<double>")
+    )
+    return sum((1 - F.abs(place - knot)) * curve[knot] for knot in around)
+
+
 def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
     """The most likely ``strength`` of every user with a duel, with their ``wins`` and ``losses``.
 
@@ -110,16 +150,24 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
     rating, wins, self_duels = F.col("estimate"), F.col("wins"), F.col("self_duels")
     self_slope = math.tanh(_GRID / 2) / (2 * _GRID)
     expected = F.col("expected") - self_duels / 2 + 2 * prior_duels * _win_chance(rating)
-    slope = F.col("slope") - self_duels * self_slope + prior_duels / (1 + F.cosh(rating))
-    surplus, curvature = wins + prior_duels - expected, F.greatest(slope, F.lit(_MIN_CURVATURE))
+    balance = {
+        "surplus": wins + prior_duels - expected,
+        "slope": F.col("slope") - self_duels * self_slope,
+        "prior_slope": prior_duels / (1 + F.cosh(rating)),
+    }
+    surplus = F.col("surplus")
+    curvature = F.greatest(F.col("slope") + F.col("prior_slope"), F.lit(_MIN_CURVATURE))
     # Newton's step, shortened to logarithmic length where the likelihood is nearly flat.
     step = F.asinh(surplus / curvature)
     is_explained = F.abs(surplus) < _SETTLED_WINS + _NEGLIGIBLE_STEP * curvature
     settled = is_explained & (F.abs(step) < _SETTLED_STEP)
+    balances = RollingTable(posts.sparkSession)
 
-    def evaluate(state: DataFrame) -> DataFrame:
+    def evaluate(state: DataFrame, jointly: bool = True) -> DataFrame:
         compared = state.join(_expected_wins(members, state), "user_id")
-        return compared.withColumns({"step": step, "weight": curvature, "settled": settled})
+        users = balances.replace(compared.withColumns(balance))
+        whole_step = step + _joint_step(users) if jointly else step
+        return users.withColumns({"step": whole_step, "weight": curvature, "settled": settled})
 
     records = results.groupBy("user_id").agg(
         F.sum("wins").alias("wins"),
@@ -127,7 +175,12 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
         F.count_if(F.isnull("tie")).alias("self_duels"),
     )
     log_odds = F.log((wins + prior_duels) / (F.col("losses") + prior_duels))
-    solved = solve(records.withColumn("estimate", log_odds), evaluate)
+    start = records.withColumn("estimate", log_odds)
+    try:
+        solved = solve(start, evaluate, max_sweeps=_MAX_JOINT_SWEEPS, linear_within=1)
+    except NotConverged:
+        # The joint step takes users of like rating for rivals, which can mislead it.
+        solved = solve(start, partial(evaluate, jointly=False))
     return solved.select("user_id", "wins", "losses", F.exp(rating).alias("strength"))
 
 

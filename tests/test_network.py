@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from answerpace.operators import graphs
 from answerpace.operators.fixed_point import NotConverged, solve
 from answerpace.plans.network import duels, helping, topics
+from answerpace.sources.scratch import RollingTable
 from tests.compare import sql_rows
 from tests.sites import answer, frame, rows_of, sorted_rows, thread
 
@@ -101,6 +103,13 @@ def test_components_and_core_on_hard_shapes(spark, hard_links):
     assert graphs.k_core(edges, 4).count() == 0
 
 
+def test_a_long_chain_is_peeled_with_few_stored_tables(spark):
+    ladder = [(rung, rung - back) for rung in range(2, 120) for back in (1, 2)]
+    with patch.object(RollingTable, "replace", autospec=True, wraps=RollingTable.replace) as store:
+        assert graphs.k_core(frame(spark, EDGES, ladder), 3).count() == 0
+    assert store.call_count < 20
+
+
 def exact_strengths(first_answers):
     """``{user: (wins, losses, strength)}`` from every single duel, by damped Newton steps."""
     threads, duels_won = defaultdict(list), Counter()
@@ -163,6 +172,15 @@ def test_strengths_with_a_crowded_thread_ties_and_a_lopsided_couple(spark):
     assert_strengths(duels.rate_users(posts), first_answers)
 
 
+def test_a_very_crowded_thread_takes_no_more_sweeps_than_an_ordinary_site(spark):
+    posts = frame(spark, "posts", [answer(None, user, user, 0) for user in range(5000)])
+    with patch.object(duels, "_expected_wins", wraps=duels._expected_wins) as sweep:
+        strengths = [strength for *_, strength in sorted_rows(duels.rate_users(posts))]
+    assert sweep.call_count <= 14
+    assert strengths == sorted(strengths, reverse=True)
+    assert strengths[0] * strengths[-1] == pytest.approx(1, rel=1e-2)
+
+
 def exact_adjusted_speeds(observations):
     """``{user: speed}`` from ``(user, topic, latency_ms)`` by solving the normal equations."""
     effects = dict.fromkeys(
