@@ -26,14 +26,21 @@ _LEVEL_BITS = FAN_OUT.bit_length() - 1
 _TOP_SHIFT = 40
 
 
+def _with_top(rows: DataFrame, deep_ids: DataFrame | None) -> DataFrame:
+    """Add ``top``, the shift of the highest level in the tree of the row's id."""
+    if deep_ids is None:
+        return rows.withColumn("top", F.lit(0))
+    tops = deep_ids.withColumn("top", F.lit(_TOP_SHIFT))
+    return skewed_join(rows, tops, "answer_id", "left").fillna(0, "top")
+
+
 def _on_every_level(rows: DataFrame, time: Column) -> DataFrame:
     """Repeat each row for the ``node`` that holds ``time`` on each level, with its ``parent``."""
-    shifts = F.sequence(F.lit(0), "top", F.lit(_LEVEL_BITS))
-    parent = F.when(F.col("shift") < F.col("top"), F.shiftright("node", _LEVEL_BITS)).otherwise(0)
-    return (
-        rows.withColumn("shift", F.explode(shifts))
-        .withColumn("node", F.call_function("shiftright", time, F.col("shift")))
-        .withColumn("parent", parent)
+    shifts = F.expr(f"explode(sequence(0, top, {_LEVEL_BITS})) AS shift")
+    return rows.select("*", time.alias("time"), shifts).selectExpr(
+        "*",
+        "shiftright(time, shift) AS node",
+        f"if(shift < top, shiftright(time, shift + {_LEVEL_BITS}), 0) AS parent",
     )
 
 
@@ -49,18 +56,15 @@ def join_bundled(
     the index of the highest that a bundle's pairs reach. Bundles may then be negative, and only
     their sums per band have a meaning.
     """
-
-    def millis(instant: str) -> Column:
-        return elapsed_ms(F.timestamp_millis(F.lit(0)), instant, rules.whole_seconds)
-
-    deep = much_accepted_ids(questions).withColumn("top", F.lit(_TOP_SHIFT))
+    asked_ms, answered_ms = (
+        elapsed_ms(F.timestamp_millis(F.lit(0)), instant, rules.whole_seconds)
+        for instant in ("asked_at", "answered_at")
+    )
+    deep_ids = much_accepted_ids(questions)
     questions = questions.drop("question_id").withColumnRenamed("accepted_answer_id", "answer_id")
     described = questions.drop("asked_at", COPIES).columns
     shared = [column for column in described if column in answers.columns]
-    asked, answered = (
-        skewed_join(side, deep, "answer_id", "left").fillna(0, "top")
-        for side in (questions, fold_copies(answers))
-    )
+    asked, answered = _with_top(questions, deep_ids), _with_top(fold_copies(answers), deep_ids)
     is_deep = F.col("top") > 0
 
     # An answer meets every kind of question that its id has, so the kinds are dealt over lanes.
@@ -71,17 +75,17 @@ def join_bundled(
     edges = F.lit(list(bands_ms) or [round((rules.min_seconds or 0) * SECOND_MS)])
     last_band = F.when(is_deep, F.size(edges) - 1).otherwise(0)
     answered = answered.withColumn("band", F.explode(F.sequence(F.lit(0), last_band)))
-    too_late = millis("answered_at") - edges[F.col("band")] + 1
+    too_late = answered_ms - edges[F.col("band")] + 1
     if rules.min_seconds is None and not bands_ms:
         too_late = F.lit(1 << 62)
 
     path = ["lane", "shift", "parent"]
     nodes = (
-        _on_every_level(asked, millis("asked_at"))
+        _on_every_level(asked, asked_ms)
         .groupBy(*described, *path, F.col("node").alias("sibling"))
         .agg(
             F.sum(copies_of(asked)).alias("waiting"),
-            F.sum(weighted_latency(asked, millis("asked_at"))).alias("asked_total"),
+            F.sum(weighted_latency(asked, asked_ms)).alias("asked_total"),
         )
     )
     bundles = skewed_join(_on_every_level(answered, too_late), nodes, [*shared, *path])
@@ -89,13 +93,13 @@ def join_bundled(
 
     if bands_ms:
         # On a single level a node is one time. In a tree, what reaches a band leaves the one below.
-        latency, band = millis("answered_at") - F.col("sibling"), F.col("band")
+        latency, band = answered_ms - F.col("sibling"), F.col("band")
         reached = sum((latency >= edge).cast("int") for edge in bands_ms) - 1
         below = F.explode(F.sequence(F.lit(0), F.least(band, F.lit(1))))
         band = F.when(is_deep, band - F.col("below")).otherwise(reached)
         bundles = bundles.withColumn("below", below).withColumn("band", band)
         copies *= 1 - 2 * F.col("below")
-    waited = millis("answered_at").cast("decimal(18,0)") * F.col("waiting") - F.col("asked_total")
+    waited = answered_ms.cast("decimal(18,0)") * F.col("waiting") - F.col("asked_total")
     return bundles.select(
         *dict.fromkeys([*answers.drop(COPIES).columns, *described]),
         *(["band"] if bands_ms else []),

@@ -99,21 +99,23 @@ def join_accepted_answers(questions: DataFrame, answers: DataFrame) -> DataFrame
     return questions.join(answers, accepts).drop("accepted_answer_id")
 
 
-def much_accepted_ids(questions: DataFrame) -> DataFrame:
-    """Each ``answer_id`` that more than :data:`FAN_OUT` rows accept; the call counts them.
+def much_accepted_ids(questions: DataFrame) -> DataFrame | None:
+    """Each ``answer_id`` that more than :data:`FAN_OUT` rows accept, or ``None`` if there is none.
 
-    A short list becomes part of the plan, where joins with an empty one cost nothing.
+    The call counts them. A short list becomes part of the plan, and a long one is stored.
     """
     counts = questions.groupBy(F.col("accepted_answer_id").alias("answer_id")).count()
     ids = filter_not_null(counts, ["answer_id"]).where(F.col("count") > FAN_OUT).drop("count")
     first = [row[0] for row in ids.orderBy("answer_id").take(_MAX_INLINED_IDS + 1)]
+    if not first:
+        return None
     if len(first) > _MAX_INLINED_IDS:
         return materialize(ids)
     listed = F.explode(F.lit(first).cast("array<bigint>")).alias("answer_id")
-    return questions.sparkSession.range(1, numPartitions=1).select(listed).limit(len(first))
+    return questions.sparkSession.range(1, numPartitions=1).select(listed)
 
 
-def _join_in_blocks(questions: DataFrame, answers: DataFrame, ids: DataFrame) -> DataFrame:
+def _join_in_blocks(questions: DataFrame, answers: DataFrame, ids: DataFrame | None) -> DataFrame:
     """:func:`join_accepted_answers` with the pairs of :func:`much_accepted_ids` spread over tasks.
 
     The rows of such an id are hashed into blocks on either side, and every block of questions meets
@@ -121,7 +123,7 @@ def _join_in_blocks(questions: DataFrame, answers: DataFrame, ids: DataFrame) ->
     """
     keyed = questions.withColumnRenamed("accepted_answer_id", "answer_id")
     columns = [*keyed.drop("answer_id").columns, *answers.columns]
-    if ids.isEmpty():
+    if ids is None:
         return skewed_join(keyed, answers, "answer_id").select(*columns)
     sides = {"asked": keyed, "given": answers}
     for name, side in sides.items():

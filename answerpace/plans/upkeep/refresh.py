@@ -84,7 +84,9 @@ class Ledger:
         """Store a batch, unless that is done already."""
         keys = F.create_map(F.lit("id"), F.col("id"), F.lit("link"), F.col("link"))
         filed = entries.select("*", F.explode(keys).alias("filed_by", "key")).dropna(subset="key")
-        self._batches.write(filed.orderBy("filed_by", "key"), batch)
+        # Only the first batch holds all posts; the others are not worth a shuffle of their own.
+        sort = filed.sortWithinPartitions if batch else filed.orderBy
+        self._batches.write(sort("filed_by", "key"), batch)
         if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
             rows = self._up_to(batch)
             standing = (
