@@ -9,6 +9,7 @@ from answerpace.operators.leaderboard import user_ids
 from answerpace.operators.pairs import created_at
 from answerpace.operators.rows import (
     COPIES,
+    filter_not_null,
     filter_post_type,
     fold_copies,
     project_fields,
@@ -24,18 +25,16 @@ def _best_rows(posts: DataFrame, users: DataFrame) -> DataFrame:
 
     The time checks are lower bounds, so the latest time decides for all rows of the id.
     """
-    is_answer = F.col("post_type_id").eqNullSafe(ANSWER)
-    rows = project_fields(
-        posts,
+    ids = project_fields(posts, answer_id="id", is_answer=F.col("post_type_id").eqNullSafe(ANSWER))
+    owned = project_fields(
+        filter_not_null(filter_post_type(posts, ANSWER), ["owner_user_id"]),
         answer_id="id",
-        is_answer=is_answer,
-        user_id=F.when(is_answer, F.col("owner_user_id")),
-        answered_at=F.when(is_answer & F.isnotnull("owner_user_id"), created_at(posts)),
+        user_id="owner_user_id",
+        answered_at=created_at(posts),
     )
     known = user_ids(users).withColumn("is_known", F.lit(True))
-    owned = salted_join(rows.where(F.isnotnull("user_id")), known, "user_id", "left")
     return (
-        union_all([owned, rows.where(F.isnull("user_id"))])
+        union_all([ids, salted_join(owned, known, "user_id", "left")])
         .groupBy("answer_id")
         .agg(
             F.bool_or("is_answer").alias("is_answer"),

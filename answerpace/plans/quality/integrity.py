@@ -1,15 +1,14 @@
 """Ids that dangle or repeat, and names that do not identify a user."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerpace.operators.bundles import user_speeds
-from answerpace.operators.joins import salted_join, skewed_join
+from answerpace.operators.joins import salted_join
 from answerpace.operators.leaderboard import POST_COLUMNS, USER_COLUMNS, join_users_to_stats
 from answerpace.operators.rows import (
     COPIES,
     filter_not_null,
-    filter_post_type,
     fold_copies,
     project_fields,
     union_all,
@@ -20,43 +19,71 @@ from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.tables import read_table, read_tables
 
 
-def _links(posts: DataFrame, column: str) -> DataFrame:
-    links = project_fields(posts, post_id="id", target_id=column)
-    return filter_not_null(links, links.columns)
+def _is_type(post_type: int) -> Column:
+    return F.col("post_type_id").eqNullSafe(post_type)
 
 
-def _dangling(links: DataFrame, targets: DataFrame) -> DataFrame:
-    ids = project_fields(targets, target_id="id").distinct()
-    return salted_join(links, ids, "target_id", "left_anti")
+def _links(posts: DataFrame) -> DataFrame:
+    """One row for each id that a post refers to, with the column that holds it as ``link``."""
+    links = posts.withColumnRenamed("id", "post_id").unpivot(
+        ["post_id", "post_type_id"],
+        ["accepted_answer_id", "parent_id", "owner_user_id"],
+        "link",
+        "target_id",
+    )
+    return filter_not_null(links, ["post_id", "target_id"])
 
 
-def _acceptance_problems(posts: DataFrame) -> DataFrame:
-    """Diagnose the acceptances that no answer confirms by naming the question as its parent."""
-    answers = project_fields(filter_post_type(posts, ANSWER), post_id="parent_id", target_id="id")
-    acceptances = _links(posts, "accepted_answer_id").distinct()
-    unconfirmed = acceptances.join(answers.distinct(), answers.columns, "left_anti")
-    targets = posts.groupBy(F.col("id").alias("target_id")).agg(
-        F.bool_or(F.col("post_type_id").eqNullSafe(ANSWER)).alias("is_answer")
+def _targets(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per id of a post or user, with a true column for each kind of row that has it."""
+    of_posts = project_fields(
+        posts,
+        target_id="id",
+        is_post=F.lit(True),
+        is_question=F.when(_is_type(QUESTION), True),
+        is_answer=F.when(_is_type(ANSWER), True),
     )
-    problem = (
-        F.when(F.isnull("is_answer"), "accepted_missing")
-        .when(~F.col("is_answer"), "accepted_not_answer")
-        .otherwise("accepted_elsewhere")
+    rows = union_all([of_posts, project_fields(users, target_id="id", is_user=F.lit(True))])
+    kinds = (F.bool_or(kind).alias(kind) for kind in rows.drop("target_id").columns)
+    return rows.groupBy("target_id").agg(*kinds)
+
+
+def _finding(problem: str, post: str = "post_id", target: str = "target_id") -> Column:
+    return F.struct(
+        F.col(post).alias("post_id"),
+        F.lit(problem).alias("problem"),
+        F.col(target).alias("target_id"),
     )
-    return skewed_join(unconfirmed, targets, "target_id", "left").withColumn("problem", problem)
 
 
 def find_broken_links(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per post, problem and the id in that post which causes it."""
-    non_questions = posts.where(~F.col("post_type_id").eqNullSafe(QUESTION))
-    questions = filter_post_type(posts, QUESTION)
-    plain_problems = {
-        "accepted_by_non_question": _links(non_questions, "accepted_answer_id"),
-        "parent_missing": _dangling(_links(posts, "parent_id"), questions),
-        "owner_missing": _dangling(_links(posts, "owner_user_id"), users),
+    """One row per post, problem and the id in that post which causes it.
+
+    All links are looked up in one join. Every acceptance of an answer is first suspected of being
+    misplaced, and is cleared by a row of that answer which names the question as its parent.
+    """
+    accepts, replies = F.col("link") == "accepted_answer_id", F.col("link") == "parent_id"
+    suspicions = {
+        "accepted_missing": accepts & F.isnull("is_post"),
+        "accepted_not_answer": accepts & F.col("is_post") & F.isnull("is_answer"),
+        "accepted_elsewhere": accepts & F.col("is_answer"),
+        "accepted_by_non_question": accepts & ~_is_type(QUESTION),
+        "parent_missing": replies & F.isnull("is_question"),
+        "owner_missing": (F.col("link") == "owner_user_id") & F.isnull("is_user"),
     }
-    problems = union_all([_acceptance_problems(posts), union_tagged(plain_problems, "problem")])
-    return problems.select("post_id", "problem", "target_id").distinct()
+    raised = [F.when(applies, _finding(problem)) for problem, applies in suspicions.items()]
+    cleared = F.when(
+        replies & _is_type(ANSWER), _finding("accepted_elsewhere", "target_id", "post_id")
+    )
+    return (
+        salted_join(_links(posts), _targets(posts, users), "target_id", "left")
+        .select(F.posexplode(F.array(cleared, *raised)).alias("place", "finding"))
+        .where(F.isnotnull("finding"))
+        .groupBy("finding.post_id", "finding.problem", "finding.target_id")
+        .agg(F.bool_and(F.col("place") > 0).alias("stands"))
+        .where("stands")
+        .drop("stands")
+    )
 
 
 @job

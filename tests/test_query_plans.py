@@ -10,6 +10,7 @@ from answerpace.operators.pairs import join_accepted_answers
 from answerpace.operators.rows import fold_copies
 from answerpace.plans.dumps import inspection
 from answerpace.plans.leaderboard import catalog, facts, reconcile
+from answerpace.plans.quality import funnel, integrity
 from answerpace.plans.rankings import shortlists
 from answerpace.plans.steps import selection
 from answerpace.session import session_settings
@@ -45,6 +46,18 @@ def test_both_sides_of_a_reconciliation_share_their_scans(spark, sample_dir):
     assert final_plan(reconcile.reconcile_leaderboards(spark, sample_dir)).count("FileScan") == 3
 
 
+def test_all_kinds_of_links_are_checked_in_one_join(spark, sample_dir):
+    plan = final_plan(integrity.broken_references(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (3, 1)
+
+
+def test_the_funnel_reads_dates_only_behind_a_pushed_filter_on_the_type(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(funnel.leaderboard_funnel(spark, sample_dir))
+    dated = [line for line in plan.splitlines() if "FileScan" in line and "creation_date" in line]
+    assert len(dated) == 2 and all("EqualTo(post_type_id," in line for line in dated)
+
+
 @pytest.mark.parametrize(
     "job",
     [
