@@ -76,9 +76,9 @@ class Ledger:
         self._compacted = VersionedTable(spark, f"{folder}/compacted", schema)
         self._compact_every = compact_every
 
-    def batches(self) -> list[int]:
-        """The recorded batches, oldest first."""
-        return self._batches.versions()
+    def last_batch(self) -> int:
+        """The latest batch recorded, or -1 if there is none."""
+        return self._batches.latest()
 
     def record(self, entries: DataFrame, batch: int) -> None:
         """Store a batch, unless that is done already."""
@@ -87,7 +87,7 @@ class Ledger:
         # Only the first batch holds all posts; the others are not worth a shuffle of their own.
         sort = filed.sortWithinPartitions if batch else filed.orderBy
         self._batches.write(sort("filed_by", "key"), batch)
-        if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
+        if batch - max(self._compacted.latest(), 0) >= self._compact_every:
             rows = self._up_to(batch)
             standing = (
                 rows.groupBy(*rows.drop(COPIES, "change_id").columns)
@@ -107,9 +107,8 @@ class Ledger:
         return materialize(found.drop("filed_by", "key"))
 
     def _up_to(self, batch: int) -> DataFrame:
-        base = [version for version in self._compacted.versions() if version <= batch][-1:]
-        later = range(base[0] + 1 if base else 0, batch + 1)
-        return self._compacted.read(*base).union(self._batches.read(*later))
+        later = range(self._compacted.latest(batch) + 1, batch + 1)
+        return self._compacted.read_latest(batch).union(self._batches.read(*later))
 
 
 class RefreshedTotals:
@@ -129,7 +128,7 @@ class RefreshedTotals:
 
     def create(self, posts: DataFrame) -> None:
         """Store the totals of ``posts`` as batch 0, unless that is done already."""
-        if not self.applied_batches():
+        if self._totals.last_batch() < 0:
             entries = _entries(posts, answer_link(), change_id=F.lit(None).cast("bigint"))
             self._ledger.record(fold_copies(filter_not_null(entries, ["link"])), 0)
             self._totals.upsert(agg_count_sum(_pairs_of(self._ledger.linked_entries(0))), 0)
@@ -165,11 +164,11 @@ class RefreshedTotals:
 
     def _finish_last_batch(self) -> int:
         """Derive the totals of a batch that was recorded just before a stop; return its number."""
-        applied = self.applied_batches()
-        if not applied:
+        applied = self._totals.last_batch()
+        if applied < 0:
             raise FileNotFoundError("create the starting totals before applying changes to them")
-        recorded = self._ledger.batches()[-1]
-        if recorded not in applied:
+        recorded = self._ledger.last_batch()
+        if recorded > applied:
             self._update_totals(recorded)
         return recorded
 

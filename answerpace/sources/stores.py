@@ -5,8 +5,10 @@ names it, so a reader sees either the earlier state or the new one, wherever the
 Each table expects one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ from answerpace.operators.rows import latest_per_key
 from answerpace.sources import files
 
 
+def _read_folders(spark: SparkSession, schema: str | None, folders: Sequence[str]) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+
+
 class OutputStore:
     """Named Parquet outputs under one folder, with a record of which are complete.
 
@@ -27,21 +33,28 @@ class OutputStore:
         self._path = path
         self._schema = schema
 
-    def _folders(self) -> dict[str, str]:
+    def _attempts(self) -> dict[str, str]:
         attempts = files.list_names(self._spark, f"{self._path}/_complete")
-        return {attempt.rpartition(".")[0]: f"{self._path}/{attempt}" for attempt in attempts}
+        return {attempt.rpartition(".")[0]: attempt for attempt in attempts}
 
     def completed(self) -> list[str]:
         """The sorted names of the complete outputs."""
-        return sorted(self._folders())
+        return sorted(self._attempts())
+
+    def folders(self, *names: str) -> list[str]:
+        """Where the given outputs lie; all of them must be complete."""
+        attempts = self._attempts()
+        if missing := [name for name in names if name not in attempts]:
+            raise FileNotFoundError(f"no complete output {missing} in {self._path}")
+        return [f"{self._path}/{attempts[name]}" for name in names]
 
     def entries(self, name: str) -> list[str]:
         """The names of the files and partition folders of a complete output."""
-        return files.list_names(self._spark, self._folders()[name])
+        return files.list_names(self._spark, *self.folders(name))
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Store ``df`` as ``name``, unless that output is complete already."""
-        if name in self._folders():
+        if name in self._attempts():
             return
         attempt = f"{name}.{uuid.uuid4().hex[:12]}"
         df.write.parquet(f"{self._path}/{attempt}", partitionBy=partition_by)
@@ -49,40 +62,66 @@ class OutputStore:
 
     def read(self, *names: str) -> DataFrame:
         """Read complete outputs of the same schema together."""
-        folders = self._folders()
-        if not (names or self._schema) or not folders.keys() >= set(names):
-            raise FileNotFoundError(f"no complete output {list(names)} in {self._path}")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(folders[name] for name in names))
+        if not (names or self._schema):
+            raise FileNotFoundError(f"no output of {self._path} is named")
+        return _read_folders(self._spark, self._schema, self.folders(*names))
 
 
 class VersionedTable:
-    """Numbered outputs: either whole snapshots of a table or batches appended to it."""
+    """Numbered outputs: either whole snapshots of a table or batches appended to it.
+
+    Consecutive versions share a subfolder, their *shelf*. Reads and writes list only the shelves
+    that they need, so a stream does not have to go through its whole history in every batch.
+    """
+
+    SHELF_SIZE = 500
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self._store = OutputStore(spark, path, schema)
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def _shelf(self, number: int) -> OutputStore:
+        # The table's own folder is the first shelf.
+        return OutputStore(self._spark, f"{self._path}/shelves/{number}" if number else self._path)
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        return [int(name) for name in self._store.completed()]
+    def _newest_first(self, after: int, up_to: float) -> Iterator[int]:
+        shelves = [0, *map(int, files.list_names(self._spark, f"{self._path}/shelves"))]
+        for shelf in sorted(shelves, reverse=True):
+            if shelf * self.SHELF_SIZE <= up_to and after // self.SHELF_SIZE <= shelf:
+                stored = map(int, reversed(self._shelf(shelf).completed()))
+                yield from (version for version in stored if after < version <= up_to)
+
+    def versions(self, after: int = -1, up_to: float = math.inf) -> list[int]:
+        """The complete versions in a range, by default all of them, oldest first."""
+        return sorted(self._newest_first(after, up_to))
+
+    def latest(self, up_to: float = math.inf) -> int:
+        """The last complete version that is at most ``up_to``, or -1 if there is none."""
+        return next(self._newest_first(-1, up_to), -1)
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Store the next version, or the given one unless it exists, which makes replays safe."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
-        self._store.write(f"{version:010d}", df)
+            version = self.latest() + 1
+        self._shelf(version // self.SHELF_SIZE).write(f"{version:010d}", df)
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of the given versions together."""
-        return self._store.read(*(f"{version:010d}" for version in versions))
+        if not (versions or self._schema):
+            raise FileNotFoundError(f"no complete version in {self._path}")
+        folders = []
+        for shelf, shelved in groupby(versions, lambda version: version // self.SHELF_SIZE):
+            folders += self._shelf(shelf).folders(*(f"{version:010d}" for version in shelved))
+        return _read_folders(self._spark, self._schema, folders)
 
-    def read_latest(self) -> DataFrame:
-        """The current snapshot."""
-        return self.read(*self.versions()[-1:])
+    def read_latest(self, up_to: float = math.inf) -> DataFrame:
+        """The current snapshot, or the one that was current after version ``up_to``."""
+        return self.read(*islice(self._newest_first(-1, up_to), 1))
 
     def read_before(self, version: int) -> DataFrame:
         """The snapshot that ``version`` follows."""
-        return self.read(*[earlier for earlier in self.versions() if earlier < version][-1:])
+        return self.read_latest(version - 1)
 
     def read_all(self) -> DataFrame:
         """Everything that was appended."""
@@ -157,6 +196,10 @@ class UpsertTable:
         """The batches applied so far, oldest first."""
         return self._batches.versions()
 
+    def last_batch(self) -> int:
+        """The latest batch applied, or -1 if there is none."""
+        return self._batches.latest()
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply one row per key; applying a batch again changes nothing.
 
@@ -165,7 +208,7 @@ class UpsertTable:
         removed = F.col(self.REMOVED) if self.REMOVED in rows.columns else F.lit(False)
         stamped = rows.withColumns({self.REMOVED: removed, self._BATCH: F.lit(batch).cast("long")})
         self._batches.write(stamped.sortWithinPartitions(*self._keys), batch)
-        if batch - max(self._compacted.versions(), default=0) >= self._compact_every:
+        if batch - max(self._compacted.latest(), 0) >= self._compact_every:
             whole = self._merged(self._rows(batch)).sortWithinPartitions(*self._keys)
             self._compacted.write(whole, batch)
 
@@ -181,9 +224,7 @@ class UpsertTable:
         some key columns. ``where`` reaches the Parquet scan; once a key's row meets it, all later
         rows of that key must meet it too.
         """
-        if as_of is None:
-            as_of = max(self.batches(), default=0)
-        rows = self._rows(as_of)
+        rows = self._rows(self.last_batch() if as_of is None else as_of)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
@@ -195,8 +236,8 @@ class UpsertTable:
         return self._batches.read(batch).where(~F.col(self.REMOVED)).drop(self.REMOVED, self._BATCH)
 
     def _rows(self, as_of: int) -> DataFrame:
-        base = max((batch for batch in self._compacted.versions() if batch <= as_of), default=-1)
-        rows = self._batches.read(*(batch for batch in self.batches() if base < batch <= as_of))
+        base = self._compacted.latest(as_of)
+        rows = self._batches.read(*self._batches.versions(base, as_of))
         return rows.unionByName(self._compacted.read(base)) if base >= 0 else rows
 
     def _merged(self, rows: DataFrame) -> DataFrame:

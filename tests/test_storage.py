@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from answerpace.session import session_settings
-from answerpace.sources import scratch
+from answerpace.sources import files, scratch
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from tests.sites import frame, rows_of, sorted_rows
 
@@ -35,6 +36,34 @@ def test_a_table_without_versions_is_empty_only_if_its_schema_is_known(spark, tm
         VersionedTable(spark, str(tmp_path)).read_latest()
 
 
+def test_versions_are_found_across_shelves_and_past_an_unfinished_one(spark, tmp_path):
+    table, size = VersionedTable(spark, str(tmp_path), "id bigint"), VersionedTable.SHELF_SIZE
+    versions = [3, size - 1, size, 2 * size + 1, 10 * size]
+    for version in versions:
+        table.write(spark.range(version, version + 1, numPartitions=1), version)
+    (tmp_path / "shelves" / "11").mkdir()
+
+    assert table.versions() == versions
+    assert table.versions(after=size - 1, up_to=2 * size + 1) == [size, 2 * size + 1]
+    assert [table.latest(), table.latest(2 * size), table.latest(2)] == [10 * size, size, -1]
+    assert rows_of(table.read_before(size)) == [(size - 1,)]
+    assert sorted(rows_of(table.read_all())) == [(version,) for version in versions]
+
+
+def test_a_late_batch_does_not_list_the_markers_of_early_ones(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    rows, late = spark.range(1).withColumn("value", F.col("id")), 4 * VersionedTable.SHELF_SIZE
+    for batch in (0, VersionedTable.SHELF_SIZE, late):
+        table.upsert(rows, batch)
+
+    list_names = Mock(wraps=files.list_names)
+    monkeypatch.setattr(files, "list_names", list_names)
+    table.upsert(rows.withColumn("value", F.col("id") + 7), late + 1)
+    assert rows_of(table.read()) == [(0, 7)]
+    listed = [Path(call.args[1]) for call in list_names.call_args_list]
+    assert {folder.parent.name for folder in listed if folder.name == "_complete"} == {"4"}
+
+
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     schema = "key string, value bigint"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_every=2)
