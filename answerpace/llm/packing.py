@@ -7,7 +7,6 @@ the multiples of the sequence length. No token is shuffled, and only the last se
 Tokens travel as ``ids``, a binary column of little-endian unsigned 32-bit integers.
 """
 
-import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -16,43 +15,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from answerpace.llm.arrays import binary_column, byte_view, list_view, ranges
 from answerpace.llm.documents import doc_id, text_bytes
 from answerpace.llm.tasks import Columns, map_partitions, map_slices, slices
+from answerpace.llm.tokenizing import ColumnTokenizer
 from answerpace.llm.vocabulary import TOKENIZER_SLICE_SIZE, broadcast_vocabulary
-from answerpace.llm.words import WordMemo, Words
 from answerpace.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
-_TEXTS_PER_CALL = 4096
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes, word_by_word: bool) -> Callable[[pa.Array], pa.Array]:
-    # Spark has given this task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(False)
-            strings = [text.decode(errors="replace") for text in some]
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    memo = WordMemo(encode)
-
-    def encode_words(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        return memo.encode(words.column(), words.offsets)
-
-    return encode_words if word_by_word else encode
+    tokenizer = ColumnTokenizer(definition)
+    return tokenizer.encode_word_by_word if word_by_word else tokenizer.encode
 
 
 def _token_stream(

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from answerpace.llm.arrays import (
     GOLDEN,
@@ -17,6 +18,7 @@ from answerpace.llm.arrays import (
     ranges,
 )
 
+ID_LISTS = pa.list_(pa.int32())
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -58,6 +60,13 @@ class Words:
         ends = np.flatnonzero(inside[:-1] & ~continues)
         return cls(data, byte_offsets, starts, ends, np.searchsorted(starts, byte_offsets))
 
+    @classmethod
+    def whole(cls, texts: pa.Array) -> "Words":
+        """Each text as one word, even if it is empty or has spaces."""
+        data, byte_offsets = byte_view(texts)
+        starts, ends = byte_offsets[:-1], byte_offsets[1:]
+        return cls(data, byte_offsets, starts, ends, np.arange(len(byte_offsets)))
+
     def column(self) -> pa.Array:
         """All words as one binary column."""
         with_gaps = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
@@ -70,7 +79,7 @@ class Words:
     def packed(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each of ``starts`` as one number."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        octets = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        octets = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         return octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
     def hashes(self) -> np.ndarray:
@@ -88,23 +97,53 @@ class Words:
 
 
 class WordMemo:
-    """Token ids of words, each computed once while at most ``capacity`` bytes of words are kept."""
+    """Token ids of words, each computed once while at most ``capacity`` bytes of words are kept.
+
+    Known words are found by their hash and then compared, so a collision only costs time.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 10 << 20):
         self._encode, self._capacity = encode, capacity
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._forget()
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.Array:
         """For each text, whose words lie between two ``offsets``, the ids of all its words."""
-        known = len(self._words)
-        # Values are numbered in order of appearance, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        numbers, self._words = numbered.indices[known:], numbered.dictionary
-        if len(self._words) > len(self._ids):
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[len(self._ids) :])])
-        ids, word_offsets = list_view(self._ids.take(numbers))
-        if self._words.total_values_length > self._capacity:
-            recent = numbers.unique()
-            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
+        numbered = words.dictionary_encode()
+        ids, word_offsets = list_view(self._ids_of(numbered.dictionary).take(numbered.indices))
         return list_column(ids, word_offsets[offsets])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        hashes = Words.whole(words).hashes()
+        numbers = self._look_up(words, hashes)
+        if (is_new := numbers < 0).any():
+            new = words.filter(is_new)
+            numbers[is_new] = len(self._words) + np.arange(len(new))
+            self._remember(new, hashes[is_new], self._encode(new))
+        ids = self._ids.take(numbers)
+        if self._words.total_values_length > self._capacity:
+            self._forget()
+            self._remember(words, hashes, ids)
+        return ids
+
+    def _look_up(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word among the known ones, or -1."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        # Searches in rising order stay in the processor's cache.
+        order, numbers = np.argsort(hashes), np.empty(len(words), np.int64)
+        places = np.searchsorted(self._hashes, hashes[order])
+        numbers[order] = self._numbers.take(places, mode="clip")
+        return np.where(pc.equal(self._words.take(numbers), words), numbers, -1)
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
+        # The hashes of the known words in rising order, and the number of the word of each.
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
