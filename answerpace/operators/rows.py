@@ -75,17 +75,25 @@ def fold_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.drop(COPIES).columns).agg(F.sum(copies_of(df)).alias(COPIES))
 
 
+def _cut_into_runs(df: DataFrame) -> DataFrame:
+    run_starts = F.sequence(F.lit(1), F.col(COPIES), F.lit(_COPIES_PER_RUN))
+    return df.withColumn("run_start", F.explode(run_starts))
+
+
+def _spell_out(runs: DataFrame) -> DataFrame:
+    run_end = F.least(F.col(COPIES), F.col("run_start") + (_COPIES_PER_RUN - 1))
+    numbered = runs.withColumn("copy", F.explode(F.sequence("run_start", run_end)))
+    return numbered.drop(COPIES, "run_start")
+
+
 def number_copies(df: DataFrame) -> DataFrame:
     """Repeat each folded row, numbering the repeats from 1 in ``copy``.
 
     A much-repeated row is first cut into runs that spread over the tasks; no other is shuffled.
     """
-    columns, is_long = df.drop(COPIES).columns, F.col(COPIES) > _COPIES_PER_RUN
-    run_starts = F.explode(F.sequence(F.lit(1), F.col(COPIES), F.lit(_COPIES_PER_RUN)))
-    cut = df.where(is_long).withColumn("run_start", run_starts).repartition(*columns, "run_start")
-    runs = df.where(~is_long).withColumn("run_start", F.lit(1)).union(cut)
-    run_end = F.least(F.col(COPIES), F.col("run_start") + (_COPIES_PER_RUN - 1))
-    return runs.select(*columns, F.explode(F.sequence("run_start", run_end)).alias("copy"))
+    is_long = F.col(COPIES) > _COPIES_PER_RUN
+    cut = _cut_into_runs(df.where(is_long)).repartition(*df.drop(COPIES).columns, "run_start")
+    return _spell_out(df.where(~is_long).withColumn("run_start", F.lit(1)).union(cut))
 
 
 def unfold_copies(df: DataFrame) -> DataFrame:
@@ -93,6 +101,11 @@ def unfold_copies(df: DataFrame) -> DataFrame:
     return number_copies(df).drop("copy")
 
 
+def unfold_in_place(df: DataFrame) -> DataFrame:
+    """Unfold in one pass, for a writer that has to get all copies anyway. Plain rows stay."""
+    return _spell_out(_cut_into_runs(df)).drop("copy") if COPIES in df.columns else df
+
+
 def fill_gaps(series: DataFrame, index: str, start: int | None = None) -> DataFrame:
     """Add rows of zeros for the whole numbers that ``index`` skips, from ``start`` if one is given.
 

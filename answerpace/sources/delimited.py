@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from answerpace.functions import computed_once
 from answerpace.functions.conversion import parse_as
 from answerpace.functions.fields import KEY_DELIMITER, field_text, join_fields, split_fields
+from answerpace.operators.rows import unfold_in_place
 from answerpace.sources.lines import scan_lines, write_lines
 
 # The fields of a pair file: one question with its accepted answer per line.
@@ -36,6 +37,9 @@ def scan_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def sink_keyed_text(
     df: DataFrame, key: str, fields: Sequence[str], path: str, parts: int, trailing: bool = False
 ) -> None:
-    """Write at most ``parts`` files, with all lines of a key in the same file."""
+    """Write at most ``parts`` files, with all lines of a key in the same file.
+
+    A folded row is shuffled once and then written as often as it has copies.
+    """
     line = F.concat(field_text(key), F.lit(KEY_DELIMITER), join_fields(fields, trailing))
-    write_lines(df.repartition(parts, key), line, path)
+    write_lines(unfold_in_place(df.repartition(parts, key)), line, path)

@@ -1,5 +1,6 @@
-"""Updatable tables and scratch space."""
+"""Updatable tables, keyed files and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from answerpace.session import session_settings
 from answerpace.sources import files, scratch
+from answerpace.sources.delimited import sink_keyed_text
 from answerpace.sources.stores import UpsertTable, VersionedTable
 from tests.sites import frame, rows_of, sorted_rows
 
@@ -87,6 +89,14 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_folded_row_gives_one_line_per_copy(spark, tmp_path):
+    rows = [(1, "a", 1), (2, "b", 65_536), (2, "c", 140_000)]
+    folded = frame(spark, "key bigint, value string, copies bigint", rows)
+    sink_keyed_text(folded, "key", ["value"], str(tmp_path / "keyed"), parts=2)
+    text = "".join(part.read_text() for part in tmp_path.glob("keyed/part-*"))
+    assert Counter(text.splitlines()) == {"1\ta": 1, "2\tb": 65_536, "2\tc": 140_000}
+
+
 def test_scratch_lies_in_the_configured_folder_and_only_it_is_removed(spark, tmp_path):
     (tmp_path / "someone else's").mkdir()
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
