@@ -20,13 +20,15 @@ def solve(
     memory: int = 16,
     max_sweeps: int = 1000,
     linear_within: float = math.inf,
+    evaluate_stores: bool = False,
 ) -> DataFrame:
     """Improve the ``estimate`` column of ``start`` until ``evaluate`` accepts all of it.
 
     Plain repetition of the correction can take hundreds of sweeps, each a few shuffles. This uses
     Anderson acceleration (Walker and Ni, 2011): the next estimate is the blend of the last
     ``memory`` corrected estimates whose corrections cancel best. The history stays in the rows; a
-    sweep reports only ``memory`` inner products and a count.
+    sweep reports only ``memory`` inner products and a count. The history is most of what a sweep
+    shuffles and writes, so it holds only differences, for which single precision is enough.
 
     Args:
         start: One row per unknown, with a first ``estimate`` and any columns ``evaluate`` needs.
@@ -35,10 +37,15 @@ def solve(
             value is kept); and ``settled``, whether the estimate is accurate enough as it stands.
         linear_within: The longest step over which the equations are nearly linear. Blending would
             mislead beyond it, so a longer step that does not turn back starts the history anew.
+        evaluate_stores: Whether ``evaluate`` stores the rows itself, which spares a second copy.
     """
     table = RollingTable(start.sparkSession)
-    no_history = F.array().cast("array<double>")
-    state = table.replace(start).withColumns({"steps": no_history, "targets": no_history})
+    no_history = F.array().cast("array<float>")
+    # A target is a corrected estimate, and a move leads from one sweep's target to the next one's.
+    state = table.replace(start).withColumns(
+        {"last_target": F.col("estimate"), "steps": no_history, "moves": no_history}
+    )
+    target = F.col("estimate") + F.col("step")
     products = np.zeros((0, 0))
 
     for sweep in range(max_sweeps):
@@ -48,23 +55,23 @@ def solve(
             # Products from different sweeps are only comparable under the same weights.
             F.col("first_weight" if len(products) else "weight").alias("first_weight"),
             "settled",
+            target.alias("last_target"),
             _pushed("steps", F.col("step"), depth),
-            _pushed("targets", F.col("estimate") + F.col("step"), depth),
+            _pushed("moves", target - F.col("last_target"), depth - 1),
         )
-        inner = {
-            str(age): F.expr(f"sum(first_weight * steps[0] * steps[{age}])") for age in range(depth)
-        }
-        stored, found = table.replace_measured(
-            evaluated,
-            open=F.count_if(~F.col("settled")),
-            longest=F.expr("max(abs(steps[0]))"),
-            **inner,
+        stored = evaluated if evaluate_stores else table.replace(evaluated)
+        ages = list(map(str, range(depth)))
+        measures = stored.selectExpr(
+            "count_if(NOT settled) AS open",
+            "max(abs(steps[0])) AS longest",
+            *(f"sum(double(first_weight) * steps[0] * steps[{age}]) AS `{age}`" for age in ages),
         )
+        found = measures.first().asDict()
         if not found["open"]:
             return stored.select(*start.columns)
 
         products = np.pad(products, (1, 0))[:depth, :depth]
-        products[0, :] = products[:, 0] = [found[age] for age in inner]
+        products[0, :] = products[:, 0] = [found[age] for age in ages]
         if not np.isfinite(products).all():
             raise NotConverged(f"the estimates diverged in sweep {sweep + 1}")
         if found["longest"] > linear_within and found.get("1", 0) >= 0:
@@ -74,7 +81,7 @@ def solve(
 
 
 def _pushed(history: str, newest: Column, depth: int) -> Column:
-    return F.slice(F.concat(F.array(newest), history), 1, depth).alias(history)
+    return F.slice(F.concat(F.array(newest.cast("float")), history), 1, depth).alias(history)
 
 
 def _best_shares(products: np.ndarray) -> list[float]:
@@ -87,6 +94,7 @@ def _best_shares(products: np.ndarray) -> list[float]:
 
 
 def _blended(state: DataFrame, shares: list[float]) -> DataFrame:
-    # Blending differences to the newest target keeps large shares from cancelling its digits.
-    terms = (f"{share!r}D * (targets[{age}] - targets[0])" for age, share in enumerate(shares))
-    return state.withColumn("estimate", F.expr(f"targets[0] + ({' + '.join(terms)})"))
+    # Each move is taken back by the shares of all targets before it. Starting from the newest
+    # target keeps large shares from cancelling its digits.
+    terms = [f"{math.fsum(shares[age + 1 :])!r}D * moves[{age}]" for age in range(len(shares) - 1)]
+    return state.withColumn("estimate", F.expr(f"last_target - ({' + '.join(terms) or 0})"))

@@ -1,8 +1,9 @@
 """Bradley-Terry strengths from who answers first.
 
 Any two users who answer the same question at different times have a duel, which the earlier wins.
-The duels are never listed, because one crowded question would have billions. Wins and losses follow
-from a user's place in the thread. Expected wins follow from a histogram of the thread's ratings
+Wins and losses follow from a user's place in the thread. Expected wins are needed anew in every
+sweep. For these, the few duels of small threads are counted once per two rivals. Those of a crowded
+thread are never listed, because there may be billions. They follow from a histogram of its ratings
 (log strengths), whose size depends on how far the ratings are apart and not on their number.
 """
 
@@ -26,11 +27,13 @@ from answerpace.sources.tables import read_table
 # Distance between the points of a rating histogram. Interpolating between them shifts the odds of
 # a duel by less than 0.03%, and the chances of its two sides still add up to exactly 1.
 _GRID = 1 / 32
+# Up to this many users, a thread's duels are less to shuffle than its histogram.
+_SMALL_THREAD = 12
 # Distance between the knots of the curve by which all ratings are moved together.
 _KNOT_SPACING = 2
 _MAX_JOINT_SWEEPS = 50
 
-# A field is a set of rivals: all users of a thread (tie 0), or those tied at one of its ranks.
+# A field is a set of rivals: all users of a crowded thread (tie 0), or those tied at one rank.
 _FIELD = ("thread_id", "tie")
 
 # A rating is settled when its next step and its unexplained wins are both this small. Users with
@@ -46,7 +49,10 @@ def _win_chance(rating_gap: Column) -> Column:
 
 
 def thread_results(posts: DataFrame) -> DataFrame:
-    """Each user's ``wins`` and ``losses`` in each thread, and their rank as ``tie`` if shared."""
+    """Each user's ``wins`` and ``losses`` in each thread, and their rank as ``tie`` if shared.
+
+    ``entrants`` is the number of users in the thread.
+    """
     answers = filter_not_null(filter_post_type(posts, ANSWER), ["parent_id", "owner_user_id"])
     by_entrant = dated(answers).groupBy("parent_id", "owner_user_id")
     firsts = by_entrant.agg(F.min("created_at").alias("at"))
@@ -58,18 +64,51 @@ def thread_results(posts: DataFrame) -> DataFrame:
         wins="higher_count",
         losses=F.col("rank") - 1,
         tie=F.when(is_tied, F.col("rank")),
+        entrants="group_size",
     )
     return results.where(F.col("wins") + F.col("losses") > 0)
 
 
-def _expected_wins(members: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per user, the ``expected`` wins against all their fields and its ``slope`` in their rating.
+def _rivalries(results: DataFrame) -> DataFrame:
+    """``(user_id, rival_id, duels)`` in both directions, from the results of small threads."""
+    rivals = project_fields(results, thread_id="thread_id", rival_id="user_id", rival_wins="wins")
+    met = results.join(rivals, "thread_id").where(F.col("wins") != F.col("rival_wins"))
+    counted = met.groupBy("user_id", "rival_id").agg(F.count("*").alias("duels"))
+    # Sorted rows compress better in the shuffle of every sweep.
+    return counted.orderBy("rival_id", "user_id")
+
+
+def _against_rivals(rivalries: DataFrame, placed: DataFrame) -> DataFrame:
+    """The terms of :func:`_expected_wins` for single rivals.
+
+    They use the histograms' grid, so a duel counts the same in a thread of any size.
+    """
+    rivals = project_fields(placed, rival_id="user_id", rival_place="place")
+    met = skewed_join(skewed_join(rivalries, rivals, "rival_id"), placed, "user_id")
+    gap = F.floor("place") - F.floor("rival_place")
+
+    def between(place: str, below: Column, above: Column) -> Column:
+        return below + (F.col(place) - F.floor(place)) * (above - below)
+
+    below, above = (
+        between("rival_place", _win_chance(lead * _GRID), _win_chance((lead - 1) * _GRID))
+        for lead in (gap, gap + 1)
+    )
+    return project_fields(
+        met,
+        user_id="user_id",
+        expected=F.col("duels") * between("place", below, above),
+        slope=F.col("duels") * (above - below) / _GRID,
+    )
+
+
+def _against_fields(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """The terms of :func:`_expected_wins` for whole fields.
 
     A field includes the user. A field of tied users counts negatively, which takes back the duels
     that they did not have.
     """
     # A user is shared between the grid point below their rating and the one above it.
-    placed = ratings.selectExpr("user_id", f"estimate / {_GRID}D AS place")
     spread = (
         skewed_join(members, placed, "user_id")
         .selectExpr("*", "explode(array(floor(place), floor(place) + 1)) AS point")
@@ -90,16 +129,20 @@ def _expected_wins(members: DataFrame, ratings: DataFrame) -> DataFrame:
     prospects = histograms.withColumn("point", F.explode("bars.point")).select(
         *_FIELD, "point", (sign * wins_at_point).alias("wins")
     )
-    return (
-        skewed_join(spread, prospects, [*_FIELD, "point"])
-        .groupBy("user_id")
-        .agg(
-            F.expr("sum(mass * wins) AS expected"),
-            F.expr(f"sum(if(point > place, wins, -wins)) / {_GRID}D AS slope"),
-        )
+    return skewed_join(spread, prospects, [*_FIELD, "point"]).selectExpr(
+        "user_id", "mass * wins AS expected", f"if(point > place, wins, -wins) / {_GRID}D AS slope"
     )
 
 
+def _expected_wins(rivalries: DataFrame, members: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user, the ``expected`` wins against rivals and fields and its ``slope`` in the rating."""
+    # The hints keep Spark from collecting and broadcasting tables of all users in every sweep.
+    placed = ratings.selectExpr("user_id", f"estimate / {_GRID}D AS place").hint("merge")
+    terms = _against_rivals(rivalries, placed).unionByName(_against_fields(members, placed))
+    sums = (F.sum(name).alias(name) for name in ("expected", "slope"))
+    return terms.groupBy("user_id").agg(*sums).hint("merge")
+
+
 def _joint_step(users: DataFrame) -> Column:
     """Newton's step among the moves that are a piecewise linear function of the rating.
 
@@ -142,19 +185,21 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
     the scale and keeps unbeaten users finite.
     """
     results = materialize(thread_results(posts))
-    columns = [*_FIELD, "user_id"]
-    whole_threads = results.withColumn("tie", F.lit(0)).select(*columns)
-    members = whole_threads.union(filter_not_null(results, ["tie"]).select(*columns))
+    is_crowded = F.col("entrants") > _SMALL_THREAD
+    rivalries = materialize(_rivalries(results.where(~is_crowded)))
+    crowds, columns = results.where(is_crowded), [*_FIELD, "user_id"]
+    whole_threads = crowds.withColumn("tie", F.lit(0)).select(*columns)
+    members = materialize(whole_threads.union(filter_not_null(crowds, ["tie"]).select(*columns)))
 
-    # Where no tie takes it back, a user has met themselves as an even match.
+    # Where no tie takes it back, a user of a crowded thread has met themselves as an even match.
     rating, wins, self_duels = F.col("estimate"), F.col("wins"), F.col("self_duels")
     self_slope = math.tanh(_GRID / 2) / (2 * _GRID)
     expected = F.col("expected") - self_duels / 2 + 2 * prior_duels * _win_chance(rating)
     balance = {
         "surplus": wins + prior_duels - expected,
         "slope": F.col("slope") - self_duels * self_slope,
-        "prior_slope": prior_duels / (1 + F.cosh(rating)),
     }
+    prior_slope = prior_duels / (1 + F.cosh(rating))
     surplus = F.col("surplus")
     curvature = F.greatest(F.col("slope") + F.col("prior_slope"), F.lit(_MIN_CURVATURE))
     # Newton's step, shortened to logarithmic length where the likelihood is nearly flat.
@@ -164,23 +209,26 @@ def rate_users(posts: DataFrame, prior_duels: int = 5) -> DataFrame:
     balances = RollingTable(posts.sparkSession)
 
     def evaluate(state: DataFrame, jointly: bool = True) -> DataFrame:
-        compared = state.join(_expected_wins(members, state), "user_id")
-        users = balances.replace(compared.withColumns(balance))
+        compared = state.join(_expected_wins(rivalries, members, state), "user_id")
+        stored = balances.replace(compared.withColumns(balance).drop("expected"))
+        users = stored.withColumn("prior_slope", prior_slope)
         whole_step = step + _joint_step(users) if jointly else step
         return users.withColumns({"step": whole_step, "weight": curvature, "settled": settled})
 
     records = results.groupBy("user_id").agg(
         F.sum("wins").alias("wins"),
         F.sum("losses").alias("losses"),
-        F.count_if(F.isnull("tie")).alias("self_duels"),
+        F.count_if(is_crowded & F.isnull("tie")).alias("self_duels"),
     )
     log_odds = F.log((wins + prior_duels) / (F.col("losses") + prior_duels))
     start = records.withColumn("estimate", log_odds)
     try:
-        solved = solve(start, evaluate, max_sweeps=_MAX_JOINT_SWEEPS, linear_within=1)
+        solved = solve(
+            start, evaluate, max_sweeps=_MAX_JOINT_SWEEPS, linear_within=1, evaluate_stores=True
+        )
     except NotConverged:
         # The joint step takes users of like rating for rivals, which can mislead it.
-        solved = solve(start, partial(evaluate, jointly=False))
+        solved = solve(start, partial(evaluate, jointly=False), evaluate_stores=True)
     return solved.select("user_id", "wins", "losses", F.exp(rating).alias("strength"))
 
 

@@ -181,6 +181,35 @@ def test_a_very_crowded_thread_takes_no_more_sweeps_than_an_ordinary_site(spark)
     assert strengths[0] * strengths[-1] == pytest.approx(1, rel=1e-2)
 
 
+def test_small_threads_enter_the_sweeps_as_one_count_per_two_rivals(spark):
+    first_answers = [(n, user, (n + user) % 5) for n in range(600) for user in range(3)]
+    posts = frame(
+        spark, "posts", [answer(None, at, user, parent) for parent, user, at in first_answers]
+    )
+    with patch.object(duels, "_expected_wins", wraps=duels._expected_wins) as sweep:
+        assert_strengths(duels.rate_users(posts), first_answers)
+    *swept, _ratings = sweep.call_args.args
+    assert sum(table.count() for table in swept) == 3 * 2
+
+
+def test_a_sweep_stores_its_history_once_and_in_single_precision(spark):
+    rng = random.Random(6)
+    first_answers = [
+        (size, user, rng.randrange(9)) for size in range(20) for user in rng.sample(range(30), size)
+    ]
+    posts = frame(
+        spark, "posts", [answer(None, at, user, parent) for parent, user, at in first_answers]
+    )
+    replace = RollingTable.replace
+    with (
+        patch.object(duels, "_expected_wins", wraps=duels._expected_wins) as sweep,
+        patch.object(RollingTable, "replace", autospec=True, side_effect=replace) as store,
+    ):
+        assert_strengths(duels.rate_users(posts), first_answers)
+    histories = [dict(call.args[1].dtypes).get("steps") for call in store.call_args_list]
+    assert list(filter(None, histories)) == ["array<float>"] * sweep.call_count
+
+
 def exact_adjusted_speeds(observations):
     """``{user: speed}`` from ``(user, topic, latency_ms)`` by solving the normal equations."""
     effects = dict.fromkeys(
