@@ -6,7 +6,6 @@ The ranks are broadcast. A task splits its texts, merges each distinct piece onc
 
 import base64
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from answerpace.llm.arrays import binary_column, byte_view, list_column, list_view, offsets_of
 from answerpace.llm.documents import doc_id, text_bytes
 from answerpace.llm.merge_trees import MergeTable, merge_pieces
-from answerpace.llm.tasks import Columns, map_slices
+from answerpace.llm.tasks import Columns, cached_for_step, map_slices
 from answerpace.llm.vocabulary import TOKENIZER_SLICE_SIZE, broadcast_vocabulary
 from answerpace.llm.words import WordMemo
 
@@ -72,7 +71,7 @@ class Codec:
         return pc.binary_join(list_column(tokens, offsets), pa.scalar(b"", pa.large_binary()))
 
 
-@lru_cache(maxsize=1)
+@cached_for_step
 def _codec(rank_file: bytes) -> Codec:
     return Codec(rank_file)
 

@@ -8,7 +8,6 @@ Tokens travel as ``ids``, a binary column of little-endian unsigned 32-bit integ
 """
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from answerpace.llm.arrays import binary_column, byte_view, list_view, ranges
 from answerpace.llm.documents import doc_id, text_bytes
-from answerpace.llm.tasks import Columns, map_partitions, map_slices, slices
+from answerpace.llm.tasks import Columns, cached_for_step, map_partitions, map_slices, slices
 from answerpace.llm.tokenizing import ColumnTokenizer
 from answerpace.llm.vocabulary import TOKENIZER_SLICE_SIZE, broadcast_vocabulary
 from answerpace.sources.scratch import materialize
@@ -26,7 +25,7 @@ from answerpace.sources.scratch import materialize
 ID_TYPE = np.dtype("<u4")
 
 
-@lru_cache(maxsize=1)
+@cached_for_step
 def _encoder(definition: bytes, word_by_word: bool) -> Callable[[pa.Array], pa.Array]:
     tokenizer = ColumnTokenizer(definition)
     return tokenizer.encode_word_by_word if word_by_word else tokenizer.encode

@@ -1,8 +1,10 @@
 """Running NumPy and Arrow code in Spark tasks, a bounded amount of data at a time."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from importlib import resources
 from weakref import WeakSet
 
@@ -33,6 +35,37 @@ SLICE_SIZE = 1 << 19
 _ROW_OVERHEAD = 64
 
 _supplied_contexts = WeakSet()
+_step_caches = []
+
+
+def cached_for_step(build: Callable) -> Callable:
+    """Let a worker reuse the last result of ``build`` until it gets a task of another step.
+
+    A step is one call of the mapping functions here. Python workers live as long as their executor,
+    so a plain cache would take its memory from all later steps of the application.
+    """
+    _step_caches.append(lru_cache(maxsize=1)(build))
+    return _step_caches[-1]
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step: str) -> None:
+    """Free what the previous step left in this worker, once per change of ``step``."""
+    if filled := [cache for cache in _step_caches if cache.cache_info().currsize]:
+        for cache in filled:
+            cache.cache_clear()
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+def _as_step(work: Callable) -> Callable:
+    step = unique_name("step")
+
+    def work_in_step(rows):
+        _turn_to(step)
+        return work(rows)
+
+    return work_in_step
 
 
 def _ship_library(spark: SparkSession) -> None:
@@ -87,8 +120,14 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    build = _batch_builder(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(build, work(batches)), schema)
+    build, step = _batch_builder(rows.sparkSession, schema), _as_step(work)
+
+    def work_on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(build, step(batches))
+        # Arrow holds on to freed memory, which neither NumPy nor another worker could use.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_on_partition, schema)
 
 
 def map_slices(
@@ -111,10 +150,10 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each whole group. The caller must have bounded the groups' size."""
-    build = _batch_builder(rows.sparkSession, schema)
+    build, step = _batch_builder(rows.sparkSession, schema), _as_step(work)
 
     def work_on_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([build(work(pa.concat_batches(group.to_batches())))])
+        return pa.Table.from_batches([build(step(pa.concat_batches(group.to_batches())))])
 
     return rows.groupBy(*keys).applyInArrow(work_on_group, schema)
 
@@ -123,11 +162,11 @@ def struct_from_slices(
     spark: SparkSession, work: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column
 ) -> Column:
     """Like :func:`map_slices` with a ``text`` input, but as an expression beside other columns."""
-    build, names = _batch_builder(spark, schema), list(inputs)
+    build, step, names = _batch_builder(spark, schema), _as_step(work), list(inputs)
 
     def evaluate(*columns: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch(list(columns), names=names), "text", SLICE_SIZE)
-        return pa.concat_arrays([build(work(part)).to_struct_array() for part in parts])
+        return pa.concat_arrays([build(step(part)).to_struct_array() for part in parts])
 
     # Otherwise the optimizer would repeat the call in every filter on one of the fields.
     return F.arrow_udf(evaluate, schema).asNondeterministic()(*inputs.values())

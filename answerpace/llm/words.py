@@ -142,6 +142,8 @@ class WordMemo:
         self._numbers = np.insert(self._numbers, places, len(self._words) + order)
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, ids])
+        # Arrow would keep the outgrown arrays' memory, although the next ones are too large for it.
+        pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
