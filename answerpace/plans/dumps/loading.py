@@ -12,6 +12,7 @@ from answerpace.sources import files
 from answerpace.sources.delimited import PAIR_FIELDS, with_fields
 from answerpace.sources.dumps import (
     attribute_names,
+    parse_dump,
     parse_lines,
     screen_dump,
     typed_columns,
@@ -63,7 +64,8 @@ def load_users(spark: SparkSession, path: str, table: str, folder: str) -> DataF
     _require_new_table(spark, table)
     fault = F.when(~is_valid_long("Id"), "bad_id")
     names, columns = attribute_names(LOADED_USERS), typed_columns(LOADED_USERS)
-    records = screen_dump(scan_lines(spark, path), names, columns, f"{folder}/quarantine", fault)
+    dump = parse_dump(scan_lines(spark, path), names, columns, {"id": fault})
+    records = screen_dump(dump, "id", f"{folder}/quarantine")
     users = filter_not_null(records, ["id"]).distinct()
     users.write.saveAsTable(table, format="parquet", path=files.absolute(spark, f"{folder}/table"))
     return spark.table(table)

Parse each dump once in reconcile_reports

Symptom: reconcile_reports read and parsed the XML of both dumps twice, once for the staged report and once for the single-file report.
Evidence: On 789,493 post lines and 125,085 user lines, its two costliest stages were the same parse of the posts, with 12 and 14 s of JVM CPU.
Fix: The new parse_dump stores one parse with each job's reasons to reject a line, and screen_dump now takes that result; both jobs accept it in place of a path and still write their own stages and quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 807 -> 653 s, shuffle 0.78 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.20 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 202 -> 163 MB; at 6 GB of input CPU 2883 -> 2118 s, shuffle 5.03 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 43.02 -> 25.23 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 843 -> 336 MB; with hot keys, at 1 GB of input CPU 803 -> 691 s, shuffle 0.78 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.20 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 202 -> 163 MB.

@@ -7,6 +7,12 @@ from answerpace.operators.leaderboard import compare_leaderboards, join_users_to
 from answerpace.operators.pairs import select_answers, select_questions
 from answerpace.operators.rows import fold_copies
 from answerpace.operators.totals import speeds
+from answerpace.plans.leaderboard.screening import (
+    SINGLE_FILE_CHECKS,
+    STAGED_CHECKS,
+    parse_posts,
+    parse_users,
+)
 from answerpace.plans.leaderboard.single_file import run_single_file
 from answerpace.plans.leaderboard.staged import run_staged
 from answerpace.registry import job
@@ -44,6 +50,9 @@ def reconcile_reports(spark: SparkSession, data_dir: str, folder: str | None = N
     posts, users = (restore_files(spark, data_dir, dump) for dump in ("post_lines", "user_lines"))
     folder = job_folder(spark, folder)
     staged, single = f"{folder}/staged", f"{folder}/single_file"
-    run_staged(spark, posts, users, staged)
-    run_single_file(spark, users, posts, single)
+    # Parsing the XML is the costliest step of either job, and the same in both.
+    parsed_posts = parse_posts(spark, posts, STAGED_CHECKS, SINGLE_FILE_CHECKS)
+    parsed_users = parse_users(spark, users, STAGED_CHECKS, SINGLE_FILE_CHECKS)
+    run_staged(spark, parsed_posts, parsed_users, staged)
+    run_single_file(spark, parsed_users, parsed_posts, single)
     return compare_reports(spark, f"{staged}/report", single)

@@ -18,6 +18,8 @@ from answerpace.rules import ANSWER, QUESTION
 from answerpace.sources.dumps import (
     POST_ATTRIBUTES,
     USER_ATTRIBUTES,
+    ParsedDump,
+    parse_dump,
     parse_lines,
     screen_dump,
     typed_columns,
@@ -31,12 +33,15 @@ _POST_IDS_AND_DATE = (
 
 # For each inspected attribute, the condition on a record under which the job rejects it.
 Inspections = Mapping[str, Column]
+# The path of a dump, or a dump that several jobs share and that was parsed with all their checks.
+Dump = str | ParsedDump
 
 
 @dataclass(frozen=True)
 class IdChecks:
     """The ids that one job inspects in either dump."""
 
+    job: str
     posts: Callable[[], Inspections] = dict
     users: Callable[[], Inspections] = dict
 
@@ -60,8 +65,8 @@ def _single_file_post_ids() -> Inspections:
     return {name: is_read & is_garbled_id(name) for name, is_read in read.items()}
 
 
-STAGED_CHECKS = IdChecks(posts=_staged_post_ids, users=lambda: {"Id": is_garbled_id("Id")})
-SINGLE_FILE_CHECKS = IdChecks(posts=_single_file_post_ids)
+STAGED_CHECKS = IdChecks("staged", _staged_post_ids, users=lambda: {"Id": is_garbled_id("Id")})
+SINGLE_FILE_CHECKS = IdChecks("single_file", _single_file_post_ids)
 
 
 def _first_fault(inspections: Inspections) -> Column | None:
@@ -69,23 +74,34 @@ def _first_fault(inspections: Inspections) -> Column | None:
     return F.coalesce(*faults) if faults else None
 
 
+def parse_posts(spark: SparkSession, path: str, *checks: IdChecks) -> ParsedDump:
+    """Parse a posts dump once for all the jobs whose ``checks`` are given."""
+    post_type = F.when(_has_type(QUESTION), QUESTION).when(_has_type(ANSWER), ANSWER)
+    columns = [post_type.alias("post_type_id"), *typed_columns(_POST_IDS_AND_DATE)]
+    faults = {check.job: _first_fault(check.posts()) for check in checks}
+    return parse_dump(scan_lines(spark, path), POST_ATTRIBUTES, columns, faults)
+
+
+def parse_users(spark: SparkSession, path: str, *checks: IdChecks) -> ParsedDump:
+    """Parse a users dump once for all the jobs whose ``checks`` are given."""
+    faults = {check.job: _first_fault(check.users()) for check in checks}
+    return parse_dump(scan_lines(spark, path), USER_ATTRIBUTES, typed_columns(USER_NAMES), faults)
+
+
 def screened_posts(
-    spark: SparkSession, path: str, checks: IdChecks, quarantine_dir: str, strict: bool = False
+    spark: SparkSession, dump: Dump, checks: IdChecks, quarantine_dir: str, strict: bool = False
 ) -> DataFrame:
     """Read a posts dump into the columns that the leaderboard needs; dates stay text."""
-    post_type = F.when(_has_type(QUESTION), QUESTION).when(_has_type(ANSWER), ANSWER)
-    columns = [post_type.alias("post_type_id"), *typed_columns(_POST_IDS_AND_DATE)]
-    lines, fault = scan_lines(spark, path), _first_fault(checks.posts())
-    return screen_dump(lines, POST_ATTRIBUTES, columns, f"{quarantine_dir}/posts", fault, strict)
+    parsed = dump if isinstance(dump, ParsedDump) else parse_posts(spark, dump, checks)
+    return screen_dump(parsed, checks.job, f"{quarantine_dir}/posts", strict)
 
 
 def screened_users(
-    spark: SparkSession, path: str, checks: IdChecks, quarantine_dir: str, strict: bool = False
+    spark: SparkSession, dump: Dump, checks: IdChecks, quarantine_dir: str, strict: bool = False
 ) -> DataFrame:
     """Read a users dump into the columns that the leaderboard needs."""
-    columns = typed_columns(USER_NAMES)
-    lines, fault = scan_lines(spark, path), _first_fault(checks.users())
-    return screen_dump(lines, USER_ATTRIBUTES, columns, f"{quarantine_dir}/users", fault, strict)
+    parsed = dump if isinstance(dump, ParsedDump) else parse_users(spark, dump, checks)
+    return screen_dump(parsed, checks.job, f"{quarantine_dir}/users", strict)
 
 
 def _violations(records: DataFrame, inspections_by_job: Mapping[str, Inspections]) -> DataFrame:

@@ -6,6 +6,7 @@ from answerpace.operators.bundles import user_speeds
 from answerpace.operators.leaderboard import named_speeds
 from answerpace.plans.leaderboard.screening import (
     SINGLE_FILE_CHECKS,
+    Dump,
     screened_posts,
     screened_users,
 )
@@ -18,7 +19,7 @@ from answerpace.sources.scratch import job_folder, unique_name
 
 
 def run_single_file(
-    spark: SparkSession, users_path: str, posts_path: str, output: str, strict: bool = False
+    spark: SparkSession, users_dump: Dump, posts_dump: Dump, output: str, strict: bool = False
 ) -> None:
     """Write the leaderboard as ``(mean,(id,name))`` lines into the new folder ``output``.
 
@@ -27,8 +28,8 @@ def run_single_file(
     """
     files.require_absent(spark, output)
     rejects = f"{output.rstrip('/')}.quarantine/{unique_name('attempt')}"
-    users = screened_users(spark, users_path, SINGLE_FILE_CHECKS, rejects, strict)
-    posts = screened_posts(spark, posts_path, SINGLE_FILE_CHECKS, rejects, strict)
+    users = screened_users(spark, users_dump, SINGLE_FILE_CHECKS, rejects, strict)
+    posts = screened_posts(spark, posts_dump, SINGLE_FILE_CHECKS, rejects, strict)
     sink_tuple_report(named_speeds(user_speeds(posts, SINGLE_FILE), users, SINGLE_FILE), output)
 
 

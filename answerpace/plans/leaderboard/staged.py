@@ -17,7 +17,12 @@ from answerpace.operators.rows import (
     union_tagged,
 )
 from answerpace.operators.totals import speeds
-from answerpace.plans.leaderboard.screening import STAGED_CHECKS, screened_posts, screened_users
+from answerpace.plans.leaderboard.screening import (
+    STAGED_CHECKS,
+    Dump,
+    screened_posts,
+    screened_users,
+)
 from answerpace.registry import job
 from answerpace.rules import ANSWER, QUESTION, STAGED
 from answerpace.sources import files
@@ -28,7 +33,7 @@ from answerpace.sources.delimited import (
     sink_keyed_text,
     with_fields,
 )
-from answerpace.sources.dumps import typed_records
+from answerpace.sources.dumps import ParsedDump, typed_records
 from answerpace.sources.lines import restore_files, scan_lines
 from answerpace.sources.quarantine import quarantine
 from answerpace.sources.reports import (
@@ -49,14 +54,14 @@ _PAIR_TEXT_FIELDS = "answer_id bigint, question_date string, answer_date string,
 
 def write_pairs(
     spark: SparkSession,
-    posts_path: str,
+    posts_dump: Dump,
     output: str,
     quarantine_dir: str,
     strict: bool = False,
     parts: int = PAIR_PARTS,
 ) -> None:
     """First stage: write each question of a dump with its accepted answer. Dates stay unchecked."""
-    posts = screened_posts(spark, posts_path, STAGED_CHECKS, quarantine_dir, strict)
+    posts = screened_posts(spark, posts_dump, STAGED_CHECKS, quarantine_dir, strict)
     questions = filter_post_type(posts, QUESTION).select("accepted_answer_id", "creation_date")
     answers = filter_not_null(filter_post_type(posts, ANSWER), ["owner_user_id"])
     pairs = match_folded(
@@ -72,7 +77,7 @@ def write_pairs(
 def write_means(
     spark: SparkSession,
     pairs_path: str,
-    users_path: str,
+    users_dump: Dump,
     output: str,
     quarantine_dir: str,
     strict: bool = False,
@@ -82,7 +87,7 @@ def write_means(
     records = with_fields(scan_lines(spark, pairs_path), PAIR_FIELDS)
     reason = F.when(F.col("user_id").isNull(), "bad owner id").alias("reason")
     quarantine(records.select(reason, "line"), f"{quarantine_dir}/pairs", strict)
-    users = screened_users(spark, users_path, STAGED_CHECKS, quarantine_dir, strict)
+    users = screened_users(spark, users_dump, STAGED_CHECKS, quarantine_dir, strict)
     means = named_speeds(speeds(archived_pairs(records, STAGED)), users, STAGED)
     sink_keyed_text(means, "user_id", ["display_name", "answer_speed"], output, parts)
 
@@ -100,8 +105,8 @@ def read_sequence(spark: SparkSession, path: str) -> DataFrame:
 
 def run_staged(
     spark: SparkSession,
-    posts_path: str,
-    users_path: str,
+    posts_dump: Dump,
+    users_dump: Dump,
     output: str,
     strict: bool = False,
     pair_parts: int = PAIR_PARTS,
@@ -112,11 +117,12 @@ def run_staged(
     One task writes each part, so raise the part counts with the size of the dumps.
     """
     files.require_absent(spark, output)
-    # Opening the second stage's input now saves a long first stage if its path is wrong.
-    scan_lines(spark, users_path)
+    if not isinstance(users_dump, ParsedDump):
+        # Opening the second stage's input now saves a long first stage if its path is wrong.
+        scan_lines(spark, users_dump)
     pairs, means, rejects = (f"{output}/{name}" for name in ("pairs", "means", "quarantine"))
-    write_pairs(spark, posts_path, pairs, rejects, strict, pair_parts)
-    write_means(spark, pairs, users_path, means, rejects, strict, report_parts)
+    write_pairs(spark, posts_dump, pairs, rejects, strict, pair_parts)
+    write_means(spark, pairs, users_dump, means, rejects, strict, report_parts)
     leaderboard = scan_delimited(spark, means, MEAN_FIELDS)
     write_sequence(leaderboard, f"{output}/sequence")
     sink_delimited_report(leaderboard, f"{output}/report", report_parts)

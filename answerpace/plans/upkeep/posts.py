@@ -14,7 +14,7 @@ from answerpace.operators.leaderboard import POST_COLUMNS
 from answerpace.operators.pairs import created_at
 from answerpace.operators.rows import filter_not_null, latest_per_key, union_all
 from answerpace.registry import job
-from answerpace.sources.dumps import attribute_names, screen_dump, typed_columns
+from answerpace.sources.dumps import attribute_names, parse_dump, screen_dump, typed_columns
 from answerpace.sources.scratch import job_folder, materialize, write_parquet
 from answerpace.sources.stores import VersionedTable
 from answerpace.sources.tables import read_table
@@ -99,7 +99,7 @@ def merge_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) ->
     """Merge the numbered lines of a posts dump into ``table``; an id's last record wins."""
     fault = F.when(~is_valid_long("Id"), "bad_id")
     names, columns = attribute_names(_MERGED_POSTS), typed_columns(_MERGED_POSTS)
-    records = screen_dump(lines, names, columns, quarantine_path, fault)
+    records = screen_dump(parse_dump(lines, names, columns, {"id": fault}), "id", quarantine_path)
     source = records.select(*POST_COLUMNS, "line_id")
     table.write(merge_by_id(table.read_latest(), source, "line_id"))
     return table.read_latest()

@@ -4,7 +4,8 @@ Dumps are read as text and parsed line by line. Unlike Spark's XML file reader,
 file among tasks and keeps a broken line from harming its neighbours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,35 +65,61 @@ def scan_xml_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return typed_records(scan_lines(spark, path), schema)
 
 
-def screen_dump(
+@dataclass(frozen=True)
+class ParsedDump:
+    """A stored dump: all of its records and, by the name of each check, the lines it rejects."""
+
+    records: DataFrame
+    rejects: Mapping[str, DataFrame]
+
+
+def parse_dump(
     lines: DataFrame,
     names: Sequence[str],
     columns: Sequence[Column],
-    quarantine_path: str,
-    fault: Column | None = None,
-    strict: bool = False,
-) -> DataFrame:
-    """Parse a dump once, quarantine what is wrong with it and return all of its records.
+    faults: Mapping[str, Column | None],
+) -> ParsedDump:
+    """Parse a dump once and store the result, for any number of checks and readers.
 
     Args:
         lines: A ``line`` column; other columns, such as the line's place, are carried along.
-        names: The attributes that ``columns`` and ``fault`` read.
-        columns: What to return of each record.
-        quarantine_path: Receives malformed lines and faulty records, with their reason.
-        fault: The reason to quarantine a record, or null if it is sound. Faulty records are
-            returned as well, because their other attributes may still be of use.
-        strict: Fail if any record has a fault.
+        names: The attributes that ``columns`` and ``faults`` read.
+        columns: What to keep of each record.
+        faults: For each named check, the reason to reject a record, or null if it is sound. Every
+            check also rejects the malformed lines.
     """
     place = [column for column in lines.columns if column != "line"]
-    reason = F.when(F.col("is_malformed"), MALFORMED).when(F.col("is_record"), fault)
+    reasons = {
+        f"reason_{check}": F.when(F.col("is_malformed"), MALFORMED).when(F.col("is_record"), fault)
+        for check, fault in faults.items()
+    }
     parsed = materialize(
         parse_lines(lines, names)
-        .withColumn("reason", reason)
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .select(*place, *columns, "is_record", "reason", "line")
+        .withColumns(reasons)
+        .withColumn("line", F.when(F.coalesce(*reasons).isNotNull(), F.col("line")))
+        .select(*place, *columns, "is_record", *reasons, "line")
     )
-    quarantine(parsed.select(*place, "reason", "line"), quarantine_path, strict)
-    return parsed.where("is_record").drop("is_record", "reason", "line")
+    rejects = {
+        check: parsed.where(F.isnotnull(own)).select(*place, F.col(own).alias("reason"), "line")
+        for check, own in zip(faults, reasons)
+    }
+    return ParsedDump(parsed.where("is_record").drop("is_record", *reasons, "line"), rejects)
+
+
+def screen_dump(
+    dump: ParsedDump, check: str, quarantine_path: str, strict: bool = False
+) -> DataFrame:
+    """Quarantine what a check finds wrong with a dump and return all of its records.
+
+    Args:
+        dump: A result of :func:`parse_dump`.
+        check: One of the checks that the dump was parsed with. Its faulty records are returned as
+            well, because their other attributes may still be of use.
+        quarantine_path: Receives malformed lines and faulty records, with their reason.
+        strict: Fail if any record has a fault.
+    """
+    quarantine(dump.rejects[check], quarantine_path, strict)
+    return dump.records
 
 
 def write_dump(df: DataFrame, path: str) -> None:

@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from answerpace.session import session_settings
 from answerpace.sources.scratch import own_scratch
@@ -62,3 +62,16 @@ def as_if_large(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def parquet_writes(monkeypatch):
+    """The DataFrames that are written as Parquet during a test, in order."""
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return written

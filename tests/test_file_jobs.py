@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from answerpace.operators.sorting import sort_single_partition
 from answerpace.plans.leaderboard import facts, staged
-from answerpace.plans.leaderboard.reconcile import compare_reports
+from answerpace.plans.leaderboard.reconcile import compare_reports, reconcile_reports
 from answerpace.plans.leaderboard.resumable import leaderboard_restart, run_resumable
 from answerpace.plans.leaderboard.single_file import run_single_file
 from answerpace.plans.steps.combination import counted_latencies
@@ -101,6 +101,34 @@ def run_job(name, spark, posts, users, output, strict=False):
         run_single_file(spark, users, posts, str(output), strict)
 
 
+def test_reconciling_parses_each_dump_once(spark, awkward_dir, parquet_writes):
+    reconcile_reports(spark, awkward_dir)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in parquet_writes]
+    assert sum(plan.count("from_xml") for plan in plans) == 2
+
+
+def test_jobs_that_share_the_dumps_write_what_each_writes_alone(spark, awkward_dir, tmp_path):
+    shared, alone = tmp_path / "shared", tmp_path / "alone"
+    reconcile_reports(spark, awkward_dir, folder=str(shared))
+    dumps = [restore_files(spark, awkward_dir, table) for table in ("post_lines", "user_lines")]
+    for name in ("staged", "single_file"):
+        run_job(name, spark, *dumps, alone / name)
+
+    for stage in ("staged/pairs", "staged/means"):
+        assert sorted(all_lines(shared / stage)) == sorted(all_lines(alone / stage)) != []
+    for report in ("staged/report", "single_file"):
+        assert all_lines(shared / report) == all_lines(alone / report) != []
+
+    def rejects(folder, dump):
+        paths = (f"{folder}/staged/quarantine/{dump}", f"{folder}/single_file.quarantine/*/{dump}")
+        return [sorted_rows(spark.read.parquet(path)) for path in paths]
+
+    for dump in ("posts", "users"):
+        of_staged, of_single_file = rejects(shared, dump)
+        assert [of_staged, of_single_file] == rejects(alone, dump)
+        assert of_staged != of_single_file
+
+
 @pytest.mark.parametrize("name", ["staged", "single_file"])
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path, name):
     dumps = write_dumps(tmp_path)
