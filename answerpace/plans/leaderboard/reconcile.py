@@ -51,8 +51,9 @@ def reconcile_reports(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = job_folder(spark, folder)
     staged, single = f"{folder}/staged", f"{folder}/single_file"
     # Parsing the XML is the costliest step of either job, and the same in both.
-    parsed_posts = parse_posts(spark, posts, STAGED_CHECKS, SINGLE_FILE_CHECKS)
-    parsed_users = parse_users(spark, users, STAGED_CHECKS, SINGLE_FILE_CHECKS)
+    checks = STAGED_CHECKS, SINGLE_FILE_CHECKS
+    parsed_posts = parse_posts(spark, posts, *checks, extract_accepting=True)
+    parsed_users = parse_users(spark, users, *checks)
     run_staged(spark, parsed_posts, parsed_users, staged)
     run_single_file(spark, parsed_users, parsed_posts, single)
     return compare_reports(spark, f"{staged}/report", single)

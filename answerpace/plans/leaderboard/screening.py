@@ -74,12 +74,18 @@ def _first_fault(inspections: Inspections) -> Column | None:
     return F.coalesce(*faults) if faults else None
 
 
-def parse_posts(spark: SparkSession, path: str, *checks: IdChecks) -> ParsedDump:
-    """Parse a posts dump once for all the jobs whose ``checks`` are given."""
+def parse_posts(
+    spark: SparkSession, path: str, *checks: IdChecks, extract_accepting: bool = False
+) -> ParsedDump:
+    """Parse a posts dump once for all the jobs whose ``checks`` are given.
+
+    With ``extract_accepting``, the posts that accept an answer become the dump's extract.
+    """
     post_type = F.when(_has_type(QUESTION), QUESTION).when(_has_type(ANSWER), ANSWER)
     columns = [post_type.alias("post_type_id"), *typed_columns(_POST_IDS_AND_DATE)]
     faults = {check.job: _first_fault(check.posts()) for check in checks}
-    return parse_dump(scan_lines(spark, path), POST_ATTRIBUTES, columns, faults)
+    in_extract = F.isnotnull("accepted_answer_id") if extract_accepting else None
+    return parse_dump(scan_lines(spark, path), POST_ATTRIBUTES, columns, faults, in_extract)
 
 
 def parse_users(spark: SparkSession, path: str, *checks: IdChecks) -> ParsedDump:

@@ -20,6 +20,7 @@ from answerpace.operators.totals import speeds
 from answerpace.plans.leaderboard.screening import (
     STAGED_CHECKS,
     Dump,
+    parse_posts,
     screened_posts,
     screened_users,
 )
@@ -61,8 +62,12 @@ def write_pairs(
     parts: int = PAIR_PARTS,
 ) -> None:
     """First stage: write each question of a dump with its accepted answer. Dates stay unchecked."""
+    if not isinstance(posts_dump, ParsedDump):
+        posts_dump = parse_posts(spark, posts_dump, STAGED_CHECKS, extract_accepting=True)
     posts = screened_posts(spark, posts_dump, STAGED_CHECKS, quarantine_dir, strict)
-    questions = filter_post_type(posts, QUESTION).select("accepted_answer_id", "creation_date")
+    # Matching reads the questions twice: to find the crowded ids, and to join.
+    accepting = filter_not_null(posts_dump.extract, ["accepted_answer_id"])
+    questions = filter_post_type(accepting, QUESTION).select("accepted_answer_id", "creation_date")
     answers = filter_not_null(filter_post_type(posts, ANSWER), ["owner_user_id"])
     pairs = match_folded(
         questions.withColumnRenamed("creation_date", "question_date"),

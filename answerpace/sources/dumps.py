@@ -67,9 +67,16 @@ def scan_xml_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParsedDump:
-    """A stored dump: all of its records and, by the name of each check, the lines it rejects."""
+    """A stored dump.
+
+    Attributes:
+        records: All of its records.
+        extract: The records that were chosen as an extract, or else all of them.
+        rejects: By the name of each check, the lines that it rejects.
+    """
 
     records: DataFrame
+    extract: DataFrame
     rejects: Mapping[str, DataFrame]
 
 
@@ -78,32 +85,50 @@ def parse_dump(
     names: Sequence[str],
     columns: Sequence[Column],
     faults: Mapping[str, Column | None],
+    in_extract: Column | None = None,
 ) -> ParsedDump:
     """Parse a dump once and store the result, for any number of checks and readers.
 
+    The same pass copies the rejects and the extract to files of their own, so that their readers
+    need not go through all records.
+
     Args:
         lines: A ``line`` column; other columns, such as the line's place, are carried along.
         names: The attributes that ``columns`` and ``faults`` read.
         columns: What to keep of each record.
         faults: For each named check, the reason to reject a record, or null if it is sound. Every
             check also rejects the malformed lines.
+        in_extract: A condition on ``columns`` that chooses a small, much-read share of the records.
     """
     place = [column for column in lines.columns if column != "line"]
     reasons = {
         f"reason_{check}": F.when(F.col("is_malformed"), MALFORMED).when(F.col("is_record"), fault)
         for check, fault in faults.items()
     }
+    is_record, is_rejected = F.col("is_record"), F.coalesce(*reasons).isNotNull()
+    parts = [F.when(is_record, "records"), F.when(is_rejected, "rejects")]
+    if in_extract is not None:
+        parts.append(F.when(is_record & in_extract, "extract"))
     parsed = materialize(
         parse_lines(lines, names)
         .withColumns(reasons)
-        .withColumn("line", F.when(F.coalesce(*reasons).isNotNull(), F.col("line")))
+        .withColumn("line", F.when(is_rejected, F.col("line")))
         .select(*place, *columns, "is_record", *reasons, "line")
+        .withColumn("part", F.explode(F.array(*parts)))
+        .where(F.isnotnull("part"))
+        .drop("is_record"),
+        partition_by="part",
+    )
+    records, extract = (
+        parsed.where(F.col("part") == part).drop(*reasons, "line", "part")
+        for part in ("records", "extract")
     )
+    bad = parsed.where(F.col("part") == "rejects")
     rejects = {
-        check: parsed.where(F.isnotnull(own)).select(*place, F.col(own).alias("reason"), "line")
-        for check, own in zip(faults, reasons)
+        check: bad.where(F.isnotnull(reason)).select(*place, F.col(reason).alias("reason"), "line")
+        for check, reason in zip(faults, reasons)
     }
-    return ParsedDump(parsed.where("is_record").drop("is_record", *reasons, "line"), rejects)
+    return ParsedDump(records, records if in_extract is None else extract, rejects)
 
 
 def screen_dump(

@@ -1,6 +1,7 @@
 """The jobs from XML dumps to text reports. The damaged lines are made up for the tests."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,7 +18,17 @@ from answerpace.sources import reports
 from answerpace.sources.lines import restore_files, scan_numbered_lines
 from answerpace.sources.quarantine import RejectedInput
 from tests import golden_site
-from tests.sites import frame, part_files, record, rows_of, sorted_rows, thread, write_text
+from tests.sites import (
+    answer,
+    frame,
+    part_files,
+    question,
+    record,
+    rows_of,
+    sorted_rows,
+    thread,
+    write_text,
+)
 
 
 def write_dumps(folder, posts=golden_site.POSTS, users=golden_site.USERS) -> tuple[str, str]:
@@ -173,6 +184,34 @@ def test_garbled_ids_are_quarantined_when_not_strict(spark, tmp_path):
     assert rejects == [("bad Id", record(garbled)), ("malformed", '  <row Id="cut')]
 
 
+def rows_scanned(df) -> int:
+    """How many stored rows it takes to compute a DataFrame that only filters and projects."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_first_stage_goes_through_all_parsed_posts_only_once(spark, tmp_path, parquet_writes):
+    threads = [row for number in range(10) for row in thread(number, 1, 10)]
+    posts, _ = write_dumps(tmp_path, [*threads, *map(question, range(100, 130))])
+    with patch.object(staged, "match_folded", wraps=staged.match_folded) as match:
+        staged.write_pairs(spark, posts, str(tmp_path / "pairs"), str(tmp_path / "rejects"))
+    (_, rejects), (questions, answers) = parquet_writes, match.call_args.args
+    assert [rows_scanned(df) for df in (rejects, questions, answers)] == [1, 10, 50]
+
+
+def test_first_stage_keeps_repeats_and_missing_dates_and_pairs_no_missing_ids(spark, tmp_path):
+    undated = {**question(None, accepts=7), "creation_date": None}
+    garbled = question(2, accepts="x")
+    unpaired = [question(3), answer(None, 0, 1), answer(7, 0), garbled, garbled]
+    accepting_answer = {**answer(7, 9, 4), "accepted_answer_id": 7}
+    posts, _ = write_dumps(tmp_path, [undated] * 2 + [accepting_answer] * 3 + unpaired)
+    staged.write_pairs(spark, posts, str(tmp_path / "pairs"), str(tmp_path / "rejects"))
+    assert all_lines(tmp_path / "pairs") == ["7\t\x012020-01-01T00:00:09.000\x014\x01"] * 6
+    reasons = [row[0] for row in sorted_rows(spark.read.parquet(str(tmp_path / "rejects/posts")))]
+    assert reasons == ["bad AcceptedAnswerId", "bad AcceptedAnswerId", "bad Id", "malformed"]
+
+
 def test_second_stage_rejects_pair_lines_without_an_owner(spark, tmp_path):
     good = "1\t2020-01-01T00:00:00.000\x012020-01-01T00:00:07.000\x011\x01"
     inputs = write_text(tmp_path / "pairs.txt", [good, "2\tcut short"]), write_dumps(tmp_path)[1]
