@@ -7,7 +7,7 @@ Each table expects one writer at a time.
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ from answerpace.operators.joins import skewed_join
 from answerpace.operators.rows import latest_per_key
 from answerpace.sources import files
 
+# Rows to write, or a function that puts finished Parquet files at the new path that it is given.
+Content = DataFrame | Callable[[str], None]
+
 
 def _read_folders(spark: SparkSession, schema: str | None, folders: Sequence[str]) -> DataFrame:
     return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
@@ -52,12 +55,16 @@ class OutputStore:
         """The names of the files and partition folders of a complete output."""
         return files.list_names(self._spark, *self.folders(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Store ``df`` as ``name``, unless that output is complete already."""
+    def write(self, name: str, content: Content, partition_by: str | None = None) -> None:
+        """Store ``content`` as ``name``, unless that output is complete already."""
         if name in self._attempts():
             return
         attempt = f"{name}.{uuid.uuid4().hex[:12]}"
-        df.write.parquet(f"{self._path}/{attempt}", partitionBy=partition_by)
+        if isinstance(content, DataFrame):
+            content.write.parquet(f"{self._path}/{attempt}", partitionBy=partition_by)
+        else:
+            files.make_folder(self._spark, self._path)
+            content(f"{self._path}/{attempt}")
         files.touch(self._spark, f"{self._path}/_complete/{attempt}")
 
     def read(self, *names: str) -> DataFrame:
@@ -100,11 +107,11 @@ class VersionedTable:
         """The last complete version that is at most ``up_to``, or -1 if there is none."""
         return next(self._newest_first(-1, up_to), -1)
 
-    def write(self, df: DataFrame, version: int | None = None) -> None:
+    def write(self, content: Content, version: int | None = None) -> None:
         """Store the next version, or the given one unless it exists, which makes replays safe."""
         if version is None:
             version = self.latest() + 1
-        self._shelf(version // self.SHELF_SIZE).write(f"{version:010d}", df)
+        self._shelf(version // self.SHELF_SIZE).write(f"{version:010d}", content)
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of the given versions together."""

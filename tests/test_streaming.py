@@ -92,6 +92,22 @@ def test_ingest_stores_each_record_once_across_a_crash(spark, landing, folder, i
     assert sorted_rows(job.quarantine.read_all()) == rejects
 
 
+def test_ingest_writes_a_batch_once(spark, landing, folder, parquet_writes):
+    job = DumpIngest(spark, folder)
+    job.run(landing.lines(record(question(1)), "<row cut"))
+    assert (job.read().count(), job.quarantine.read_all().count()) == (1, 1)
+    assert len(parquet_writes) == 1
+
+
+def test_ingest_takes_batches_that_leave_a_table_without_new_rows(spark, landing, folder):
+    job, bare, no_id = DumpIngest(spark, folder), record(post(1, None, 0)), record(question(None))
+    for lines in ([no_id, no_id], [bare, bare], [bare, no_id, "", "</posts>"]):
+        job.run(landing.lines(*lines))
+    assert job.posts.versions() == job.quarantine.versions() == [0, 1, 2]
+    assert rows_of(job.read()) == [(1, None, None, instant(0), None)]
+    assert rows_of(job.quarantine.read_all()) == [("bad_id", no_id)]
+
+
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, landing, folder):
     job = PostUpserts(spark, folder)
     for batch in (
